@@ -64,6 +64,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(spaced), F.lit("[^ ]+"), 0)
 
 
+def upper_case_words(text: Column) -> Column:
+    """Like `words`, but in capitals as banks print them, so that 'Straße' and 'STRASSE' agree."""
+    return F.regexp_extract_all(F.upper(F.coalesce(text_or_null(text), F.lit(""))), F.lit(WORD), 0)
+
+
 def invoice_references(description: Column) -> Column:
     """The distinct runs of seven or more digits in a description, in order."""
     return F.array_distinct(F.regexp_extract_all(description, F.lit(INVOICE_REFERENCE), 0))

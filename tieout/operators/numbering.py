@@ -7,6 +7,7 @@ Each range then needs only the total of the ranges before it: one number per shu
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,15 +36,17 @@ def number_rows(rows: DataFrame, order: Sequence[str], start: int = 1, name: str
     return ranges.withColumn(name, F.col("_serial") + _of_range(shifts)).drop("_range", "_serial")
 
 
-def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str, start: int = 0) -> DataFrame:
-    """Add ``start`` plus the sum of an integer column over all rows up to and including each one."""
+def running_totals(rows: DataFrame, order: Sequence[str], **values: str) -> DataFrame:
+    """Add one column per keyword: the sum of an integer column over all rows up to and including each one."""
     ranges = _sorted_ranges(rows, order)
-    carried = {}
-    for index, total in sorted(ranges.groupBy("_range").agg(F.sum(value)).collect()):
-        carried[index] = start
-        start += total
+    sums = sorted(ranges.groupBy("_range").agg(*(F.sum(value).alias(name) for name, value in values.items())).collect())
     so_far = Window.partitionBy("_range").orderBy("_serial").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranges.withColumn(name, F.sum(value).over(so_far) + _of_range(carried)).drop("_range", "_serial")
+
+    def total(name: str) -> Column:
+        carried = zip((row["_range"] for row in sums), accumulate((row[name] for row in sums), initial=0))
+        return F.sum(values[name]).over(so_far) + _of_range(dict(carried))
+
+    return ranges.withColumns({name: total(name) for name in values}).drop("_range", "_serial")
 
 
 def largest_id(table: DataFrame) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import key_amount
 from tieout.operators.batches import accepted_rows, check_batches
-from tieout.operators.numbering import running_total
+from tieout.operators.numbering import running_totals
 from tieout.schemas import LINE_KEY
 from tieout.storage.scratch import materialize
 
@@ -33,13 +33,19 @@ def load_history(stored: DataFrame, batches: DataFrame) -> DataFrame:
 
     stored_rows, last_stored_id = stored.selectExpr("count(*)", "coalesce(max(id), 0)").collect()[0]
     distinct_stored = brought.where("batch_id IS NULL").selectExpr("coalesce(sum(brought), 0)").collect()[0][0]
-    sized = running_total(loads, ["batch_id"], "brought", "table_rows", start=distinct_stored)
+    grown = running_totals(loads, ["batch_id"], growth="brought")
+    sized = grown.withColumn("table_rows", F.col("growth") + distinct_stored)
     # Every load renumbers the whole table, so it uses up as many ids as the table has rows.
-    numbered = running_total(sized, ["batch_id"], "table_rows", "last_id", start=last_stored_id)
+    numbered = running_totals(sized, ["batch_id"], ids_used="table_rows")
 
-    first_id = F.col("last_id") - F.col("table_rows") + 1
-    old_repeats = F.when(first_id == last_stored_id + 1, stored_rows - distinct_stored).otherwise(0)
-    removed = F.col("inserted") - F.col("brought") + old_repeats
+    is_first_load = F.col("ids_used") == F.col("table_rows")
+    old_repeats = F.when(is_first_load, stored_rows - distinct_stored).otherwise(0)
+    last_id = F.col("ids_used") + last_stored_id
     return numbered.select(
-        "batch_id", "inserted", removed.alias("removed"), "table_rows", first_id.alias("first_id"), "last_id"
+        "batch_id",
+        "inserted",
+        (F.col("inserted") - F.col("brought") + old_repeats).alias("removed"),
+        "table_rows",
+        (last_id - F.col("table_rows") + 1).alias("first_id"),
+        last_id.alias("last_id"),
     )

@@ -3,29 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from tieout.operators.tasks import map_rows, ship_with_tasks
 from tieout.sources import xlsx
 
-# The decoder travels with each task, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(xlsx)
-
-_ROWS_PER_BATCH = 10_000
-_SHEET_ROWS = pa.schema(
-    [
-        ("sheet_id", pa.int64()),
-        ("row_pos", pa.int32()),
-        ("cells", pa.list_(pa.string())),
-        ("kinds", pa.list_(pa.string())),
-        ("problem", pa.string()),
-    ]
-)
+ship_with_tasks(xlsx.__name__)
 
 
 def workbook_rows(files: DataFrame) -> DataFrame:
@@ -35,17 +20,13 @@ def workbook_rows(files: DataFrame) -> DataFrame:
     unreadable or lacks the sheet gives one empty row that names its ``problem``.
     """
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row | {"sheet_id": file["file_id"]}
-            for batch in batches
-            for file in batch.to_pylist()
-            for row in xlsx.sheet_rows(file["content"], file["sheet_name"])
-        )
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, _SHEET_ROWS)
-
-    return files.select("file_id", "sheet_name", "content").mapInArrow(decode, from_arrow_schema(_SHEET_ROWS))
+    def decode(workbooks: Iterator[tuple]) -> Iterator[tuple]:
+        for file_id, sheet_name, content in workbooks:
+            for row in xlsx.sheet_rows(content, sheet_name):
+                yield file_id, *row
+
+    schema = "sheet_id bigint, row_pos int, cells array<string>, kinds array<string>, problem string"
+    return map_rows(files.select("file_id", "sheet_name", "content"), decode, schema)
 
 
 def typed_cells(rows: DataFrame) -> DataFrame:

@@ -137,10 +137,10 @@ class Workbook:
         return rows
 
 
-def sheet_rows(content: bytes | None, sheet_name: str | None) -> list[dict]:
-    """The rows of a sheet down to its last value, blank ones included; the first sheet if none is named.
+def sheet_rows(content: bytes | None, sheet_name: str | None) -> Iterator[tuple]:
+    """(position, texts, kinds, problem) for each row of a sheet down to its last value, blank rows included.
 
-    There is always a row 0, which carries the ``problem`` of a file that cannot be used.
+    Without a name the first sheet is read. There is always a row 0, to carry the problem of an unusable file.
     """
     cells, problem = {}, None
     try:
@@ -152,10 +152,8 @@ def sheet_rows(content: bytes | None, sheet_name: str | None) -> list[dict]:
             problem = "missing_sheet"
     except DAMAGE:
         problem = "unreadable"
-    rows = []
     for row_pos in range(max(cells, default=0) + 1):
         filled = cells.get(row_pos, {})
         row = [filled.get(column, (None, None)) for column in range(max(filled, default=-1) + 1)]
         kinds, texts = zip(*row) if row else ((), ())
-        rows.append({"row_pos": row_pos, "cells": texts, "kinds": kinds, "problem": problem})
-    return rows
+        yield row_pos, texts, kinds, problem

@@ -1,13 +1,15 @@
 """Reading date cells.
 
-Every form is matched by a pattern and rewritten to ISO order before it is cast. Spark's pattern-based parser
+A cell is matched by a pattern and rewritten to ISO order before it is cast. Spark's pattern-based parser
 would raise and catch an exception for each form that does not fit, and its result depends on session settings.
 """
 
 from __future__ import annotations
 
 import re
-from functools import cache
+from collections import defaultdict
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,41 +46,60 @@ NANOSECONDS_PER_DAY = 86_400 * 10**9
 TIME_OF_DAY = "[ T][0-9]{1,2}:[0-9]{2}"
 
 _SHORT_MONTHS = "|".join(name[:3] for name in MONTH_NAMES)
+_FIELD = re.compile(r"y+|M+|d+|\.")
 _FIELD_PATTERNS = {
-    "yyyy": "(?<year>(?!0000)[0-9]{4})",
-    "yy": "(?<year>[0-9]{2})",
-    "MMM": f"(?i:{_SHORT_MONTHS})",
-    "MM": "(?<month>0[1-9]|1[0-2])",
-    "M": "(?<month>0?[1-9]|1[0-2])",
-    "dd": "(?<day>0[1-9]|[12][0-9]|3[01])",
-    "d": "(?<day>0?[1-9]|[12][0-9]|3[01])",
+    "yyyy": "((?!0000)[0-9]{4})",
+    "yy": "([0-9]{2})",
+    "MMM": f"((?i:{_SHORT_MONTHS}))",
+    "MM": "(0[1-9]|1[0-2])",
+    "M": "(0?[1-9]|1[0-2])",
+    "dd": "(0[1-9]|[12][0-9]|3[01])",
+    "d": "(0?[1-9]|[12][0-9]|3[01])",
     ".": r"\.",
 }
+_DAY_FIRST_FORMS = tuple(form for form in DATE_FORMS if re.match(r"d\WM\W", form))
+_MONTH_FIRST_FORMS = tuple(form for form in DATE_FORMS if re.match(r"M\Wd\W", form))
+_OTHER_FORMS = tuple(form for form in DATE_FORMS if form not in (*_DAY_FIRST_FORMS, *_MONTH_FIRST_FORMS))
 
 
-@cache
-def _cell_pattern(form: str) -> str:
-    """Matches a whole cell written in the form, with optional padding and time of day."""
-    day = re.sub(r"y+|M+|d+|\.", lambda field: _FIELD_PATTERNS[field.group()], form)
-    return rf"(?s)\A{SPACE}*+{day}(?:{TIME_OF_DAY}.*|{SPACE}*+)\z"
+def _cell_pattern(forms: Sequence[str], suffix: str = TIME_OF_DAY) -> str:
+    """Matches a whole cell in the first form that fits, with padding or a suffix. Every field is a group."""
+    days = "|".join(_FIELD.sub(lambda field: _FIELD_PATTERNS[field.group()], form) for form in forms)
+    return rf"(?s)\A{SPACE}*+(?:{days})(?:{suffix}.*|{SPACE}*+)\z"
+
+
+def _groups_of(letter: str, forms: Sequence[str]) -> str:
+    """Refers to one field in all forms of a `_cell_pattern`. Only the form that matched contributes any text."""
+    fields = re.findall("y+|M+|d+", " ".join(forms))
+    return "".join(f"${number}" for number, field in enumerate(fields, start=1) if field.startswith(letter))
 
 
 def month_number(text: Column) -> Column:
     """The number of the first English month that a text names."""
-    name = F.lower(F.regexp_substr(text, F.lit(f"(?i){_SHORT_MONTHS}")))
+    name = F.lower(F.regexp_extract(text, f"(?i){_SHORT_MONTHS}", 0))
     return F.find_in_set(name, F.lit(_SHORT_MONTHS.replace("|", ",")))
 
 
-def _day_in_form(cell: Column, form: str) -> Column:
-    """The day that a cell names in one form; null if the form does not fit or the day is not real."""
-    year = "${year}" if "yyyy" in form else "20${year}"
-    day = "${day}" if "d" in form else "1"
-    if "MMM" in form:
-        iso_order = F.concat_ws("-", F.lit(year), month_number(cell).cast("string"), F.lit(day))
-    else:
-        iso_order = F.lit("-".join([year, "${month}" if "M" in form else "1", day]))
-    pattern = F.lit(_cell_pattern(form))
-    return F.when(F.rlike(cell, pattern), F.regexp_replace(cell, pattern, iso_order).try_cast("date"))
+def _day_in_forms(cell: Column, forms: Sequence[str], suffix: str = TIME_OF_DAY) -> Column:
+    """The day that a cell names; null if no form fits or the day is not real.
+
+    Forms that are rewritten alike share one pattern. The first form to fit is also the first to give a real day,
+    because a day that overruns its month is too large to be the month of another reading.
+    """
+    alike = defaultdict(list)
+    for form in forms:
+        alike["" if "yyyy" in form else "20", "MMM" in form].append(form)
+
+    rewritten = []
+    for (century, month_is_named), family in alike.items():
+        pattern = _cell_pattern(family, suffix)
+        year, month, day = (_groups_of(letter, family) for letter in "yMd")
+        if month_is_named:
+            iso_order = F.concat(F.lit(f"{century}{year}-"), month_number(cell), F.lit(f"-{day}"))
+        else:
+            iso_order = f"{century}{year}-{month}-{day}"
+        rewritten.append(F.when(cell.rlike(pattern), F.regexp_replace(cell, pattern, iso_order)))
+    return F.rtrim(F.coalesce(*rewritten), F.lit("-")).try_cast("date")
 
 
 def day_text(day: Column) -> Column:
@@ -88,39 +109,44 @@ def day_text(day: Column) -> Column:
 
 def parse_date(cell: Column) -> Column:
     """yyyy-MM-dd text by the first of `DATE_FORMS` that gives a real day, else null."""
-    return day_text(F.coalesce(*(_day_in_form(cell, form) for form in DATE_FORMS)))
+    return day_text(_day_in_forms(cell, DATE_FORMS))
 
 
-def _is_padded(cell: Column) -> Column:
-    """Whether white space surrounds the date. Whatever follows a time of day belongs to the time."""
-    return cell.rlike(rf"(?s)\A(?:{SPACE}|(?!.*{TIME_OF_DAY}).*{SPACE}\z)")
+def both_readings(cell: Column) -> Column:
+    """A cell such as ``3/4/2024`` read with the ``day_first`` and with the ``month_first``, each null if not real."""
+    day_first, month_first = (_day_in_forms(cell, forms, "[ T]") for forms in (_DAY_FIRST_FORMS, _MONTH_FIRST_FORMS))
+    return F.struct(day_first.alias("day_first"), month_first.alias("month_first"))
 
 
-def date_style(cell: Column) -> Column:
-    """How a cell writes its date, as a struct of ``form`` and ``has_time``; null if no form fits it unstripped."""
-    form = F.coalesce(*(F.when(F.isnotnull(_day_in_form(cell, form)), form) for form in DATE_FORMS))
-    style = F.struct(form.alias("form"), cell.rlike(TIME_OF_DAY).alias("has_time"))
-    return F.when(form.isNotNull() & ~_is_padded(cell), style)
+def parse_day_first(cell: Column) -> Column:
+    """yyyy-MM-dd text for a cell of numbers that starts with the day, else null."""
+    return day_text(_day_in_forms(cell, _DAY_FIRST_FORMS))
 
 
-def parse_date_in_style(cell: Column, style: Column) -> Column:
-    """Read a cell only if it is written in the given `date_style`. A null style admits what `parse_date` does."""
-    wanted = style["form"]
-    days = (F.when(F.isnull(F.nullif(wanted, F.lit(form))), _day_in_form(cell, form)) for form in DATE_FORMS)
-    same_trimmings = ~_is_padded(cell) & (cell.rlike(TIME_OF_DAY) == style["has_time"])
-    return day_text(F.when(style.isNull() | same_trimmings, F.coalesce(*days)))
+def _outline(cell: Column) -> Column:
+    """What all cells of one notation share: ``'3/14/2024 10:00'`` gives ``'n/n/y:'``. Padding stays."""
+    years = F.regexp_replace(F.regexp_replace(cell, f"(?s){TIME_OF_DAY}.*", ":"), "[0-9]{4}", "y")
+    return F.regexp_replace(years, "[0-9]+|[A-Za-z]{3}", "n")
 
 
-def both_readings(cell: Column) -> Column:
-    """A cell such as ``3/4/2024`` read with the ``day_first`` and with the ``month_first``, each null if not real."""
+def _needs_day_first(cell: Column) -> Column:
+    """Whether a readable cell, such as ``13/2/2024``, fits none but a day-first form."""
+    return ~cell.rlike(_cell_pattern((*_OTHER_FORMS, *_MONTH_FIRST_FORMS)))
 
-    def reading(first: str, second: str) -> Column:
-        numbers = rf"{_FIELD_PATTERNS[first]}(?<mark>[-/.]){_FIELD_PATTERNS[second]}\k<mark>{_FIELD_PATTERNS['yyyy']}"
-        pattern = F.lit(rf"(?s)\A{SPACE}*+{numbers}(?:[ T].*|{SPACE}*+)\z")
-        in_iso_order = F.regexp_replace(cell, pattern, F.lit("${year}-${month}-${day}"))
-        return F.when(F.rlike(cell, pattern), in_iso_order.try_cast("date"))
 
-    return F.struct(reading("d", "M").alias("day_first"), reading("M", "d").alias("month_first"))
+def date_style(cell: Column) -> Column:
+    """How a cell writes its date, as its ``outline`` and ``day_first``; null if no form fits it unstripped."""
+    outline = _outline(cell)
+    fits = _day_in_forms(cell, DATE_FORMS).isNotNull() & ~outline.rlike(rf"\A{SPACE}|{SPACE}\z")
+    return F.when(fits, F.struct(outline.alias("outline"), _needs_day_first(cell).alias("day_first")))
+
+
+def parse_date_in_style(cell: Column, style: Column) -> Column:
+    """Read a cell only if it is written in the given `date_style`. A null style admits what `parse_date` does."""
+    day_first, alike = style["day_first"], _outline(cell) == style["outline"]
+    return F.when(day_first, F.when(alike, parse_day_first(cell))).when(
+        style.isNull() | (alike & ~_needs_day_first(cell)), parse_date(cell)
+    )
 
 
 def date_of_number(number: Column) -> Column:
@@ -146,3 +172,8 @@ def calendar_day(date: Column | str) -> Column:
 def month_of(date: Column | str) -> Column:
     """The first seven characters of stored date text, whatever they are."""
     return F.substring(date, 1, 7)
+
+
+def moment_literal(moment: datetime) -> Column:
+    """A wall-clock time, to compare with zoneless timestamps whatever the session's time zone."""
+    return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")

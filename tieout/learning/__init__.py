@@ -1 +1,5 @@
-"""Suggestions learned from past lines: codings, names, match scores and column roles."""
+"""Suggestions that are learnt from what people have coded, named and reviewed before.
+
+Each job learns from rows before a cut-off and answers for the rest, so its quality can be measured on rows that it
+has never seen.
+"""

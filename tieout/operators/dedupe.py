@@ -78,3 +78,9 @@ def keyed_lines(lines: DataFrame) -> DataFrame:
 
 def distinct_keys(lines: DataFrame) -> DataFrame:
     return keyed_lines(lines).select(*LINE_KEY).distinct()
+
+
+def not_among(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows that ``known`` lacks. Unlike ``subtract``, it thins out both sides before the shuffle."""
+    both = rows.withColumn("_known", F.lit(False)).unionByName(known.withColumn("_known", F.lit(True)))
+    return both.groupBy(*rows.columns).agg(F.bool_or("_known").alias("_known")).where("NOT _known").drop("_known")

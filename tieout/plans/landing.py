@@ -7,18 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
-from tieout.schemas import INT, LONG, STRING, Table, required
+from tieout.schemas import FILE_ORIGIN_FIELDS, INT, LONG, STRING, Table, required
 from tieout.sources.csv_exports import csv_rows
 from tieout.sources.workbooks import typed_cells, workbook_rows
 from tieout.storage.scratch import materialize
 from tieout.storage.store import Snapshot, Store, Transaction
 
-_FILE_ROW = (required("file_id", LONG), required("row_pos", INT))
-
 WORKBOOK_CELLS = Table(
-    "workbook_cells", (*_FILE_ROW, required("col_pos", INT), required("kind", STRING), required("value", STRING))
+    "workbook_cells",
+    (*FILE_ORIGIN_FIELDS, required("col_pos", INT), required("kind", STRING), required("value", STRING)),
 )
-CSV_RECORDS = Table("csv_records", (*_FILE_ROW, required("cells", ArrayType(STRING))))
+CSV_RECORDS = Table("csv_records", (*FILE_ORIGIN_FIELDS, required("cells", ArrayType(STRING))))
 
 
 def skipped_files(landing: Table) -> Table:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, types
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
-LONG, INT, DOUBLE, STRING = LongType(), IntegerType(), DoubleType(), StringType()
+LONG, INT, DOUBLE, STRING = types.LongType(), types.IntegerType(), types.DoubleType(), types.StringType()
+BOOLEAN, DAY, MOMENT = types.BooleanType(), types.DateType(), types.TimestampNTZType()
 
 # The natural key of a line. Amount leads because it tells rows apart soonest when Spark sorts by the key.
 LINE_KEY = ("amount", "date", "description")
@@ -37,6 +40,12 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    def fill(self, rows: DataFrame) -> DataFrame:
+        """The rows in exactly this table's columns, with null in the optional ones that they lack."""
+        present = set(rows.columns)
+        absent = [field for field in self.fields if field.nullable and field.name not in present]
+        return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent}).select(self.columns)
+
     def companion(self, suffix: str, *fields: StructField) -> Table:
         """A table that is kept beside this one, such as its load report."""
         return Table(f"{self.name}_{suffix}", fields)
@@ -47,6 +56,7 @@ LINE_FIELDS = (required("date", STRING), required("description", STRING), option
 LABEL_FIELDS = tuple(optional(name, STRING) for name in LABEL_COLUMNS)
 BATCH_ORIGIN_FIELDS = (required("batch_id", LONG), required("row_pos", INT))
 SHEET_ORIGIN_FIELDS = (required("sheet_id", LONG), required("row_pos", INT))
+FILE_ORIGIN_FIELDS = (required("file_id", LONG), required("row_pos", INT))
 
 BANK = Table("bankraw", (ID_FIELD, *LINE_FIELDS))
 BANK_STAGING = Table("bankrawstg", BANK.fields)

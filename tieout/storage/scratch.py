@@ -49,13 +49,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from Parquet.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and read them back from Parquet, in their own session unless another is given.
 
     Like ``checkpoint()`` this cuts the lineage. It also lets later steps read single columns, and gives the
     optimiser the true size to check before it broadcasts.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = (_scope.get() or scratch_folder(spark)).unused_path("step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

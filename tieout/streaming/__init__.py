@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep stored tables current as deliveries arrive."""
+"""Jobs that keep tables current while batches and files arrive.
+
+A ledger may not drop a line for coming late, so none of these jobs uses a watermark. Their results depend neither
+on the order of deliveries nor on how they are grouped, and a restart loses and repeats nothing.
+"""

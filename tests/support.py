@@ -38,6 +38,13 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, contents: dict[str, bytes]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
@@ -90,3 +97,8 @@ def sql_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
         files = f"{path}/*.parquet" if os.path.isdir(path) else path
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return connection
+
+
+def sql_result(data_dir: str, sql: str) -> pa.Table:
+    connection = sql_connection(data_dir)
+    return connection.sql(sql).to_arrow_table()

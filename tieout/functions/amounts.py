@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tieout.functions.text import SPACE
+from tieout.functions.text import strip
 
 # Amounts of this size or more are typing errors, and are left out of every sum.
 AMOUNT_LIMIT = 1e12
@@ -24,16 +24,15 @@ def parse_amount(cell: Column) -> Column:
 
     The pattern comes before the cast because Spark alone would also accept ``5d`` or ``0x1p3``.
     """
-    unpadded = F.regexp_extract(cell, rf"\A{SPACE}*+([!-~]++){SPACE}*+\z", 1)
-    number = F.regexp_substr(F.replace(unpadded, F.lit(",")), F.lit(rf"\A{_GROUPED_NUMBER}\z"))
-    return F.replace(number, F.lit("_")).try_cast("double")
+    number = F.replace(strip(cell), F.lit(","))
+    return F.when(number.rlike(rf"\A{_GROUPED_NUMBER}\z"), F.replace(number, F.lit("_")).try_cast("double"))
 
 
 def parse_plain_amount(cell: Column) -> Column:
     """Read a number without separators and with ASCII padding at most. Digits that overflow are unreadable."""
-    number = F.nullif(F.regexp_extract(cell, rf"\A\s*+({_PLAIN_NUMBER})\s*+\z", 1), F.lit(""))
-    amount = number.try_cast("double")
-    return F.when(is_finite(amount) | cell.rlike("(?i)inf"), amount)
+    amount = strip(cell).try_cast("double")
+    is_number = cell.rlike(rf"\A\s*+{_PLAIN_NUMBER}\s*+\z")
+    return F.when(is_number, F.when(is_finite(amount) | cell.rlike("(?i)inf"), amount))
 
 
 def nan_to_null(amount: Column | str) -> Column:

@@ -35,9 +35,6 @@ DATE_FORMS = (
 )
 MONTH_NAMES = "january february march april may june july august september october november december".split()
 
-# The days that a nanosecond timestamp can hold. Anything outside is taken for a typing error.
-FIRST_DAY, LAST_DAY = "1677-09-22", "2262-04-11"
-
 # What reports show in place of an unreadable date, and the shortest date text that a table accepts.
 NOT_A_DATE = "NaT"
 MIN_DATE_LENGTH = 10
@@ -103,8 +100,12 @@ def _day_in_forms(cell: Column, forms: Sequence[str], suffix: str = TIME_OF_DAY)
 
 
 def day_text(day: Column) -> Column:
-    """A day as yyyy-MM-dd text; null outside the accepted range."""
-    return F.when(day.between(FIRST_DAY, LAST_DAY), day.cast("string"))
+    """A day as yyyy-MM-dd text, if a nanosecond timestamp can hold it: from 1677-09-22 to 2262-04-11.
+
+    Anything outside is taken for a typing error, and is null.
+    """
+    nanoseconds = F.try_multiply(F.unix_date(day), F.lit(NANOSECONDS_PER_DAY))
+    return F.date_from_unix_date(F.rint(nanoseconds / NANOSECONDS_PER_DAY).cast("int")).cast("string")
 
 
 def parse_date(cell: Column) -> Column:

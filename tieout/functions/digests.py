@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LANES = 4
-_HEX_DIGITS_PER_LANE = 15
+_LANES = 2
 
 
-def digest(*values: Column | str) -> Column:
-    """SHA-256 of the values, as text. Their JSON form keeps null, empty and absent cells apart."""
-    return F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
+def wide_hash(*values: Column | str) -> list[Column]:
+    """A 128-bit hash, as two numbers. Among a trillion values, the odds of any collision are one in 10**14."""
+    return [F.xxhash64(F.lit(lane), *values) for lane in range(_LANES)]
 
 
-def set_fingerprint(digests: str) -> Column:
-    """The aggregate that folds distinct `digest` values, in any order, into 240 bits."""
-    lanes = (F.substring(digests, 1 + lane * _HEX_DIGITS_PER_LANE, _HEX_DIGITS_PER_LANE) for lane in range(_LANES))
-    return F.array(*(F.bit_xor(F.conv(lane, 16, 10).cast("long")) for lane in lanes))
+def cells_text(cells: Column | str) -> Column:
+    """A row's cells as one text to hash. Spark's hash of an array would not tell where its nulls are."""
+    return F.to_json(cells)
+
+
+def set_fingerprint(*values: Column | str) -> Column:
+    """The aggregate that folds the `wide_hash` of distinct rows, in any order, into one value."""
+    return F.array(*(F.bit_xor(lane) for lane in wide_hash(*values)))

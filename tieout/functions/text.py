@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space plus the four ASCII separators. Spark's own trim removes only U+0020.
-SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# Unicode White_Space plus the four ASCII separators, as a pattern and spelt out. U+3000 is the last of them.
+SPACE = r"[\t-\r\x1c-\x20\x85\p{Z}]"
+_SPACES = "".join(filter(str.isspace, map(chr, range(0x3001))))
 WORD = r"[\p{L}\p{N}]+"
 NON_WORD = r"[^\p{L}\p{N}]+"
+_WORD_WITH_DIGIT = r"(?<!\p{L})\p{L}*+\p{N}[\p{L}\p{N}]*+"
 INVOICE_REFERENCE = "[0-9]{7,}"
 
 # What the stored tables hold in place of a text cell that was empty.
@@ -17,8 +19,7 @@ MISSING_TEXT = "nan"
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
-    # The look-behind tries each inner run of spaces once, which keeps the search linear.
-    return F.regexp_replace(text, rf"\A{SPACE}++|{SPACE}(?<!{SPACE}{SPACE}){SPACE}*+\z", "")
+    return F.btrim(text, F.lit(_SPACES))
 
 
 def required_text(cell: Column) -> Column:
@@ -58,15 +59,24 @@ def last_position(names: Column, name: Column | str) -> Column:
     return (F.size(names) - from_end + 1).cast("int")
 
 
+def words_of(spaced: Column | str) -> Column:
+    """The words of a text in which only spaces part them."""
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def words(text: Column) -> Column:
     """The lower-cased runs of letters and digits of stored text, in order. ``'nan'`` and null have none."""
     spaced = F.regexp_replace(F.coalesce(text_or_null(text), F.lit("")), NON_WORD, " ")
-    return F.regexp_extract_all(F.lower(spaced), F.lit("[^ ]+"), 0)
+    return words_of(F.lower(spaced))
+
 
+def wording(text: Column) -> Column:
+    """The words of stored text in capitals, as banks print them, with single spaces between.
 
-def upper_case_words(text: Column) -> Column:
-    """Like `words`, but in capitals as banks print them, so that 'Straße' and 'STRASSE' agree."""
-    return F.regexp_extract_all(F.upper(F.coalesce(text_or_null(text), F.lit(""))), F.lit(WORD), 0)
+    Words with a digit are left out: they are references and card numbers, which do not come again.
+    """
+    capitals = F.upper(F.coalesce(text_or_null(text), F.lit("")))
+    return F.trim(F.regexp_replace(capitals, f"(?:{NON_WORD}+|{_WORD_WITH_DIGIT})++", " "))
 
 
 def invoice_references(description: Column) -> Column:

@@ -7,29 +7,34 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.text import has_text
+from tieout.functions.text import has_text, wording, words_of
 from tieout.learning.reviews import reviewed_pairs
-from tieout.learning.votes import apply_rules, learn_rules, phrases, plain_words
+from tieout.learning.votes import apply_rules, learn_rules, phrases
 from tieout.operators.dedupe import keep_latest
 
 # A name is suggested only by clues that were right at least this often, so a new counterparty gets none.
 MIN_NAME_PRECISION = 0.4
 
 
-def _coding_evidence(lines: DataFrame, *kept: str) -> DataFrame:
+def _coding_evidence(lines: DataFrame, kept: str) -> DataFrame:
     return lines.select(
-        *kept,
-        plain_words(F.col("description")).alias("words"),
-        plain_words(F.col("talos_name")).alias("name_words"),
+        kept,
+        wording(F.col("description")).alias("text"),
+        wording(F.col("talos_name")).alias("name"),
         F.expr("CASE WHEN amount < 0 THEN '-' WHEN amount > 0 THEN '+' ELSE '?' END AS direction"),
     )
 
 
 def _with_coding_clues(evidence: DataFrame) -> DataFrame:
     """Phrases of text and name, each word again with the direction of the money, and one clue that all lines share."""
-    words = F.concat("words", "name_words", F.array(F.lit("")))
-    directed = F.transform(words, lambda word: F.concat("direction", word))
-    return evidence.withColumn("clues", F.concat(phrases("words"), phrases("name_words"), directed, F.array(F.lit(""))))
+    nothing = F.array(F.lit(""))
+    directed = F.transform(F.concat("text", "name", nothing), lambda word: F.concat("direction", word))
+    split = evidence.withColumns({"text": words_of("text"), "name": words_of("name")})
+    return split.withColumn("clues", F.concat(phrases("text"), phrases("name"), directed, nothing))
+
+
+def _with_name_clues(evidence: DataFrame) -> DataFrame:
+    return evidence.withColumn("text", words_of("text")).withColumn("clues", phrases("text"))
 
 
 def predict_coding(client: DataFrame, cutoff: date) -> DataFrame:
@@ -37,9 +42,8 @@ def predict_coding(client: DataFrame, cutoff: date) -> DataFrame:
     is_old = F.col("date") < cutoff.isoformat()
     old, new = (keep_latest(client.where(period), nulls_equal=True) for period in (is_old, ~is_old))
     coded = old.withColumnRenamed("counterpart_coding", "label").where(has_text(F.col("label")))
-    evidence = _coding_evidence(coded, "label")
-    rules = learn_rules(_with_coding_clues(evidence.groupBy(*evidence.columns).count()))
-    return apply_rules(_with_coding_clues(_coding_evidence(new, "id")), rules).withColumnRenamed("label", "coding")
+    rules = learn_rules(_coding_evidence(coded, "label"), _with_coding_clues)
+    return apply_rules(_coding_evidence(new, "id"), _with_coding_clues, rules).withColumnRenamed("label", "coding")
 
 
 def predict_bank_names(bank: DataFrame, client: DataFrame, reviews: DataFrame, cutoff: date) -> DataFrame:
@@ -53,8 +57,7 @@ def predict_bank_names(bank: DataFrame, client: DataFrame, reviews: DataFrame, c
     booked = named.selectExpr("talos_name AS label", "explode(array(talos_name, description)) AS text")
     confirmed = reviewed_pairs(reviews.where("is_match"), bank.where(is_old), named)
     texts = booked.unionByName(confirmed.selectExpr("client.talos_name AS label", "bank.description AS text"))
-    examples = texts.groupBy("label", plain_words(F.col("text")).alias("words")).count()
-    rules = learn_rules(examples.withColumn("clues", phrases("words"))).where(F.col("precision") >= MIN_NAME_PRECISION)
-
-    cases = bank.where(~is_old).select("id", plain_words(F.col("description")).alias("words"))
-    return apply_rules(cases.withColumn("clues", phrases("words")), rules).selectExpr("id", "label AS name")
+    rules = learn_rules(texts.withColumn("text", wording(F.col("text"))), _with_name_clues)
+    cases = bank.where(~is_old).select("id", wording(F.col("description")).alias("text"))
+    reliable = rules.where(F.col("precision") >= MIN_NAME_PRECISION)
+    return apply_rules(cases, _with_name_clues, reliable).selectExpr("id", "label AS name")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import cents
 from tieout.functions.dates import calendar_day
-from tieout.functions.text import invoice_references, upper_case_words
+from tieout.functions.text import invoice_references, wording, words_of
 from tieout.learning.logistic import fit_logistic
 from tieout.learning.reviews import reviewed_pairs
 from tieout.storage.scratch import materialize
@@ -41,7 +41,7 @@ def _compared_values(side: str) -> list[Column]:
     return [
         cents(F.col(f"{side}.amount")).alias(f"{side}_cents"),
         invoices.alias(f"{side}_invoices"),
-        F.array_distinct(upper_case_words(description)).alias(f"{side}_words"),
+        F.array_distinct(words_of(wording(description))).alias(f"{side}_words"),
     ]
 
 
@@ -52,7 +52,7 @@ def with_agreements(pairs: DataFrame) -> DataFrame:
         *kept,
         *_compared_values("bank"),
         *_compared_values("client"),
-        F.array_distinct(upper_case_words(F.col("client.talos_name"))).alias("name_words"),
+        F.array_distinct(words_of(wording(F.col("client.talos_name")))).alias("name_words"),
         F.abs(F.datediff(calendar_day("bank.date"), calendar_day("client.date"))).alias("days_apart"),
     )
     return values.selectExpr(*kept, *(f"coalesce(double({test}), 0) AS {name}" for name, test in AGREEMENTS.items()))

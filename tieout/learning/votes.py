@@ -7,22 +7,19 @@ join, so neither the clues nor the labels ever have to fit in one place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.text import text_or_null
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import salted_join, spread
 from tieout.storage.scratch import materialize
 
-# Words with a digit are references and card numbers, which do not come again.
-_PLAIN_WORD = r"(?<![\p{L}\p{N}])\p{L}++(?!\p{N})"
 # Votes are whole numbers, so that their sum does not depend on the order in which tasks finish.
 _VOTES_PER_UNIT = 1000
 
-
-def plain_words(text: Column) -> Column:
-    """The words of stored text that hold no digit, in capitals as banks print them."""
-    return F.regexp_extract_all(F.upper(F.coalesce(text_or_null(text), F.lit(""))), F.lit(_PLAIN_WORD), 0)
+# Adds the array ``clues`` to rows of evidence. Equal evidence is collapsed first, so it sees each kind only once.
+ClueFinder = Callable[[DataFrame], DataFrame]
 
 
 def phrases(words: str) -> Column:
@@ -31,30 +28,36 @@ def phrases(words: str) -> Column:
     return F.concat(words, F.array_compact(F.zip_with(words, followers, lambda a, b: F.concat(a, F.lit(" "), b))))
 
 
-def learn_rules(examples: DataFrame) -> DataFrame:
-    """From rows of ``clues``, ``label`` and ``count``: per ``clue`` its ``label`` and how often that was right.
+def learn_rules(examples: DataFrame, with_clues: ClueFinder) -> DataFrame:
+    """From rows of evidence with a ``label``: per ``clue`` its ``label`` and how often that was right.
 
     Each clue is charged one miss that has not happened yet, so ``precision`` stays modest for a rare one.
     """
-    sightings = examples.select(F.explode(F.array_distinct("clues")).alias("clue"), "label", "count")
+    kinds = with_clues(examples.groupBy(*examples.columns).count())
+    sightings = kinds.select(F.explode(F.array_distinct("clues")).alias("clue"), "label", "count")
     tallies = sightings.groupBy("clue", "label").agg(F.sum("count").alias("hits"))
     clues = tallies.groupBy("clue").agg(F.max(F.struct("hits", "label")).alias("best"), F.sum("hits").alias("seen"))
     return clues.selectExpr("clue", "best.label", "best.hits / (seen + 1) AS precision")
 
 
-def apply_rules(cases: DataFrame, rules: DataFrame) -> DataFrame:
-    """For rows of ``id`` and ``clues``: the ``label`` with the most votes, null if no rule applies.
+def _winners(ballots: DataFrame) -> DataFrame:
+    vote = F.expr(f"ceil({_VOTES_PER_UNIT} * precision * -ln(1 - precision))")
+    labels = ballots.groupBy("kind", "label").agg(F.sum(vote).alias("votes"), F.max("precision").alias("precision"))
+    counted = labels.groupBy("kind").agg(
+        F.max(F.struct("votes", "precision", "label")).alias("winner"), F.sum("votes").alias("votes")
+    )
+    return counted.selectExpr("kind", "winner.label", "winner.precision * winner.votes / votes AS confidence")
+
+
+def apply_rules(cases: DataFrame, with_clues: ClueFinder, rules: DataFrame) -> DataFrame:
+    """For rows of evidence with an ``id``: the ``label`` with the most votes, null if no rule applies.
 
     A rule's vote grows with its odds of being right. ``confidence`` is the precision of the winner's best rule,
     lowered by the share of the votes that went elsewhere.
     """
-    clues = materialize(cases.select("id", F.explode_outer(F.array_distinct("clues")).alias("clue")))
-    vote = F.expr(f"ceil({_VOTES_PER_UNIT} * precision * -ln(1 - precision))")
-    ballots = salted_join(clues, rules, ["clue"], "left", spread_by=["id"])
-    labels = ballots.groupBy("id", "label").agg(F.sum(vote).alias("votes"), F.max("precision").alias("precision"))
-    counted = labels.groupBy("id").agg(
-        F.max(F.struct("votes", "precision", "label")).alias("winner"), F.sum("votes").alias("votes")
-    )
-    return counted.selectExpr(
-        "id", "winner.label", "coalesce(winner.precision * winner.votes / votes, 0) AS confidence"
-    )
+    cases = materialize(cases.withColumn("kind", F.xxhash64(*cases.drop("id").columns)))
+    kinds = with_clues(spread(cases.drop("id").distinct(), "kind"))
+    clues = materialize(kinds.select("kind", F.explode(F.array_distinct("clues")).alias("clue")))
+    winners = _winners(salted_join(clues, rules, ["clue"]))
+    labelled = salted_join(cases.select("id", "kind"), winners, ["kind"], "left")
+    return labelled.selectExpr("id", "label", "coalesce(confidence, 0) AS confidence")

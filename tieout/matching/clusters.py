@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.functions.digests import wide_hash
 from tieout.functions.text import has_text, invoice_references, letters_and_digits
 from tieout.operators.components import FINAL_EDGES, connected_components
 from tieout.operators.sides import SIDES, both_sides, cents_where, current_lines, is_side
-from tieout.operators.skew import KeySkew
+from tieout.operators.skew import KeySkew, spread
 from tieout.operators.windows import group_size, group_total, over_groups
 from tieout.storage.scratch import materialize
 
@@ -52,11 +53,10 @@ def _one_edit_apart(folds: DataFrame) -> DataFrame:
     Each fold is written with a wildcard in place of each character, and between each two. Folds are one edit apart
     exactly if they share such a pattern, and no more folds can share one than there are characters.
     """
-    spots = folds.select("node", "fold", F.explode(F.sequence(F.lit(0), 2 * F.length("fold"))).alias("spot"))
+    spots = spread(folds, "node").withColumn("spot", F.expr("explode(sequence(0, 2 * length(fold)))"))
     pattern = F.expr("concat(left(fold, int(spot div 2)), '*', substr(fold, int((spot + 1) div 2) + 1))")
-    # The digest keeps the shuffle linear in the length of a name.
-    sharing = spots.groupBy(F.unhex(F.sha2(pattern, 256))).agg(F.collect_list("node").alias("nodes"))
-    return sharing.where("size(nodes) > 1").select(F.array_min("nodes").alias("first"), F.explode("nodes").alias("node"))
+    # Hashing the patterns keeps the shuffle linear in the length of a name.
+    return spots.select(F.min("node").over(Window.partitionBy(*wide_hash(pattern))).alias("first"), "node")
 
 
 def name_clusters(client: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -33,26 +32,20 @@ def match_exact(bank: DataFrame, client: DataFrame) -> DataFrame:
     )
 
 
-def run_passes(bank: DataFrame, client: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """The pairs that `PASSES` find one after another, and the lines left open, which hold on to ``keep``."""
+def match_in_passes(bank: DataFrame, client: DataFrame) -> DataFrame:
+    """Every line once: in a one-to-one pair with the number of the pass that found it, or on its own."""
     reference = F.regexp_substr("description", F.lit(INVOICE_REFERENCE)).alias("reference")
-    open_lines = lines_to_match(bank, client, reference, *sorted({"description", *keep}))
+    open_lines = lines_to_match(bank, client, reference, "description")
     pairs = []
     for number, keys in enumerate(PASSES, start=1):
-        carry = sorted({*keep, *(name for later in PASSES[number:] for name in later)} - set(keys))
+        carry = sorted({name for later in PASSES[number:] for name in later} - set(keys))
         has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys)
         outcome = materialize(pair_in_order(open_lines.where(has_keys), keys, carry=carry))
         pairs.append(outcome.where(is_pair()).selectExpr("bank_id", "client_id", f"{number} AS match_pass", "cents"))
         left_over = unpaired(outcome, keys, carry)
         open_lines = left_over.unionByName(open_lines.where(f"NOT ({has_keys})").select(*left_over.columns))
-    return reduce(DataFrame.unionByName, pairs), open_lines
-
-
-def match_in_passes(bank: DataFrame, client: DataFrame) -> DataFrame:
-    """Every line once: in a one-to-one pair with the number of the pass that found it, or on its own."""
-    pairs, open_lines = run_passes(bank, client)
     singles = open_lines.selectExpr(*(f"if(side = '{side}', id, NULL) AS {side}_id" for side in SIDES), "cents")
-    return pairs.unionByName(singles, allowMissingColumns=True)
+    return reduce(DataFrame.unionByName, pairs).unionByName(singles, allowMissingColumns=True)
 
 
 def amount_breaks(bank: DataFrame, client: DataFrame) -> DataFrame:

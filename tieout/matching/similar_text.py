@@ -34,6 +34,15 @@ def _similarity(shared: Column) -> Column:
     return F.try_divide(shared, F.col("bank_size") + F.col("client_size") - shared).alias("similarity")
 
 
+def _may_reach(similarity: float) -> Column:
+    """A cheap test that no pair of this similarity fails (the bitmap filter of Sandes, Teodoro and Melo, 2020).
+
+    Each word sets one bit of its line's ``mask``, so every bit in which two masks differ is a word not shared.
+    """
+    unshared, sizes = F.expr("bit_count(mask ^ client_mask)"), F.expr("size + client_size")
+    return F.try_divide(sizes - unshared, sizes + unshared) >= similarity
+
+
 def _as_side(rows: DataFrame, side: str, keys: list[str], *names: str) -> DataFrame:
     return rows.where(is_side(side)).select(*keys, *(F.col(name).alias(f"{side}_{name}") for name in names))
 
@@ -126,7 +135,8 @@ def match_similar_text(
     if min_similarity <= 0:
         raise ValueError("min_similarity must be above 0")
     lines = lines_to_match(bank, client, F.array_distinct(words(F.col("description"))).alias("words"))
-    lines = lines.withColumn("size", F.size("words"))
+    mask = F.expr("aggregate(words, 0L, (bits, word) -> bits | shiftleft(1L, hash(word) & 63))")
+    lines = lines.withColumns({"size": F.size("words"), "mask": mask})
     seekers = lines.where(is_side("bank")).withColumn("period", period_of("day", tolerance))
     offers = lines.where(is_side("client")).withColumnRenamed("day", "slot_day")
     skew = KeySkew.measure(seekers, ["cents", "period"])
@@ -138,11 +148,12 @@ def match_similar_text(
         members = _near(seekers, skew, crowded, tolerance).unionByName(
             by_slot.join(offers, crowded, "left_semi", ["id"]), allowMissingColumns=True
         )
-        from_crowded.append(_crowded_candidates(members, crowd, subset_words))
+        from_crowded.append(_crowded_candidates(members.drop("mask"), crowd, subset_words))
         offers = by_slot.join(offers, crowded, "left_anti", ["id"])
 
-    compared = _near(seekers, skew, _as_side(offers, "client", _SLOT, "id", "words", "size"), tolerance)
-    candidates = compared.withColumnsRenamed({"id": "bank_id", "size": "bank_size"}).select(
+    compared = _near(seekers, skew, _as_side(offers, "client", _SLOT, "id", "words", "size", "mask"), tolerance)
+    promising = compared.where(_may_reach(min_similarity))
+    candidates = promising.withColumnsRenamed({"id": "bank_id", "size": "bank_size"}).select(
         "bank_id", "client_id", "gap", _similarity(F.size(F.array_intersect("words", "client_words")))
     )
     for more in from_crowded:

@@ -8,14 +8,18 @@ it is returned as undecided.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from heapq import merge
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.text import upper_case_words
-from tieout.matching.exact import run_passes
+from tieout.functions.text import wording, words_of
+from tieout.matching.lines import lines_to_match
+from tieout.operators.pairing import pair_in_order, unpaired
 from tieout.operators.skew import KeySkew, salted_join
 from tieout.operators.tasks import map_groups, ship_with_tasks
 from tieout.operators.windows import group_size, over_groups, position
@@ -23,130 +27,124 @@ from tieout.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-WINDOW_DAYS = 31
 STRETCH_LINES = 4096
-# The memory that one search may use: bits in its tables of reachable sums, or entries where sums are listed.
-_TABLE_BITS, _LISTED_SUMS = 2**31, 2**20
+# Sets that were booked on one day, this near to the payment, are tried before all others.
+NEAR_DAYS = 7
+# A set explains its payment if the odds that one so easily found adds up by coincidence are below this.
+MAX_CHANCE = 0.05
+# How many sums one search may form before it gives up.
+_MAX_STEPS = 2**20
 
 _FINDINGS = (
     "bank_id bigint, client_id bigint, status string, bank_cents bigint, client_cents bigint, day_gap int, "
-    "line_count int, lines_searched int"
+    "line_count int, chance double"
 )
 
 
-class _TooManySums(Exception):
-    pass
-
-
-def _subset_with_sum(lines: Iterable[tuple], target: int) -> tuple[list[tuple], int] | None:
-    """A subset of the fewest leading lines that adds up to ``target`` cents, and how many lines that took."""
-    as_bits = target < _TABLE_BITS >> 6
-    reachable, steps, used = 1 if as_bits else {0}, [], 0
-
-    def holds(sums, total: int) -> bool:
-        return bool(sums >> total & 1) if as_bits else total in sums
+def _find_set(lines: Iterable[tuple], target: int, max_sets: float) -> tuple[tuple | None, int]:
+    """A set of the fewest leading lines that adds up to ``target``, and the number of sets that were ruled out.
 
+    The lines are dealt to two halves whose sums meet in the middle (Horowitz and Sahni, 1974). The set is empty if
+    there is none, and None if the search was broken off.
+    """
+    few, many, steps = {0: ()}, {0: ()}, 0
     for line in lines:
-        size = abs(line.cents)
-        if size >= target:
+        if line.size >= target:
             continue
-        steps.append((line, reachable))
-        if holds(reachable, target - size):
-            chosen = []
-            for member, without_it in reversed(steps):
-                if not holds(without_it, target):
-                    chosen.append(member)
-                    target -= abs(member.cents)
-            return chosen, len(steps)
-        if as_bits:
-            reachable = (reachable | reachable << size) & (1 << target) - 1
-        else:
-            reachable = reachable | {total + size for total in reachable if total + size < target}
-        used += reachable.bit_length() / _TABLE_BITS if as_bits else len(reachable) / _LISTED_SUMS
-        if used > 1:
-            raise _TooManySums
-    return None
-
-
-def _explain_stretch(lines: list[tuple], window: int) -> Iterator[tuple]:
-    """Search one stretch, given in order of date. Sets from a single day go first, closest days first."""
-    payments, free = {}, defaultdict(dict)
+        missing = target - line.size
+        for total in few.keys() & (missing - other for other in many):
+            return (line, *few[total], *many[missing - total]), len(few) * len(many)
+        few = {total + line.size: (line, *members) for total, members in few.items() if total < missing} | few
+        steps += len(few) + len(many)
+        if len(few) * len(many) > max_sets or steps > _MAX_STEPS:
+            return None, len(few) * len(many)
+        few, many = sorted((few, many), key=len)
+    return (), len(few) * len(many)
+
+
+def _explain_stretch(lines: list[tuple], last_search: bool) -> Iterator[tuple]:
+    """Search one stretch in three sweeps, so that convincing sets get their lines before doubtful ones do."""
+    payments, free, tried = {}, defaultdict(dict), defaultdict(int)
     for line in lines:
         (payments if line.side == "bank" else free[line.day])[line.id] = line
-
-    attempts = []
-    for payment in payments.values():
-        near = sorted((abs(day - payment.day), day) for day in free if abs(day - payment.day) <= window)
-        attempts += [(distance, payment.id, [day]) for distance, day in near]
-        attempts.append((window + 1, payment.id, [day for _, day in near]))
-
-    totals = {day: sum(abs(line.cents) for line in booked.values()) for day, booked in free.items()}
-    given_up = set()
-    for _, payment_id, days in sorted(attempts):
-        payment = payments.get(payment_id)
-        if payment is None or sum(totals[day] for day in days) < abs(payment.cents):
-            continue
-        try:
-            found = _subset_with_sum((line for day in days for line in free[day].values()), abs(payment.cents))
-        except _TooManySums:
-            given_up.add(payment_id)
-            continue
-        if found is not None:
-            members, searched = found
-            del payments[payment_id]
-            for line in members:
-                totals[line.day] -= abs(free[line.day].pop(line.id).cents)
-                gap = line.day - payment.day
-                yield payment_id, line.id, "explained", payment.cents, line.cents, gap, len(members), searched
-
-    first, last = lines[0], lines[-1]
-    for payment in payments.values():
-        cut_before = first.rank > 1 and payment.day - window <= first.day
-        cut_after = last.rank < last.party_lines and payment.day + window >= last.day
-        if cut_before or cut_after or payment.id in given_up:
+    days, is_whole = sorted(free), len(lines) == lines[0].party_lines
+
+    def closest_days(payment: tuple) -> Iterator[int]:
+        split = bisect(days, payment.day)
+        return merge(reversed(days[:split]), days[split:], key=lambda day: abs(day - payment.day))
+
+    def attempt(payment: tuple, among: Iterable[int], max_sets: float) -> list[tuple] | None:
+        members, sets = _find_set((line for day in among for line in free[day].values()), payment.size, max_sets)
+        tried[payment.id] += sets
+        if not members:
+            return members
+        del payments[payment.id]
+        chance = min(1.0, tried[payment.id] / payment.size)
+        status = "explained" if chance <= MAX_CHANCE else "possible"
+        taken = (free[line.day].pop(line.id) for line in members)
+        return [
+            (payment.id, line.id, status, payment.cents, line.cents, line.day - payment.day, len(members), chance)
+            for line in taken
+        ]
+
+    for payment in list(payments.values()):
+        for day in takewhile(lambda day: abs(day - payment.day) <= NEAR_DAYS, closest_days(payment)):
+            if len(free[day]) > 1 and (found := attempt(payment, [day], MAX_CHANCE * payment.size)):
+                yield from found
+                break
+    for payment in list(payments.values()):
+        yield from attempt(payment, closest_days(payment), MAX_CHANCE * payment.size) or ()
+    for payment in list(payments.values()):
+        found = attempt(payment, closest_days(payment), float("inf")) if is_whole or last_search else None
+        if found:
+            yield from found
+        elif found is None or not is_whole:
             yield payment.id, None, "undecided", payment.cents, None, None, None, None
 
 
 def _with_counterparty(lines: DataFrame) -> DataFrame:
     """Add ``party``: the first word of a line's description, or else name, with which some client name begins."""
-    name_words = upper_case_words(F.col("talos_name"))
-    known = lines.select(F.get(name_words, 0).alias("party")).distinct()
-    mentioned = F.posexplode(F.concat(upper_case_words(F.col("description")), name_words)).alias("place", "party")
-    mentions = materialize(lines.select("side", "id", "day", "cents", mentioned))
+    name_words = words_of(wording(F.col("talos_name")))
+    known = lines.select("talos_name").distinct().select(F.get(name_words, 0).alias("party")).distinct()
+    words = F.concat(words_of(wording(F.col("description"))), F.slice(name_words, 1, 1))
+    mentions = materialize(lines.select("side", "id", "day", "cents", F.posexplode(words).alias("place", "party")))
     recognised = salted_join(mentions, known, ["party"], "left_semi")
-    return recognised.groupBy("id", "side", "day", "cents").agg(F.min_by("party", "place").alias("party"))
+    return recognised.groupBy("id", "side", "day", "cents").agg(F.min_by(F.xxhash64("party"), "place").alias("party"))
+
+
+def open_lines(bank: DataFrame, client: DataFrame) -> DataFrame:
+    """The lines with a known counterparty that pair neither by amount and date, nor by amount and counterparty."""
+    texts, by_day, by_party = ["description", "talos_name"], ["cents", "day"], ["cents", "party"]
+    same_day = pair_in_order(lines_to_match(bank, client, *texts).where("cents != 0"), by_day, carry=texts)
+    parties = materialize(_with_counterparty(materialize(unpaired(same_day, by_day, texts))))
+    return unpaired(pair_in_order(parties, by_party, ["day", "id"], ["day"]), by_party, ["day"])
 
 
-def _search(lines: DataFrame, window: int, stretch_lines: int, shift: int) -> DataFrame:
-    keys = ["party", "is_incoming"]
-    ranked = over_groups(lines, KeySkew.measure(lines, keys), ["day", "turn"], rank=position(), party_lines=group_size())
-    stretches = ranked.withColumn("stretch", F.expr(f"(rank - 1 + {shift}) div {stretch_lines}"))
+def _search(lines: DataFrame, stretch_lines: int, shift: int) -> DataFrame:
+    keys, order = ["party", "is_incoming"], ["day", "side", "id"]
+    ranked = over_groups(lines, KeySkew.measure(lines, keys), order, rank=position(), party_lines=group_size())
+    stretch = F.expr(f"if(party_lines <= {stretch_lines}, 0, (rank - 1 + {shift}) div {stretch_lines})")
+    stretches = ranked.withColumn("stretch", stretch)
     return materialize(
-        map_groups(stretches, [*keys, "stretch"], ["rank"], lambda group: _explain_stretch(group, window), _FINDINGS)
+        map_groups(stretches, [*keys, "stretch"], ["rank"], lambda group: _explain_stretch(group, shift > 0), _FINDINGS)
     )
 
 
-def match_payment_subsets(
-    bank: DataFrame, client: DataFrame, window: int = WINDOW_DAYS, stretch_lines: int = STRETCH_LINES
-) -> DataFrame:
-    """Explain open bank lines by two or more open client lines, from any days within ``window`` of the payment.
+def match_payment_subsets(bank: DataFrame, client: DataFrame, stretch_lines: int = STRETCH_LINES) -> DataFrame:
+    """Explain the bank's `open_lines` by two or more of the client's, from any days, nearest days first.
 
-    The lines share the payment's counterparty and sign, and each serves one payment at most. An ``explained``
-    payment has one row per client line. The more ``lines_searched``, the likelier it is that they add up by chance.
-    An ``undecided`` payment has one row without a client line. For all other payments no such set is left.
+    The lines share the payment's counterparty and sign, and each serves one payment at most. A payment with a set
+    has one row per client line. Among many lines some set always adds up, so ``chance`` estimates the odds of a
+    coincidence: the set has ``explained`` the payment, or is merely ``possible``. An ``undecided`` payment has one
+    row without a client line. For all other payments no set is left.
     """
-    _, open_lines = run_passes(bank, client, keep=["description", "talos_name"])
-    parties = _with_counterparty(open_lines.where("cents != 0"))
-    # The two sides may use the same ids, so the order within a day needs a number of its own.
-    lines = materialize(parties.selectExpr("*", "cents > 0 AS is_incoming", "id + if(side = 'bank', 0.5, 0) AS turn"))
-    findings = _search(lines, window, stretch_lines, shift=0)
-    if findings.where("status = 'undecided'").isEmpty():
+    lines = materialize(open_lines(bank, client).selectExpr("*", "cents > 0 AS is_incoming", "abs(cents) AS size"))
+    findings = _search(lines, stretch_lines, shift=0)
+    undecided, found = findings.where("client_id IS NULL"), findings.where("client_id IS NOT NULL")
+    if undecided.isEmpty():
         return findings
 
-    # Payments near the end of a stretch get a second search, with the cuts half a stretch further on.
-    explained = findings.where("status = 'explained'")
-    undecided = findings.where("status = 'undecided'").selectExpr("bank_id AS id")
-    payments = lines.where("side = 'bank'").join(undecided, "id", "left_semi")
-    unused = lines.where("side = 'client'").join(explained.selectExpr("client_id AS id"), "id", "left_anti")
-    remaining = materialize(payments.unionByName(unused))
-    return explained.unionByName(_search(remaining, window, stretch_lines, shift=stretch_lines // 2))
+    # A cut may have parted a payment from its lines, so the second search cuts half a stretch further on.
+    payments = lines.where("side = 'bank'").join(undecided.selectExpr("bank_id AS id"), "id", "left_semi")
+    unused = lines.where("side = 'client'").join(found.selectExpr("client_id AS id"), "id", "left_anti")
+    return found.unionByName(_search(materialize(payments.unionByName(unused)), stretch_lines, stretch_lines // 2))

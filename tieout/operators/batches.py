@@ -8,52 +8,37 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import nan_to_null
 from tieout.functions.dates import is_storable
 from tieout.operators.intake import BAD_DATE, OK, Intake
-from tieout.operators.skew import extent, join_by_source
+from tieout.operators.skew import extent
 
 BATCH_ORDER = ("batch_id", "row_pos")
 
 
-def without_redeliveries(batches: DataFrame) -> DataFrame:
-    """Each batch row once, with NaN amounts as null."""
-    return batches.dropDuplicates(list(BATCH_ORDER)).withColumn("amount", nan_to_null("amount"))
+def without_redeliveries(rows: DataFrame) -> DataFrame:
+    """Each batch row once, with NaN amounts as null. A row that is delivered again is an exact copy."""
+    return rows.withColumn("amount", nan_to_null("amount")).distinct()
 
 
 def check_batches(batches: DataFrame) -> DataFrame:
-    """One row per batch: its size, its bad dates and missing amounts, and whether it is accepted."""
-    bad_date = ~is_storable("date")
-    flags = batches.select(*BATCH_ORDER, bad_date.alias("bad"), F.isnull(nan_to_null("amount")).alias("no_amount"))
-    return (
-        flags.distinct()
-        .groupBy("batch_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if("bad").alias("bad_dates"),
-            F.min(F.when(F.col("bad"), F.col("row_pos"))).alias("first_bad_pos"),
-            F.count_if("no_amount").alias("null_amounts"),
-        )
-        .withColumn("accepted", F.col("bad_dates") == 0)
+    """One row per batch: its size, bad dates and missing amounts, when it was complete, and whether it is accepted."""
+    rows = batches.groupBy(*BATCH_ORDER).agg(
+        F.bool_or(~is_storable("date")).alias("bad"),
+        F.bool_or(F.isnull(nan_to_null("amount"))).alias("no_amount"),
+        F.max("received_at").alias("received_at"),
+    )
+    return rows.groupBy("batch_id").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count_if(bad) AS bad_dates"),
+        F.expr("min(row_pos) FILTER (WHERE bad) AS first_bad_pos"),
+        F.expr("count_if(no_amount) AS null_amounts"),
+        F.expr("count_if(bad) = 0 AS accepted"),
+        F.expr("max(received_at) AS batch_time"),
+        *extent(),
     )
 
 
-def accepted_rows(batches: DataFrame) -> DataFrame:
-    """The rows of accepted batches, each once."""
-    verdicts = batches.groupBy("batch_id").agg(*extent(), F.bool_and(is_storable("date")).alias("accepted"))
-    return join_by_source(without_redeliveries(batches), verdicts.where("accepted"), "batch_id", "left_semi")
-
-
-def with_batch_time(batches: DataFrame) -> DataFrame:
-    """Add ``batch_time``: when the last row of the batch was received."""
-    times = batches.groupBy("batch_id").agg(*extent(), F.max("received_at").alias("batch_time"))
-    return join_by_source(without_redeliveries(batches), times, "batch_id").drop("first_pos", "last_pos")
-
-
-def batch_intake(batches: DataFrame, order: tuple[str, ...] = BATCH_ORDER) -> Intake:
-    """Prepare batches for loading in the given order."""
-    accepted = F.col("accepted")
-    verdicts = check_batches(batches).select(
-        F.col("batch_id").alias("source_id"),
-        F.when(accepted, OK).otherwise(BAD_DATE).alias("status"),
-        F.when(accepted, F.col("row_count")).otherwise(0).alias("inserted"),
-        "first_bad_pos",
+def batch_intake(batches: DataFrame) -> Intake:
+    """Prepare batches for loading."""
+    verdicts = check_batches(batches).selectExpr(
+        "*", f"if(accepted, '{OK}', '{BAD_DATE}') AS status", "if(accepted, row_count, 0) AS inserted"
     )
-    return Intake("batch", accepted_rows(batches).drop("received_at"), order, verdicts)
+    return Intake("batch", "batch_id", batches.drop("received_at"), verdicts)

@@ -1,24 +1,41 @@
-"""What a load is handed: checked lines, and an account of where they came from."""
+"""What a load is handed: cleaned lines, and a verdict on each sheet, file or batch that they came from."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tieout.operators.skew import join_by_source
 
 OK, BAD_DATE = "ok", "bad_date"
 
 
 @dataclass(frozen=True)
 class Intake:
-    """The lines of all accepted sheets or batches, with a verdict on every one, accepted or not.
+    """The lines of many sources of one ``kind``, whose id is in the column named by ``source``.
+
+    ``lines`` has that id, ``row_pos`` and a table's columns without ``id``. A line that was delivered twice may be
+    there twice: choosing one copy of each key removes it anyway, so no shuffle is spent on it beforehand.
 
-    ``lines`` has a table's columns without ``id``, plus the ``order`` columns, which are unique together and
-    give the order of arrival. ``verdicts`` has ``source_id``, ``status`` (`OK` or the reason for rejection),
-    ``inserted`` and ``first_bad_pos``.
+    ``verdicts`` has one row per source, with its `extent`, its ``status`` (`OK` or the reason for rejection), the
+    lines ``inserted`` and the ``first_bad_pos``. Sources load in the order of its columns ``ranked_by``, then by id.
     """
 
     kind: str
+    source: str
     lines: DataFrame
-    order: tuple[str, ...]
     verdicts: DataFrame
+    ranked_by: tuple[str, ...] = ()
+
+    @property
+    def order(self) -> tuple[str, ...]:
+        """The columns of `accepted_lines` that give their order of arrival."""
+        return *self.ranked_by, self.source, "row_pos"
+
+    def accepted_lines(self) -> DataFrame:
+        """The lines of the sources whose verdict is `OK`."""
+        accepted = self.verdicts.where(F.col("status") == OK)
+        facts = accepted.select(self.source, "first_pos", "last_pos", *self.ranked_by)
+        return join_by_source(self.lines, facts, self.source).drop("first_pos", "last_pos")

@@ -57,11 +57,8 @@ class CleanedSheets:
         judged = join_by_source(lines, self.verdicts(), "sheet_id")
         return judged.select(*lines.columns, (F.col("status") == OK).alias("sheet_ok"))
 
-    def intake(self, kind: str = "sheet") -> Intake:
-        verdicts = self.verdicts()
-        accepted = join_by_source(self.lines(), verdicts.where(F.col("status") == OK), "sheet_id", "left_semi")
-        report = verdicts.selectExpr("sheet_id AS source_id", "status", "inserted", "first_bad_pos")
-        return Intake(kind, accepted, SHEET_ORDER, report)
+    def intake(self) -> Intake:
+        return Intake("sheet", "sheet_id", self.lines(), self.verdicts())
 
 
 def with_date_style(rows: DataFrame, date_cell: Column) -> DataFrame:
@@ -86,8 +83,8 @@ def _picked_cells(rows: DataFrame, layouts: DataFrame, labels: Sequence[str]) ->
             "description": F.when(is_allowed, description),
             "amount": F.when(cell("amount_at", "kinds") == "boolean", as_digit).otherwise(amount),
         }
-    placed = join_by_source(rows.drop("problem"), layouts, "sheet_id").withColumn("in_section", in_section())
-    wanted = placed.where("in_section OR row_pos = first_pos")
+    placed = join_by_source(rows.drop("problem"), layouts, "sheet_id", spread_out=True)
+    wanted = placed.withColumn("in_section", in_section()).where("in_section OR row_pos = first_pos")
     return wanted.withColumns(picked | {name: cell(f"{name}_at") for name in labels})
 
 

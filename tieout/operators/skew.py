@@ -18,7 +18,13 @@ BLOCK_ROWS = 4096
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide step has on this cluster."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows out to all tasks. For steps that cost far more than their bytes suggest, which Spark would merge."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def split_count(spark: SparkSession) -> int:
@@ -80,15 +86,17 @@ def extent() -> list[Column]:
     return [F.min("row_pos").alias("first_pos"), F.max("row_pos").alias("last_pos")]
 
 
-def join_by_source(rows: DataFrame, facts: DataFrame, source: str, how: str = "inner") -> DataFrame:
+def join_by_source(rows: DataFrame, facts: DataFrame, source: str, spread_out: bool = False) -> DataFrame:
     """Join the rows of sheets or batches to one row of facts per ``source``, which includes its `extent`.
 
     Rows are salted by their block of positions. A long source is thereby spread over many tasks, while the facts
-    of a short one are not repeated at all, and nothing has to be measured first.
+    of a short one are not repeated at all, and nothing has to be measured first. With ``spread_out`` the join's own
+    shuffle also serves as a `spread`.
     """
     pieces = split_count(rows.sparkSession)
     first, last = f"first_pos div {BLOCK_ROWS}", f"last_pos div {BLOCK_ROWS}"
     blocks = facts.withColumn("_salt", F.expr(f"explode(sequence({first}, least({last}, {first} + {pieces - 1})))"))
     repeated = blocks.withColumn("_salt", F.pmod("_salt", F.lit(pieces)))
     salted = rows.withColumn("_salt", F.expr(f"pmod(row_pos div {BLOCK_ROWS}, {pieces})"))
-    return salted.join(repeated, [source, "_salt"], how).drop("_salt")
+    keys = [source, "_salt"]
+    return (spread(salted, *keys) if spread_out else salted).join(repeated, keys).drop("_salt")

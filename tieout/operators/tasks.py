@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tieout.operators.skew import task_count
+from tieout.operators.skew import spread
 
 _ROWS_PER_BATCH = 10_000
 
@@ -54,5 +54,5 @@ def map_groups(
         for _, group in groupby(inputs, attrgetter(*keys)):
             yield from helper(list(group))
 
-    grouped = rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys, *order)
+    grouped = spread(rows, *keys).sortWithinPartitions(*keys, *order)
     return map_rows(grouped, by_group, schema)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.batches import BATCH_ORDER, batch_intake, with_batch_time
-from tieout.operators.skew import extent, join_by_source
+from tieout.functions.dates import moment_literal
+from tieout.operators.batches import batch_intake
 from tieout.plans.load_log import load_log
 from tieout.plans.loads import LoadResult, load, write_load
 from tieout.schemas import Table
@@ -17,37 +18,35 @@ from tieout.storage.scratch import materialize, scratch_scope
 from tieout.storage.store import Snapshot, Store, Transaction
 
 
+def _outstanding(verdicts: DataFrame, logged: DataFrame) -> DataFrame:
+    done = logged.where("source_kind = 'batch'").selectExpr("source_id AS batch_id")
+    return verdicts.join(done, "batch_id", "left_anti")
+
+
 def _last_batch_of_each_commit(backlog: DataFrame, commits: int) -> list[int]:
-    """Cut the backlog into about equal runs of batches, and keep the ends of those with something left to do."""
+    """Cut the backlog into about equally long runs of batches."""
     fractions = [index / commits for index in range(1, commits + 1)]
-    first_pending = F.min(F.when(F.col("pending"), F.col("batch_id")))
-    ends, start = backlog.agg(F.percentile_approx("batch_id", fractions), first_pending).collect()[0]
-    if start is None:
-        return []
-    return sorted({end for end in ends[:-1] if start <= end < ends[-1]} | {2**63 - 1})
+    ends, last = backlog.agg(F.percentile_approx("batch_id", fractions), F.max("batch_id")).collect()[0]
+    return [] if last is None else sorted({end for end in ends[:-1] if end < last} | {last})
 
 
 def pending_commits(store: Store, table: Table, batches: DataFrame, commits: int) -> Iterator[Transaction]:
-    """Write the outstanding loads one by one, in order of ``batch_id``, and yield each for the caller to commit.
+    """Write the outstanding batches as that many loads, in order of ``batch_id``, and yield each to be committed.
 
     A batch is outstanding until the table's load log names it. The log is published with the table, so whenever
     the job stops, the two agree; files that were written but not published belong to no version.
     """
-    logged = store.read(load_log(table)).where("source_kind = 'batch'")
-    done = logged.selectExpr("source_id AS batch_id", "true AS done").distinct()
-    extents = batches.groupBy("batch_id").agg(*extent())
-    backlog = materialize(extents.join(done, "batch_id", "left").withColumn("pending", F.isnull("done")))
+    intake = batch_intake(batches)
+    backlog = materialize(_outstanding(intake.verdicts, store.read(load_log(table))))
     for last_batch in _last_batch_of_each_commit(backlog, commits):
         transaction = store.begin()
-        logged = transaction.read(load_log(table)).where("source_kind = 'batch'")
-        due = backlog.where(F.col("batch_id") <= last_batch).join(logged, F.expr("batch_id = source_id"), "left_anti")
+        due = _outstanding(backlog.where(F.col("batch_id") <= last_batch), transaction.read(load_log(table)))
         with scratch_scope(store.spark):
-            rows = materialize(join_by_source(batches, due, "batch_id", "left_semi"))
-            write_load(transaction, table, batch_intake(rows))
+            write_load(transaction, table, replace(intake, verdicts=due))
         yield transaction
 
 
-def load_backlog(store: Store, table: Table, batches: DataFrame, commits: int) -> Snapshot:
+def load_backlog(store: Store, table: Table, batches: DataFrame, commits: int = 1) -> Snapshot:
     """Load every batch that has not been loaded or refused before. Running it again changes nothing."""
     with scratch_scope(store.spark):
         for transaction in pending_commits(store, table, batches, commits):
@@ -60,11 +59,11 @@ def load_by_receipt(store: Store, table: Table, batches: DataFrame, moments: Seq
 
     The version of a moment holds the batches that were complete before it.
     """
+    intake = replace(batch_intake(batches), ranked_by=("batch_time",))
+    period = sum(((F.col("batch_time") >= moment_literal(moment)).cast("int") for moment in moments), F.lit(0))
     with scratch_scope(store.spark):
-        timed = materialize(with_batch_time(batches))
-        limits = F.lit([moment.isoformat(" ") for moment in moments]).cast("array<timestamp_ntz>")
-        period = F.size(F.filter(limits, lambda limit: limit <= F.col("batch_time")))
+        verdicts = materialize(intake.verdicts)
         return [
-            load(store, table, batch_intake(timed.where(period == index), ("batch_time", *BATCH_ORDER)))
+            load(store, table, replace(intake, verdicts=verdicts.where(period == index)))
             for index in range(len(moments) + 1)
         ]

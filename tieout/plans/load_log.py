@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from tieout.functions.dates import is_storable
 from tieout.operators.intake import OK, Intake
 from tieout.schemas import INT, LONG, STRING, Table, optional, required
 from tieout.storage.store import Transaction
@@ -17,11 +18,12 @@ log = logging.getLogger(__name__)
 
 
 def load_log(table: Table) -> Table:
-    """One row per sheet, file or batch that was ever offered to ``table``."""
+    """One row per sheet, file or batch that was ever offered to ``table``. Only files have a ``path``."""
     return table.companion(
         "load_log",
         required("source_kind", STRING),
         required("source_id", LONG),
+        optional("path", STRING),
         required("status", STRING),
         required("inserted", LONG),
         optional("first_bad_pos", INT),
@@ -42,20 +44,30 @@ class LoadReport:
         return self.verdicts.where(F.col("status") != OK)
 
 
-def record_verdicts(transaction: Transaction, table: Table, intake: Intake) -> LoadReport:
-    """Add the intake's verdicts to the table's `load_log`, counting them on the way."""
+def _record_verdicts(transaction: Transaction, table: Table, intake: Intake) -> LoadReport:
     totals = Observation()
-    verdicts = intake.verdicts.observe(
+    verdicts = intake.verdicts.withColumnRenamed(intake.source, "source_id").observe(
         totals,
-        F.count("*").alias("sources"),
-        F.count(F.when(F.col("status") != OK, 1)).alias("rejected"),
-        F.coalesce(F.sum("inserted"), F.lit(0)).alias("inserted"),
+        F.expr("count(*) AS sources"),
+        F.expr(f"count(nullif(status, '{OK}')) AS rejected"),
+        F.expr("coalesce(sum(inserted), 0) AS inserted"),
     )
-    entries = verdicts.select(F.lit(intake.kind).alias("source_kind"), "*", F.current_timestamp().alias("loaded_at"))
-    written = transaction.append(load_log(table), entries)
-    report = LoadReport(verdicts=written, **totals.get)
+    entries = verdicts.withColumns({"source_kind": F.lit(intake.kind), "loaded_at": F.current_timestamp()})
+    report = LoadReport(verdicts=transaction.append(load_log(table), entries), **totals.get)
     log.info(
         "%s: %d lines to insert; %d of %d sources rejected, see %s",
         *(table.name, report.inserted, report.rejected, report.sources, load_log(table).name),
     )
     return report
+
+
+def admit(transaction: Transaction, table: Table, intake: Intake) -> tuple[LoadReport, DataFrame]:
+    """Add the intake's verdicts to the table's `load_log`, and return their totals with the accepted lines.
+
+    Should an accepted line break the table's constraints after all, the job that reads it fails.
+    """
+    report = _record_verdicts(transaction, table, intake)
+    lines = replace(intake, verdicts=report.verdicts.withColumnRenamed("source_id", intake.source)).accepted_lines()
+    holds = is_storable("date") & F.isnotnull("description")
+    complaint = F.concat_ws(" ", F.lit(f"{table.name} needs a full date and a description, at"), *intake.order)
+    return report, lines.withColumn("date", F.when(holds, F.col("date")).otherwise(F.raise_error(complaint)))

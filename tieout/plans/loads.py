@@ -2,32 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import is_storable
 from tieout.operators.dedupe import keep_latest
 from tieout.operators.intake import Intake
 from tieout.operators.layouts import BANK_COLUMNS
 from tieout.operators.numbering import largest_id, number_rows
+from tieout.operators.overlap import overlapping, side_by_side
 from tieout.operators.rules import CURRENT, Rules
-from tieout.operators.sheets import clean_bank_sheets, clean_client_sheets
-from tieout.plans.load_log import LoadReport, record_verdicts
+from tieout.operators.sheets import CleanedSheets, clean_bank_sheets, clean_client_sheets
+from tieout.plans.load_log import LoadReport, admit
 from tieout.plans.tables import create_tables
 from tieout.schemas import BANK, CLIENT, Table
-from tieout.sources.files import Inbox
+from tieout.sources.files import Decoder, Inbox
 from tieout.sources.workbooks import workbook_rows
 from tieout.storage.scratch import materialize, scratch_scope
 from tieout.storage.store import Snapshot, Store, Transaction
 
-# Turns whole files into sheet rows: `workbook_rows` or `csv_rows`.
-Decoder = Callable[[DataFrame], DataFrame]
-
 _AFTER_EVERY_ID = 2**63 - 1
 
 
@@ -44,29 +41,22 @@ class LoadResult:
         return self.snapshot.read(self.table)
 
 
-def constrained_lines(table: Table, intake: Intake) -> DataFrame:
-    """The intake's lines in the table's columns. A line that breaks a constraint fails the job that reads it."""
-    holds = is_storable("date") & F.isnotnull("description")
-    complaint = F.concat_ws(" ", F.lit(f"{table.name} needs a full date and a description, at"), *intake.order)
-    lines = intake.lines.select(*intake.order, *table.columns[1:])
-    return lines.withColumn("date", F.when(holds, F.col("date")).otherwise(F.raise_error(complaint)))
-
-
-def merged_and_renumbered(stored: DataFrame, table: Table, intake: Intake, nulls_equal: bool = False) -> DataFrame:
-    """The next content of a table. Rows that come from the intake keep its order columns as their origin.
+def merged_and_renumbered(
+    stored: DataFrame, lines: DataFrame, order: Sequence[str], nulls_equal: bool = False
+) -> DataFrame:
+    """The next content of a table. Rows that come from ``lines`` keep their ``order`` columns as their origin.
 
-    However many sheets or batches the intake holds, this takes one shuffle by key and one sort.
+    However many sheets or batches the lines come from, this takes one shuffle by key and one sort.
     """
-    arrival = ["id", *intake.order]
-    incoming = constrained_lines(table, intake).withColumn("id", F.lit(_AFTER_EVERY_ID))
-    kept = keep_latest(stored.unionByName(incoming, allowMissingColumns=True), arrival, nulls_equal)
-    return number_rows(kept, arrival, start=largest_id(stored) + 1)
+    arrival = ["id", *order]
+    rows = stored.unionByName(lines.withColumn("id", F.lit(_AFTER_EVERY_ID)), allowMissingColumns=True)
+    return number_rows(keep_latest(rows, arrival, nulls_equal), arrival, start=largest_id(stored) + 1)
 
 
 def write_load(transaction: Transaction, table: Table, intake: Intake, nulls_equal: bool = False) -> LoadReport:
     """Write a load's report and its new table, without publishing them. A missing table is created."""
-    report = record_verdicts(transaction, table, intake)
-    merged = merged_and_renumbered(transaction.read(table), table, intake, nulls_equal)
+    report, lines = admit(transaction, table, intake)
+    merged = merged_and_renumbered(transaction.read(table), lines, intake.order, nulls_equal)
     transaction.replace(table, merged.select(*table.columns))
     return report
 
@@ -81,13 +71,29 @@ def load(
 
 def load_concurrently(store: Store, table: Table, intakes: Sequence[Intake]) -> list[LoadResult]:
     """Run independent loads side by side from one version. Each that is overtaken merges again into the newer one."""
-    base = store.snapshot()
+    return side_by_side(store.spark, partial(load, store, table, base=store.snapshot()), intakes)
+
+
+def load_in_turn(store: Store, intakes: Mapping[Table, Callable[[], Intake]]) -> list[LoadResult]:
+    """Work on the loads of several tables side by side, but publish them separately and in the given order.
 
-    def start(pool: ThreadPoolExecutor, intake: Intake):
-        return pool.submit(inheritable_thread_target(store.spark)(load), store, table, intake, base=base)
+    A load that fails leaves those before it in place, and keeps those after it from being published.
+    """
+
+    def load_after(earlier: Future | None, table: Table) -> LoadResult:
+        def write_and_wait(transaction: Transaction) -> LoadReport:
+            report = write_load(transaction, table, intakes[table]())
+            if earlier is not None:
+                earlier.result()
+            return report
+
+        return LoadResult(table, *store.transact(write_and_wait))
 
-    with ThreadPoolExecutor(len(intakes)) as pool:
-        return [running.result() for running in [start(pool, intake) for intake in intakes]]
+    loads = []
+    with overlapping(store.spark) as start:
+        for table in intakes:
+            loads.append(start(load_after, loads[-1] if loads else None, table))
+    return [running.result() for running in loads]
 
 
 def load_bank_sheets(
@@ -104,6 +110,13 @@ def load_client_sheets(store: Store, rows: DataFrame, rules: Rules = CURRENT) ->
         return load(store, CLIENT, clean_client_sheets(rows, rules).intake())
 
 
+def file_intake(files: DataFrame, decode: Decoder, clean: Callable[[DataFrame], CleanedSheets]) -> Intake:
+    """Decode and clean whole files. One that cannot be read gets a verdict like any rejected sheet."""
+    rows = materialize(decode(files))
+    sheets, paths = clean(rows.drop("path")), rows.where("row_pos = 0").select("sheet_id", "path")
+    return Intake("file", "sheet_id", sheets.lines(), sheets.verdicts().join(paths, "sheet_id"))
+
+
 def load_bank_files(
     store: Store,
     files: DataFrame,
@@ -111,9 +124,9 @@ def load_bank_files(
     rules: Rules = CURRENT,
     columns: Sequence[str] = BANK_COLUMNS,
 ) -> LoadResult:
-    """Load bank reports from whole files. A file that cannot be read is reported like any rejected sheet."""
+    """Load bank reports from whole files, as an `Inbox` or an archive table holds them."""
     with scratch_scope(store.spark):
-        return load(store, BANK, clean_bank_sheets(materialize(decode(files)), rules, columns).intake("file"))
+        return load(store, BANK, file_intake(files, decode, partial(clean_bank_sheets, rules=rules, columns=columns)))
 
 
 def load_client_files(
@@ -121,7 +134,7 @@ def load_client_files(
 ) -> LoadResult:
     """Load client sheets from whole files."""
     with scratch_scope(store.spark):
-        return load(store, CLIENT, clean_client_sheets(materialize(decode(files)), rules).intake("file"))
+        return load(store, CLIENT, file_intake(files, decode, partial(clean_client_sheets, rules=rules)))
 
 
 def run_loads(
@@ -137,8 +150,13 @@ def run_loads(
     The two loads are published separately, so a failure on the client side leaves the bank load in place.
     """
     create_tables(store)
-    bank_result = load_bank_files(store, bank.read(store.spark), decode, rules, bank_columns)
-    return [bank_result, load_client_files(store, client.read(store.spark), decode, rules)]
+    clean_bank = partial(clean_bank_sheets, rules=rules, columns=bank_columns)
+    clean_client = partial(clean_client_sheets, rules=rules)
+    intakes = {
+        BANK: lambda: file_intake(bank.read(store.spark), decode, clean_bank),
+        CLIENT: lambda: file_intake(client.read(store.spark), decode, clean_client),
+    }
+    return load_in_turn(store, intakes)
 
 
 def load_summary(result: LoadResult) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql.types import ArrayType
 from tieout.operators.intake import OK, Intake
 from tieout.operators.rules import CURRENT, Rules
 from tieout.operators.sheets import SHEET_ORDER, CleanedSheets, clean_client_sheets
-from tieout.plans.load_log import record_verdicts
+from tieout.operators.skew import extent
+from tieout.plans.load_log import admit
 from tieout.plans.loads import merged_and_renumbered
 from tieout.schemas import CLIENT, LONG, SHEET_ORIGIN_FIELDS, STRING, optional, required
 from tieout.storage.store import Snapshot, Store, Transaction
@@ -23,12 +24,12 @@ ROW_OUTCOMES = CLIENT.companion("row_outcomes", *SHEET_ORIGIN_FIELDS, required("
 def _row_by_row(sheets: CleanedSheets) -> Intake:
     """Every readable line, whatever else its sheet holds. Only a faulty layout still rejects a sheet."""
     is_line = F.expr("in_section AND fault IS NULL")
-    verdicts = sheets.rows.groupBy(F.col("sheet_id").alias("source_id"), F.coalesce("fault", F.lit(OK)).alias("status"))
-    counted = verdicts.agg(
+    verdicts = sheets.rows.groupBy("sheet_id", F.coalesce("fault", F.lit(OK)).alias("status")).agg(
+        *extent(),
         F.count_if(is_line & F.isnotnull("date")).alias("inserted"),
         F.min(F.when(is_line & F.isnull("date"), F.col("row_pos"))).alias("first_bad_pos"),
     )
-    return Intake("sheet", sheets.lines().where("date IS NOT NULL"), SHEET_ORDER, counted)
+    return Intake("sheet", "sheet_id", sheets.lines().where("date IS NOT NULL"), verdicts)
 
 
 def load_with_quarantine(store: Store, rows: DataFrame, rules: Rules = CURRENT) -> Snapshot:
@@ -40,8 +41,8 @@ def load_with_quarantine(store: Store, rows: DataFrame, rules: Rules = CURRENT)
     def load_rows(transaction: Transaction) -> None:
         sheets = clean_client_sheets(rows, rules)
         intake = _row_by_row(sheets)
-        record_verdicts(transaction, CLIENT, intake)
-        merged = merged_and_renumbered(transaction.read(CLIENT), CLIENT, intake)
+        _, lines = admit(transaction, CLIENT, intake)
+        merged = merged_and_renumbered(transaction.read(CLIENT), lines, SHEET_ORDER)
         transaction.replace(CLIENT, merged.select(*CLIENT.columns))
         set_aside = transaction.append(QUARANTINE, sheets.bad_rows())
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_of
 from tieout.operators.pairing import is_pair, pair_in_order, unpaired
+from tieout.operators.sheets import clean_bank_sheets, clean_client_sheets
 from tieout.operators.sides import SIDES, both_sides, cents_where, is_side, money_lines
+from tieout.plans.loads import load_in_turn
 from tieout.schemas import BANK, CLIENT, ID_FIELD, LONG, STRING, Table, required
 from tieout.storage.scratch import materialize
 from tieout.storage.store import Snapshot, Store, Transaction
@@ -34,6 +36,16 @@ def reconcile(store: Store) -> Snapshot:
     return store.transact(pair)[0]
 
 
+def load_and_reconcile(store: Store, bank_rows: DataFrame, client_rows: DataFrame) -> Snapshot:
+    """Load the landed sheets of both sides, then `reconcile` the two tables."""
+    intakes = {
+        BANK: lambda: clean_bank_sheets(bank_rows).intake(),
+        CLIENT: lambda: clean_client_sheets(client_rows).intake(),
+    }
+    load_in_turn(store, intakes)
+    return reconcile(store)
+
+
 def monthly_summary(snapshot: Snapshot) -> DataFrame:
     """Per month of a published reconciliation: its pairs, and the number and sum of each side's open lines."""
     rows = snapshot.read(PAIRS).unionByName(snapshot.read(OPEN_LINES), allowMissingColumns=True)

@@ -14,8 +14,8 @@ from tieout.operators.dedupe import distinct_keys, keep_first, keep_latest, late
 from tieout.operators.intake import Intake
 from tieout.operators.numbering import largest_id, number_rows
 from tieout.operators.skew import salted_join
-from tieout.plans.load_log import LoadReport, record_verdicts
-from tieout.plans.loads import LoadResult, constrained_lines
+from tieout.plans.load_log import LoadReport, admit
+from tieout.plans.loads import LoadResult
 from tieout.schemas import (
     BATCH_ORIGIN_FIELDS,
     CLIENT,
@@ -55,8 +55,8 @@ def insert_if_absent(store: Store, table: Table, intake: Intake) -> UpsertResult
     """Add the first copy of every line whose key is not stored yet. Only the added rows are written."""
 
     def insert(transaction: Transaction) -> tuple[LoadReport, DataFrame]:
-        report = record_verdicts(transaction, table, intake)
-        offered = materialize(keep_first(constrained_lines(table, intake), intake.order))
+        report, lines = admit(transaction, table, intake)
+        offered = materialize(keep_first(lines, intake.order))
         taken = distinct_keys(transaction.read(table, stored_months(offered)))
         absent = offered.join(taken, list(LINE_KEY), "left_anti")
         numbered = number_rows(absent, intake.order, start=largest_id(transaction.read(table)) + 1)
@@ -90,9 +90,9 @@ def upsert_client_batches(store: Store, batches: DataFrame) -> UpsertResult:
     intake = batch_intake(batches)
 
     def upsert(transaction: Transaction) -> tuple[LoadReport, DataFrame]:
-        report = record_verdicts(transaction, CLIENT, intake)
+        report, lines = admit(transaction, CLIENT, intake)
         stored = transaction.read(CLIENT)
-        newest = keep_latest(constrained_lines(CLIENT, intake), intake.order)
+        newest = keep_latest(lines, intake.order)
         incoming = number_rows(newest, intake.order, start=largest_id(stored) + 1)
         merged = transaction.replace(CLIENT, _with_changes(stored, incoming))
         changes = merged.where("change IS NOT NULL").select(*CLIENT_CHANGES.columns)
@@ -108,7 +108,7 @@ def store_by_month(store: Store, table: Table) -> Snapshot:
     def divide(transaction: Transaction) -> None:
         if not transaction.base.is_by_month(table):
             rows = transaction.read(table).withColumn("amount", nan_to_null("amount"))
-            transaction.replace(table, rows, by_month_of="date")
+            transaction.replace(table, rows, by_month=True)
 
     return store.transact(divide)[0]
 
@@ -127,9 +127,9 @@ def merge_by_month(store: Store, table: Table, intake: Intake) -> UpsertResult:
     """
 
     def merge(transaction: Transaction) -> tuple[LoadReport, DataFrame]:
-        report = record_verdicts(transaction, table, intake)
+        report, lines = admit(transaction, table, intake)
         first_id = largest_id(transaction.read(table)) + 1
-        newest = keep_latest(constrained_lines(table, intake), intake.order)
+        newest = keep_latest(lines, intake.order)
         incoming = number_rows(newest, intake.order, start=first_id).select(*table.columns)
         months = stored_months(incoming)
         stored = transaction.read(table, months)

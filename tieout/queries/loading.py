@@ -5,48 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators.rules import LEGACY, WORDED
-from tieout.operators.sides import both_sides
-from tieout.plans import landing, loads, quarantine
-from tieout.queries.workspace import archived_files, private_store, restored_inbox
+from tieout.operators.sides import is_side
+from tieout.operators.skew import spread
+from tieout.plans import loads, quarantine
+from tieout.queries.workspace import private_store
 from tieout.schemas import BANK, CLIENT
-from tieout.sources.csv_exports import csv_rows
-from tieout.sources.files import spread
 from tieout.sources.tables import read_table
 
 
-def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create missing tables, load the bank's workbooks and then the client's, and give the counts of each load."""
-    bank, client = loads.run_loads(
-        private_store(spark, data_dir, BANK, CLIENT),
-        bank=restored_inbox(spark, data_dir, "workbook_files", "bank"),
-        client=restored_inbox(spark, data_dir, "workbook_files", "client"),
-    )
-    return loads.load_summary(bank).unionByName(loads.load_summary(client))
+def _archived_workbooks(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "workbook_files").where(is_side(side)), "file_id")
 
 
 def bank_load_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank table after loading the bank's workbooks."""
-    files = spread(archived_files(spark, data_dir, "workbook_files", "bank"))
+    files = _archived_workbooks(spark, data_dir, "bank")
     return loads.load_bank_files(private_store(spark, data_dir, BANK), files).rows()
 
 
 def client_load_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client table after loading the client's workbooks."""
-    files = spread(archived_files(spark, data_dir, "workbook_files", "client"))
+    files = _archived_workbooks(spark, data_dir, "client")
     return loads.load_client_files(private_store(spark, data_dir, CLIENT), files).rows()
 
 
-def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both tables after loading the CSV exports of both sides."""
-    bank, client = loads.run_loads(
-        private_store(spark, data_dir, BANK, CLIENT),
-        bank=restored_inbox(spark, data_dir, "csv_files", "bank"),
-        client=restored_inbox(spark, data_dir, "csv_files", "client"),
-        decode=csv_rows,
-    )
-    return both_sides(bank.rows(), client.rows())
-
-
 def bank_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank table after loading the marked sections of the landed bank sheets."""
     sheets = read_table(spark, data_dir, "bank_sheet_rows")
@@ -88,15 +70,3 @@ def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = read_table(spark, data_dir, "client_sheet_rows")
     published = quarantine.load_with_quarantine(private_store(spark, data_dir, CLIENT), sheets)
     return published.read(quarantine.ROW_OUTCOMES)
-
-
-def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing table of typed cells from the wanted sheet of every workbook."""
-    files = restored_inbox(spark, data_dir, "workbook_files").read(spark)
-    return landing.land_workbooks(private_store(spark, data_dir), files).read(landing.WORKBOOK_CELLS)
-
-
-def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing table of text records from every CSV export."""
-    files = restored_inbox(spark, data_dir, "csv_files").read(spark)
-    return landing.land_csv_exports(private_store(spark, data_dir), files).read(landing.CSV_RECORDS)

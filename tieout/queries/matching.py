@@ -7,8 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.matching import balances, clusters, exact, nearest, one_to_one, similar_text, subsets
-from tieout.plans.loads import load_bank_sheets, load_client_sheets
-from tieout.plans.reconcile import monthly_summary, reconcile
+from tieout.plans.reconcile import load_and_reconcile, monthly_summary
 from tieout.queries.workspace import private_store
 from tieout.schemas import BANK, CLIENT
 from tieout.sources.tables import read_stored_tables, read_table
@@ -16,10 +15,8 @@ from tieout.sources.tables import read_stored_tables, read_table
 
 def reconcile_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """From landed sheets to a monthly reconciliation: load both sides, pair their lines, total what stays open."""
-    store = private_store(spark, data_dir, BANK, CLIENT)
-    load_bank_sheets(store, read_table(spark, data_dir, "bank_sheet_rows"))
-    load_client_sheets(store, read_table(spark, data_dir, "client_sheet_rows"))
-    return monthly_summary(reconcile(store))
+    bank, client = read_table(spark, data_dir, "bank_sheet_rows"), read_table(spark, data_dir, "client_sheet_rows")
+    return monthly_summary(load_and_reconcile(private_store(spark, data_dir, BANK, CLIENT), bank, client))
 
 
 def match_exact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def keep_latest_nulls_equal(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each batch of either side meets its table's constraints."""
     bank, client = read_table(spark, data_dir, "bank_batches"), read_table(spark, data_dir, "client_batches")
-    return both_sides(check_batches(bank), check_batches(client))
+    return both_sides(check_batches(bank), check_batches(client)).drop("batch_time", "first_pos", "last_pos")
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str, commits: int = 3) ->
             for written in islice(backfill.pending_commits(store, CLIENT, batches, commits), 1):
                 if stop_after_publishing:
                     written.commit()
-    return _by_position(backfill.load_backlog(store, CLIENT, batches, commits).read(CLIENT))
+    return _by_position(backfill.load_backlog(store, CLIENT, batches, max(1, commits - 1)).read(CLIENT))
 
 
 def client_table_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 11, 15)) -> DataFrame:

@@ -1,33 +1,18 @@
-"""The private stores and inboxes in which the ready-made queries run their jobs."""
+"""The private stores in which the ready-made queries run their jobs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from tieout.plans.tables import adopt_tables
 from tieout.schemas import Table
-from tieout.sources.files import Inbox, restore_archive
-from tieout.sources.tables import read_table, table_path
+from tieout.sources.tables import table_path
 from tieout.storage.scratch import scratch_folder
 from tieout.storage.store import Store
 
-_SUFFIX_OF_ARCHIVE = {"workbook_files": ".xlsx", "csv_files": ".csv"}
-
 
 def private_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     """A new store that lasts as long as the session and starts with these tables of the data folder."""
     store = Store(spark, scratch_folder(spark).unused_path("store"))
     adopt_tables(store, {table: table_path(data_dir, table.name) for table in tables})
     return store
-
-
-def archived_files(spark: SparkSession, data_dir: str, archive: str, side: str | None = None) -> DataFrame:
-    files = read_table(spark, data_dir, archive)
-    return files if side is None else files.where(F.col("side") == side)
-
-
-def restored_inbox(spark: SparkSession, data_dir: str, archive: str, side: str | None = None) -> Inbox:
-    """The files of an archive table, back in a folder as they were delivered."""
-    files = archived_files(spark, data_dir, archive, side)
-    return restore_archive(files, scratch_folder(spark), _SUFFIX_OF_ARCHIVE[archive])

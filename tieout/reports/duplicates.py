@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import cents, is_usable
 from tieout.functions.text import without_spacing_or_case
-from tieout.operators.batches import accepted_rows
+from tieout.operators.batches import batch_intake
 from tieout.operators.dedupe import keep_latest, keyed_lines, latest_of_both
 from tieout.operators.sides import both_sides
 from tieout.operators.skew import KeySkew
@@ -54,13 +54,14 @@ def near_duplicate_lines(table: DataFrame) -> DataFrame:
 def collapsed_lines(batches: DataFrame) -> DataFrame:
     """Equal lines within one batch, which may be genuine, and the money that keeping only one of them drops."""
     return (
-        accepted_rows(batches)
+        batch_intake(batches)
+        .accepted_lines()
         .where(is_usable("amount"))
         .groupBy("batch_id", "date", "description", F.col("amount").alias("key_amount"))
         .agg(
             F.max("row_pos").alias("kept_pos"),
             F.max_by("amount", "row_pos").alias("amount"),
-            F.count("*").alias("copies"),
+            F.count_distinct("row_pos").alias("copies"),
         )
         .where("copies > 1")
         .withColumn("lost_cents", cents(F.col("amount")) * (F.col("copies") - 1))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import key_amount
-from tieout.operators.batches import accepted_rows, check_batches
+from tieout.operators.batches import batch_intake
 from tieout.operators.numbering import running_totals
 from tieout.schemas import LINE_KEY
 from tieout.storage.scratch import materialize
@@ -18,17 +20,17 @@ def _rows_brought(stored: DataFrame, lines: DataFrame) -> DataFrame:
     A key belongs to the first batch that holds it; a line without an amount always adds a row.
     """
     rows = stored.unionByName(lines, allowMissingColumns=True).withColumn("amount", key_amount("amount"))
-    batch = F.struct("batch_id")
-    keys = rows.groupBy(*LINE_KEY, F.when(F.isnull("amount"), batch).alias("own_batch")).agg(
-        F.expr("if(count(id) > 0, NULL, min(batch_id)) AS batch_id"), F.count("*").alias("copies")
-    )
-    return keys.groupBy("batch_id").agg(F.expr("sum(if(amount IS NULL, copies, 1)) AS brought"))
+    identity = F.expr("if(amount IS NULL, struct(id, batch_id, row_pos), NULL)")
+    keys = rows.groupBy(*LINE_KEY, identity).agg(F.expr("if(count(id) > 0, NULL, min(batch_id)) AS batch_id"))
+    return keys.groupBy("batch_id").agg(F.count("*").alias("brought"))
 
 
 def load_history(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """Per accepted batch: rows inserted and removed, and the table's size and id range after its load."""
-    brought = materialize(_rows_brought(stored, accepted_rows(batches)))
-    accepted = check_batches(batches).where("accepted").selectExpr("batch_id", "row_count AS inserted")
+    intake = batch_intake(batches)
+    intake = replace(intake, verdicts=materialize(intake.verdicts))
+    brought = materialize(_rows_brought(stored, intake.accepted_lines()))
+    accepted = intake.verdicts.where("accepted").select("batch_id", "inserted")
     loads = accepted.join(brought, "batch_id", "left").fillna(0, "brought")
 
     stored_rows, last_stored_id = stored.selectExpr("count(*)", "coalesce(max(id), 0)").collect()[0]

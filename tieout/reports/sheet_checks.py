@@ -10,6 +10,7 @@ from tieout.functions.dates import both_readings, parse_date, parse_date_in_styl
 from tieout.functions.worded_dates import parse_worded_date
 from tieout.operators.intake import OK
 from tieout.operators.layouts import bank_layouts, cell, client_layouts, in_section, with_section_bounds
+from tieout.operators.overlap import overlapping
 from tieout.operators.sheets import SHEET_ORDER, clean_bank_sheets, clean_client_sheets, with_date_style
 from tieout.operators.sides import both_sides
 from tieout.operators.skew import extent, join_by_source
@@ -36,7 +37,9 @@ def bank_section_bounds(rows: DataFrame) -> DataFrame:
 
 def sheet_load_report(bank_rows: DataFrame, client_rows: DataFrame) -> DataFrame:
     """For every sheet: whether it loads, why not, and how many lines it inserts."""
-    verdicts = both_sides(clean_bank_sheets(bank_rows).verdicts(), clean_client_sheets(client_rows).verdicts())
+    with overlapping(bank_rows.sparkSession) as start:
+        bank, client = start(clean_bank_sheets, bank_rows), start(clean_client_sheets, client_rows)
+    verdicts = both_sides(bank.result().verdicts(), client.result().verdicts())
     return verdicts.select("side", "sheet_id", "status", "inserted", "first_bad_pos")
 
 
@@ -102,7 +105,8 @@ def ambiguous_date_sheets(rows: DataFrame) -> DataFrame:
 
 
 def _worded_dates(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    lines = join_by_source(rows, layouts.where("fault IS NULL"), "sheet_id").where(in_section())
+    sound = materialize(layouts).where("fault IS NULL")
+    lines = join_by_source(rows, sound, "sheet_id", spread_out=True).where(in_section())
     date_cells = lines.select(*SHEET_ORDER, cell("date_at").alias("cell"))
     unread = date_cells.where(parse_date(F.col("cell")).isNull())
     reread = materialize(unread.withColumn("date", parse_worded_date(F.col("cell"))))
@@ -115,6 +119,7 @@ def worded_dates(bank_rows: DataFrame, client_rows: DataFrame) -> DataFrame:
 
     ``date`` stays null where that fails too. ``sheet_loads`` tells whether the ``WORDED`` rules accept the sheet.
     """
-    return both_sides(
-        _worded_dates(bank_rows, bank_layouts(bank_rows)), _worded_dates(client_rows, client_layouts(client_rows))
-    )
+    with overlapping(bank_rows.sparkSession) as start:
+        bank = start(_worded_dates, bank_rows, bank_layouts(bank_rows))
+        client = start(_worded_dates, client_rows, client_layouts(client_rows))
+    return both_sides(bank.result(), client.result())

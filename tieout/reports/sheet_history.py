@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.digests import digest, set_fingerprint
+from tieout.functions.digests import cells_text, set_fingerprint
 from tieout.functions.text import column_names
 from tieout.operators.dedupe import keyed_lines
 from tieout.operators.intake import OK
@@ -41,10 +41,10 @@ def resent_sheets(bank_rows: DataFrame, client_rows: DataFrame) -> DataFrame:
     """The sheets that repeat an earlier one of their side cell for cell, each with the first of its equals."""
     rows = both_sides(bank_rows, client_rows)
     skew = KeySkew.measure(rows, ["sheet_id", "side"])
-    ranked = over_groups(rows, skew, ["row_pos"], rank=position()).withColumn("digest", digest("rank", "cells"))
+    ranked = over_groups(rows, skew, ["row_pos"], rank=position()).withColumn("cells", cells_text("cells"))
     sheets = materialize(
         ranked.groupBy("side", "sheet_id").agg(
-            set_fingerprint("digest").alias("fingerprint"), F.count("*").alias("row_count")
+            set_fingerprint("rank", "cells").alias("fingerprint"), F.count("*").alias("row_count")
         )
     )
     equals = KeySkew.measure(sheets, ["fingerprint", "side", "row_count"])

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.digests import digest, set_fingerprint
+from tieout.functions.digests import cells_text, set_fingerprint
 from tieout.operators.layouts import cell
 from tieout.operators.skew import KeySkew, salted_join
 from tieout.operators.windows import group_size, group_total, over_groups, position
@@ -23,7 +23,8 @@ MIN_LINES = 5
 
 def _distinct_lines(rows: DataFrame) -> DataFrame:
     lines = rows.where((F.col("row_pos") > 0) & cell(3).isNotNull())
-    return lines.select("sheet_id", digest(F.array(cell(1), cell(3), cell(4))).alias("line")).distinct()
+    line = F.xxhash64(cells_text(F.array(cell(1), cell(3), cell(4))))
+    return lines.select("sheet_id", line.alias("line")).distinct()
 
 
 def _with_models(lines: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def similar_sheets(rows: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Dat
     by_sheet = KeySkew.measure(lines, ["sheet_id"])
     sheets = materialize(_with_models(lines))
     models = sheets.where("sheet_id = model").select("sheet_id", "size")
-    model_lines = materialize(by_sheet.join(lines, models).withColumn("line", F.xxhash64("line")))
+    model_lines = materialize(by_sheet.join(lines, models))
     pairs = _similar_models(materialize(_rarest_first(model_lines, by_sheet)), by_sheet, threshold)
 
     either_way = F.expr("inline(array((small AS model, large AS other), (large AS model, small AS other)))")

@@ -27,10 +27,11 @@ def optional(name: str, data_type: DataType) -> StructField:
 
 @dataclass(frozen=True)
 class Table:
-    """The name and declared columns of a stored table."""
+    """The name and declared columns of a stored table, and the column that decides which month a row is in."""
 
     name: str
     fields: tuple[StructField, ...]
+    dated_by: str = "date"
 
     @property
     def schema(self) -> StructType:
@@ -40,11 +41,15 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
-    def fill(self, rows: DataFrame) -> DataFrame:
-        """The rows in exactly this table's columns, with null in the optional ones that they lack."""
-        present = set(rows.columns)
-        absent = [field for field in self.fields if field.nullable and field.name not in present]
-        return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent}).select(self.columns)
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Check the rows against the declared types, and add as null the optional columns that they lack."""
+        found = dict(rows.dtypes)
+        absent = [field for field in self.fields if field.nullable and field.name not in found]
+        needed = (field for field in self.fields if field not in absent)
+        unfit = [field.name for field in needed if found.get(field.name) != field.dataType.simpleString()]
+        if unfit:
+            raise TypeError(f"Columns of {self.name} are missing or of the wrong type: {', '.join(unfit)}")
+        return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent}) if absent else rows
 
     def companion(self, suffix: str, *fields: StructField) -> Table:
         """A table that is kept beside this one, such as its load report."""

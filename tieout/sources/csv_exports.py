@@ -30,17 +30,18 @@ def csv_rows(files: DataFrame) -> DataFrame:
     A file that is empty, is not UTF-8 or has broken quoting gives one empty row that names its ``problem``.
     """
     decoded = F.try_validate_utf8(F.coalesce(F.col("content").cast("string"), F.lit("")))
-    texts = files.select("file_id", F.regexp_replace(decoded, r"\A\uFEFF", "").alias("text"))
+    texts = files.select("file_id", "path", F.regexp_replace(decoded, r"\A\uFEFF", "").alias("text"))
     records = F.when(F.col("text").rlike(_WELL_FORMED), F.regexp_extract_all("text", F.lit(_NEXT_RECORD)))
     problem = F.when(F.isnull("records"), "unreadable").when(F.size("records") == 0, "empty")
     fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_NEXT_FIELD))
     return (
-        texts.select("file_id", records.alias("records"))
+        texts.select("file_id", "path", records.alias("records"))
         .withColumn("problem", problem)
-        .select("file_id", "problem", F.posexplode_outer("records").alias("row_pos", "record"))
+        .select("file_id", "path", "problem", F.posexplode_outer("records").alias("row_pos", "record"))
         .select(
             F.col("file_id").alias("sheet_id"),
             F.coalesce("row_pos", F.lit(0)).alias("row_pos"),
+            F.expr("if(row_pos > 0, NULL, path) AS path"),
             F.coalesce(F.transform(fields, _cell), F.array().cast("array<string>")).alias("cells"),
             "problem",
         )

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import task_count
-from tieout.storage.folders import Folder
-from tieout.storage.scratch import materialize
+from tieout.operators.skew import spread
+
+# Turns whole files into sheet rows: `workbook_rows` or `csv_rows`. Every file gives a row 0, which has its path.
+Decoder = Callable[[DataFrame], DataFrame]
 
 
 def _without_scheme(path: str) -> Column:
@@ -39,7 +39,7 @@ class Inbox:
         listing = self.listing if self.listing is not None else _listing_by_path(spark, found.inputFiles())
         if "sheet_name" not in listing.columns:
             listing = listing.withColumn("sheet_name", F.lit(self.sheet_name).cast("string"))
-        contents = found.select(_without_scheme("path").alias("_at"), "content").repartition(task_count(spark), "_at")
+        contents = spread(found.select(_without_scheme("path").alias("_at"), "content"), "_at")
         wanted = listing.withColumn("_at", _without_scheme("path")).hint("shuffle_hash")
         return wanted.join(contents, "_at", "left").select("file_id", "path", "sheet_name", "content")
 
@@ -61,32 +61,7 @@ class Inbox:
 
 
 def _listing_by_path(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """Number the names that Spark has listed. A scan would not do, because it passes over empty files."""
     paths = sorted(unquote(uri) for uri in uris)
-    return spark.createDataFrame(list(enumerate(paths, start=1)), "file_id bigint, path string")
-
-
-def spread(archive: DataFrame) -> DataFrame:
-    """Deal a table of whole files out to all tasks. Decoding costs far more than the bytes suggest."""
-    return archive.repartition(task_count(archive.sparkSession), "file_id")
-
-
-def restore_archive(archive: DataFrame, parent: Folder, suffix: str) -> Inbox:
-    """Write the files of an archive table into a new folder below ``parent``, to be processed once more.
-
-    The executors write the files. Names come from ``file_id``, so a repeated task just writes the same file again.
-    """
-    location = parent.new_folder("inbox").uri
-    listed = archive.withColumn("path", F.concat(F.lit(f"{location}/"), "file_id", F.lit(suffix)))
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if location.startswith("file:"):
-            file_system, folder = LocalFileSystem(), location.removeprefix("file:")
-        else:
-            file_system, folder = FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-        for batch in batches:
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-                with file_system.open_output_stream(f"{folder}/{file_id}{suffix}", compression=None) as file:
-                    file.write(content.as_buffer())
-            yield batch.drop_columns(["content"])
-
-    return Inbox(location, listing=materialize(listed.mapInArrow(write_files, listed.drop("content").schema)))
+    columns = {"file_id": pa.array(range(1, len(paths) + 1), pa.int64()), "path": pa.array(paths, pa.string())}
+    return spark.createDataFrame(pa.table(columns))

@@ -21,12 +21,12 @@ def workbook_rows(files: DataFrame) -> DataFrame:
     """
 
     def decode(workbooks: Iterator[tuple]) -> Iterator[tuple]:
-        for file_id, sheet_name, content in workbooks:
-            for row in xlsx.sheet_rows(content, sheet_name):
-                yield file_id, *row
+        for file_id, path, sheet_name, content in workbooks:
+            for row_pos, *row in xlsx.sheet_rows(content, sheet_name):
+                yield file_id, row_pos, None if row_pos else path, *row
 
-    schema = "sheet_id bigint, row_pos int, cells array<string>, kinds array<string>, problem string"
-    return map_rows(files.select("file_id", "sheet_name", "content"), decode, schema)
+    schema = "sheet_id bigint, row_pos int, path string, cells array<string>, kinds array<string>, problem string"
+    return map_rows(files.select("file_id", "path", "sheet_name", "content"), decode, schema)
 
 
 def typed_cells(rows: DataFrame) -> DataFrame:

@@ -49,11 +49,20 @@ def _scan(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFram
     return spark.read.schema(schema).parquet(*paths)
 
 
+def _write_by_month(rows: DataFrame, date: str, path: str) -> list[dict]:
+    seen = Observation()
+    # Rebalancing gathers a small month into one file and splits a large one over many tasks.
+    by_month = rows.withColumn(_MONTH_COLUMN, stored_month(date)).hint("rebalance", _MONTH_COLUMN)
+    observed = by_month.observe(seen, F.array_join(F.collect_set(_MONTH_COLUMN), " ").alias("months"))
+    observed.write.partitionBy(_MONTH_COLUMN).parquet(path)
+    return [{"path": f"{path}/{_MONTH_COLUMN}={month}", "month": month} for month in sorted(seen.get["months"].split())]
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The store as one version left it.
 
-    ``tables`` maps a name to its ``schema`` and its ``parts``, each a ``path`` with the ``month`` that it holds,
+    ``tables`` maps a name to its declaration and its ``parts``, each a ``path`` with the ``month`` that it holds,
     if it holds only one. ``progress`` records how far each stream has been applied.
     """
 
@@ -67,7 +76,10 @@ class Snapshot:
 
     def table(self, name: str) -> Table:
         """The declaration that a table was published with."""
-        return Table(name, tuple(StructType.fromJson(self.tables[name]["schema"])))
+        if name not in self.tables:
+            raise LookupError(f"Version {self.version} has no table {name}, only: {', '.join(self.tables)}")
+        entry = self.tables[name]
+        return Table(name, tuple(StructType.fromJson(entry["schema"])), entry["dated_by"])
 
     def parts(self, table: Table) -> list[dict]:
         return self.tables[table.name]["parts"] if table in self else []
@@ -79,7 +91,9 @@ class Snapshot:
         """The table's rows, or only those of some months. A table that does not exist yet is empty."""
         parts = [part for part in self.parts(table) if months is None or part["month"] in (None, *months)]
         rows = _scan(self.spark, table.schema, [part["path"] for part in parts])
-        return rows if months is None or self.is_by_month(table) else rows.where(stored_month().isin(*months))
+        if months is None or self.is_by_month(table):
+            return rows
+        return rows.where(stored_month(table.dated_by).isin(*months))
 
 
 class Store:
@@ -159,25 +173,16 @@ class Transaction:
         return self._applied_to(self.base).parts(table)
 
     def _set(self, table: Table, parts: Iterable[dict]) -> None:
-        self._tables[table.name] = {"schema": table.schema.jsonValue(), "parts": list(parts)}
+        self._tables[table.name] = {"schema": table.schema.jsonValue(), "dated_by": table.dated_by, "parts": list(parts)}
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[dict], by_month_of: str | None) -> DataFrame:
-        found = dict(rows.dtypes)
-        unfit = [column.name for column in table.fields if found.get(column.name) != column.dataType.simpleString()]
-        if unfit:
-            raise TypeError(f"Columns of {table.name} are missing or of the wrong type: {', '.join(unfit)}")
+    def _write(self, table: Table, rows: DataFrame, kept: list[dict], by_month: bool) -> DataFrame:
+        rows = table.conform(rows)
         path = self._store.folder.unused_path(f"{table.name}/data")
-        if by_month_of is None:
+        if by_month:
+            parts = _write_by_month(rows, table.dated_by, path)
+        else:
             rows.write.parquet(path)
             parts = [{"path": path, "month": None}]
-        else:
-            seen = Observation()
-            # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-            by_month = rows.withColumn(_MONTH_COLUMN, stored_month(by_month_of)).hint("rebalance", _MONTH_COLUMN)
-            observed = by_month.observe(seen, F.array_join(F.collect_set(_MONTH_COLUMN), " ").alias("months"))
-            observed.write.partitionBy(_MONTH_COLUMN).parquet(path)
-            months = sorted(seen.get["months"].split())
-            parts = [{"path": f"{path}/{_MONTH_COLUMN}={month}", "month": month} for month in months]
         self._set(table, kept + parts)
         return _scan(self.spark, rows.schema, [part["path"] for part in parts])
 
@@ -186,20 +191,18 @@ class Transaction:
         self._read.add(table.name)
         return self._applied_to(self.base).read(table, months)
 
-    def replace(self, table: Table, rows: DataFrame, by_month_of: str | None = None) -> DataFrame:
-        return self._write(table, rows, [], by_month_of)
+    def replace(self, table: Table, rows: DataFrame, by_month: bool = False) -> DataFrame:
+        return self._write(table, rows, [], by_month)
 
-    def append(self, table: Table, rows: DataFrame, by_month_of: str | None = None) -> DataFrame:
-        return self._write(table, rows, self._parts(table), by_month_of)
+    def append(self, table: Table, rows: DataFrame, by_month: bool = False) -> DataFrame:
+        return self._write(table, rows, self._parts(table), by_month)
 
-    def replace_months(
-        self, table: Table, rows: DataFrame, months: Collection[str], by_month_of: str = "date"
-    ) -> DataFrame:
+    def replace_months(self, table: Table, rows: DataFrame, months: Collection[str]) -> DataFrame:
         """Replace some months of a table that is stored by month. The files of other months stay as they are."""
         parts = self._parts(table)
         if not all(part["month"] for part in parts):
             raise ValueError(f"{table.name} is not stored by month")
-        return self._write(table, rows, [part for part in parts if part["month"] not in months], by_month_of)
+        return self._write(table, rows, [part for part in parts if part["month"] not in months], by_month=True)
 
     def clear(self, table: Table) -> None:
         """Leave the table empty, with its schema."""

@@ -17,14 +17,11 @@ from tieout.streaming.jobs import StreamJob
 LATE_DAYS = 30
 
 _FLAWS = ("bad_dates", "null_amounts", "late_rows")
-_FEED_DAY = (required("side", STRING), required("day", DAY))
+_FEED_DAY = (required("side", STRING), required("day", DAY), required("row_count", LONG))
+_FLAW_COUNTS = tuple(required(name, LONG) for name in _FLAWS)
 
-DAILY_ARRIVALS = Table(
-    "daily_arrivals", (*_FEED_DAY, *(required(name, LONG) for name in ("row_count", "batches", *_FLAWS)))
-)
-BATCH_ARRIVALS = Table(
-    "batch_arrivals", (*_FEED_DAY, *(required(name, LONG) for name in ("batch_id", "row_count", *_FLAWS)))
-)
+DAILY_ARRIVALS = Table("daily_arrivals", (*_FEED_DAY, required("batches", LONG), *_FLAW_COUNTS), dated_by="day")
+BATCH_ARRIVALS = Table("batch_arrivals", (*_FEED_DAY, required("batch_id", LONG), *_FLAW_COUNTS), dated_by="day")
 
 
 def _count_delivery(transaction: Transaction, rows: DataFrame) -> None:
@@ -32,12 +29,12 @@ def _count_delivery(transaction: Transaction, rows: DataFrame) -> None:
     pieces = rows.groupBy("side", "day", "batch_id").agg(
         F.count("*").alias("row_count"), *(F.count_if(name).alias(name) for name in _FLAWS)
     )
-    months = stored_months(transaction.append(BATCH_ARRIVALS, pieces, by_month_of="day"), "day")
+    months = stored_months(transaction.append(BATCH_ARRIVALS, pieces, by_month=True), "day")
     days = transaction.read(BATCH_ARRIVALS, months).groupBy("side", "day")
     totals = days.agg(
         F.count_distinct("batch_id").alias("batches"), *(F.sum(name).alias(name) for name in ("row_count", *_FLAWS))
     )
-    transaction.replace_months(DAILY_ARRIVALS, totals, months, by_month_of="day")
+    transaction.replace_months(DAILY_ARRIVALS, totals, months)
 
 
 def count_arrivals(store: Store, bank: DataFrame, client: DataFrame, late_days: int = LATE_DAYS) -> StreamJob:

@@ -48,7 +48,7 @@ def _retract(transaction: Transaction, batches: DataFrame) -> None:
 def _merge_delivery(transaction: Transaction, delivery: DataFrame) -> None:
     _retract(transaction, _record_refusals(transaction, delivery))
     accepted = salted_join(delivery, transaction.read(REFUSED), ["batch_id"], "left_anti")
-    lines = transaction.append(JOURNAL, MERGED.fill(accepted), by_month_of="date")
+    lines = transaction.append(JOURNAL, accepted.drop("received_at"), by_month=True)
     months = stored_months(lines)
     # A row that is delivered again has the precedence of its first delivery, so the two collapse into one.
     merged = keep_latest(transaction.read(MERGED, months).unionByName(lines), _PRECEDENCE)
@@ -61,7 +61,7 @@ def merge_bank_stream(store: Store, batches: DataFrame) -> StreamJob:
     def start_table(transaction: Transaction) -> None:
         if MERGED not in transaction.base:
             stored = keep_latest(transaction.read(BANK)).withColumnRenamed("id", "stored_id")
-            transaction.replace(MERGED, MERGED.fill(stored), by_month_of="date")
+            transaction.replace(MERGED, stored, by_month=True)
             transaction.share(MERGED, JOURNAL)
 
     store.transact(start_table)

@@ -7,15 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tieout.operators.dedupe import keep_latest
+from tieout.operators.overlap import side_by_side
 from tieout.operators.rules import CURRENT, Rules
 from tieout.operators.sheets import CLEANER_OF_SIDE
-from tieout.operators.sides import both_sides, is_side
-from tieout.plans.load_log import record_verdicts
-from tieout.plans.loads import Decoder
+from tieout.operators.sides import SIDES, both_sides, is_side
+from tieout.operators.skew import spread
+from tieout.plans.load_log import admit
+from tieout.plans.loads import file_intake
 from tieout.schemas import FILE_ORIGIN_FIELDS, TABLE_OF_SIDE
-from tieout.sources.files import spread
+from tieout.sources.files import Decoder
 from tieout.sources.workbooks import workbook_rows
-from tieout.storage.scratch import materialize
 from tieout.storage.store import Snapshot, Store, Transaction, stored_months
 from tieout.streaming.jobs import StreamJob
 
@@ -26,15 +27,16 @@ LIVE_TABLES = {
 
 
 def _load_delivery(transaction: Transaction, files: DataFrame, decode: Decoder, rules: Rules) -> None:
-    for side, table in LIVE_TABLES.items():
-        rows = materialize(decode(spread(files.where(is_side(side)))))
-        intake = CLEANER_OF_SIDE[side](rows, rules).intake("file")
-        record_verdicts(transaction, table, intake)
-        lines = intake.lines.withColumnRenamed("sheet_id", "file_id")
+    def load_side(side: str) -> None:
+        table, clean = LIVE_TABLES[side], partial(CLEANER_OF_SIDE[side], rules=rules)
+        _, lines = admit(transaction, table, file_intake(spread(files.where(is_side(side)), "file_id"), decode, clean))
+        lines = lines.withColumnRenamed("sheet_id", "file_id")
         months = stored_months(lines)
         merged = keep_latest(transaction.read(table, months).unionByName(lines), ["file_id", "row_pos"])
         transaction.replace_months(table, merged, months)
 
+    side_by_side(transaction.spark, load_side, SIDES)
+
 
 def load_arriving_files(
     store: Store, files: DataFrame, decode: Decoder = workbook_rows, rules: Rules = CURRENT

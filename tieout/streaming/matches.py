@@ -27,6 +27,7 @@ RECEIPT_DAYS = 14
 MATCHES = Table(
     "streamed_matches",
     (*(required(name, STRING) for name in ("bank_date", "client_date", "description")), required("amount", DOUBLE)),
+    dated_by="bank_date",
 )
 SIGHTINGS = MATCHES.companion(
     "sightings", required("side", STRING), *LINE_FIELDS, required("day", INT), required("receipt_day", INT)
@@ -38,9 +39,8 @@ def _matches(seekers: DataFrame, offers: DataFrame, tolerance: int, receipt_days
     placed = seekers.withColumns(
         {"period": period_of("day", tolerance), "receipt_period": period_of("receipt_day", receipt_days)}
     )
-    others = offers.selectExpr(
-        "if(side = 'bank', 'client', 'bank') AS side", "description", "amount", "struct(date, day, receipt_day) AS other"
-    )
+    opposite = "if(side = 'bank', 'client', 'bank') AS side"
+    others = offers.selectExpr(opposite, "description", "amount", "struct(date, day, receipt_day) AS other")
     reachable = others.withColumn("period", periods_near("other.day", tolerance)).withColumn(
         "receipt_period", periods_near("other.receipt_day", receipt_days)
     )
@@ -60,10 +60,10 @@ def _match_delivery(transaction: Transaction, delivery: DataFrame, tolerance: in
     near_days = delivery.select("day").distinct().selectExpr(f"explode(sequence(day - {tolerance}, day + {tolerance}))")
     months = stored_months(near_days, F.date_from_unix_date("col"))
     earlier = transaction.read(SIGHTINGS, months)
-    fresh = transaction.append(SIGHTINGS, not_among(delivery, earlier), by_month_of="date")
+    fresh = transaction.append(SIGHTINGS, not_among(delivery, earlier), by_month=True)
     # Two fresh sightings need to meet only once, so of those only the client's are on offer.
     found = _matches(fresh, earlier.unionByName(fresh.where(is_side("client"))), tolerance, receipt_days)
-    transaction.append(MATCHES, not_among(found, transaction.read(MATCHES, months)), by_month_of="bank_date")
+    transaction.append(MATCHES, not_among(found, transaction.read(MATCHES, months)), by_month=True)
 
 
 def match_streams(

@@ -20,7 +20,7 @@ NEW_KEYS = BANK.companion("new_keys", *LINE_FIELDS)
 def _append_new_keys(transaction: Transaction, keys: DataFrame) -> None:
     months = stored_months(keys)
     seen = keyed_lines(transaction.read(BANK, months)).drop("id").unionByName(transaction.read(NEW_KEYS, months))
-    transaction.append(NEW_KEYS, not_among(keys, seen), by_month_of="date")
+    transaction.append(NEW_KEYS, not_among(keys, seen), by_month=True)
 
 
 def emit_new_keys(store: Store, batches: DataFrame) -> StreamJob:

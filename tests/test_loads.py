@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, bank_sheet, frame, sheet
 from tieout.operators.batches import batch_intake
 from tieout.operators.rules import WORDED
-from tieout.plans import backfill, loads, quarantine, reconcile, tables, upserts
+from tieout.plans import backfill, key_filter, loads, quarantine, reconcile, tables, upserts
 from tieout.plans.load_log import load_log
 from tieout.reports.sheet_checks import worded_dates
 from tieout.schemas import BANK, CLIENT, CLIENT_STAGING
@@ -106,6 +106,15 @@ def test_an_upsert_publishes_table_and_change_feed_together(spark, store):
     assert sorted(feed.collect()) == [("FEE", "insert", None), ("RENT", "update", "newer")]
 
 
+def test_a_key_filter_is_refused_once_its_table_has_changed(spark, store):
+    incoming = batches(spark, [RENT])
+    assert not key_filter.screen_lines(key_filter.build_key_filter(store, BANK), BANK, incoming).first().maybe_stored
+    with pytest.raises(LookupError, match="out of date"):
+        key_filter.screen_lines(loads.load(store, BANK, batch_intake(incoming)).snapshot, BANK, incoming)
+    key_filter.build_key_filter(store, BANK)
+    assert key_filter.screen_lines(store.snapshot(), BANK, incoming).first().maybe_stored
+
+
 def test_quarantine_keeps_the_raw_cells_of_bad_rows(spark, store):
     good, bad = ["1/5/2024", "RENT", "-900"], ["soon", " FEE ", None]
     rows = frame(spark, sheet(1, CLIENT_HEADER, bad, good) + sheet(2, ["Date"], good), "client_sheet_rows")

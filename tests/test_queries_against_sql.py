@@ -12,6 +12,8 @@ from tieout.queries import (
     auditing_sql,
     cleaning,
     cleaning_sql,
+    closing,
+    closing_sql,
     loading,
     loading_sql,
     matching,
@@ -27,6 +29,7 @@ SQL_OF_QUERY = {
     loading.client_load: loading_sql.CLIENT_AFTER_SHEETS,
     loading.bank_load_legacy: loading_sql.BANK_AFTER_LEGACY_SHEETS,
     loading.client_load_legacy: loading_sql.CLIENT_AFTER_LEGACY_SHEETS,
+    loading.bank_load_day_first: loading_sql.BANK_AFTER_DAY_FIRST_SHEETS,
     loading.bank_load_named_columns: loading_sql.BANK_AFTER_NAMED_SHEETS,
     loading.quarantine_load: loading_sql.ROW_OUTCOMES,
     cleaning.bank_section_bounds: cleaning_sql.SECTION_BOUNDS,
@@ -82,6 +85,11 @@ SQL_OF_QUERY = {
     matching.name_clusters: matching_sql.NAME_CLUSTERS,
     matching.daily_balance_gap: matching_sql.DAILY_BALANCES,
     matching.unmatched_aging: matching_sql.OPEN_LINE_AGES,
+    closing.duplicate_payments: closing_sql.REPEATED_PAYMENTS,
+    closing.booking_lag: closing_sql.BOOKING_LAG,
+    closing.restated_months: closing_sql.LATE_LINES_BY_MONTH,
+    closing.overdue_accounts: closing_sql.SILENT_ACCOUNTS,
+    closing.suspect_codings: closing_sql.LONE_CODINGS,
     streaming.stream_bank_merge: streaming_sql.MERGED_BANK_ROWS,
     streaming.stream_client_coding: streaming_sql.CURRENT_CODINGS,
     streaming.stream_new_keys: streaming_sql.UNSTORED_KEYS,

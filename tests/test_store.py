@@ -88,6 +88,17 @@ def test_a_refused_copy_goes_through_once_staging_is_emptied(store):
     assert bag(store.read(CLIENT_STAGING)) == bag(store.read(CLIENT))
 
 
+def test_restoring_undoes_loads_but_not_what_a_stream_has_consumed(store):
+    good = append(store, BANK, JANUARY)
+    append(store, BANK, FEBRUARY)
+    append(store, CLIENT, FEBRUARY)
+    restored = tables.restore_version(store, good.version)
+    assert (restored.version, restored.read(BANK).collect(), restored.read(CLIENT).collect()) == (4, [JANUARY], [])
+    store.transact(lambda transaction: transaction.record_progress("feed", 0))
+    with pytest.raises(ValueError, match="stream has advanced"):
+        tables.restore_version(store, good.version)
+
+
 def test_compaction_rewrites_only_scattered_months(store):
     append(store, BANK, JANUARY, FEBRUARY, by_month=True)
     before = append(store, BANK, JANUARY, by_month=True)

@@ -93,6 +93,11 @@ def empty(options: argparse.Namespace) -> None:
     tables.empty_table(store, store.snapshot().table(options.table))
 
 
+def restore(options: argparse.Namespace) -> None:
+    """Undo bad loads by publishing all tables again as an earlier version had them."""
+    tables.restore_version(_store(options), options.version)
+
+
 def compact(options: argparse.Namespace) -> None:
     """Rewrite a table that many small appends have scattered."""
     store = _store(options)
@@ -152,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     command(stage)
     table_command(show).add_argument("--version", type=int)
     table_command(empty)
+    command(restore).add_argument("version", type=int)
     table_command(compact)
     command(queries, needs_store=False)
     query_arguments = command(query, needs_store=False)

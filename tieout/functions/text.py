@@ -84,6 +84,11 @@ def invoice_references(description: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(description, F.lit(INVOICE_REFERENCE), 0))
 
 
+def cited_invoices(description: Column) -> Column:
+    """The `invoice_references` without runs of zeros, which are placeholders and name no invoice."""
+    return F.filter(invoice_references(description), lambda number: number.rlike("[1-9]"))
+
+
 def without_spacing_or_case(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, f"{SPACE}+", ""))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import cents
 from tieout.functions.dates import calendar_day
-from tieout.functions.text import invoice_references, wording, words_of
+from tieout.functions.text import cited_invoices, wording, words_of
 from tieout.learning.logistic import fit_logistic
 from tieout.learning.reviews import reviewed_pairs
 from tieout.storage.scratch import materialize
@@ -36,11 +36,9 @@ AGREEMENTS = {
 
 def _compared_values(side: str) -> list[Column]:
     description = F.col(f"{side}.description")
-    # A run of zeros is a placeholder, and says nothing about which invoice is meant.
-    invoices = F.filter(invoice_references(description), lambda number: number.rlike("[1-9]"))
     return [
         cents(F.col(f"{side}.amount")).alias(f"{side}_cents"),
-        invoices.alias(f"{side}_invoices"),
+        cited_invoices(description).alias(f"{side}_invoices"),
         F.array_distinct(words_of(wording(description))).alias(f"{side}_words"),
     ]
 

@@ -159,5 +159,5 @@ def match_similar_text(
     for more in from_crowded:
         candidates = candidates.unionByName(more)
     best = F.min_by(F.struct("client_id", "similarity"), F.struct(-F.col("similarity"), "gap", "client_id"))
-    close_enough = candidates.where(F.col("similarity") >= min_similarity)
-    return close_enough.groupBy("bank_id").agg(best.alias("best")).select("bank_id", "best.*")
+    chosen = candidates.groupBy("bank_id").agg(best.alias("best")).select("bank_id", "best.*")
+    return chosen.where(F.col("similarity") >= min_similarity)

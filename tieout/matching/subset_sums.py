@@ -1,0 +1,57 @@
+"""Finding, inside a task, some of the given sizes that add up to a target."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+# What one search may hold before it gives up: bits in its tables of reachable sums, or entries in its lists of them.
+_MAX_BITS, _MAX_LISTED = 2**30, 2**17
+# Tables pay off where sums are dense: for more than this many sizes, and targets up to this one.
+_FEW_SIZES, _LARGEST_TABLE = 14, 2**22
+
+# The positions of the chosen sizes: empty if no set adds up, None if the search was broken off. Then the number of
+# sums that were looked at.
+Outcome = tuple[Sequence[int] | None, int]
+
+
+def _search_table(sizes: Sequence[int], target: int) -> Outcome:
+    """Keeps one bit for each sum that the sizes so far can reach."""
+    reachable, up_to_target = [1], (2 << target) - 1
+    for size in sizes:
+        reachable.append((reachable[-1] | reachable[-1] << size) & up_to_target)
+        if reachable[-1] >> target:
+            break
+        if len(reachable) * target > _MAX_BITS:
+            return None, reachable[-1].bit_count()
+    chosen, missing = [], target if reachable[-1] >> target else 0
+    for index in reversed(range(len(reachable) - 1)):
+        if missing and not reachable[index] >> missing & 1:
+            chosen.append(index)
+            missing -= sizes[index]
+    return chosen, reachable[-1].bit_count()
+
+
+def _search_halves(sizes: Sequence[int], target: int, max_sums: float) -> Outcome:
+    """Deals the sizes to two halves whose sums meet in the middle (Horowitz and Sahni, 1974)."""
+    few, many, listed = {0: ()}, {0: ()}, 0
+    for index, size in enumerate(sizes):
+        missing = target - size
+        for total in few:
+            if missing - total in many:
+                return (index, *few[total], *many[missing - total]), len(few) * len(many)
+        few = {total + size: (index, *chosen) for total, chosen in few.items() if total < missing} | few
+        listed += len(few)
+        if len(few) * len(many) > max_sums or listed > _MAX_LISTED:
+            return None, len(few) * len(many)
+        few, many = sorted((few, many), key=len)
+    return (), len(few) * len(many)
+
+
+def find_subset(sizes: Sequence[int], target: int, max_sums: float) -> Outcome:
+    """A set out of the fewest leading sizes. The search is exhaustive unless it passes ``max_sums`` sums."""
+    if sum(sizes) < target:
+        return (), 0
+    if max_sums == math.inf and len(sizes) > _FEW_SIZES and target <= _LARGEST_TABLE:
+        return _search_table(sizes, target)
+    return _search_halves(sizes, target, max_sums)

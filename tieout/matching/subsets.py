@@ -8,16 +8,16 @@ it is returned as undecided.
 
 from __future__ import annotations
 
-from bisect import bisect
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from heapq import merge
-from itertools import takewhile
+import math
+from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import wording, words_of
+from tieout.matching import subset_sums
 from tieout.matching.lines import lines_to_match
 from tieout.operators.pairing import pair_in_order, unpaired
 from tieout.operators.skew import KeySkew, salted_join
@@ -26,14 +26,13 @@ from tieout.operators.windows import group_size, over_groups, position
 from tieout.storage.scratch import materialize
 
 ship_with_tasks(__name__)
+ship_with_tasks(subset_sums.__name__)
 
 STRETCH_LINES = 4096
 # Sets that were booked on one day, this near to the payment, are tried before all others.
 NEAR_DAYS = 7
 # A set explains its payment if the odds that one so easily found adds up by coincidence are below this.
 MAX_CHANCE = 0.05
-# How many sums one search may form before it gives up.
-_MAX_STEPS = 2**20
 
 _FINDINGS = (
     "bank_id bigint, client_id bigint, status string, bank_cents bigint, client_cents bigint, day_gap int, "
@@ -41,64 +40,47 @@ _FINDINGS = (
 )
 
 
-def _find_set(lines: Iterable[tuple], target: int, max_sets: float) -> tuple[tuple | None, int]:
-    """A set of the fewest leading lines that adds up to ``target``, and the number of sets that were ruled out.
-
-    The lines are dealt to two halves whose sums meet in the middle (Horowitz and Sahni, 1974). The set is empty if
-    there is none, and None if the search was broken off.
-    """
-    few, many, steps = {0: ()}, {0: ()}, 0
-    for line in lines:
-        if line.size >= target:
-            continue
-        missing = target - line.size
-        for total in few.keys() & (missing - other for other in many):
-            return (line, *few[total], *many[missing - total]), len(few) * len(many)
-        few = {total + line.size: (line, *members) for total, members in few.items() if total < missing} | few
-        steps += len(few) + len(many)
-        if len(few) * len(many) > max_sets or steps > _MAX_STEPS:
-            return None, len(few) * len(many)
-        few, many = sorted((few, many), key=len)
-    return (), len(few) * len(many)
-
-
 def _explain_stretch(lines: list[tuple], last_search: bool) -> Iterator[tuple]:
     """Search one stretch in three sweeps, so that convincing sets get their lines before doubtful ones do."""
-    payments, free, tried = {}, defaultdict(dict), defaultdict(int)
-    for line in lines:
-        (payments if line.side == "bank" else free[line.day])[line.id] = line
-    days, is_whole = sorted(free), len(lines) == lines[0].party_lines
-
-    def closest_days(payment: tuple) -> Iterator[int]:
-        split = bisect(days, payment.day)
-        return merge(reversed(days[:split]), days[split:], key=lambda day: abs(day - payment.day))
-
-    def attempt(payment: tuple, among: Iterable[int], max_sets: float) -> list[tuple] | None:
-        members, sets = _find_set((line for day in among for line in free[day].values()), payment.size, max_sets)
-        tried[payment.id] += sets
-        if not members:
-            return members
+    payments = {line.id: line for line in lines if line.side == "bank"}
+    offers = [line for line in lines if line.side == "client"]
+    sizes, days = np.array([line.size for line in offers], int), np.array([line.day for line in offers], int)
+    free, tried = np.ones(len(offers), bool), Counter()
+
+    def candidates(payment: tuple, within: float = math.inf) -> np.ndarray:
+        gaps = abs(days - payment.day)
+        found = np.flatnonzero(free & (sizes < payment.size) & (gaps <= within))
+        return found[gaps[found].argsort(kind="stable")]
+
+    def attempt(payment: tuple, among: np.ndarray, max_chance: float) -> list[tuple] | None:
+        chosen, sums = subset_sums.find_subset(sizes[among].tolist(), payment.size, max_chance * payment.size)
+        tried[payment.id] += sums
+        if not chosen:
+            return None if chosen is None else []
         del payments[payment.id]
+        free[among[list(chosen)]] = False
         chance = min(1.0, tried[payment.id] / payment.size)
         status = "explained" if chance <= MAX_CHANCE else "possible"
-        taken = (free[line.day].pop(line.id) for line in members)
         return [
-            (payment.id, line.id, status, payment.cents, line.cents, line.day - payment.day, len(members), chance)
-            for line in taken
+            (payment.id, line.id, status, payment.cents, line.cents, line.day - payment.day, len(chosen), chance)
+            for line in (offers[among[index]] for index in chosen)
         ]
 
     for payment in list(payments.values()):
-        for day in takewhile(lambda day: abs(day - payment.day) <= NEAR_DAYS, closest_days(payment)):
-            if len(free[day]) > 1 and (found := attempt(payment, [day], MAX_CHANCE * payment.size)):
-                yield from found
-                break
-    for payment in list(payments.values()):
-        yield from attempt(payment, closest_days(payment), MAX_CHANCE * payment.size) or ()
-    for payment in list(payments.values()):
-        found = attempt(payment, closest_days(payment), float("inf")) if is_whole or last_search else None
-        if found:
-            yield from found
-        elif found is None or not is_whole:
+        near = candidates(payment, NEAR_DAYS)
+        for day, count in Counter(days[near].tolist()).items():
+            if count > 1 and payment.id in payments:
+                yield from attempt(payment, near[days[near] == day], MAX_CHANCE) or ()
+    # Lines only get fewer, so an amount for which there is no set need not be searched again.
+    hopeless, is_whole = set(), len(lines) == lines[0].party_lines
+    for max_chance in (MAX_CHANCE, math.inf) if is_whole or last_search else (MAX_CHANCE,):
+        for payment in list(payments.values()):
+            found = [] if payment.size in hopeless else attempt(payment, candidates(payment), max_chance)
+            yield from found or ()
+            if found == []:
+                hopeless.add(payment.size)
+    for payment in payments.values():
+        if not is_whole or payment.size not in hopeless:
             yield payment.id, None, "undecided", payment.cents, None, None, None, None
 
 

@@ -36,9 +36,9 @@ def check_batches(batches: DataFrame) -> DataFrame:
     )
 
 
-def batch_intake(batches: DataFrame) -> Intake:
-    """Prepare batches for loading."""
+def batch_intake(batches: DataFrame, by_receipt: bool = False) -> Intake:
+    """Prepare batches for loading in the order of their ids, or ``by_receipt`` of their last row."""
     verdicts = check_batches(batches).selectExpr(
         "*", f"if(accepted, '{OK}', '{BAD_DATE}') AS status", "if(accepted, row_count, 0) AS inserted"
     )
-    return Intake("batch", "batch_id", batches.drop("received_at"), verdicts)
+    return Intake("batch", "batch_id", batches.drop("received_at"), verdicts, ("batch_time",) if by_receipt else ())

@@ -60,7 +60,7 @@ def section_bounds(rows: DataFrame) -> DataFrame:
 
 def with_section_bounds(rows: DataFrame) -> DataFrame:
     """Every row of the bank sheets with the `section_bounds` of its sheet."""
-    return join_by_source(rows.drop("problem"), section_bounds(rows), "sheet_id")
+    return join_by_source(rows.drop("problem"), section_bounds(rows), "sheet_id", spread_out=True)
 
 
 def bank_layouts(rows: DataFrame, columns: Sequence[str] | DataFrame = BANK_COLUMNS) -> DataFrame:

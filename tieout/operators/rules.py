@@ -5,31 +5,29 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
 from tieout.functions.amounts import parse_amount, parse_plain_amount
-from tieout.functions.dates import parse_date
-from tieout.functions.worded_dates import parse_any_date
+from tieout.operators import sheet_dates
 
 
 @dataclass(frozen=True)
 class Rules:
     """How strictly a sheet is read.
 
-    With ``one_date_style`` a sheet's first date fixes the notation for all its dates, in place of ``read_date``.
     With ``strict_headers`` a client sheet needs all five columns, and may not repeat date, description or amount.
     Without ``clean_labels`` coding and name are stored exactly as they came.
     """
 
-    read_date: Callable[[Column], Column] = parse_date
+    read_dates: Callable[[DataFrame], DataFrame] = sheet_dates.each_alone
     read_amount: Callable[[Column], Column] = parse_amount
-    one_date_style: bool = False
     strict_headers: bool = False
     clean_labels: bool = True
 
 
 CURRENT = Rules()
-LEGACY = Rules(read_amount=parse_plain_amount, one_date_style=True, strict_headers=True, clean_labels=False)
-WORDED = Rules(read_date=parse_any_date)
+LEGACY = Rules(sheet_dates.like_the_first, parse_plain_amount, strict_headers=True, clean_labels=False)
+WORDED = Rules(sheet_dates.each_alone_or_worded)
+DAY_FIRST = Rules(sheet_dates.day_first_where_evident)
 
-RULE_SETS = {"current": CURRENT, "legacy": LEGACY, "worded": WORDED}
+RULE_SETS = {"current": CURRENT, "legacy": LEGACY, "worded": WORDED, "day-first": DAY_FIRST}

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import date_of_number, date_or_placeholder, date_style, parse_date_in_style
+from tieout.functions.dates import date_of_number, date_or_placeholder
 from tieout.functions.text import optional_text, required_text
 from tieout.operators.intake import BAD_DATE, OK, Intake
 from tieout.operators.layouts import BANK_COLUMNS, bank_layouts, cell, client_layouts, in_section
@@ -61,40 +61,29 @@ class CleanedSheets:
         return Intake("sheet", "sheet_id", self.lines(), self.verdicts())
 
 
-def with_date_style(rows: DataFrame, date_cell: Column) -> DataFrame:
-    """Add the ``date_style`` that each sheet's first non-null date cell sets for the sheet."""
-    first_cell = F.min_by(date_cell, F.when(date_cell.isNotNull(), F.col("row_pos"))).alias("first_cell")
-    sheets = rows.groupBy("sheet_id").agg(*extent(), first_cell)
-    styles = sheets.withColumn("date_style", date_style(F.col("first_cell"))).drop("first_cell")
-    return join_by_source(rows.drop("first_pos", "last_pos"), styles, "sheet_id")
-
-
 def _picked_cells(rows: DataFrame, layouts: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The wanted cells of each row by name, as text. Typed cells are brought into a form the text rules accept."""
-    date, description, amount = cell("date_at"), cell("description_at"), cell("amount_at")
-    picked = {"date": date, "description": description, "amount": amount}
+    date, description, amount = F.when(F.col("in_section"), cell("date_at")), cell("description_at"), cell("amount_at")
+    picked = {"date_cell": date, "description": description, "amount": amount}
     if "kinds" in rows.columns:
         is_number = cell("date_at", "kinds") == "number"
         is_allowed = (cell("description_at", "kinds") == "text") | ~F.col("description_is_text_only")
         as_digit = (amount == "True").cast("int").cast("string")
         picked = {
-            "date": F.when(~is_number, date),
+            "date_cell": F.when(~is_number, date),
             "date_number": F.when(is_number, date),
             "description": F.when(is_allowed, description),
             "amount": F.when(cell("amount_at", "kinds") == "boolean", as_digit).otherwise(amount),
         }
     placed = join_by_source(rows.drop("problem"), layouts, "sheet_id", spread_out=True)
     wanted = placed.withColumn("in_section", in_section()).where("in_section OR row_pos = first_pos")
-    return wanted.withColumns(picked | {name: cell(f"{name}_at") for name in labels})
+    picked |= {name: cell(f"{name}_at") for name in labels}
+    kept = (*SHEET_ORDER, "in_section", "fault", "cells", *(f"{name}_at" for name in labels))
+    return wanted.select(*kept, *(value.alias(name) for name, value in picked.items()))
 
 
 def _clean(rows: DataFrame, layouts: DataFrame, rules: Rules, labels: Sequence[str] = ()) -> CleanedSheets:
-    picked = _picked_cells(rows, layouts, labels)
-    if rules.one_date_style:
-        picked = with_date_style(materialize(picked), F.when(F.col("in_section"), F.col("date")))
-        date = parse_date_in_style(F.col("date"), F.col("date_style"))
-    else:
-        date = rules.read_date(F.col("date"))
+    picked, date = rules.read_dates(_picked_cells(rows, layouts, labels)), F.col("date")
     if "date_number" in picked.columns:
         date = F.coalesce(date, date_of_number(F.col("date_number")))
 

@@ -59,7 +59,7 @@ def load_by_receipt(store: Store, table: Table, batches: DataFrame, moments: Seq
 
     The version of a moment holds the batches that were complete before it.
     """
-    intake = replace(batch_intake(batches), ranked_by=("batch_time",))
+    intake = batch_intake(batches, by_receipt=True)
     period = sum(((F.col("batch_time") >= moment_literal(moment)).cast("int") for moment in moments), F.lit(0))
     with scratch_scope(store.spark):
         verdicts = materialize(intake.verdicts)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import key_amount
 from tieout.operators.dedupe import keyed_lines
 from tieout.operators.skew import salted_join
-from tieout.schemas import LONG, Table, required
+from tieout.schemas import LONG, STRING, Table, required
 from tieout.storage.scratch import materialize
 from tieout.storage.store import Snapshot, Store, Transaction
 
@@ -24,8 +24,9 @@ _BITS_PER_KEY = 6
 
 
 def key_filter(table: Table) -> Table:
-    """The non-zero words of a table's filter. ``word_count``, the filter's length, is the same on every row."""
-    return table.companion("key_filter", required("word", LONG), required("bits", LONG), required("word_count", LONG))
+    """The non-zero words of a table's filter. Every row repeats its length and the table content that it sums up."""
+    about = (required("word_count", LONG), required("content_id", STRING))
+    return table.companion("key_filter", required("word", LONG), required("bits", LONG), *about)
 
 
 def _with_word_and_mask(lines: DataFrame, word_count: int) -> DataFrame:
@@ -36,23 +37,27 @@ def _with_word_and_mask(lines: DataFrame, word_count: int) -> DataFrame:
 
 
 def build_key_filter(store: Store, table: Table) -> Snapshot:
-    """Publish the filter of a table as it stands. It has to be built again after the table has gained lines."""
+    """Publish the filter of a table as it stands."""
 
     def build(transaction: Transaction) -> None:
         stored = transaction.read(table)
         word_count = stored.count() // _KEYS_PER_WORD + 1
-        masks = _with_word_and_mask(keyed_lines(stored), word_count)
-        words = masks.groupBy("word").agg(F.bit_or("mask").alias("bits"))
-        transaction.replace(key_filter(table), words.withColumn("word_count", F.lit(word_count).cast("long")))
+        masks = _with_word_and_mask(keyed_lines(stored), word_count).select("word", "mask")
+        # The first word is written even if no key sets it, so that the filter of an empty table has a row too.
+        words = masks.union(store.spark.sql("SELECT 0L, 0L")).groupBy("word").agg(F.bit_or("mask").alias("bits"))
+        about = {"word_count": F.lit(word_count).cast("long"), "content_id": F.lit(transaction.base.content_id(table))}
+        transaction.replace(key_filter(table), words.withColumns(about))
 
     return store.transact(build)[0]
 
 
 def screen_lines(snapshot: Snapshot, table: Table, lines: DataFrame) -> DataFrame:
-    """Add ``maybe_stored``, which is false only for lines whose key the table did not hold."""
+    """Add ``maybe_stored``, which is false only for lines whose key the table does not hold."""
     words = snapshot.read(key_filter(table))
-    any_word = words.first()
-    probes = materialize(_with_word_and_mask(lines, any_word["word_count"] if any_word else 1))
+    about = words.first()
+    if about is None or about["content_id"] != snapshot.content_id(table):
+        raise LookupError(f"The key filter of {table.name} is missing or out of date, and could miss stored lines")
+    probes = materialize(_with_word_and_mask(lines, about["word_count"]))
     probed = salted_join(probes, words.select("word", "bits"), ["word"], "left")
     has_key = F.isnotnull("date") & key_amount("amount").isNotNull()
     return probed.select(*lines.columns, (has_key & F.expr("(bits & mask) <=> mask")).alias("maybe_stored"))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
-from tieout.schemas import FILE_ORIGIN_FIELDS, INT, LONG, STRING, Table, required
+from tieout.schemas import FILE_ORIGIN_FIELDS, INT, LONG, STRING, Table, optional, required
 from tieout.sources.csv_exports import csv_rows
 from tieout.sources.workbooks import typed_cells, workbook_rows
 from tieout.storage.scratch import materialize
@@ -22,14 +22,15 @@ CSV_RECORDS = Table("csv_records", (*FILE_ORIGIN_FIELDS, required("cells", Array
 
 def skipped_files(landing: Table) -> Table:
     """The files that gave a landing table nothing, each with its ``problem``."""
-    return landing.companion("skipped", required("file_id", LONG), required("problem", STRING))
+    file = (required("file_id", LONG), optional("path", STRING))
+    return landing.companion("skipped", *file, required("problem", STRING))
 
 
 def _land(store: Store, landing: Table, sheet_rows: DataFrame, shape: Callable[[DataFrame], DataFrame]) -> Snapshot:
     def land(transaction: Transaction) -> None:
         rows = materialize(sheet_rows)
         transaction.append(landing, shape(rows.where("problem IS NULL")))
-        skipped = rows.where("problem IS NOT NULL").selectExpr("sheet_id AS file_id", "problem")
+        skipped = rows.where("problem IS NOT NULL").selectExpr("sheet_id AS file_id", "path", "problem")
         transaction.append(skipped_files(landing), skipped)
 
     return store.transact(land)[0]

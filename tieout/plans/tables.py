@@ -62,6 +62,19 @@ def empty_table(store: Store, table: Table) -> Snapshot:
     return store.transact(lambda transaction: transaction.clear(table))[0]
 
 
+def restore_version(store: Store, version: int) -> Snapshot:
+    """Undo bad loads: publish, as a new version, every table and log as an earlier version had it."""
+    earlier = store.snapshot(version)
+
+    def restore(transaction: Transaction) -> None:
+        if transaction.base.progress != earlier.progress:
+            raise ValueError(f"A stream has advanced since version {version}, and would not deliver its rows again")
+        for name in transaction.base.tables:
+            transaction.restore(transaction.base.table(name), earlier)
+
+    return store.transact(restore)[0]
+
+
 def compact_files(store: Store, table: Table) -> Snapshot:
     """Rewrite what many appends have scattered. Of a table stored by month, only such months are rewritten."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators.rules import LEGACY, WORDED
+from tieout.operators.rules import DAY_FIRST, LEGACY, WORDED
 from tieout.operators.sides import is_side
 from tieout.operators.skew import spread
 from tieout.plans import loads, quarantine
@@ -59,6 +59,12 @@ def bank_load_worded_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_bank_sheets(private_store(spark, data_dir, BANK), sheets, WORDED).rows()
 
 
+def bank_load_day_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`bank_load` that reads 3/4/2024 as 3 April in a sheet whose other dates show that it puts the day first."""
+    sheets = read_table(spark, data_dir, "bank_sheet_rows")
+    return loads.load_bank_sheets(private_store(spark, data_dir, BANK), sheets, DAY_FIRST).rows()
+
+
 def bank_load_named_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """`bank_load` for differing layouts, with each sheet's columns as ``sheet_loads`` names them."""
     sheets, columns = read_table(spark, data_dir, "bank_sheet_rows"), read_table(spark, data_dir, "sheet_loads")

@@ -7,11 +7,14 @@ from tieout.queries.shared_sql import (
     BANK_COLUMNS,
     CLIENT_COLUMNS,
     amount,
+    day_text,
+    days_by_form,
     loaded,
     plain_amount,
     stripped,
     with_date,
     with_legacy_date,
+    without_time,
 )
 
 _ORDER = "sheet_id, row_pos"
@@ -49,6 +52,19 @@ _LEGACY_CLIENT_LINES = f"""
 
 CLIENT_AFTER_LEGACY_SHEETS = _client_after(_whole_sheets(_LEGACY_CLIENT_LINES))
 
+_BOTH_READINGS = f"""(
+    SELECT *, coalesce(days[5], days[7], days[9]) AS by_month, coalesce(days[6], days[8], days[10]) AS by_day
+    FROM (SELECT *, {days_by_form(without_time(stripped("date_cell")))} AS days FROM {with_date(SECTION_ROWS)}))"""
+
+_DAY_FIRST_LINES = f"""
+    SELECT {_ORDER}, coalesce({stripped("cells[3]")}, 'nan') AS description, {amount("cells[4]")} AS amount,
+           CASE WHEN by_day IS NOT NULL AND bool_or(by_day IS NOT NULL AND by_month IS NULL) OVER sheet
+                     AND NOT bool_or(by_day IS NULL AND by_month IS NOT NULL) OVER sheet
+                THEN {day_text("by_day")} ELSE date END AS date
+    FROM {_BOTH_READINGS} WHERE width = 4 WINDOW sheet AS (PARTITION BY sheet_id)"""
+
+BANK_AFTER_DAY_FIRST_SHEETS = _bank_after(_whole_sheets(_DAY_FIRST_LINES))
+
 _NAMED_CELLS = f"""(
     SELECT {_ORDER}, cells[list_position(cols, 'date')] AS date_cell,
            cells[coalesce(list_position(cols, 'description'), list_position(cols, 'transaction'))] AS text_cell,

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import cents, parse_amount, parse_plain_amount
-from tieout.functions.dates import both_readings, parse_date, parse_date_in_style
+from tieout.functions.dates import both_readings, parse_date
 from tieout.functions.worded_dates import parse_worded_date
 from tieout.operators.intake import OK
 from tieout.operators.layouts import bank_layouts, cell, client_layouts, in_section, with_section_bounds
 from tieout.operators.overlap import overlapping
-from tieout.operators.sheets import SHEET_ORDER, clean_bank_sheets, clean_client_sheets, with_date_style
+from tieout.operators.sheet_dates import like_the_first
+from tieout.operators.sheets import SHEET_ORDER, clean_bank_sheets, clean_client_sheets
 from tieout.operators.sides import both_sides
 from tieout.operators.skew import extent, join_by_source
 from tieout.storage.scratch import materialize
@@ -65,8 +66,7 @@ def section_total_check(rows: DataFrame) -> DataFrame:
 def _lines_with_legacy_date(rows: DataFrame) -> DataFrame:
     lines = with_section_bounds(rows).where(in_section())
     picked = lines.select(*SHEET_ORDER, cell(DATE_CELL).alias("date_cell"), cell(AMOUNT_CELL).alias("amount_cell"))
-    styled = with_date_style(materialize(picked), F.col("date_cell"))
-    return styled.withColumn("legacy_date", parse_date_in_style(F.col("date_cell"), F.col("date_style")))
+    return like_the_first(picked).withColumnRenamed("date", "legacy_date")
 
 
 def dates_in_sheet_style(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ never published is ignored, and earlier versions stay readable.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 from collections.abc import Callable, Collection, Iterable
@@ -84,6 +85,10 @@ class Snapshot:
     def parts(self, table: Table) -> list[dict]:
         return self.tables[table.name]["parts"] if table in self else []
 
+    def content_id(self, table: Table) -> str:
+        """A text that changes whenever the table does."""
+        return hashlib.sha256(json.dumps(self.parts(table)).encode()).hexdigest()
+
     def is_by_month(self, table: Table) -> bool:
         return all(part["month"] for part in self.parts(table))
 
@@ -217,6 +222,10 @@ class Transaction:
         published = {part["path"] for part in self.base.parts(source)}
         self._set(target, self._parts(target) + [part for part in self._parts(source) if part["path"] not in published])
 
+    def restore(self, table: Table, earlier: Snapshot) -> None:
+        """Give a table the content that it had in an earlier version, without copying any of it."""
+        self._set(table, earlier.parts(table))
+
     def record_progress(self, stream: str, position: int) -> None:
         self._progress[stream] = position
 
@@ -233,4 +242,5 @@ class Transaction:
             changed = sorted(name for name in used if latest.tables.get(name) != self.base.tables.get(name))
             if changed:
                 raise ConflictError(f"Changed since version {self.base.version}: {', '.join(changed)}")
+        log.info("Published version %d: %s", published.version, ", ".join(self._tables))
         return published

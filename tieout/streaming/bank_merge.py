@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import is_storable
 from tieout.operators.dedupe import keep_latest
-from tieout.operators.skew import KeySkew, salted_join
+from tieout.operators.skew import salted_join
 from tieout.schemas import BANK, INT, LINE_FIELDS, LONG, optional, required
 from tieout.storage.store import Store, Transaction, stored_months
 from tieout.streaming.jobs import StreamJob
@@ -33,22 +33,27 @@ def _record_refusals(transaction: Transaction, delivery: DataFrame) -> DataFrame
     return transaction.append(REFUSED, bad.join(transaction.read(REFUSED), "batch_id", "left_anti"))
 
 
+def _not_refused(transaction: Transaction, rows: DataFrame) -> DataFrame:
+    return salted_join(rows, transaction.read(REFUSED), ["batch_id"], "left_anti", spread_by=["row_pos"])
+
+
 def _retract(transaction: Transaction, batches: DataFrame) -> None:
     """Take out the rows that these batches brought earlier, and restore the copies that they had replaced."""
-    streamed = transaction.read(JOURNAL).where("batch_id IS NOT NULL")
-    by_batch = KeySkew.measure(streamed, ["batch_id"])
-    months = stored_months(by_batch.join(streamed, batches, "left_semi", spread_by=["row_pos"]))
+    first, last = batches.agg(F.min("batch_id"), F.max("batch_id")).collect()[0]
+    if first is None:
+        return
+    nearby = transaction.read(JOURNAL).where(F.col("batch_id").between(first, last))
+    months = stored_months(salted_join(nearby, batches, ["batch_id"], "left_semi", spread_by=["row_pos"]))
     if months:
-        journal, refused = transaction.read(JOURNAL, months), transaction.read(REFUSED)
-        accepted = by_batch.join(journal.where("batch_id IS NOT NULL"), refused, "left_anti", spread_by=["row_pos"])
+        journal = transaction.read(JOURNAL, months)
+        accepted = _not_refused(transaction, journal.where("batch_id IS NOT NULL"))
         rebuilt = keep_latest(journal.where("batch_id IS NULL").unionByName(accepted), _PRECEDENCE)
         transaction.replace_months(MERGED, rebuilt, months)
 
 
 def _merge_delivery(transaction: Transaction, delivery: DataFrame) -> None:
     _retract(transaction, _record_refusals(transaction, delivery))
-    accepted = salted_join(delivery, transaction.read(REFUSED), ["batch_id"], "left_anti")
-    lines = transaction.append(JOURNAL, accepted.drop("received_at"), by_month=True)
+    lines = transaction.append(JOURNAL, _not_refused(transaction, delivery), by_month=True)
     months = stored_months(lines)
     # A row that is delivered again has the precedence of its first delivery, so the two collapse into one.
     merged = keep_latest(transaction.read(MERGED, months).unionByName(lines), _PRECEDENCE)
@@ -65,4 +70,4 @@ def merge_bank_stream(store: Store, batches: DataFrame) -> StreamJob:
             transaction.share(MERGED, JOURNAL)
 
     store.transact(start_table)
-    return StreamJob(store, MERGED.name, batches, _merge_delivery)
+    return StreamJob(store, MERGED.name, batches.drop("received_at"), _merge_delivery)

@@ -40,8 +40,8 @@ DATE_NOTATIONS = [
     "{0:%Y%m%d}",
 ]
 BAD_DATE_CELLS = [None, "", "2024-02-30", "45000", "2500-01-01", "12:30", "March 3rd, 2024", "31/31/2024", "２０２４"]
-AMOUNT_CELLS = ["10", "10.00", "-0.25", "1,234.50", "1_000", "1e5", "1e400", "-inf", "nan", "(100)", "5d", "-0.00", None]
-PADDING = ["", "", "", "", "", "", "", "", " ", "\t", "\xa0", "　", "\x1f", "\n"]
+AMOUNT_CELLS = [*"10 10.00 -0.25 1,234.50 1_000 1e5 1e400 -inf nan (100) 5d -0.00".split(), None]
+PADDING = ["", "", "", "", "", "", "", "", " ", "\t", "\xa0", "\u3000", "\x1f", "\n"]
 HEADERS = {
     "date": ["Date", " DATE ", "__date__"],
     "description": ["Description", "description:"],

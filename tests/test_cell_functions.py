@@ -24,7 +24,7 @@ EXAMPLES = {
         "01-Feb-99": "2099-02-01",
         "2024-7": "2024-07-01",
         "2024": "2024-01-01",
-        "　2024-01-31T23:59:59-05:00\n": "2024-01-31",
+        "\u30002024-01-31T23:59:59-05:00\n": "2024-01-31",
         "2024-01-05 10:00 in March": "2024-01-05",
         "1677-09-22": "1677-09-22",
         "2262-04-11": "2262-04-11",
@@ -36,6 +36,8 @@ EXAMPLES = {
         "Sept. 21 2024 at 9:30 pm": "2024-09-21",
         "2024 August 1st": "2024-08-01",
         "May 2024": "2024-05-01",
+        "Fri, 2024.01.05": "2024-01-05",
+        "5-January-2024": "2024-01-05",
         **dict.fromkeys(["February 30th, 2024", "March 3rd", "Total for March 2024", "n/a", None]),
     },
     dates.date_of_number: {
@@ -62,7 +64,7 @@ EXAMPLES = {
         "inf": math.inf,
         **dict.fromkeys(["1,234.50", "1_000", "1e400", "\xa07", "\x1f7", None]),
     },
-    text.required_text: {"\xa0 a  b　\x1c": "a  b", "\t": "", None: "nan", "​a": "​a"},
+    text.required_text: {"\xa0 a  b\u3000\x1c": "a  b", "\t": "", None: "nan", "\u200ba": "\u200ba"},
     text.optional_text: {" a ": "a", "\t": None, None: "nan"},
     text.words: {"Wire: ACME_Öl, x1": ["wire", "acme", "öl", "x1"], "--": [], "nan": [], None: []},
     text.wording: {"Card *1111 Straße & Co T5A7BB x1y": "CARD STRASSE CO", "nan": "", None: ""},

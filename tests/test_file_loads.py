@@ -15,7 +15,7 @@ from tieout.plans.loads import load_summary, run_loads
 from tieout.queries import loading, loading_sql
 from tieout.schemas import BANK, CLIENT, LEDGER_TABLES
 from tieout.sources import xlsx
-from tieout.sources.csv_exports import csv_rows
+from tieout.sources.csv_exports import read_exports
 from tieout.sources.files import Inbox
 
 DAY = datetime(2024, 1, 5, 10, 30)
@@ -93,7 +93,7 @@ def test_csv_exports_load_like_landed_sheets(store, tmp_path):
         # An export cannot tell empty text from an empty cell.
         as_read = [[[cell or None for cell in cells] for cells in grid] for grid in own]
         landed[f"{side}_sheet_rows"] = [row for number, grid in enumerate(as_read) for row in sheet(number, *grid)]
-    bank, client = run_loads(store, *inboxes, decode=csv_rows)
+    bank, client = run_loads(store, *inboxes, read=read_exports)
     data_dir = write_tables(tmp_path, **landed)
     assert difference(bank.rows().toArrow(), sql_result(data_dir, loading_sql.BANK_AFTER_SHEETS)) is None
     assert difference(client.rows().toArrow(), sql_result(data_dir, loading_sql.CLIENT_AFTER_SHEETS)) is None

@@ -10,10 +10,11 @@ from random import Random
 import pytest
 
 from tests.file_builders import RawCell, csv_file, xlsx_file
-from tests.support import bag, frame, table_rows
+from tests.support import bag, frame, table_rows, write_files
+from tieout.operators.skew import LIGHT_ROWS_SETTING
 from tieout.plans import landing
 from tieout.sources import xlsx
-from tieout.sources.csv_exports import csv_rows
+from tieout.sources.csv_exports import csv_rows, read_exports
 from tieout.sources.files import Inbox
 from tieout.sources.tables import read_table
 from tieout.sources.workbooks import typed_cells, workbook_rows
@@ -24,6 +25,12 @@ def files(spark, *contents, sheet_name="Lines"):
     return frame(spark, rows, "file_id bigint, path string, sheet_name string, content binary")
 
 
+def inbox(folder, *contents) -> Inbox:
+    """The files get the ids 1, 2 and so on, under names that look like globs and escapes."""
+    named = {f"{number:03d} [a+b] 100%": content for number, content in enumerate(contents)}
+    return Inbox(write_files(folder / "inbox", named), "Lines")
+
+
 @pytest.mark.parametrize("from_1904", [False, True])
 def test_workbook_round_trip(spark, from_1904):
     random = Random(1)
@@ -69,17 +76,17 @@ def test_no_damage_to_a_workbook_raises():
         assert next(xlsx.sheet_rows(bytes(damaged), "Lines"))[0] == 0
 
 
-def test_landing_reports_the_workbooks_it_skips(spark, store):
+def test_landing_reports_the_workbooks_it_skips(store, tmp_path):
     good = xlsx_file(Lines=[["a"]])
-    published = landing.land_workbooks(store, files(spark, good, good[:-30], b"", xlsx_file(lines=[["a"]])))
-    assert bag(published.read(landing.WORKBOOK_CELLS)) == bag([(0, 0, 0, "text", "a")])
+    published = landing.land_workbooks(store, inbox(tmp_path, good, good[:-30], b"", xlsx_file(lines=[["a"]])))
+    assert bag(published.read(landing.WORKBOOK_CELLS)) == bag([(1, 0, 0, "text", "a")])
     skipped = published.read(landing.skipped_files(landing.WORKBOOK_CELLS)).select("file_id", "problem")
-    assert bag(skipped) == bag([(1, "unreadable"), (2, "unreadable"), (3, "missing_sheet")])
+    assert bag(skipped) == bag([(2, "unreadable"), (3, "unreadable"), (4, "missing_sheet")])
 
 
 def test_csv_round_trip_whatever_the_line_ends_quoting_and_byte_order_mark(spark):
     random = Random(3)
-    cells = [None, "a", " b ", 'say "hi"', '"', "x,y", "two\nlines", "two\r\nlines", "é😀", "\\", "﻿."]
+    cells = [None, "a", " b ", 'say "hi"', '"', "x,y", "two\nlines", "two\r\nlines", "é😀", "\\", "\ufeff."]
     grids = [[["h"], *(random.choices(cells, k=random.randint(1, 4)) for _ in range(6))] for _ in range(40)]
 
     def written(grid: list[list]) -> bytes:
@@ -111,11 +118,28 @@ def test_a_long_export_is_read_whole(spark):
     assert bag(rows.select("row_pos", "cells")) == bag(enumerate(grid))
 
 
-def test_landing_reports_the_exports_it_skips(spark, store):
-    published = landing.land_csv_exports(store, files(spark, b'5" nail,a\rb', b'a,"b', b'"a"b', b"\xff", b"\r\n", None))
-    assert bag(published.read(landing.CSV_RECORDS)) == bag([(0, 0, ['5" nail', "a\rb"])])
+@pytest.mark.parametrize("line_breaks", [[], [b'"x\ny"', b'"\r\n\n"', b'"a"",\n,""b"', b'"x,\n"']])
+def test_exports_split_over_tasks_equal_exports_read_whole(spark, tmp_path, line_breaks):
+    random, fields = Random(4), [b"", b"a", b'5" nail', b'"b,c"', b'""', b'"d""e"', b"f\rg", *line_breaks]
+
+    def export(records: int) -> bytes:
+        lines = (b",".join(random.choices(fields, k=random.randint(1, 3))) for _ in range(records))
+        return b"".join(line + random.choice([b"\n", b"\r\n"]) for line in lines)
+
+    damaged = [export(30) + damage + b"a\n" * 30 for damage in (b'"a"b', b"\xff", *(b'"a' for _ in line_breaks))]
+    contents = [export(3000), b"\xef\xbb\xbf" + export(50) + b"end", b"\r\n" * 20, b"tiny", b"", *damaged]
+    delivered, session = inbox(tmp_path, *contents), spark.newSession()
+    session.conf.set(LIGHT_ROWS_SETTING, "1")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    assert bag(read_exports(session, delivered, whole_file_bytes=10)) == bag(csv_rows(delivered.read(session)))
+
+
+def test_landing_reports_the_exports_it_skips(store, tmp_path):
+    contents = [b'5" nail,a\rb', b'a,"b', b'"a"b', b"\xff", b"\r\n", b""]
+    published = landing.land_csv_exports(store, inbox(tmp_path, *contents))
+    assert bag(published.read(landing.CSV_RECORDS)) == bag([(1, 0, ['5" nail', "a\rb"])])
     skipped = dict(published.read(landing.skipped_files(landing.CSV_RECORDS)).select("file_id", "problem").collect())
-    assert skipped == {1: "unreadable", 2: "unreadable", 3: "unreadable", 4: "empty", 5: "empty"}
+    assert skipped == {2: "unreadable", 3: "unreadable", 4: "unreadable", 5: "empty", 6: "empty"}
 
 
 def test_inbox_takes_files_in_order_of_path_and_keeps_empty_ones(spark, tmp_path):

@@ -117,7 +117,7 @@ def test_with_nothing_to_learn_from(spark, awkward_dir, tmp_path):
     assert {row.role for row in untrained.collect()} == {OTHER}
 
 
-@pytest.mark.parametrize("description, name", [("CARD *12 STRASSE BAU G T9F1", "Straße Bau GmbH"), ("CARD NEWCO", None)])
+@pytest.mark.parametrize("description, name", [("CARD *12 STRASSE BAU G T9", "Straße Bau GmbH"), ("CARD NEWCO", None)])
 def test_a_shortened_name_is_recognised_and_a_new_one_is_not(spark, tmp_path, description, name):
     names = ["Straße Bau GmbH", "Acme Bau", "Globex Bau"] * 3
     client = [(id_, "2024-01-05", f"Card {name}", 1.0, None, name) for id_, name in enumerate(names)]

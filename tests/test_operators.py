@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame
 from tieout.operators import windows
 from tieout.operators.components import connected_components
-from tieout.operators.dedupe import keep_latest
+from tieout.operators.dedupe import keep_latest, narrowed_to
 from tieout.operators.numbering import number_rows, running_totals
 from tieout.operators.skew import KeySkew, extent, join_by_source
 from tieout.reports.duplicates import superseded_rows
@@ -47,6 +47,12 @@ def test_no_task_gets_a_whole_hot_key(skewed):
     assert busiest_task_share(ranked.where("rank > 0")) < 0.5
 
 
+def test_only_a_small_delivery_is_broadcast(skewed):
+    delivery = frame(skewed.sparkSession, [(5,), (5,), (7,)], "key bigint")
+    assert bag(narrowed_to(skewed, delivery, ["key"], limit=3)) == bag(skewed.where("key = 5"))
+    assert narrowed_to(skewed, delivery, ["key"], limit=2) is skewed
+
+
 def test_split_windows_equal_plain_windows(skewed):
     value, ordered = F.col("value"), Window.partitionBy("key").orderBy("row_pos")
     split = windows.over_groups(
@@ -55,6 +61,7 @@ def test_split_windows_equal_plain_windows(skewed):
         ["row_pos"],
         rank=windows.position(),
         so_far=windows.running_sum(value),
+        highest=windows.running_max(value),
         size=windows.group_size(),
         last=windows.group_total(F.max, F.col("row_pos")),
         before=windows.previous(value, "row_pos"),
@@ -62,7 +69,7 @@ def test_split_windows_equal_plain_windows(skewed):
     )
     plain = skewed.select(
         "*",
-        *(function.over(ordered) for function in (F.row_number(), F.sum(value))),
+        *(function.over(ordered) for function in (F.row_number(), F.sum(value), F.max(value))),
         *(function.over(Window.partitionBy("key")) for function in (F.count("*"), F.max("row_pos"))),
         *(function.over(ordered) for function in (F.lag(value), F.lead(value))),
     )

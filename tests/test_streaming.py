@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -39,7 +40,10 @@ JOBS = {
 def deliver(feed_dir: Path, name: str, rows: list[tuple]) -> None:
     folder = Path(table_path(str(feed_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, name), folder / f"delivery-{len(list(folder.iterdir()))}.parquet")
+    number = len(list(folder.iterdir()))
+    pq.write_table(arrow_table(rows, name), path := folder / f"delivery-{number}.parquet")
+    # Each file claims to be a month older than the one before, as a late copy would.
+    os.utime(path, (0, path.stat().st_mtime - number * 30 * 86_400))
 
 
 def crash(job, after_publishing: bool) -> None:

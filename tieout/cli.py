@@ -10,18 +10,20 @@ from collections.abc import Callable, Sequence
 from tieout.operators.layouts import BANK_COLUMNS
 from tieout.operators.rules import RULE_SETS
 from tieout.operators.sides import both_sides
-from tieout.plans import backfill, loads, reconcile, tables
+from tieout.plans import backfill, landing, loads, reconcile, tables
 from tieout.queries.catalog import QUERIES
 from tieout.schemas import CLIENT, CLIENT_STAGING, TABLE_OF_SIDE
 from tieout.session import get_session
-from tieout.sources.csv_exports import csv_rows
+from tieout.sources.csv_exports import csv_rows, read_exports
 from tieout.sources.files import Inbox
 from tieout.sources.tables import INPUT_SCHEMAS
-from tieout.sources.workbooks import workbook_rows
+from tieout.sources.workbooks import read_workbooks, workbook_rows
 from tieout.storage.store import Store
 from tieout.streaming.file_loads import load_arriving_files
 
+READERS = {"xlsx": read_workbooks, "csv": read_exports}
 DECODERS = {"xlsx": workbook_rows, "csv": csv_rows}
+LANDERS = {"xlsx": landing.land_workbooks, "csv": landing.land_csv_exports}
 
 # The exit status of a command that ran to its end but turned some input down.
 REFUSED = 3
@@ -42,8 +44,8 @@ def init(options: argparse.Namespace) -> None:
 
 def load(options: argparse.Namespace) -> int:
     """Load the bank's files, then the client's, and report the counts and the rejected files."""
-    decode, rules = DECODERS[options.format], RULE_SETS[options.rules]
-    results = loads.run_loads(_store(options), *_inboxes(options), decode, rules, options.bank_columns)
+    read, rules = READERS[options.format], RULE_SETS[options.rules]
+    results = loads.run_loads(_store(options), *_inboxes(options), read, rules, options.bank_columns)
     for result in results:
         loads.load_summary(result).show()
         if result.report.rejected:
@@ -59,6 +61,11 @@ def watch(options: argparse.Namespace) -> None:
     job.start(options.interval).awaitTermination()
 
 
+def land(options: argparse.Namespace) -> None:
+    """Store the raw cells of delivered files as a table, without cleaning or loading them."""
+    LANDERS[options.format](_store(options), Inbox(options.files, options.sheet))
+
+
 def backlog(options: argparse.Namespace) -> None:
     """Load the cleaned batches that are not loaded yet. After a stop, just run it again."""
     store = _store(options)
@@ -148,6 +155,10 @@ def _parser() -> argparse.ArgumentParser:
     command(init)
     file_command(load).add_argument("--bank-columns", nargs="+", default=BANK_COLUMNS, help="names, left to right")
     file_command(watch).add_argument("--interval", help="how often to look, such as '15 minutes'")
+    land_arguments = command(land)
+    land_arguments.add_argument("files", help="a folder or glob")
+    land_arguments.add_argument("--sheet", help="the sheet to read; by default the first")
+    land_arguments.add_argument("--format", choices=LANDERS, default="xlsx")
     backlog_arguments = command(backlog)
     backlog_arguments.add_argument("side", choices=TABLE_OF_SIDE)
     backlog_arguments.add_argument("batches", help="a Parquet table of cleaned batches")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # Unicode White_Space plus the four ASCII separators, as a pattern and spelt out. U+3000 is the last of them.
 SPACE = r"[\t-\r\x1c-\x20\x85\p{Z}]"
 _SPACES = "".join(filter(str.isspace, map(chr, range(0x3001))))
-WORD = r"[\p{L}\p{N}]+"
 NON_WORD = r"[^\p{L}\p{N}]+"
 _WORD_WITH_DIGIT = r"(?<!\p{L})\p{L}*+\p{N}[\p{L}\p{N}]*+"
 INVOICE_REFERENCE = "[0-9]{7,}"

@@ -5,40 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import MONTH_NAMES, day_text, month_number, parse_date
+from tieout.functions.dates import MONTH_NAMES, day_text, month_number
 from tieout.functions.text import NON_WORD
 
 _WEEKDAY = "mon(?:day)?|tue(?:s(?:day)?)?|wed(?:nesday)?|thu(?:rs?(?:day)?)?|fri(?:day)?|sat(?:urday)?|sun(?:day)?"
 _FILLER = rf"(?is)\b[0-9]{{1,2}}:[0-9]{{2}}.*|(?<=[0-9])(?:st|nd|rd|th)\b|\b(?:{_WEEKDAY}|the|day|of|on|at)\b"
 _MONTH = "(?i:" + "|".join([*MONTH_NAMES, "sept", *(name[:3] for name in MONTH_NAMES)]) + ")"
+_MONTH_NUMBER = "(?<month>0?[1-9]|1[0-2])"
 _DAY = "(?<day>0?[1-9]|[12][0-9]|3[01])"
 _YEAR = "(?<year>[0-9]{4})"
 
-# Word orders once filler and punctuation are gone, each with the day of the month that it implies.
+# Word orders once filler and punctuation are gone.
 _WORD_ORDERS = (
-    (f"{_MONTH} ?{_DAY} {_YEAR}", "${day}"),
-    (f"{_DAY} ?{_MONTH} ?{_YEAR}", "${day}"),
-    (f"{_YEAR} ?{_MONTH} ?{_DAY}", "${day}"),
-    (f"{_MONTH} {_YEAR}", "1"),
+    f"{_MONTH} ?{_DAY} {_YEAR}",
+    f"{_DAY} ?{_MONTH} ?{_YEAR}",
+    f"{_YEAR} ?{_MONTH} ?{_DAY}",
+    f"{_YEAR} {_MONTH_NUMBER} {_DAY}",
+    f"{_MONTH} {_YEAR}",
 )
 
 
 def parse_worded_date(cell: Column) -> Column:
-    """yyyy-MM-dd text for a cell that names its month and a four-digit year, else null.
+    """yyyy-MM-dd text for a cell that has a four-digit year, and either names its month or starts with the year.
 
     Nothing is guessed: a cell without a year, with a two-digit year or with any other word stays unreadable.
     """
     bare = F.trim(F.regexp_replace(F.regexp_replace(cell, _FILLER, " "), NON_WORD, " "))
-    month = month_number(cell).cast("string")
+    named_month = month_number(cell).cast("string")
 
-    def in_order(order: str, day: str) -> Column:
-        pattern = F.lit(rf"\A{order}\z")
-        iso_order = F.concat_ws("-", F.lit("${year}"), month, F.lit(day))
-        return F.when(F.rlike(bare, pattern), F.regexp_replace(bare, pattern, iso_order))
+    def in_order(order: str) -> Column:
+        pattern, month = rf"\A{order}\z", named_month if _MONTH in order else F.lit("${month}")
+        iso_order = F.concat_ws("-", F.lit("${year}"), month, F.lit("${day}" if _DAY in order else "1"))
+        return F.when(bare.rlike(pattern), F.regexp_replace(bare, pattern, iso_order))
 
-    return day_text(F.coalesce(*(in_order(order, day) for order, day in _WORD_ORDERS)).try_cast("date"))
-
-
-def parse_any_date(cell: Column) -> Column:
-    """The listed forms first, then free wording."""
-    return F.coalesce(parse_date(cell), parse_worded_date(cell))
+    return day_text(F.coalesce(*map(in_order, _WORD_ORDERS)).try_cast("date"))

@@ -71,6 +71,13 @@ def _chains(lines: DataFrame, gap: int) -> DataFrame:
     return measured.where("length > 1").select("cents", "day", "day_lines", "chain", "length")
 
 
+def _next_portion(chained: DataFrame, by_day: KeySkew, task_lines: int) -> DataFrame:
+    """The lines with the lowest ids of each day, so few that a whole chain fits one task."""
+    quota = f"greatest(1, {task_lines} div length)"
+    ranked = over_groups(chained, by_day, ["id"], rank=position())
+    return ranked.where(f"rank <= {quota}").selectExpr("*", f"rank = {quota} AND rank < day_lines AS more")
+
+
 def _pair_heavy_amounts(lines: DataFrame, gaps: Sequence[int], task_lines: int) -> Iterator[DataFrame]:
     for gap in gaps:
         longest = None
@@ -84,9 +91,7 @@ def _pair_heavy_amounts(lines: DataFrame, gaps: Sequence[int], task_lines: int)
             # In a chain of two or three days every bank line can reach every client line.
             pairs = _pairs_of(pair_in_order(chained.where("length <= 3"), ["cents", "chain"]), gap)
             if longest > 3:
-                quota = f"greatest(1, {task_lines} div length)"
-                ranked = over_groups(chained.where("length > 3"), by_day, ["id"], rank=position())
-                portion = ranked.where(f"rank <= {quota}").selectExpr("*", f"rank = {quota} AND rank < day_lines AS more")
+                portion = _next_portion(chained.where("length > 3"), by_day, task_lines)
                 pairs = pairs.unionByName(_pair_by_turns(portion, ["cents", "chain"], [gap]))
             pairs = materialize(pairs)
             yield pairs

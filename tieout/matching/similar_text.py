@@ -19,12 +19,12 @@ from tieout.functions.text import words
 from tieout.matching.lines import TOLERANCE_DAYS, lines_to_match
 from tieout.operators.pairing import period_of, periods_near
 from tieout.operators.sides import both_sides, is_side
-from tieout.operators.skew import KeySkew, salted_join
+from tieout.operators.skew import KeySkew, salted_join, spread
 from tieout.storage.scratch import materialize
 
 # A slot with more client lines than this is crowded, and a word on more of its lines is common.
 CROWD = 32
-# A line with more common words than this has too many subsets, and is compared word by word instead.
+# Subsets are formed of a line's most common words, up to this many. Lines meet directly through any further ones.
 SUBSET_WORDS = 8
 
 _SLOT = ["cents", "slot_day"]
@@ -56,33 +56,34 @@ def _near(bank: DataFrame, skew: KeySkew, slots: DataFrame, tolerance: int) -> D
 def _best_for_common_words(profiles: DataFrame, subset_words: int) -> DataFrame:
     """For each distinct (slot, ``common``, ``size``) of bank lines, the best client line by common words alone."""
     seekers = profiles.where(is_side("bank")).select(*_SLOT, "common", "size").distinct()
-    offers = profiles.where(is_side("client")).groupBy(*_SLOT, "common").agg(F.min(F.struct("size", "id")).alias("best"))
+    shortest_line = F.min(F.struct("size", "id")).alias("best")
+    offers = profiles.where(is_side("client")).groupBy(*_SLOT, "common").agg(shortest_line)
     kinds = materialize(both_sides(seekers, offers.select(*_SLOT, "common", "best.*")))
-    is_short = F.size("common") <= subset_words
+    parted = kinds.withColumn("head", F.slice("common", 1, subset_words))
 
-    subsets = "transform(sequence(1, shiftleft(1, size(common)) - 1), m -> filter(common, (w, i) -> bit_get(m, i) = 1))"
-    by_subset = kinds.where(is_short).withColumn("subset", F.explode(F.expr(subsets)))
+    subsets = "transform(sequence(1, shiftleft(1, size(head)) - 1), m -> filter(head, (w, i) -> bit_get(m, i) = 1))"
+    by_subset = parted.withColumn("subset", F.explode(F.expr(subsets)))
     subset_key = [*_SLOT, "subset"]
-    shortest = by_subset.where(is_side("client")).groupBy(*subset_key).agg(F.min(F.struct("size", "id")).alias("best"))
-    of_short = salted_join(
+    shortest = by_subset.where(is_side("client")).groupBy(*subset_key).agg(shortest_line)
+    by_heads = salted_join(
         materialize(_as_side(by_subset, "bank", subset_key, "common", "size")),
         shortest.selectExpr(*subset_key, "best.size AS client_size", "best.id AS client_id"),
         subset_key,
     ).withColumn("shared", F.size("subset"))
 
     word_key = [*_SLOT, "word"]
-    by_word = kinds.withColumn("word", F.explode("common"))
-    skew = KeySkew.measure(by_word, word_key)
+    by_word = kinds.select("*", F.posexplode("common").alias("place", "word"))
+    skew, in_head = KeySkew.measure(by_word, word_key), F.col("place") < subset_words
 
     def words_of(side: str, which: Column) -> DataFrame:
         return _as_side(by_word.where(which), side, word_key, "common", "size", "id")
 
-    long_bank = skew.join(words_of("client", is_short), words_of("bank", ~is_short))
-    long_client = skew.join(words_of("bank", F.lit(True)), words_of("client", ~is_short))
+    long_bank = skew.join(words_of("client", in_head), words_of("bank", ~in_head))
+    long_client = skew.join(words_of("bank", F.lit(True)), words_of("client", ~in_head))
     overlap = F.size(F.array_intersect("bank_common", "client_common"))
-    of_long = long_bank.unionByName(long_client).withColumn("shared", overlap)
+    by_tails = long_bank.unionByName(long_client).withColumn("shared", overlap)
 
-    scored = of_short.unionByName(of_long, allowMissingColumns=True).select("*", _similarity(F.col("shared")))
+    scored = by_heads.unionByName(by_tails, allowMissingColumns=True).select("*", _similarity(F.col("shared")))
     best = F.min_by(F.struct("client_id", "similarity"), F.struct(-F.col("similarity"), "client_id")).alias("best")
     chosen = scored.groupBy(*_SLOT, "bank_common", "bank_size").agg(best)
     return chosen.selectExpr(*_SLOT, "bank_common AS common", "bank_size AS size", "best.*")
@@ -93,13 +94,13 @@ def _crowded_candidates(members: DataFrame, crowd: int, subset_words: int) -> Da
     word_key = [*_SLOT, "word"]
     uses = materialize(members).withColumn("word", F.explode("words")).drop("words")
     by_word = KeySkew.measure(uses, word_key)
-    vocabulary = uses.where(is_side("client")).groupBy(*word_key).agg((F.count("*") > crowd).alias("is_common"))
+    vocabulary = uses.where(is_side("client")).groupBy(*word_key).count()
     profiles = materialize(
-        by_word.join(uses, vocabulary, spread_by=["id"])
+        spread(by_word.join(uses, vocabulary, spread_by=["id"]), "id")
         .groupBy("id", "side", *_SLOT, "gap", "size")
         .agg(
-            F.expr("sort_array(collect_list(if(is_common, word, NULL))) AS common"),
-            F.expr("collect_list(if(is_common, NULL, word)) AS rare"),
+            F.expr(f"sort_array(collect_list(if(count > {crowd}, struct(count, word), NULL)), false).word AS common"),
+            F.expr(f"collect_list(if(count > {crowd}, NULL, word)) AS rare"),
         )
     )
 

@@ -1,6 +1,6 @@
 """Choosing one copy of each line.
 
-Everything here is an aggregation. Each task reduces its copies of a key to one row before the shuffle, so a key
+Copies are chosen by aggregation. Each task reduces its copies of a key to one row before the shuffle, so a key
 that fills a third of the table costs no more than any other.
 """
 
@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import key_amount, nan_to_null
-from tieout.schemas import LINE_KEY
+
+# The most key hashes, of eight bytes each, that are ever broadcast.
+BROADCAST_KEYS = 1_000_000
 
 
 def _by_key(lines: DataFrame, identity: Column, nulls_equal: bool) -> GroupedData:
@@ -76,8 +78,15 @@ def keyed_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("amount", key_amount("amount")).where(F.isnotnull("amount"))
 
 
-def distinct_keys(lines: DataFrame) -> DataFrame:
-    return keyed_lines(lines).select(*LINE_KEY).distinct()
+def narrowed_to(known: DataFrame, delivery: DataFrame, keys: Sequence[str], limit: int = BROADCAST_KEYS) -> DataFrame:
+    """Spare ``known`` the shuffle of rows that share no key with a small, materialised delivery.
+
+    This only saves work: a few other rows may stay, and for a delivery of over ``limit`` rows all do.
+    """
+    if delivery.count() > limit:
+        return known
+    hashes = F.broadcast(delivery.select(F.xxhash64(*keys).alias("_hash")))
+    return known.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
 def not_among(rows: DataFrame, known: DataFrame) -> DataFrame:

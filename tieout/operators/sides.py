@@ -14,8 +14,8 @@ SIDES = ("bank", "client")
 
 def both_sides(bank: DataFrame, client: DataFrame) -> DataFrame:
     """The rows of both, told apart by ``side``. Columns that one side lacks are null there."""
-    tagged_bank, tagged_client = (rows.selectExpr(f"'{side}' AS side", "*") for side, rows in zip(SIDES, (bank, client)))
-    return tagged_bank.unionByName(tagged_client, allowMissingColumns=True)
+    tagged = bank.selectExpr("'bank' AS side", "*")
+    return tagged.unionByName(client.selectExpr("'client' AS side", "*"), allowMissingColumns=True)
 
 
 def is_side(side: str) -> Column:

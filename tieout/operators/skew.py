@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 # How many sampled rows stand for one task's share. Enough to tell a heavy key from a lucky one.
 SAMPLE_PER_SHARE = 100
 # A task gets through this many rows of one key sooner than Spark starts the stages that would split them.
-LIGHT_ROWS_SETTING, LIGHT_ROWS = "spark.tieout.lightKeyRows", 200_000
+LIGHT_ROWS_SETTING, LIGHT_ROWS = "spark.tieout.lightKeyRows", 50_000
+# An input that is no larger than this many light keys is not even sampled.
+UNSAMPLED_KEYS = 4
 # Consecutive rows of one sheet or batch that may go to the same task.
 BLOCK_ROWS = 4096
 
@@ -48,12 +50,12 @@ class KeySkew:
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> KeySkew:
         """Find the heavy keys. The rows are counted and sampled, so they should be stored or materialised."""
         pieces, total = split_count(rows.sparkSession), rows.count()
-        share = max(total / pieces, int(rows.sparkSession.conf.get(LIGHT_ROWS_SETTING, str(LIGHT_ROWS))))
-        if total <= share:
+        light_rows = int(rows.sparkSession.conf.get(LIGHT_ROWS_SETTING, str(LIGHT_ROWS)))
+        if total <= UNSAMPLED_KEYS * light_rows:
             return cls(tuple(keys), (), pieces)
         fraction = min(1.0, pieces * SAMPLE_PER_SHARE / total)
         counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-        heavy = counts.where(F.col("count") > share * fraction).collect()
+        heavy = counts.where(F.col("count") > max(total / pieces, light_rows) * fraction).collect()
         return cls(tuple(keys), tuple(sorted(row[0] for row in heavy)), pieces)
 
     @property

@@ -42,6 +42,16 @@ def running_sum(value: Column) -> SplitWindow:
     )
 
 
+def running_max(value: Column) -> SplitWindow:
+    """The largest value among the group's rows up to and including this one."""
+    return SplitWindow(
+        lambda window: F.max(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        F.max(value),
+        lambda largest, window: F.max(largest).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+        F.greatest,
+    )
+
+
 def position() -> SplitWindow:
     """The row's rank in its group, from 1."""
     return running_sum(F.lit(1))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
 from tieout.schemas import FILE_ORIGIN_FIELDS, INT, LONG, STRING, Table, optional, required
-from tieout.sources.csv_exports import csv_rows
-from tieout.sources.workbooks import typed_cells, workbook_rows
+from tieout.sources.csv_exports import read_exports
+from tieout.sources.files import Inbox
+from tieout.sources.workbooks import read_workbooks, typed_cells
 from tieout.storage.scratch import materialize
 from tieout.storage.store import Snapshot, Store, Transaction
 
@@ -36,13 +37,12 @@ def _land(store: Store, landing: Table, sheet_rows: DataFrame, shape: Callable[[
     return store.transact(land)[0]
 
 
-def land_workbooks(store: Store, files: DataFrame) -> Snapshot:
+def land_workbooks(store: Store, inbox: Inbox) -> Snapshot:
     """Append the typed cells of each file's named sheet to `WORKBOOK_CELLS`."""
-    return _land(store, WORKBOOK_CELLS, workbook_rows(files), typed_cells)
+    return _land(store, WORKBOOK_CELLS, read_workbooks(store.spark, inbox), typed_cells)
 
 
-def land_csv_exports(store: Store, files: DataFrame) -> Snapshot:
+def land_csv_exports(store: Store, inbox: Inbox) -> Snapshot:
     """Append the records of each file to `CSV_RECORDS`."""
-    return _land(
-        store, CSV_RECORDS, csv_rows(files), lambda rows: rows.selectExpr("sheet_id AS file_id", "row_pos", "cells")
-    )
+    rows = read_exports(store.spark, inbox)
+    return _land(store, CSV_RECORDS, rows, lambda sound: sound.selectExpr("sheet_id AS file_id", "row_pos", "cells"))

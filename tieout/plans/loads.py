@@ -20,8 +20,8 @@ from tieout.operators.sheets import CleanedSheets, clean_bank_sheets, clean_clie
 from tieout.plans.load_log import LoadReport, admit
 from tieout.plans.tables import create_tables
 from tieout.schemas import BANK, CLIENT, Table
-from tieout.sources.files import Decoder, Inbox
-from tieout.sources.workbooks import workbook_rows
+from tieout.sources.files import Decoder, Inbox, Reader
+from tieout.sources.workbooks import read_workbooks, workbook_rows
 from tieout.storage.scratch import materialize, scratch_scope
 from tieout.storage.store import Snapshot, Store, Transaction
 
@@ -110,9 +110,9 @@ def load_client_sheets(store: Store, rows: DataFrame, rules: Rules = CURRENT) ->
         return load(store, CLIENT, clean_client_sheets(rows, rules).intake())
 
 
-def file_intake(files: DataFrame, decode: Decoder, clean: Callable[[DataFrame], CleanedSheets]) -> Intake:
-    """Decode and clean whole files. One that cannot be read gets a verdict like any rejected sheet."""
-    rows = materialize(decode(files))
+def file_intake(decoded: DataFrame, clean: Callable[[DataFrame], CleanedSheets]) -> Intake:
+    """Clean the rows of files. A file that could not be read gets a verdict like any rejected sheet."""
+    rows = materialize(decoded)
     sheets, paths = clean(rows.drop("path")), rows.where("row_pos = 0").select("sheet_id", "path")
     return Intake("file", "sheet_id", sheets.lines(), sheets.verdicts().join(paths, "sheet_id"))
 
@@ -126,7 +126,7 @@ def load_bank_files(
 ) -> LoadResult:
     """Load bank reports from whole files, as an `Inbox` or an archive table holds them."""
     with scratch_scope(store.spark):
-        return load(store, BANK, file_intake(files, decode, partial(clean_bank_sheets, rules=rules, columns=columns)))
+        return load(store, BANK, file_intake(decode(files), partial(clean_bank_sheets, rules=rules, columns=columns)))
 
 
 def load_client_files(
@@ -134,14 +134,14 @@ def load_client_files(
 ) -> LoadResult:
     """Load client sheets from whole files."""
     with scratch_scope(store.spark):
-        return load(store, CLIENT, file_intake(files, decode, partial(clean_client_sheets, rules=rules)))
+        return load(store, CLIENT, file_intake(decode(files), partial(clean_client_sheets, rules=rules)))
 
 
 def run_loads(
     store: Store,
     bank: Inbox,
     client: Inbox,
-    decode: Decoder = workbook_rows,
+    read: Reader = read_workbooks,
     rules: Rules = CURRENT,
     bank_columns: Sequence[str] = BANK_COLUMNS,
 ) -> list[LoadResult]:
@@ -153,8 +153,8 @@ def run_loads(
     clean_bank = partial(clean_bank_sheets, rules=rules, columns=bank_columns)
     clean_client = partial(clean_client_sheets, rules=rules)
     intakes = {
-        BANK: lambda: file_intake(bank.read(store.spark), decode, clean_bank),
-        CLIENT: lambda: file_intake(client.read(store.spark), decode, clean_client),
+        BANK: lambda: file_intake(read(store.spark, bank), clean_bank),
+        CLIENT: lambda: file_intake(read(store.spark, client), clean_client),
     }
     return load_in_turn(store, intakes)
 

@@ -47,7 +47,7 @@ def describe_tables(snapshot: Snapshot) -> DataFrame:
 
     def describe(table: Table) -> DataFrame:
         columns = [
-            F.struct(F.lit(position), F.lit(field.name), F.lit(field.dataType.simpleString()), F.lit(not field.nullable))
+            F.struct(*map(F.lit, (position, field.name, field.dataType.simpleString(), not field.nullable)))
             for position, field in enumerate(table.fields, start=1)
         ]
         size = snapshot.read(table).agg(F.count("*").alias("row_count"))

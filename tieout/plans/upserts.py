@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import nan_to_null
 from tieout.functions.dates import month_of
 from tieout.operators.batches import BATCH_ORDER, batch_intake
-from tieout.operators.dedupe import distinct_keys, keep_first, keep_latest, latest_of_both
+from tieout.operators.dedupe import keep_first, keep_latest, keyed_lines, latest_of_both, narrowed_to
 from tieout.operators.intake import Intake
 from tieout.operators.numbering import largest_id, number_rows
 from tieout.operators.skew import salted_join
@@ -57,7 +57,8 @@ def insert_if_absent(store: Store, table: Table, intake: Intake) -> UpsertResult
     def insert(transaction: Transaction) -> tuple[LoadReport, DataFrame]:
         report, lines = admit(transaction, table, intake)
         offered = materialize(keep_first(lines, intake.order))
-        taken = distinct_keys(transaction.read(table, stored_months(offered)))
+        stored = keyed_lines(transaction.read(table, stored_months(offered))).select(*LINE_KEY)
+        taken = narrowed_to(stored, keyed_lines(offered), LINE_KEY).distinct()
         absent = offered.join(taken, list(LINE_KEY), "left_anti")
         numbered = number_rows(absent, intake.order, start=largest_id(transaction.read(table)) + 1)
         return report, transaction.append(table, numbered.select(*intake.order, *table.columns))

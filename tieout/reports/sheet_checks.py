@@ -88,7 +88,7 @@ def legacy_rules_diff(rows: DataFrame) -> DataFrame:
 
 
 def ambiguous_date_sheets(rows: DataFrame) -> DataFrame:
-    """Judge from its numeric dates whether a bank sheet puts the day first, which the loads would misread."""
+    """Tell from its numeric dates whether a bank sheet puts the day first, which the loads would misread."""
     readings = rows.where("row_pos > 0").select("sheet_id", both_readings(cell(DATE_CELL)).alias("read"))
     counts = (
         readings.selectExpr("sheet_id", "read.day_first AS by_day", "read.month_first AS by_month")

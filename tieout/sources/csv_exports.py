@@ -2,21 +2,33 @@
 
 Spark's CSV source pads or cuts records to one width, forgets their order and repairs broken quoting silently.
 The loads depend on all three, so records and fields are cut out with regular expressions, still inside the JVM.
+A small export is read whole by one task. A large one is read line by line by many.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.operators.skew import KeySkew
+from tieout.operators.windows import over_groups, position, previous, running_max, running_sum
+from tieout.sources.files import Inbox
+from tieout.storage.scratch import materialize
+
+WHOLE_FILE_BYTES = 64 * 2**20
+
 # Possessive quantifiers keep matching linear in time and flat on the stack, however long a field or file is.
-_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _BARE_FIELD = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
-_FIELD = f"(?:{_QUOTED_FIELD}|{_BARE_FIELD})"
+_FIELD = f'(?:{_OPEN_FIELD}"|{_BARE_FIELD})'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 _WELL_FORMED = rf"\A(?:{_RECORD}\r?\n)*+{_RECORD}\z"
 _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_RECORD})"
 _NEXT_FIELD = rf"\G({_FIELD}),"
+_CLOSED_LINE = rf"\A{_RECORD}\r?\z"
+_OPEN_LINE = rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z"
+
+_LINE_ORDER = ("block", "serial")
 
 
 def _cell(field: Column) -> Column:
@@ -24,25 +36,80 @@ def _cell(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
+def _as_sheet_rows(records: DataFrame) -> DataFrame:
+    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_NEXT_FIELD))
+    return records.select(
+        F.col("file_id").alias("sheet_id"),
+        F.coalesce("row_pos", F.lit(0)).alias("row_pos"),
+        F.expr("if(row_pos > 0, NULL, path) AS path"),
+        F.coalesce(F.transform(fields, _cell), F.array().cast("array<string>")).alias("cells"),
+        "problem",
+    )
+
+
 def csv_rows(files: DataFrame) -> DataFrame:
-    """The records of every file as text ``cells``, with ``file_id`` as ``sheet_id``. Empty lines are not counted.
+    """The records of whole files as text ``cells``, with ``file_id`` as ``sheet_id``. Empty lines are not counted.
 
     A file that is empty, is not UTF-8 or has broken quoting gives one empty row that names its ``problem``.
     """
     decoded = F.try_validate_utf8(F.coalesce(F.col("content").cast("string"), F.lit("")))
-    texts = files.select("file_id", "path", F.regexp_replace(decoded, r"\A\uFEFF", "").alias("text"))
+    texts = files.select("file_id", "path", F.regexp_replace(decoded, r"\A\ufeff", "").alias("text"))
     records = F.when(F.col("text").rlike(_WELL_FORMED), F.regexp_extract_all("text", F.lit(_NEXT_RECORD)))
     problem = F.when(F.isnull("records"), "unreadable").when(F.size("records") == 0, "empty")
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_NEXT_FIELD))
-    return (
+    return _as_sheet_rows(
         texts.select("file_id", "path", records.alias("records"))
         .withColumn("problem", problem)
         .select("file_id", "path", "problem", F.posexplode_outer("records").alias("row_pos", "record"))
-        .select(
-            F.col("file_id").alias("sheet_id"),
-            F.coalesce("row_pos", F.lit(0)).alias("row_pos"),
-            F.expr("if(row_pos > 0, NULL, path) AS path"),
-            F.coalesce(F.transform(fields, _cell), F.array().cast("array<string>")).alias("cells"),
-            "problem",
-        )
     )
+
+
+def _with_quote_state(lines: DataFrame, by_file: KeySkew) -> DataFrame:
+    """Add ``ends_open``: whether a line ends inside a quoted field.
+
+    That depends on how the line starts, so every line is tried both ways. It then either keeps the state, swaps it,
+    or settles it. The true state is the last settled one, swapped as often as the lines since then say.
+    """
+    from_outside, from_inside = F.col("text").rlike(_OPEN_LINE), ~F.concat(F.lit('"'), "text").rlike(_CLOSED_LINE)
+    if lines.where(from_outside).isEmpty():
+        return lines.withColumn("ends_open", F.lit(False))
+    swaps = running_sum((from_outside & ~from_inside).cast("int"))
+    counted = materialize(over_groups(lines, by_file, _LINE_ORDER, number=position(), swaps=swaps))
+    # The line's number makes the latest of these the largest, and the last bit carries its state.
+    settlement = 2 * F.col("number") + (from_outside.cast("int") + F.col("swaps")) % 2
+    latest = running_max(F.when(from_outside == from_inside, settlement).otherwise(0))
+    settled = over_groups(counted, by_file, _LINE_ORDER, settled=latest)
+    return materialize(settled.selectExpr(*lines.columns, "(settled + swaps) % 2 = 1 AS ends_open"))
+
+
+def _rows_from_lines(lines: DataFrame) -> DataFrame:
+    """What `csv_rows` gives, from the lines of `Inbox.read_lines`."""
+    by_file = KeySkew.measure(lines, ["file_id"])
+    ends_record = ~F.col("ends_open") & ~F.col("text").isin("", "\r")
+    numbered = over_groups(
+        _with_quote_state(lines, by_file),
+        by_file,
+        _LINE_ORDER,
+        records=running_sum(ends_record.cast("int")),
+        starts_open=previous(F.col("ends_open"), "serial"),
+    )
+    resumed = F.when(F.col("starts_open"), F.concat(F.lit('"'), "text")).otherwise(F.col("text"))
+    is_sound = F.is_valid_utf8("text") & resumed.rlike(f"{_CLOSED_LINE}|{_OPEN_LINE}")
+    row_pos = (F.col("records") - ends_record.cast("int")).cast("int")
+    placed = materialize(numbered.withColumns({"is_sound": is_sound, "row_pos": row_pos}))
+
+    problem = """CASE WHEN NOT bool_and(is_sound) OR count_if(ends_open) > count_if(starts_open) THEN 'unreadable'
+                      WHEN max(records) = 0 THEN 'empty' END AS problem"""
+    faulty = placed.groupBy("file_id", "path").agg(F.expr(problem)).where("problem IS NOT NULL")
+    pieces = by_file.join(placed.where(F.col("ends_open") | ends_record), faulty, "left_anti", spread_by=["serial"])
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(*_LINE_ORDER, "text")))["text"], "\n")
+    records = pieces.groupBy("file_id", "row_pos", "path").agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
+    return _as_sheet_rows(records.unionByName(faulty, allowMissingColumns=True))
+
+
+def read_exports(spark: SparkSession, inbox: Inbox, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The `csv_rows` of an inbox, whatever the size of its files."""
+    large = inbox.larger_than(spark, whole_file_bytes)
+    if not large:
+        return csv_rows(inbox.read(spark))
+    small = inbox.read(spark, max_bytes=whole_file_bytes)
+    return csv_rows(small).unionByName(_rows_from_lines(materialize(inbox.read_lines(spark, large))))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -10,15 +11,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import spread
+from tieout.operators.skew import salted_join, spread
+from tieout.sources.tables import stream_options
+from tieout.storage.scratch import materialize
 
-# Turns whole files into sheet rows: `workbook_rows` or `csv_rows`. Every file gives a row 0, which has its path.
-Decoder = Callable[[DataFrame], DataFrame]
 
+def _place(path: Column | str) -> Column:
+    """A path without its scheme, because Spark spells the same location as both ``file:/a`` and ``file:///a``."""
+    return F.regexp_replace(path, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "").alias("place")
 
-def _without_scheme(path: str) -> Column:
-    """Spark spells the same location as both ``file:/a`` and ``file:///a``."""
-    return F.regexp_replace(path, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+
+def _listing_by_path(found: DataFrame) -> DataFrame:
+    """Number the names that Spark has listed. A scan would not do, because it passes over empty files."""
+    paths = sorted(unquote(uri) for uri in found.inputFiles())
+    columns = {"file_id": pa.array(range(1, len(paths) + 1), pa.int64()), "path": pa.array(paths, pa.string())}
+    return found.sparkSession.createDataFrame(pa.table(columns))
 
 
 @dataclass(frozen=True)
@@ -33,15 +40,40 @@ class Inbox:
     sheet_name: str | None = None
     listing: DataFrame | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """One row per file. ``content`` is null for a file that is empty or missing, so that it can be reported."""
-        found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location)
-        listing = self.listing if self.listing is not None else _listing_by_path(spark, found.inputFiles())
+    def _found(self, spark: SparkSession) -> DataFrame:
+        return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location)
+
+    def _wanted(self, found: DataFrame) -> DataFrame:
+        listing = self.listing if self.listing is not None else _listing_by_path(found)
         if "sheet_name" not in listing.columns:
             listing = listing.withColumn("sheet_name", F.lit(self.sheet_name).cast("string"))
-        contents = spread(found.select(_without_scheme("path").alias("_at"), "content"), "_at")
-        wanted = listing.withColumn("_at", _without_scheme("path")).hint("shuffle_hash")
-        return wanted.join(contents, "_at", "left").select("file_id", "path", "sheet_name", "content")
+        return listing.select("file_id", "path", "sheet_name", _place("path"))
+
+    def read(self, spark: SparkSession, max_bytes: int | None = None) -> DataFrame:
+        """One row per file, or per file up to a size. An empty or missing one has null ``content``, to be reported."""
+        found = self._found(spark)
+        wanted = self._wanted(found)
+        if max_bytes is not None:
+            is_large = F.col("length") > max_bytes
+            wanted = wanted.join(found.where(is_large).select(_place("path")), "place", "left_anti")
+            found = found.where(~is_large)
+        contents = spread(found.select(_place("path"), "content"), "place")
+        return wanted.hint("shuffle_hash").join(contents, "place", "left").drop("place")
+
+    def larger_than(self, spark: SparkSession, size: int) -> list[str]:
+        """The paths of the files with more bytes than this."""
+        return [row[0] for row in self._found(spark).where(F.col("length") > size).select("path").collect()]
+
+    def read_lines(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """Some of the files, split over many tasks: the ``text`` of each line, in order of ``block`` and ``serial``."""
+        not_as_globs = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+        lines = spark.read.text(not_as_globs, lineSep="\n").select(
+            _place(F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("text"),
+        )
+        return salted_join(materialize(lines), self._wanted(self._found(spark)), ["place"]).drop("place", "sheet_name")
 
     def watch(self, spark: SparkSession) -> DataFrame:
         """The files as a stream, each once. Spark passes over files that are still empty.
@@ -52,7 +84,7 @@ class Inbox:
         reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
         schema = "path string, modificationTime timestamp, length long, content binary"
         number = F.regexp_extract("path", r"([0-9]+)\.[^./]*$", 1).try_cast("long")
-        return reader.load(self.location, schema=schema).select(
+        return reader.load(self.location, schema=schema, **stream_options(spark)).select(
             F.coalesce(number, F.xxhash64("path").bitwiseOR(-(2**63))).alias("file_id"),
             "path",
             F.lit(self.sheet_name).cast("string").alias("sheet_name"),
@@ -60,8 +92,7 @@ class Inbox:
         )
 
 
-def _listing_by_path(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """Number the names that Spark has listed. A scan would not do, because it passes over empty files."""
-    paths = sorted(unquote(uri) for uri in uris)
-    columns = {"file_id": pa.array(range(1, len(paths) + 1), pa.int64()), "path": pa.array(paths, pa.string())}
-    return spark.createDataFrame(pa.table(columns))
+# Both give sheet rows, among them a row 0 for every file, which has its path. A decoder starts from whole files:
+# `workbook_rows` or `csv_rows`. A reader starts from an inbox: `read_workbooks` or `read_exports`.
+Decoder = Callable[[DataFrame], DataFrame]
+Reader = Callable[[SparkSession, Inbox], DataFrame]

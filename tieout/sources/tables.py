@@ -44,9 +44,14 @@ def read_stored_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return read_table(spark, data_dir, "bankraw"), read_table(spark, data_dir, "clientraw")
 
 
+def stream_options(spark: SparkSession) -> dict[str, str]:
+    """Options for a stream of files. Left to itself, Spark would ignore a file that is a week older than the newest."""
+    backlog_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return {"maxBytesPerTrigger": str(backlog_bytes), "maxFileAge": "36500d"}
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a table as a stream: every Parquet file that appears in it is a delivery."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    limited = reader.option("maxBytesPerTrigger", STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(**stream_options(spark))
     # Written as a glob, the path may name a single file as well as a folder.
-    return limited.parquet(table_path(data_dir, "{" + name + "}"))
+    return reader.parquet(table_path(data_dir, "{" + name + "}"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.tasks import map_rows, ship_with_tasks
 from tieout.sources import xlsx
+from tieout.sources.files import Inbox
 
 ship_with_tasks(xlsx.__name__)
 
@@ -29,6 +30,11 @@ def workbook_rows(files: DataFrame) -> DataFrame:
     return map_rows(files.select("file_id", "path", "sheet_name", "content"), decode, schema)
 
 
+def read_workbooks(spark: SparkSession, inbox: Inbox) -> DataFrame:
+    """The `workbook_rows` of an inbox."""
+    return workbook_rows(inbox.read(spark))
+
+
 def typed_cells(rows: DataFrame) -> DataFrame:
     """One row per cell of `workbook_rows` that holds a value."""
     cells = rows.select("sheet_id", "row_pos", F.posexplode(F.arrays_zip("kinds", "cells")).alias("col_pos", "cell"))

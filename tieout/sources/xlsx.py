@@ -9,7 +9,8 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from xml.etree.ElementTree import Element, ParseError, iterparse
+from string import ascii_uppercase, digits
+from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 
 MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 
@@ -17,12 +18,13 @@ MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(45, 48)])
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 _DATE_FORMAT_LETTER = re.compile("[dmyhsDMYHS]")
-_CELL_ADDRESS = re.compile("([A-Za-z]{1,3})([0-9]+)")
 
 # What the zip and XML libraries, or a lookup in a malformed part, raise for a damaged file.
 DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, OSError, LookupError, ValueError, RuntimeError)
 
+# A cell is its kind and its text. A row is the texts and the kinds of its cells, with None for an empty one.
 Cell = tuple[str, str]
+Row = tuple[list[str | None], list[str | None]]
 
 
 def _local_name(name: str) -> str:
@@ -35,15 +37,12 @@ def _text(item: Element) -> str:
     return "".join(piece.text or "" for piece in pieces if piece is not None and _local_name(piece.tag) == "t")
 
 
-def _position(address: str) -> tuple[int, int]:
-    """``'B3'`` is row 2, column 1."""
-    parts = _CELL_ADDRESS.fullmatch(address)
-    if parts is None:
-        raise ValueError(f"Not a cell address: {address}")
-    column = 0
-    for letter in parts[1].upper():
-        column = column * 26 + ord(letter) - ord("A") + 1
-    return int(parts[2]) - 1, column - 1
+def _column_number(letters: str) -> int:
+    """``'A'`` is column 0, ``'AA'`` column 26."""
+    number = 0
+    for letter in letters.upper():
+        number = 26 * number + ascii_uppercase.index(letter) + 1
+    return number - 1
 
 
 class Workbook:
@@ -52,24 +51,27 @@ class Workbook:
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         main = self._links("").get("officeDocument", "xl/workbook.xml")
-        links = self._links(main)
+        book, links = self._small_part(main), self._links(main)
         self.sheets = {
             sheet.attrib["name"]: links.get({_local_name(key): value for key, value in sheet.items()}["id"])
-            for sheet in self._elements(main, "sheet")
+            for sheet in book.iterfind("{*}sheets/{*}sheet")
         }
-        self._from_1904 = any(item.get("date1904") in ("1", "true") for item in self._elements(main, "workbookPr"))
-        strings, styles = links.get("sharedStrings", "xl/sharedStrings.xml"), links.get("styles", "xl/styles.xml")
-        self._strings = [_text(item) for item in self._elements(strings, "si", optional=True)]
-        self._date_styles = self._find_date_styles(styles)
-
-    def _elements(self, part: str, tag: str, optional: bool = False) -> Iterator[Element]:
-        """Stream the elements with one tag, emptying each after use."""
-        if optional and part not in self._archive.namelist():
-            return
-        suffix = "}" + tag
+        if not self.sheets:
+            raise ValueError("Not a workbook")
+        self._from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
+        self._date_styles = self._find_date_styles(self._small_part(links.get("styles", "xl/styles.xml")))
+        strings = links.get("sharedStrings", "xl/sharedStrings.xml")
+        self._strings = list(map(_text, self._elements(strings, "si"))) if strings in self._archive.namelist() else []
+
+    def _small_part(self, part: str) -> Element:
+        """A whole part as a tree, which is empty if the file lacks the part."""
+        return fromstring(self._archive.read(part)) if part in self._archive.namelist() else Element("absent")
+
+    def _elements(self, part: str, tag: str) -> Iterator[Element]:
+        """Stream the elements with one tag out of a part of any size, emptying each after use."""
         with self._archive.open(part) as stream:
             for _, element in iterparse(stream):
-                if element.tag.endswith(suffix) or element.tag == tag:
+                if element.tag.endswith(tag) and _local_name(element.tag) == tag:
                     yield element
                     element.clear()
 
@@ -77,21 +79,19 @@ class Workbook:
         """The parts that a part points to, under both the id and the type of each link."""
         folder, name = posixpath.split(part)
         links = {}
-        for link in self._elements(posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship", optional=True):
+        for link in self._small_part(posixpath.join(folder, "_rels", f"{name}.rels")):
             target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
             links[link.attrib["Id"]] = links[posixpath.basename(link.get("Type", ""))] = target
         return links
 
-    def _find_date_styles(self, part: str) -> set[int]:
-        date_styles = set()
-        for styles in self._elements(part, "styleSheet", optional=True):
-            shows_date = dict.fromkeys(_DATE_FORMAT_IDS, True)
-            for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
-                code = _FORMAT_LITERAL.sub("", custom.get("formatCode", ""))
-                shows_date[int(custom.attrib["numFmtId"])] = _DATE_FORMAT_LETTER.search(code) is not None
-            formats = (int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf"))
-            date_styles = {index for index, format_id in enumerate(formats) if shows_date.get(format_id)}
-        return date_styles
+    @staticmethod
+    def _find_date_styles(styles: Element) -> set[int]:
+        shows_date = dict.fromkeys(_DATE_FORMAT_IDS, True)
+        for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
+            code = _FORMAT_LITERAL.sub("", custom.get("formatCode", ""))
+            shows_date[int(custom.attrib["numFmtId"])] = _DATE_FORMAT_LETTER.search(code) is not None
+        formats = (int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf"))
+        return {index for index, format_id in enumerate(formats) if shows_date.get(format_id)}
 
     def _date(self, serial: float) -> Cell | None:
         # The 1900 system counts a 29 February 1900 that never was, so its first 59 days lie one day later.
@@ -122,18 +122,25 @@ class Workbook:
             return "text", content
         return self._date(float(content)) if int(cell.get("s", 0)) in self._date_styles else ("number", content)
 
-    def cells(self, sheet_name: str) -> dict[int, dict[int, Cell]]:
-        """The kind and text of every cell that holds a value, by row and column counted from 0."""
-        rows: dict[int, dict[int, Cell]] = {}
-        row = -1
+    def rows(self, sheet_name: str) -> dict[int, Row]:
+        """The rows that hold a value, by their position from 0."""
+        rows, row = {}, -1
         for element in self._elements(self.sheets[sheet_name], "row"):
             row, column = int(element.get("r", row + 2)) - 1, -1
             for cell in element:
-                row, column = _position(cell.attrib["r"]) if "r" in cell.attrib else (row, column + 1)
-                if not (0 <= row < MAX_ROWS and column < MAX_COLUMNS):
+                if address := cell.get("r"):
+                    letters = address.rstrip(digits)
+                    row, column = int(address[len(letters) :]) - 1, _column_number(letters)
+                else:
+                    column += 1
+                if not (0 <= row < MAX_ROWS and 0 <= column < MAX_COLUMNS):
                     raise ValueError("Cell outside the grid")
-                if (value := self._value(cell)) is not None:
-                    rows.setdefault(row, {})[column] = value
+                if value := self._value(cell):
+                    texts, kinds = rows.setdefault(row, ([], []))
+                    gap = [None] * (column + 1 - len(texts))
+                    texts += gap
+                    kinds += gap
+                    kinds[column], texts[column] = value
         return rows
 
 
@@ -142,18 +149,15 @@ def sheet_rows(content: bytes | None, sheet_name: str | None) -> Iterator[tuple]
 
     Without a name the first sheet is read. There is always a row 0, to carry the problem of an unusable file.
     """
-    cells, problem = {}, None
+    rows, problem = {}, None
     try:
         workbook = Workbook(content or b"")
         name = next(iter(workbook.sheets), None) if sheet_name is None else sheet_name
         if name in workbook.sheets:
-            cells = workbook.cells(name)
+            rows = workbook.rows(name)
         else:
             problem = "missing_sheet"
     except DAMAGE:
         problem = "unreadable"
-    for row_pos in range(max(cells, default=0) + 1):
-        filled = cells.get(row_pos, {})
-        row = [filled.get(column, (None, None)) for column in range(max(filled, default=-1) + 1)]
-        kinds, texts = zip(*row) if row else ((), ())
-        yield row_pos, texts, kinds, problem
+    for row_pos in range(max(rows, default=0) + 1):
+        yield row_pos, *rows.get(row_pos, ([], [])), problem

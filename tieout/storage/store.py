@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from typing import TypeVar
 
@@ -177,8 +177,8 @@ class Transaction:
     def _parts(self, table: Table) -> list[dict]:
         return self._applied_to(self.base).parts(table)
 
-    def _set(self, table: Table, parts: Iterable[dict]) -> None:
-        self._tables[table.name] = {"schema": table.schema.jsonValue(), "dated_by": table.dated_by, "parts": list(parts)}
+    def _set(self, table: Table, parts: list[dict]) -> None:
+        self._tables[table.name] = {"schema": table.schema.jsonValue(), "dated_by": table.dated_by, "parts": parts}
 
     def _write(self, table: Table, rows: DataFrame, kept: list[dict], by_month: bool) -> DataFrame:
         rows = table.conform(rows)

@@ -29,7 +29,8 @@ LIVE_TABLES = {
 def _load_delivery(transaction: Transaction, files: DataFrame, decode: Decoder, rules: Rules) -> None:
     def load_side(side: str) -> None:
         table, clean = LIVE_TABLES[side], partial(CLEANER_OF_SIDE[side], rules=rules)
-        _, lines = admit(transaction, table, file_intake(spread(files.where(is_side(side)), "file_id"), decode, clean))
+        rows = decode(spread(files.where(is_side(side)), "file_id"))
+        _, lines = admit(transaction, table, file_intake(rows, clean))
         lines = lines.withColumnRenamed("sheet_id", "file_id")
         months = stored_months(lines)
         merged = keep_latest(transaction.read(table, months).unionByName(lines), ["file_id", "row_pos"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import calendar_day
 from tieout.matching.lines import TOLERANCE_DAYS
-from tieout.operators.dedupe import keyed_lines, not_among
+from tieout.operators.dedupe import keyed_lines, narrowed_to, not_among
 from tieout.operators.pairing import period_of, periods_near
 from tieout.operators.sides import both_sides, is_side
 from tieout.schemas import DOUBLE, INT, LINE_FIELDS, LINE_KEY, STRING, Table, required
@@ -59,11 +59,14 @@ def _matches(seekers: DataFrame, offers: DataFrame, tolerance: int, receipt_days
 def _match_delivery(transaction: Transaction, delivery: DataFrame, tolerance: int, receipt_days: int) -> None:
     near_days = delivery.select("day").distinct().selectExpr(f"explode(sequence(day - {tolerance}, day + {tolerance}))")
     months = stored_months(near_days, F.date_from_unix_date("col"))
-    earlier = transaction.read(SIGHTINGS, months)
+    earlier, matched = (
+        narrowed_to(transaction.read(table, months), delivery, ["amount", "description"])
+        for table in (SIGHTINGS, MATCHES)
+    )
     fresh = transaction.append(SIGHTINGS, not_among(delivery, earlier), by_month=True)
     # Two fresh sightings need to meet only once, so of those only the client's are on offer.
     found = _matches(fresh, earlier.unionByName(fresh.where(is_side("client"))), tolerance, receipt_days)
-    transaction.append(MATCHES, not_among(found, transaction.read(MATCHES, months)), by_month=True)
+    transaction.append(MATCHES, not_among(found, matched), by_month=True)
 
 
 def match_streams(

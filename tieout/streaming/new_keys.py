@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tieout.functions.dates import is_storable
-from tieout.operators.dedupe import keyed_lines, not_among
+from tieout.operators.dedupe import keyed_lines, narrowed_to, not_among
 from tieout.schemas import BANK, LINE_FIELDS, LINE_KEY
 from tieout.storage.store import Store, Transaction, stored_months
 from tieout.streaming.jobs import StreamJob
@@ -20,7 +20,7 @@ NEW_KEYS = BANK.companion("new_keys", *LINE_FIELDS)
 def _append_new_keys(transaction: Transaction, keys: DataFrame) -> None:
     months = stored_months(keys)
     seen = keyed_lines(transaction.read(BANK, months)).drop("id").unionByName(transaction.read(NEW_KEYS, months))
-    transaction.append(NEW_KEYS, not_among(keys, seen), by_month=True)
+    transaction.append(NEW_KEYS, not_among(keys, narrowed_to(seen, keys, LINE_KEY)), by_month=True)
 
 
 def emit_new_keys(store: Store, batches: DataFrame) -> StreamJob:

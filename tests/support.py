@@ -59,6 +59,10 @@ def bank_sheet(sheet_id: int, *lines: tuple) -> list[tuple]:
     return sheet(sheet_id, ["Date", None, "Text", "Amount"], [OPEN], *section, [CLOSE])
 
 
+def has_negative_zero(table: pa.Table) -> bool:
+    return "-0.0" in map(str, table["amount"].to_pylist())
+
+
 def _hashable(value):
     if isinstance(value, (list, tuple)):
         return tuple(_hashable(item) for item in value)

@@ -13,7 +13,12 @@ from tests import plain_rules
 from tests.awkward_tables import AMOUNT_CELLS, DATE_NOTATIONS
 from tests.support import frame
 from tieout.functions import amounts, dates, text
-from tieout.functions.worded_dates import parse_worded_date
+from tieout.functions.worded_dates import in_listed_form
+
+
+def parse_worded_date(cell):
+    return dates.parse_date(in_listed_form(cell))
+
 
 EXAMPLES = {
     dates.parse_date: {

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import difference, sql_connection, write_tables
+from tests.support import difference, has_negative_zero, sql_connection, write_tables
 from tieout.queries import (
     auditing,
     auditing_sql,
@@ -120,3 +120,20 @@ def test_query_equals_its_sql(runs, query):
     connection, results = runs
     expected = connection.sql(SQL_OF_QUERY[query]).to_arrow_table()
     assert difference(results[query].result(), expected) is None
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        auditing.duplicate_keys,
+        auditing.staging_diff,
+        cleaning.open_line_history,
+        merging.concurrent_loads,
+        streaming.stream_client_coding,
+        streaming.stream_new_keys,
+        streaming.stream_match,
+    ],
+)
+def test_a_zero_that_stands_for_a_key_has_no_sign(runs, query):
+    _, results = runs
+    assert not has_negative_zero(results[query].result())

@@ -30,7 +30,7 @@ def parse_amount(cell: Column) -> Column:
 
 def parse_plain_amount(cell: Column) -> Column:
     """Read a number without separators and with ASCII padding at most. Digits that overflow are unreadable."""
-    amount = strip(cell).try_cast("double")
+    amount = cell.try_cast("double")
     is_number = cell.rlike(rf"\A\s*+{_PLAIN_NUMBER}\s*+\z")
     return F.when(is_number, F.when(is_finite(amount) | cell.rlike("(?i)inf"), amount))
 

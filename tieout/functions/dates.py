@@ -71,7 +71,12 @@ def _groups_of(letter: str, forms: Sequence[str]) -> str:
     return "".join(f"${number}" for number, field in enumerate(fields, start=1) if field.startswith(letter))
 
 
-def month_number(text: Column) -> Column:
+def fits_a_form(cell: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
+    """Whether a cell has the shape of one of the forms, be the day real or not."""
+    return cell.rlike(_cell_pattern(forms))
+
+
+def _month_number(text: Column) -> Column:
     """The number of the first English month that a text names."""
     name = F.lower(F.regexp_extract(text, f"(?i){_SHORT_MONTHS}", 0))
     return F.find_in_set(name, F.lit(_SHORT_MONTHS.replace("|", ",")))
@@ -92,7 +97,7 @@ def _day_in_forms(cell: Column, forms: Sequence[str], suffix: str = TIME_OF_DAY)
         pattern = _cell_pattern(family, suffix)
         year, month, day = (_groups_of(letter, family) for letter in "yMd")
         if month_is_named:
-            iso_order = F.concat(F.lit(f"{century}{year}-"), month_number(cell), F.lit(f"-{day}"))
+            iso_order = F.concat(F.lit(f"{century}{year}-"), _month_number(cell), F.lit(f"-{day}"))
         else:
             iso_order = f"{century}{year}-{month}-{day}"
         rewritten.append(F.when(cell.rlike(pattern), F.regexp_replace(cell, pattern, iso_order)))
@@ -132,7 +137,7 @@ def _outline(cell: Column) -> Column:
 
 def _needs_day_first(cell: Column) -> Column:
     """Whether a readable cell, such as ``13/2/2024``, fits none but a day-first form."""
-    return ~cell.rlike(_cell_pattern((*_OTHER_FORMS, *_MONTH_FIRST_FORMS)))
+    return ~fits_a_form(cell, (*_OTHER_FORMS, *_MONTH_FIRST_FORMS))
 
 
 def date_style(cell: Column) -> Column:

@@ -18,7 +18,9 @@ MISSING_TEXT = "nan"
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(_SPACES))
+    # Trimming walks the whole text, so it is skipped where both ends are printable ASCII, as most are.
+    is_bare = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(_SPACES)))
 
 
 def required_text(cell: Column) -> Column:

@@ -5,37 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import MONTH_NAMES, day_text, month_number
+from tieout.functions.dates import MONTH_NAMES, fits_a_form
 from tieout.functions.text import NON_WORD
 
 _WEEKDAY = "mon(?:day)?|tue(?:s(?:day)?)?|wed(?:nesday)?|thu(?:rs?(?:day)?)?|fri(?:day)?|sat(?:urday)?|sun(?:day)?"
 _FILLER = rf"(?is)\b[0-9]{{1,2}}:[0-9]{{2}}.*|(?<=[0-9])(?:st|nd|rd|th)\b|\b(?:{_WEEKDAY}|the|day|of|on|at)\b"
-_MONTH = "(?i:" + "|".join([*MONTH_NAMES, "sept", *(name[:3] for name in MONTH_NAMES)]) + ")"
-_MONTH_NUMBER = "(?<month>0?[1-9]|1[0-2])"
-_DAY = "(?<day>0?[1-9]|[12][0-9]|3[01])"
+_MONTH_SPELLINGS = "|".join([*MONTH_NAMES, "sept", *(name[:3] for name in MONTH_NAMES)])
+_MONTH = f"(?=(?<month>...))(?i:{_MONTH_SPELLINGS})"
+_DAY = "(?<day>[0-9]{1,2})"
 _YEAR = "(?<year>[0-9]{4})"
 
-# Word orders once filler and punctuation are gone.
-_WORD_ORDERS = (
-    f"{_MONTH} ?{_DAY} {_YEAR}",
-    f"{_DAY} ?{_MONTH} ?{_YEAR}",
-    f"{_YEAR} ?{_MONTH} ?{_DAY}",
-    f"{_YEAR} {_MONTH_NUMBER} {_DAY}",
-    f"{_MONTH} {_YEAR}",
-)
+# Word orders once filler and punctuation are gone, each with the listed form that it is rewritten to.
+_REWRITES = {
+    f"{_MONTH} ?{_DAY} {_YEAR}": "${day} ${month} ${year}",
+    f"{_DAY} ?{_MONTH} ?{_YEAR}": "${day} ${month} ${year}",
+    f"{_YEAR} ?{_MONTH} ?{_DAY}": "${day} ${month} ${year}",
+    f"{_MONTH} {_YEAR}": "1 ${month} ${year}",
+    f"{_YEAR} (?<month>[0-9]{{1,2}}) {_DAY}": "${year}-${month}-${day}",
+}
 
 
-def parse_worded_date(cell: Column) -> Column:
-    """yyyy-MM-dd text for a cell that has a four-digit year, and either names its month or starts with the year.
+def in_listed_form(cell: Column) -> Column:
+    """Rewrite a cell for `parse_date`, if it has a four-digit year and names its month or starts with the year.
 
     Nothing is guessed: a cell without a year, with a two-digit year or with any other word stays unreadable.
     """
-    bare = F.trim(F.regexp_replace(F.regexp_replace(cell, _FILLER, " "), NON_WORD, " "))
-    named_month = month_number(cell).cast("string")
-
-    def in_order(order: str) -> Column:
-        pattern, month = rf"\A{order}\z", named_month if _MONTH in order else F.lit("${month}")
-        iso_order = F.concat_ws("-", F.lit("${year}"), month, F.lit("${day}" if _DAY in order else "1"))
-        return F.when(bare.rlike(pattern), F.regexp_replace(bare, pattern, iso_order))
-
-    return day_text(F.coalesce(*map(in_order, _WORD_ORDERS)).try_cast("date"))
+    # Only a rewrite removes the question mark, so text that merely lost its punctuation is not taken for a date.
+    text = F.concat(F.lit("?"), F.trim(F.regexp_replace(F.regexp_replace(cell, _FILLER, " "), NON_WORD, " ")))
+    for order, form in _REWRITES.items():
+        text = F.regexp_replace(text, rf"\A\?{order}\z", form)
+    return F.when(fits_a_form(cell), cell).otherwise(text)

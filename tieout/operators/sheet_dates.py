@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions import dates
-from tieout.functions.worded_dates import parse_worded_date
+from tieout.functions.worded_dates import in_listed_form
 from tieout.operators.skew import extent, join_by_source
 from tieout.storage.scratch import materialize
 
@@ -21,8 +21,7 @@ def each_alone(rows: DataFrame) -> DataFrame:
 
 def each_alone_or_worded(rows: DataFrame) -> DataFrame:
     """By the listed forms, and failing those as free wording."""
-    cell = F.col("date_cell")
-    return rows.withColumn("date", F.coalesce(dates.parse_date(cell), parse_worded_date(cell)))
+    return each_alone(rows.withColumn("date_cell", in_listed_form(F.col("date_cell"))))
 
 
 def _with_sheet_trait(rows: DataFrame, trait: Column) -> DataFrame:

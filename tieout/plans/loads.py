@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tieout.operators.dedupe import keep_latest
 from tieout.operators.intake import Intake
 from tieout.operators.layouts import BANK_COLUMNS
-from tieout.operators.numbering import largest_id, number_rows
+from tieout.operators.numbering import number_rows
 from tieout.operators.overlap import overlapping, side_by_side
 from tieout.operators.rules import CURRENT, Rules
 from tieout.operators.sheets import CleanedSheets, clean_bank_sheets, clean_client_sheets
@@ -25,7 +25,7 @@ from tieout.sources.workbooks import read_workbooks, workbook_rows
 from tieout.storage.scratch import materialize, scratch_scope
 from tieout.storage.store import Snapshot, Store, Transaction
 
-_AFTER_EVERY_ID = 2**63 - 1
+_LARGEST_ID = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -42,21 +42,32 @@ class LoadResult:
 
 
 def merged_and_renumbered(
-    stored: DataFrame, lines: DataFrame, order: Sequence[str], nulls_equal: bool = False
+    stored: DataFrame, intake: Intake, lines: DataFrame, nulls_equal: bool = False, origin: Sequence[str] = ()
 ) -> DataFrame:
-    """The next content of a table. Rows that come from ``lines`` keep their ``order`` columns as their origin.
+    """The next content of a table, from the accepted ``lines`` of an intake, which keep their ``origin`` columns.
 
     However many sheets or batches the lines come from, this takes one shuffle by key and one sort.
     """
-    arrival = ["id", *order]
-    rows = stored.unionByName(lines.withColumn("id", F.lit(_AFTER_EVERY_ID)), allowMissingColumns=True)
-    return number_rows(keep_latest(rows, arrival, nulls_equal), arrival, start=largest_id(stored) + 1)
+    bounds = ("max(id)", f"min({intake.source})", f"max({intake.source})", "min(row_pos)", "max(row_pos)")
+    found = stored.unionByName(intake.lines, allowMissingColumns=True).selectExpr(*bounds).collect()[0]
+    last_id, first_source, last_source, first_pos, last_pos = (bound or 0 for bound in found)
+    span = last_pos - first_pos + 1
+    if not intake.ranked_by and abs(last_id) + (last_source - first_source + 1) * span < _LARGEST_ID:
+        # Ranked by one number, rows without further text can be deduplicated by hashing instead of sorting.
+        turn, place = F.col(intake.source) - first_source, F.col("row_pos").cast("long") - first_pos
+        provisional_id, arrival = last_id + 1 + turn * span + place, ["id"]
+    else:
+        provisional_id, arrival = F.lit(_LARGEST_ID), ["id", *intake.order]
+
+    rows = stored.unionByName(lines.withColumn("id", provisional_id), allowMissingColumns=True)
+    needed = dict.fromkeys([*stored.columns, *arrival, *origin])
+    return number_rows(keep_latest(rows.select(*needed), arrival, nulls_equal), arrival, start=last_id + 1)
 
 
 def write_load(transaction: Transaction, table: Table, intake: Intake, nulls_equal: bool = False) -> LoadReport:
     """Write a load's report and its new table, without publishing them. A missing table is created."""
     report, lines = admit(transaction, table, intake)
-    merged = merged_and_renumbered(transaction.read(table), lines, intake.order, nulls_equal)
+    merged = merged_and_renumbered(transaction.read(table), intake, lines, nulls_equal)
     transaction.replace(table, merged.select(*table.columns))
     return report
 

@@ -42,7 +42,7 @@ def load_with_quarantine(store: Store, rows: DataFrame, rules: Rules = CURRENT)
         sheets = clean_client_sheets(rows, rules)
         intake = _row_by_row(sheets)
         _, lines = admit(transaction, CLIENT, intake)
-        merged = merged_and_renumbered(transaction.read(CLIENT), lines, SHEET_ORDER)
+        merged = merged_and_renumbered(transaction.read(CLIENT), intake, lines, origin=SHEET_ORDER)
         transaction.replace(CLIENT, merged.select(*CLIENT.columns))
         set_aside = transaction.append(QUARANTINE, sheets.bad_rows())
 

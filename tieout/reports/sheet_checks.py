@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import cents, parse_amount, parse_plain_amount
 from tieout.functions.dates import both_readings, parse_date
-from tieout.functions.worded_dates import parse_worded_date
 from tieout.operators.intake import OK
 from tieout.operators.layouts import bank_layouts, cell, client_layouts, in_section, with_section_bounds
 from tieout.operators.overlap import overlapping
-from tieout.operators.sheet_dates import like_the_first
+from tieout.operators.sheet_dates import each_alone, each_alone_or_worded, like_the_first
 from tieout.operators.sheets import SHEET_ORDER, clean_bank_sheets, clean_client_sheets
 from tieout.operators.sides import both_sides
 from tieout.operators.skew import extent, join_by_source
@@ -63,28 +62,25 @@ def section_total_check(rows: DataFrame) -> DataFrame:
     return totals.withColumn("status", status)
 
 
-def _lines_with_legacy_date(rows: DataFrame) -> DataFrame:
+def _section_dates(rows: DataFrame, *further: Column) -> DataFrame:
     lines = with_section_bounds(rows).where(in_section())
-    picked = lines.select(*SHEET_ORDER, cell(DATE_CELL).alias("date_cell"), cell(AMOUNT_CELL).alias("amount_cell"))
-    return like_the_first(picked).withColumnRenamed("date", "legacy_date")
+    return lines.select(*SHEET_ORDER, cell(DATE_CELL).alias("date_cell"), *further)
 
 
 def dates_in_sheet_style(rows: DataFrame) -> DataFrame:
     """The date of each bank line under the older rule, which allows one notation per sheet."""
-    return _lines_with_legacy_date(rows).selectExpr(*SHEET_ORDER, "legacy_date AS date")
+    return like_the_first(_section_dates(rows)).drop("date_cell")
 
 
 def legacy_rules_diff(rows: DataFrame) -> DataFrame:
     """The bank lines whose date or amount the current and the older rules read differently."""
-    readings = _lines_with_legacy_date(rows).select(
-        *SHEET_ORDER,
-        parse_date(F.col("date_cell")).alias("date"),
-        "legacy_date",
-        parse_amount(F.col("amount_cell")).alias("amount"),
-        parse_plain_amount(F.col("amount_cell")).alias("legacy_amount"),
+    amount = cell(AMOUNT_CELL)
+    amounts = parse_amount(amount).alias("amount"), parse_plain_amount(amount).alias("legacy_amount")
+    current = each_alone(_section_dates(rows, *amounts)).withColumnRenamed("date", "new_date")
+    readings = like_the_first(current).selectExpr(
+        *SHEET_ORDER, "new_date AS date", "date AS legacy_date", "amount", "legacy_amount"
     )
-    # Without the break, the filter would be pushed below the projection and parse every cell a second time.
-    return materialize(readings).where("NOT (date <=> legacy_date AND amount <=> legacy_amount)")
+    return readings.where("NOT (date <=> legacy_date AND amount <=> legacy_amount)")
 
 
 def ambiguous_date_sheets(rows: DataFrame) -> DataFrame:
@@ -109,7 +105,7 @@ def _worded_dates(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     lines = join_by_source(rows, sound, "sheet_id", spread_out=True).where(in_section())
     date_cells = lines.select(*SHEET_ORDER, cell("date_at").alias("cell"))
     unread = date_cells.where(parse_date(F.col("cell")).isNull())
-    reread = materialize(unread.withColumn("date", parse_worded_date(F.col("cell"))))
+    reread = each_alone_or_worded(materialize(unread).withColumn("date_cell", F.col("cell"))).drop("date_cell")
     sheets = reread.groupBy("sheet_id").agg(*extent(), F.bool_and(F.isnotnull("date")).alias("sheet_loads"))
     return join_by_source(reread, sheets, "sheet_id").select(*reread.columns, "sheet_loads")
 

@@ -58,13 +58,16 @@ def test_one_to_one_with_an_amount_too_heavy_for_one_task(spark, tmp_path):
 
 def test_similar_text_in_crowded_slots(strained_spark, tmp_path):
     random = Random(2)
-    common, rare = list("abcdefg"), [f"w{number}" for number in range(150)]
+    rare = [f"w{number}" for number in range(150)]
 
-    def line(id_: int) -> tuple:
+    def line(id_: int, standard_texts: list[str]) -> tuple:
+        common = [*"abcdefg", *standard_texts]
         words = random.sample(common, random.randint(0, 6)) + random.sample(rare, random.randint(0, 3))
         return id_, day(random.choice([0, 0, 0, 1, 1, random.randint(2, 30)])), " ".join(words), 10.0
 
-    data_dir = write_tables(tmp_path, bankraw=map(line, range(300)), clientraw=map(line, range(300)))
+    bank = [line(id_, ["thank you", "for your order"]) for id_ in range(300)]
+    client = [line(id_, ["thank you for your order"]) for id_ in range(300)]
+    data_dir = write_tables(tmp_path, bankraw=bank, clientraw=client)
     found = match_similar_text(*read_stored_tables(strained_spark, data_dir), crowd=4, subset_words=3)
     assert difference(found.toArrow(), sql_result(data_dir, matching_sql.SIMILAR_TEXT_MATCHES)) is None
 

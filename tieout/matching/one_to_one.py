@@ -2,8 +2,8 @@
 
 Lines of the same day pair by rank, which settles most of them and leaves every day with lines of one side only.
 The rest depends on order, because a bank line may take from the day before or the day after. An amount with few
-lines left is finished in one task. A heavy amount goes gap by gap: its days then form chains, of which the short
-ones pair by rank too, and the long ones are worked off in portions of bounded size.
+lines left is finished in one task. A heavy amount goes gap by gap: its days then form chains, of which the long
+ones are worked off in portions of bounded size until they fall apart, and the short ones pair by rank again.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ ship_with_tasks(__name__)
 # The most lines that one task holds at a time.
 TASK_LINES = 500_000
 
-_PAIRS = "bank_id bigint, client_id bigint, cents bigint, days_apart int"
+_PAIR_COLUMNS = ["bank_id", "client_id", "cents", "days_apart"]
+_TURNS = "bank_id bigint, client_id bigint, cents bigint, days_apart int, bank_day int, client_day int"
 
 
 def _take_turns(lines: list[tuple], gaps: Sequence[int]) -> Iterator[tuple]:
@@ -43,57 +44,66 @@ def _take_turns(lines: list[tuple], gaps: Sequence[int]) -> Iterator[tuple]:
             if client is None:
                 waiting.append(bank)
             else:
-                yield bank.id, client.id, bank.cents, gap
+                yield bank.id, client.id, bank.cents, gap, bank.day, client.day
             if bank.more or (client is not None and client.more):
                 return
 
 
 def _pair_by_turns(lines: DataFrame, keys: Sequence[str], gaps: Sequence[int]) -> DataFrame:
     columns = sorted({"side", "id", "day", "more", *keys})
-    return map_groups(lines.select(*columns), keys, ["id"], lambda group: _take_turns(group, gaps), _PAIRS)
+    return map_groups(lines.select(*columns), keys, ["id"], lambda group: _take_turns(group, gaps), _TURNS)
 
 
 def _pairs_of(ranked: DataFrame, gap: int) -> DataFrame:
-    return ranked.where(is_pair()).select("bank_id", "client_id", "cents", F.lit(gap).alias("days_apart"))
+    return ranked.where(is_pair()).withColumn("days_apart", F.lit(gap)).select(_PAIR_COLUMNS)
 
 
-def _chains(lines: DataFrame, gap: int) -> DataFrame:
-    """The days that can pair at this gap, with the first day and ``length`` of their run of alternating sides.
+def _chains(days: DataFrame, gap: int) -> DataFrame:
+    """The days that can still pair at this gap, with the first day and ``length`` of their run of alternating sides.
 
     The windows see one row per day, so the calendar bounds their size.
     """
-    days = lines.groupBy("cents", "day", "side").agg(F.count("*").alias("day_lines"))
     in_step = Window.partitionBy("cents", F.pmod("day", F.lit(gap))).orderBy("day")
     linked = (F.lag("day").over(in_step) == F.col("day") - gap) & (F.lag("side").over(in_step) != F.col("side"))
-    starts = days.withColumn("start", F.when(linked, None).otherwise(F.col("day")))
-    chained = starts.withColumn("chain", F.max("start").over(in_step))
+    starts = days.where("taken < day_lines").withColumn("start", F.when(linked, None).otherwise(F.col("day")))
+    chained = starts.withColumn("chain", F.max("start").over(in_step)).drop("start")
     measured = chained.withColumn("length", F.count("*").over(Window.partitionBy("cents", "chain")))
-    return measured.where("length > 1").select("cents", "day", "day_lines", "chain", "length")
+    return materialize(measured.where("length > 1"))
+
 
+def _next_portion(ranked: DataFrame, by_day: KeySkew, chains: DataFrame, task_lines: int) -> DataFrame | None:
+    """The first free lines of each day of the long chains, so few that a whole chain fits one task."""
+    long_chains = chains.where("length > 3").withColumn("last", F.expr(f"taken + greatest(1, {task_lines} div length)"))
+    lowest, highest = long_chains.agg(F.min("taken"), F.max("last")).collect()[0]
+    if lowest is None:
+        return None
+    nearby = by_day.join(ranked.where(F.col("rank").between(lowest, highest)), long_chains.drop("side"))
+    return nearby.where("rank > taken AND rank <= last").withColumn("more", F.expr("rank = last AND rank < day_lines"))
 
-def _next_portion(chained: DataFrame, by_day: KeySkew, task_lines: int) -> DataFrame:
-    """The lines with the lowest ids of each day, so few that a whole chain fits one task."""
-    quota = f"greatest(1, {task_lines} div length)"
-    ranked = over_groups(chained, by_day, ["id"], rank=position())
-    return ranked.where(f"rank <= {quota}").selectExpr("*", f"rank = {quota} AND rank < day_lines AS more")
+
+def _pairs_at_gap(lines: DataFrame, gap: int, task_lines: int) -> Iterator[DataFrame]:
+    """A day gives up its lines in order of id, so one number per day, ``taken``, tells which are still free."""
+    days = lines.groupBy("cents", "day", "side").agg(F.count("*").alias("day_lines"))
+    chains = _chains(days.withColumn("taken", F.lit(0)), gap)
+    if chains.isEmpty():
+        return
+    by_day = KeySkew.measure(lines, ["cents", "day"])
+    ranked = materialize(over_groups(lines, by_day, ["id"], rank=position()))
+    while (portion := _next_portion(ranked, by_day, chains, task_lines)) is not None:
+        pairs = materialize(_pair_by_turns(portion, ["cents", "chain"], [gap]))
+        yield pairs.select(_PAIR_COLUMNS)
+        used = pairs.selectExpr("cents", "explode(array(bank_day, client_day)) AS day").groupBy("cents", "day").count()
+        advanced = chains.join(used, ["cents", "day"], "left").withColumn("taken", F.expr("taken + coalesce(count, 0)"))
+        chains = _chains(advanced.drop("count"), gap)
+    # In a chain of two or three days every bank line can reach every client line.
+    rest = materialize(by_day.join(ranked, chains.drop("side")).where("rank > taken"))
+    yield _pairs_of(pair_in_order(rest, ["cents", "chain"]), gap)
 
 
 def _pair_heavy_amounts(lines: DataFrame, gaps: Sequence[int], task_lines: int) -> Iterator[DataFrame]:
     for gap in gaps:
-        longest = None
-        while longest is None or longest > 3:
-            chains = materialize(_chains(lines, gap))
-            longest = chains.agg(F.max("length")).collect()[0][0]
-            if longest is None:
-                break
-            by_day = KeySkew.measure(lines, ["cents", "day"])
-            chained = materialize(by_day.join(lines, chains))
-            # In a chain of two or three days every bank line can reach every client line.
-            pairs = _pairs_of(pair_in_order(chained.where("length <= 3"), ["cents", "chain"]), gap)
-            if longest > 3:
-                portion = _next_portion(chained.where("length > 3"), by_day, task_lines)
-                pairs = pairs.unionByName(_pair_by_turns(portion, ["cents", "chain"], [gap]))
-            pairs = materialize(pairs)
+        if found := list(_pairs_at_gap(lines, gap, task_lines)):
+            pairs = materialize(reduce(DataFrame.unionByName, found))
             yield pairs
             taken = pairs.selectExpr("stack(2, 'bank', bank_id, 'client', client_id) AS (side, id)")
             lines = materialize(lines.join(taken, ["side", "id"], "left_anti"))
@@ -114,5 +124,5 @@ def match_one_to_one(
         sized = materialize(salted_join(free, heavy, ["cents"], "left"))
         pairs.extend(_pair_heavy_amounts(sized.where("count IS NOT NULL").drop("count"), gaps, task_lines))
         free = sized.where("count IS NULL")
-    pairs.append(_pair_by_turns(free.withColumn("more", F.lit(False)), ["cents"], gaps))
+    pairs.append(_pair_by_turns(free.withColumn("more", F.lit(False)), ["cents"], gaps).select(_PAIR_COLUMNS))
     return reduce(DataFrame.unionByName, pairs)

@@ -1,13 +1,7 @@
 """Matching lines of equal amount and near date by the words that their descriptions share.
 
 A slot is one amount on one day of the client's books. A bank line is compared with every line of the quiet slots
-near it. Crowded slots would make that quadratic, so there the best partner is found, still exactly, in two ways:
-
-* Lines that share a word which is rare in the slot meet through that word.
-* Other lines can share common words only, so they collapse to their set of common words. Of all client lines that
-  hold a given subset of them, the shortest is the most similar to any bank line that shares just that subset.
-
-The second way may understate a pair that also shares a rare word, but then the first has its true similarity.
+near it, which are few. Crowded slots would make that quadratic, and are searched by `crowded_slots` instead.
 """
 
 from __future__ import annotations
@@ -16,109 +10,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import words
+from tieout.matching.crowded_slots import SLOT, crowded_candidates, similarity
 from tieout.matching.lines import TOLERANCE_DAYS, lines_to_match
 from tieout.operators.pairing import period_of, periods_near
-from tieout.operators.sides import both_sides, is_side
-from tieout.operators.skew import KeySkew, salted_join, spread
+from tieout.operators.sides import is_side, side_columns
+from tieout.operators.skew import KeySkew
 from tieout.storage.scratch import materialize
 
-# A slot with more client lines than this is crowded, and a word on more of its lines is common.
+# A slot with more client lines than this is crowded.
 CROWD = 32
-# Subsets are formed of a line's most common words, up to this many. Lines meet directly through any further ones.
 SUBSET_WORDS = 8
 
-_SLOT = ["cents", "slot_day"]
 
+def _near(seekers: DataFrame, skew: KeySkew, slots: DataFrame, tolerance: int) -> DataFrame:
+    """Each bank line with the rows of ``slots`` that have its amount and lie within the tolerance."""
+    joined = skew.join(seekers, slots.withColumn("period", periods_near("slot_day", tolerance)), spread_by=["id"])
+    return joined.withColumn("gap", F.expr("abs(slot_day - day)")).where(F.col("gap") <= tolerance)
 
-def _similarity(shared: Column) -> Column:
-    return F.try_divide(shared, F.col("bank_size") + F.col("client_size") - shared).alias("similarity")
 
+def _with_mask(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("mask", F.expr("aggregate(words, 0L, (bits, w) -> bits | shiftleft(1L, hash(w) & 63))"))
 
-def _may_reach(similarity: float) -> Column:
+
+def _may_reach(min_similarity: float) -> Column:
     """A cheap test that no pair of this similarity fails (the bitmap filter of Sandes, Teodoro and Melo, 2020).
 
     Each word sets one bit of its line's ``mask``, so every bit in which two masks differ is a word not shared.
     """
-    unshared, sizes = F.expr("bit_count(mask ^ client_mask)"), F.expr("size + client_size")
-    return F.try_divide(sizes - unshared, sizes + unshared) >= similarity
-
-
-def _as_side(rows: DataFrame, side: str, keys: list[str], *names: str) -> DataFrame:
-    return rows.where(is_side(side)).select(*keys, *(F.col(name).alias(f"{side}_{name}") for name in names))
-
-
-def _near(bank: DataFrame, skew: KeySkew, slots: DataFrame, tolerance: int) -> DataFrame:
-    """Each bank line with the rows of ``slots`` that have its amount and lie within the tolerance."""
-    joined = skew.join(bank, slots.withColumn("period", periods_near("slot_day", tolerance)), spread_by=["id"])
-    return joined.withColumn("gap", F.expr("abs(slot_day - day)")).where(F.col("gap") <= tolerance)
-
-
-def _best_for_common_words(profiles: DataFrame, subset_words: int) -> DataFrame:
-    """For each distinct (slot, ``common``, ``size``) of bank lines, the best client line by common words alone."""
-    seekers = profiles.where(is_side("bank")).select(*_SLOT, "common", "size").distinct()
-    shortest_line = F.min(F.struct("size", "id")).alias("best")
-    offers = profiles.where(is_side("client")).groupBy(*_SLOT, "common").agg(shortest_line)
-    kinds = materialize(both_sides(seekers, offers.select(*_SLOT, "common", "best.*")))
-    parted = kinds.withColumn("head", F.slice("common", 1, subset_words))
-
-    subsets = "transform(sequence(1, shiftleft(1, size(head)) - 1), m -> filter(head, (w, i) -> bit_get(m, i) = 1))"
-    by_subset = parted.withColumn("subset", F.explode(F.expr(subsets)))
-    subset_key = [*_SLOT, "subset"]
-    shortest = by_subset.where(is_side("client")).groupBy(*subset_key).agg(shortest_line)
-    by_heads = salted_join(
-        materialize(_as_side(by_subset, "bank", subset_key, "common", "size")),
-        shortest.selectExpr(*subset_key, "best.size AS client_size", "best.id AS client_id"),
-        subset_key,
-    ).withColumn("shared", F.size("subset"))
-
-    word_key = [*_SLOT, "word"]
-    by_word = kinds.select("*", F.posexplode("common").alias("place", "word"))
-    skew, in_head = KeySkew.measure(by_word, word_key), F.col("place") < subset_words
-
-    def words_of(side: str, which: Column) -> DataFrame:
-        return _as_side(by_word.where(which), side, word_key, "common", "size", "id")
-
-    long_bank = skew.join(words_of("client", in_head), words_of("bank", ~in_head))
-    long_client = skew.join(words_of("bank", F.lit(True)), words_of("client", ~in_head))
-    overlap = F.size(F.array_intersect("bank_common", "client_common"))
-    by_tails = long_bank.unionByName(long_client).withColumn("shared", overlap)
-
-    scored = by_heads.unionByName(by_tails, allowMissingColumns=True).select("*", _similarity(F.col("shared")))
-    best = F.min_by(F.struct("client_id", "similarity"), F.struct(-F.col("similarity"), "client_id")).alias("best")
-    chosen = scored.groupBy(*_SLOT, "bank_common", "bank_size").agg(best)
-    return chosen.selectExpr(*_SLOT, "bank_common AS common", "bank_size AS size", "best.*")
-
-
-def _crowded_candidates(members: DataFrame, crowd: int, subset_words: int) -> DataFrame:
-    """Candidates from crowded slots. ``members`` has their client lines, and each bank line once per near slot."""
-    word_key = [*_SLOT, "word"]
-    uses = materialize(members).withColumn("word", F.explode("words")).drop("words")
-    by_word = KeySkew.measure(uses, word_key)
-    vocabulary = uses.where(is_side("client")).groupBy(*word_key).count()
-    profiles = materialize(
-        spread(by_word.join(uses, vocabulary, spread_by=["id"]), "id")
-        .groupBy("id", "side", *_SLOT, "gap", "size")
-        .agg(
-            F.expr(f"sort_array(collect_list(if(count > {crowd}, struct(count, word), NULL)), false).word AS common"),
-            F.expr(f"collect_list(if(count > {crowd}, NULL, word)) AS rare"),
-        )
-    )
-
-    rare = profiles.withColumn("word", F.explode("rare"))
-    sharing_rare = salted_join(
-        _as_side(rare, "bank", [*word_key, "gap"], "id", "size", "common", "rare"),
-        _as_side(rare, "client", word_key, "id", "size", "common", "rare"),
-        word_key,
-        spread_by=["bank_id"],
-    )
-    shared = F.expr("size(array_intersect(bank_common, client_common)) + size(array_intersect(bank_rare, client_rare))")
-
-    with_common = profiles.where("size(common) > 0").drop("rare")
-    best = _best_for_common_words(with_common, subset_words)
-    sharing_common = salted_join(with_common.where(is_side("bank")), best, [*_SLOT, "common", "size"], spread_by=["id"])
-    return sharing_rare.select("bank_id", "client_id", "gap", _similarity(shared)).unionByName(
-        sharing_common.selectExpr("id AS bank_id", "client_id", "gap", "similarity")
-    )
+    unshared, sizes = F.expr("bit_count(mask ^ client_mask)"), F.expr("bank_size + client_size")
+    return F.try_divide(sizes - unshared, sizes + unshared) >= min_similarity
 
 
 def match_similar_text(
@@ -136,29 +56,27 @@ def match_similar_text(
     if min_similarity <= 0:
         raise ValueError("min_similarity must be above 0")
     lines = lines_to_match(bank, client, F.array_distinct(words(F.col("description"))).alias("words"))
-    mask = F.expr("aggregate(words, 0L, (bits, word) -> bits | shiftleft(1L, hash(word) & 63))")
-    lines = lines.withColumns({"size": F.size("words"), "mask": mask})
+    lines = lines.withColumn("size", F.size("words"))
     seekers = lines.where(is_side("bank")).withColumn("period", period_of("day", tolerance))
     offers = lines.where(is_side("client")).withColumnRenamed("day", "slot_day")
     skew = KeySkew.measure(seekers, ["cents", "period"])
 
-    crowded = offers.groupBy(*_SLOT).count().where(F.col("count") > crowd).drop("count")
-    from_crowded = []
-    if not crowded.isEmpty():
-        crowded, by_slot = materialize(crowded), KeySkew.measure(offers, _SLOT)
-        members = _near(seekers, skew, crowded, tolerance).unionByName(
-            by_slot.join(offers, crowded, "left_semi", ["id"]), allowMissingColumns=True
-        )
-        from_crowded.append(_crowded_candidates(members.drop("mask"), crowd, subset_words))
-        offers = by_slot.join(offers, crowded, "left_anti", ["id"])
-
-    compared = _near(seekers, skew, _as_side(offers, "client", _SLOT, "id", "words", "size", "mask"), tolerance)
-    promising = compared.where(_may_reach(min_similarity))
-    candidates = promising.withColumnsRenamed({"id": "bank_id", "size": "bank_size"}).select(
-        "bank_id", "client_id", "gap", _similarity(F.size(F.array_intersect("words", "client_words")))
-    )
-    for more in from_crowded:
-        candidates = candidates.unionByName(more)
+    def compared_with(quiet: DataFrame) -> DataFrame:
+        others = side_columns(_with_mask(quiet), "client", SLOT, "id", "words", "size", "mask")
+        pairs = _near(_with_mask(seekers), skew, others, tolerance)
+        promising = pairs.withColumnsRenamed({"id": "bank_id", "size": "bank_size"}).where(_may_reach(min_similarity))
+        shared = F.size(F.array_intersect("words", "client_words"))
+        return promising.select("bank_id", "client_id", "gap", similarity(shared))
+
+    crowded = materialize(offers.groupBy(*SLOT).count().where(F.col("count") > crowd).drop("count"))
+    if crowded.isEmpty():
+        candidates = compared_with(offers)
+    else:
+        by_slot = KeySkew.measure(offers, SLOT)
+        in_crowd, quiet = (by_slot.join(offers, crowded, how, ["id"]) for how in ("left_semi", "left_anti"))
+        members = _near(seekers, skew, crowded, tolerance).unionByName(in_crowd, allowMissingColumns=True)
+        candidates = compared_with(quiet).unionByName(crowded_candidates(members, crowd, subset_words))
+
     best = F.min_by(F.struct("client_id", "similarity"), F.struct(-F.col("similarity"), "gap", "client_id"))
     chosen = candidates.groupBy("bank_id").agg(best.alias("best")).select("bank_id", "best.*")
     return chosen.where(F.col("similarity") >= min_similarity)

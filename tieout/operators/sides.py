@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def is_side(side: str) -> Column:
     return F.expr(f"side = '{side}'")
 
 
+def side_columns(rows: DataFrame, side: str, keys: Sequence[str], *names: str) -> DataFrame:
+    """One side's rows, ready to be joined to the other's: the keys, and some columns prefixed with the side."""
+    return rows.where(is_side(side)).select(*keys, *(F.col(name).alias(f"{side}_{name}") for name in names))
+
+
 def cents_where(condition: Column) -> Column:
     """The aggregate that sums ``cents`` over some rows of a group; 0 if there are none."""
     return F.sum(F.when(condition, F.col("cents")).otherwise(0))

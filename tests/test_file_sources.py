@@ -131,7 +131,8 @@ def test_exports_split_over_tasks_equal_exports_read_whole(spark, tmp_path, line
     delivered, session = inbox(tmp_path, *contents), spark.newSession()
     session.conf.set(LIGHT_ROWS_SETTING, "1")
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    assert bag(read_exports(session, delivered, whole_file_bytes=10)) == bag(csv_rows(delivered.read(session)))
+    read_whole = csv_rows(delivered.files(session).contents())
+    assert bag(read_exports(session, delivered, whole_file_bytes=10)) == bag(read_whole)
 
 
 def test_landing_reports_the_exports_it_skips(store, tmp_path):
@@ -146,5 +147,5 @@ def test_inbox_takes_files_in_order_of_path_and_keeps_empty_ones(spark, tmp_path
     (tmp_path / "late").mkdir()
     for name, content in {"b 100%.csv": b"2", "a+é.csv": b"1", "c.csv": b"", "late/a.csv": b"4"}.items():
         (tmp_path / name).write_bytes(content)
-    delivered = Inbox(str(tmp_path)).read(spark).select("file_id", "content")
+    delivered = Inbox(str(tmp_path)).files(spark).contents().select("file_id", "content")
     assert bag(delivered) == bag([(1, b"1"), (2, b"2"), (3, None), (4, b"4")])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, frame
 from tieout.operators import windows
+from tieout.operators.batches import batch_intake
 from tieout.operators.components import connected_components
 from tieout.operators.dedupe import keep_latest, narrowed_to
 from tieout.operators.numbering import number_rows, running_totals
@@ -47,6 +48,11 @@ def test_no_task_gets_a_whole_hot_key(skewed):
     assert busiest_task_share(ranked.where("rank > 0")) < 0.5
 
 
+def test_accepted_lines_are_the_same_broadcast_or_shuffled(strained_spark, awkward_dir):
+    intake = batch_intake(read_table(strained_spark, awkward_dir, "client_batches"), by_receipt=True)
+    assert bag(intake.accepted_lines(source_count=24)) == bag(intake.accepted_lines(source_count=10**9))
+
+
 def test_only_a_small_delivery_is_broadcast(skewed):
     delivery = frame(skewed.sparkSession, [(5,), (5,), (7,)], "key bigint")
     assert bag(narrowed_to(skewed, delivery, ["key"], limit=3)) == bag(skewed.where("key = 5"))

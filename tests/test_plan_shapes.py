@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tieout.operators import intake
 from tieout.queries import auditing, cleaning, loading, matching, merging
 
 # A shuffle into one partition is fine only for the partial results of an aggregate.
@@ -33,7 +34,7 @@ def plan_of(rows: DataFrame) -> str:
         matching.daily_balance_gap,
     ],
 )
-def test_no_cross_join_forced_broadcast_or_single_task(strained_spark, awkward_dir, monkeypatch, query):
+def test_no_cross_join_unchecked_broadcast_or_single_task(strained_spark, awkward_dir, monkeypatch, query):
     plans, write = [], DataFrameWriter.parquet
 
     def record_and_write(writer, path):
@@ -41,6 +42,7 @@ def test_no_cross_join_forced_broadcast_or_single_task(strained_spark, awkward_d
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    monkeypatch.setattr(intake, "BROADCAST_ROWS", 10)
     result = query(strained_spark, awkward_dir)
     assert UNSCALABLE.findall("".join([*plans, plan_of(result)])) == []
 

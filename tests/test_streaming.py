@@ -99,7 +99,8 @@ def test_watched_folders_rank_files_by_number_and_not_by_arrival(spark, store, t
     job = load_arriving_files(store, both_sides(*(Inbox(str(tmp_path / side)).watch(spark) for side in SIDES)))
     crash(job, after_publishing=True)
     # The damaged file is made up for the test.
-    write_files(tmp_path / "client", {"books 3.xlsx": client_file("old"), "books 4.xlsx": b"cut short"})
+    late = {"books 3.xlsx": client_file("old"), "books 4.xlsx": b"cut short", "again 12.xlsx": client_file("other")}
+    write_files(tmp_path / "client", late)
     published = job.catch_up()
 
     assert sorted(live_lines(published).select("side", "file_id", "description", "counterpart_coding").collect()) == [
@@ -109,7 +110,7 @@ def test_watched_folders_rank_files_by_number_and_not_by_arrival(spark, store, t
         ("client", 12, "UNKNOWN", "new"),
     ]
     logged = published.read(load_log(LIVE_TABLES["client"])).select("source_id", "status")
-    assert sorted(logged.collect()) == [(3, "ok"), (4, "unreadable"), (12, "ok")]
+    assert sorted(logged.collect()) == [(3, "ok"), (4, "unreadable"), (12, "ok"), (12, "repeated_id")]
 
 
 def test_streamed_workbooks_give_the_lines_of_one_load_into_empty_tables(spark, sample_dir, tmp_path):

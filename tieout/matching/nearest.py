@@ -1,50 +1,51 @@
 """Suggesting the line of equal amount that was booked closest in time.
 
-The lines on offer are first reduced to one entry per amount and day. Whoever looks for a partner therefore sees a
-few entries at most, however many lines share the amount.
+The answer depends only on amount and day, so it is worked out once per amount and day. The windows that do so are
+bounded by the calendar, however many lines share the amount.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.text import has_text
 from tieout.matching.lines import TOLERANCE_DAYS
-from tieout.operators.pairing import period_of, periods_near
 from tieout.operators.sides import current_lines
 from tieout.operators.skew import salted_join
 from tieout.storage.scratch import materialize
 
 
-def _with_near_days(seekers: DataFrame, offered: DataFrame, tolerance: int) -> DataFrame:
-    """Add the number of ``candidates`` and ``near``: per day with any, its signed ``gap`` and its ``first_id``."""
-    days = offered.groupBy("cents", "day").agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
-    periods = (
-        days.withColumn("period", periods_near("day", tolerance))
-        .groupBy("cents", "period")
-        .agg(F.collect_list(F.struct("day", "first_id", "lines")).alias("days"))
-    )
-    placed = materialize(seekers.withColumn("period", period_of("day", tolerance)))
-    gaps = "transform(coalesce(days, array()), d -> struct(d.day - day AS gap, d.first_id, d.lines))"
-    return (
-        salted_join(placed, periods, ["cents", "period"], "left")
-        .withColumn("near", F.expr(f"filter({gaps}, d -> abs(d.gap) <= {tolerance})"))
-        .withColumn("candidates", F.expr("aggregate(near, 0L, (total, d) -> total + d.lines)"))
+def _with_nearest(seekers: DataFrame, offers: DataFrame, tolerance: int) -> DataFrame:
+    """Add the number of ``candidates``, and the ``gap`` and lowest ``id`` of the nearest day ``before`` and ``after``.
+
+    The seeker's own day counts as both. Either is null if no day within the tolerance has an offer.
+    """
+    rows = materialize(seekers.unionByName(offers.selectExpr("cents", "day", "id AS offer"), allowMissingColumns=True))
+    days = rows.groupBy("cents", "day").agg(F.min("offer").alias("id"), F.count("offer").alias("offers"))
+    by_day, offered = Window.partitionBy("cents").orderBy("day"), F.when(F.col("offers") > 0, F.struct("day", "id"))
+    answers = days.select(
+        "cents",
+        "day",
+        F.sum("offers").over(by_day.rangeBetween(-tolerance, tolerance)).alias("candidates"),
+        F.max(offered).over(by_day.rangeBetween(-tolerance, 0)).alias("before"),
+        F.min(offered).over(by_day.rangeBetween(0, tolerance)).alias("after"),
     )
+    gaps = {name: F.col(name).withField("gap", F.col(name)["day"] - F.col("day")) for name in ("before", "after")}
+    return salted_join(rows.where("offer IS NULL"), answers.withColumns(gaps), ["cents", "day"])
 
 
 def match_nearest_date(bank: DataFrame, client: DataFrame, tolerance: int = TOLERANCE_DAYS) -> DataFrame:
     """For each bank line the closest client line of equal amount; ties go to the earlier date, then the lower id."""
-    found = _with_near_days(current_lines(bank).select("id", "day", "cents"), current_lines(client), tolerance)
-    best = F.expr("array_min(transform(near, d -> struct(abs(d.gap), d.gap, d.first_id)))")
+    found = _with_nearest(current_lines(bank).select("id", "day", "cents"), current_lines(client), tolerance)
+    best = F.expr("if(before IS NULL OR after.gap < -before.gap, after, before)")
     return found.withColumn("best", best).selectExpr(
-        "id AS bank_id", "best.first_id AS client_id", "best.gap AS day_gap", "candidates"
+        "id AS bank_id", "best.id AS client_id", "best.gap AS day_gap", "candidates"
     )
 
 
 def match_grouped_payments(bank: DataFrame, client: DataFrame, tolerance: int = TOLERANCE_DAYS) -> DataFrame:
-    """For the client lines of one counterparty and day, the closest bank line that pays their sum."""
+    """For the client lines of one counterparty and day, the closest bank line that pays their sum; ties go by id."""
     groups = (
         current_lines(client)
         .where(has_text(F.col("talos_name")))
@@ -52,9 +53,10 @@ def match_grouped_payments(bank: DataFrame, client: DataFrame, tolerance: int =
         .agg(F.count("*").alias("line_count"), F.sum("cents").alias("cents"))
         .where("line_count > 1 AND cents != 0")
     )
+    is_closer = "after.gap < -before.gap OR (after.gap = -before.gap AND after.id < before.id)"
     return (
-        _with_near_days(groups, current_lines(bank), tolerance)
+        _with_nearest(groups, current_lines(bank), tolerance)
         .where("candidates > 0")
-        .withColumn("bank_id", F.expr("array_min(transform(near, d -> struct(abs(d.gap), d.first_id))).first_id"))
+        .withColumn("bank_id", F.expr(f"if(before IS NULL OR {is_closer}, after.id, before.id)"))
         .select("date", "talos_name", "line_count", "cents", "bank_id", "candidates")
     )

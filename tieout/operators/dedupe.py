@@ -12,9 +12,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import key_amount, nan_to_null
-
-# The most key hashes, of eight bytes each, that are ever broadcast.
-BROADCAST_KEYS = 1_000_000
+from tieout.operators.skew import BROADCAST_ROWS
 
 
 def _by_key(lines: DataFrame, identity: Column, nulls_equal: bool) -> GroupedData:
@@ -78,7 +76,7 @@ def keyed_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("amount", key_amount("amount")).where(F.isnotnull("amount"))
 
 
-def narrowed_to(known: DataFrame, delivery: DataFrame, keys: Sequence[str], limit: int = BROADCAST_KEYS) -> DataFrame:
+def narrowed_to(known: DataFrame, delivery: DataFrame, keys: Sequence[str], limit: int = BROADCAST_ROWS) -> DataFrame:
     """Spare ``known`` the shuffle of rows that share no key with a small, materialised delivery.
 
     This only saves work: a few other rows may stay, and for a delivery of over ``limit`` rows all do.

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import join_by_source
+from tieout.operators.skew import BROADCAST_ROWS, join_by_source
 
 OK, BAD_DATE = "ok", "bad_date"
 
@@ -34,8 +34,10 @@ class Intake:
         """The columns of `accepted_lines` that give their order of arrival."""
         return *self.ranked_by, self.source, "row_pos"
 
-    def accepted_lines(self) -> DataFrame:
-        """The lines of the sources whose verdict is `OK`."""
+    def accepted_lines(self, source_count: int | None = None) -> DataFrame:
+        """The lines of the sources whose verdict is `OK`. If the sources are known to be few, no line is shuffled."""
         accepted = self.verdicts.where(F.col("status") == OK)
+        if source_count is not None and source_count <= BROADCAST_ROWS:
+            return self.lines.join(F.broadcast(accepted.select(self.source, *self.ranked_by)), self.source)
         facts = accepted.select(self.source, "first_pos", "last_pos", *self.ranked_by)
         return join_by_source(self.lines, facts, self.source).drop("first_pos", "last_pos")

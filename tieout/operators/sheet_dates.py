@@ -28,7 +28,7 @@ def _with_sheet_trait(rows: DataFrame, trait: Column) -> DataFrame:
     """Give every row the ``trait`` of its sheet, which is an aggregate over the sheet's rows."""
     rows = materialize(rows)
     sheets = rows.groupBy("sheet_id").agg(*extent(), trait.alias("trait"))
-    return join_by_source(rows, sheets, "sheet_id").drop("first_pos", "last_pos")
+    return join_by_source(rows, sheets, "sheet_id", spread_out=True).drop("first_pos", "last_pos")
 
 
 def like_the_first(rows: DataFrame) -> DataFrame:

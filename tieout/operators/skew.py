@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# How many sampled rows stand for one task's share. Enough to tell a heavy key from a lucky one.
-SAMPLE_PER_SHARE = 100
+# The most rows, of a few numbers each, that a job asks Spark to broadcast. They are always counted first.
+BROADCAST_ROWS = 1_000_000
+# The most pieces that an input is cut into, however large the cluster.
+MAX_PIECES = 2**14
+# How many sampled rows stand for one piece. Enough to tell a heavy key from a lucky one.
+SAMPLE_PER_PIECE = 100
 # A task gets through this many rows of one key sooner than Spark starts the stages that would split them.
 LIGHT_ROWS_SETTING, LIGHT_ROWS = "spark.tieout.lightKeyRows", 50_000
 # An input that is no larger than this many light keys is not even sampled.
 UNSAMPLED_KEYS = 4
+# Salts land on tasks at random, so it takes several to a piece for the tasks to come out even.
+SALTS_PER_PIECE = 4
 # Consecutive rows of one sheet or batch that may go to the same task.
 BLOCK_ROWS = 4096
 
@@ -24,43 +32,55 @@ def task_count(spark: SparkSession) -> int:
     return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def piece_count(spark: SparkSession) -> int:
+    """Into how many equal pieces an input is thought of as cut: enough to give nearly every task some."""
+    return min(2 * task_count(spark), MAX_PIECES)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out to all tasks. For steps that cost far more than their bytes suggest, which Spark would merge."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def split_count(spark: SparkSession) -> int:
-    """Into how many pieces a heavy key is cut: enough to give nearly every task some."""
-    return 2 * task_count(spark)
-
-
 @dataclass(frozen=True)
 class KeySkew:
-    """The values of some key columns that hold more than one piece's share of the rows.
+    """The values of some key columns that fill more than one piece of an input.
 
-    There can hardly be more such keys than pieces, so the list grows with the cluster and not with the data. It
-    comes from a sample and decides only how work is spread: results are the same whichever keys it names.
+    ``heavy`` maps the hash of each to the number of pieces that it fills. There can hardly be more such keys than
+    pieces, so it does not grow with the data. It comes from a sample and decides only how work is spread: results
+    are the same whichever keys it names.
     """
 
     keys: tuple[str, ...]
-    heavy_hashes: tuple[int, ...]
-    pieces: int
+    heavy: Mapping[int, float]
+    sample_fraction: float = 1.0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> KeySkew:
         """Find the heavy keys. The rows are counted and sampled, so they should be stored or materialised."""
-        pieces, total = split_count(rows.sparkSession), rows.count()
+        pieces, total = piece_count(rows.sparkSession), rows.count()
         light_rows = int(rows.sparkSession.conf.get(LIGHT_ROWS_SETTING, str(LIGHT_ROWS)))
         if total <= UNSAMPLED_KEYS * light_rows:
-            return cls(tuple(keys), (), pieces)
-        fraction = min(1.0, pieces * SAMPLE_PER_SHARE / total)
+            return cls(tuple(keys), {})
+        fraction, piece_rows = min(1.0, pieces * SAMPLE_PER_PIECE / total), total / pieces
         counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-        heavy = counts.where(F.col("count") > max(total / pieces, light_rows) * fraction).collect()
-        return cls(tuple(keys), tuple(sorted(row[0] for row in heavy)), pieces)
+        heavy = counts.where(F.col("count") / fraction > max(piece_rows, light_rows)).collect()
+        return cls(tuple(keys), {key: count / fraction / piece_rows for key, count in sorted(heavy)}, fraction)
+
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{value}L' for value in hashes)})")
 
     @property
     def is_heavy(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.heavy_hashes)
+        return self._is_among(self.heavy)
+
+    def _salt_count(self) -> Column:
+        """A power of two in proportion to the key's size, so that all salts together are bounded like the pieces."""
+        tiers = defaultdict(list)
+        for key, pieces in self.heavy.items():
+            tiers[2 ** math.ceil(math.log2(SALTS_PER_PIECE * pieces))].append(key)
+        of_heavy_key = F.coalesce(*(F.when(self._is_among(hashes), salts) for salts, hashes in tiers.items()))
+        return F.when(self.is_heavy, of_heavy_key).otherwise(1)
 
     def join(self, rows: DataFrame, facts: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()) -> DataFrame:
         """Join rows to ``facts``, which has few rows per key, with an inner or any kind of left join.
@@ -68,9 +88,9 @@ class KeySkew:
         The rows of a heavy key are salted by ``spread_by`` (default: all their columns), and only the facts of
         those keys are repeated for every salt.
         """
-        if not self.heavy_hashes:
+        if not self.heavy:
             return rows.join(facts, list(self.keys), how)
-        salts = F.when(self.is_heavy, self.pieces).otherwise(1)
+        salts = self._salt_count()
         salted = rows.withColumn("_salt", F.pmod(F.hash(*(spread_by or rows.columns)), salts))
         repeated = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
@@ -95,10 +115,10 @@ def join_by_source(rows: DataFrame, facts: DataFrame, source: str, spread_out: b
     of a short one are not repeated at all, and nothing has to be measured first. With ``spread_out`` the join's own
     shuffle also serves as a `spread`.
     """
-    pieces = split_count(rows.sparkSession)
+    pieces, keys = piece_count(rows.sparkSession), [source, "_salt"]
     first, last = f"first_pos div {BLOCK_ROWS}", f"last_pos div {BLOCK_ROWS}"
     blocks = facts.withColumn("_salt", F.expr(f"explode(sequence({first}, least({last}, {first} + {pieces - 1})))"))
     repeated = blocks.withColumn("_salt", F.pmod("_salt", F.lit(pieces)))
     salted = rows.withColumn("_salt", F.expr(f"pmod(row_pos div {BLOCK_ROWS}, {pieces})"))
-    keys = [source, "_salt"]
-    return (spread(salted, *keys) if spread_out else salted).join(repeated, keys).drop("_salt")
+    # Spark's estimate of the facts' size misses their repetition, so it must not decide to broadcast them.
+    return (spread(salted, *keys) if spread_out else salted).join(repeated.hint("merge"), keys).drop("_salt")

@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import KeySkew
+from tieout.operators.skew import KeySkew, piece_count
 
 
 @dataclass(frozen=True)
@@ -95,8 +95,8 @@ def _with_slices(rows: DataFrame, skew: KeySkew, order: Sequence[str]) -> DataFr
     """Add ``_slice``, which never falls along the sort order of a heavy group and is null for other groups."""
     *leading, last = order
     ranked = rows.withColumn("_rank", F.col(last).cast("double"))
-    steps = [index / skew.pieces for index in range(1, skew.pieces)]
-    cuts = ranked.where(skew.is_heavy).approxQuantile("_rank", steps, 0.25 / skew.pieces)
+    pieces, sample = piece_count(rows.sparkSession), ranked.where(skew.is_heavy).sample(skew.sample_fraction, seed=0)
+    cuts = sample.approxQuantile("_rank", [index / pieces for index in range(1, pieces)], 0.25 / pieces)
     splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="_rank", outputCol="_bucket").transform(ranked)
     slice_key = F.struct(*leading, F.col("_bucket").cast("int").alias("bucket"))
@@ -113,7 +113,7 @@ def over_groups(rows: DataFrame, skew: KeySkew, order: Sequence[str], **function
         window = Window.partitionBy(*partition).orderBy(*order)
         return frame.withColumns({name: function.within_slice(window) for name, function in functions.items()})
 
-    if not skew.heavy_hashes:
+    if not skew.heavy:
         return within(rows, *skew.keys)
 
     slice_keys = [*skew.keys, "_slice"]

@@ -67,7 +67,8 @@ def admit(transaction: Transaction, table: Table, intake: Intake) -> tuple[LoadR
     Should an accepted line break the table's constraints after all, the job that reads it fails.
     """
     report = _record_verdicts(transaction, table, intake)
-    lines = replace(intake, verdicts=report.verdicts.withColumnRenamed("source_id", intake.source)).accepted_lines()
+    logged = replace(intake, verdicts=report.verdicts.withColumnRenamed("source_id", intake.source))
+    lines = logged.accepted_lines(report.sources)
     holds = is_storable("date") & F.isnotnull("description")
     complaint = F.concat_ws(" ", F.lit(f"{table.name} needs a full date and a description, at"), *intake.order)
     return report, lines.withColumn("date", F.when(holds, F.col("date")).otherwise(F.raise_error(complaint)))

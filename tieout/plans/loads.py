@@ -7,7 +7,7 @@ from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.dedupe import keep_latest
@@ -41,24 +41,30 @@ class LoadResult:
         return self.snapshot.read(self.table)
 
 
-def merged_and_renumbered(
-    stored: DataFrame, intake: Intake, lines: DataFrame, nulls_equal: bool = False, origin: Sequence[str] = ()
-) -> DataFrame:
-    """The next content of a table, from the accepted ``lines`` of an intake, which keep their ``origin`` columns.
+def _order_of_arrival(stored: DataFrame, intake: Intake) -> tuple[int, Column, list[str]]:
+    """The largest stored id, a provisional id above it for incoming lines, and the columns that then rank all rows.
 
-    However many sheets or batches the lines come from, this takes one shuffle by key and one sort.
+    Where source and position fit into that id it ranks them alone, which lets Spark hash bank lines instead of
+    sorting them.
     """
     bounds = ("max(id)", f"min({intake.source})", f"max({intake.source})", "min(row_pos)", "max(row_pos)")
     found = stored.unionByName(intake.lines, allowMissingColumns=True).selectExpr(*bounds).collect()[0]
     last_id, first_source, last_source, first_pos, last_pos = (bound or 0 for bound in found)
     span = last_pos - first_pos + 1
-    if not intake.ranked_by and abs(last_id) + (last_source - first_source + 1) * span < _LARGEST_ID:
-        # Ranked by one number, rows without further text can be deduplicated by hashing instead of sorting.
-        turn, place = F.col(intake.source) - first_source, F.col("row_pos").cast("long") - first_pos
-        provisional_id, arrival = last_id + 1 + turn * span + place, ["id"]
-    else:
-        provisional_id, arrival = F.lit(_LARGEST_ID), ["id", *intake.order]
+    if intake.ranked_by or abs(last_id) + (last_source - first_source + 1) * span >= _LARGEST_ID:
+        return last_id, F.lit(_LARGEST_ID), ["id", *intake.order]
+    turn, place = F.col(intake.source) - first_source, F.col("row_pos").cast("long") - first_pos
+    return last_id, last_id + 1 + turn * span + place, ["id"]
+
 
+def merged_and_renumbered(
+    stored: DataFrame, intake: Intake, lines: DataFrame, nulls_equal: bool = False, origin: Sequence[str] = ()
+) -> DataFrame:
+    """The next content of a table, from the accepted ``lines`` of an intake, which keep their ``origin`` columns.
+
+    However many sheets or batches the lines come from, this takes one shuffle by key and one sort.
+    """
+    last_id, provisional_id, arrival = _order_of_arrival(stored, intake)
     rows = stored.unionByName(lines.withColumn("id", provisional_id), allowMissingColumns=True)
     needed = dict.fromkeys([*stored.columns, *arrival, *origin])
     return number_rows(keep_latest(rows.select(*needed), arrival, nulls_equal), arrival, start=last_id + 1)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,16 +81,18 @@ def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(BANK).groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
 
 
-def resume_stopped_load(spark: SparkSession, data_dir: str, commits: int = 3) -> DataFrame:
+def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the client table after a backlog load that was stopped twice and started again."""
     store = private_store(spark, data_dir, CLIENT)
     batches = read_table(spark, data_dir, "client_batches")
-    for stop_after_publishing in (False, True):
-        with scratch_scope(spark):
-            for written in islice(backfill.pending_commits(store, CLIENT, batches, commits), 1):
-                if stop_after_publishing:
-                    written.commit()
-    return _by_position(backfill.load_backlog(store, CLIENT, batches, max(1, commits - 1)).read(CLIENT))
+    with scratch_scope(spark):
+        # The first run stops after writing, the second just after publishing.
+        next(backfill.pending_commits(store, CLIENT, batches, commits=3), None)
+        if written := next(backfill.pending_commits(store, CLIENT, batches, commits=3), None):
+            written.commit()
+    backfill.load_backlog(store, CLIENT, batches, commits=2)
+    with_nothing_left = backfill.load_backlog(store, CLIENT, batches)
+    return _by_position(with_nothing_left.read(CLIENT))
 
 
 def client_table_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 11, 15)) -> DataFrame:

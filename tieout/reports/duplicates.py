@@ -75,7 +75,7 @@ def coding_history(client: DataFrame) -> DataFrame:
     skew = KeySkew.measure(rows, LINE_KEY)
     copies = over_groups(rows, skew, ["id"], before=previous(labels, "id"), place=position(), total=group_size())
     starts = copies.where(~labels.eqNullSafe(F.col("before"))).drop("before")
-    if skew.heavy_hashes:
+    if skew.heavy:
         # Slicing a heavy group reads its rows more than once.
         starts = materialize(starts)
     versions = over_groups(starts, skew, ["id"], version=position(), next=following(F.struct("id", "place"), "id"))

@@ -82,7 +82,7 @@ def _with_quote_state(lines: DataFrame, by_file: KeySkew) -> DataFrame:
 
 
 def _rows_from_lines(lines: DataFrame) -> DataFrame:
-    """What `csv_rows` gives, from the lines of `Inbox.read_lines`."""
+    """What `csv_rows` gives, from the lines of `ListedFiles.lines`."""
     by_file = KeySkew.measure(lines, ["file_id"])
     ends_record = ~F.col("ends_open") & ~F.col("text").isin("", "\r")
     numbered = over_groups(
@@ -108,8 +108,8 @@ def _rows_from_lines(lines: DataFrame) -> DataFrame:
 
 def read_exports(spark: SparkSession, inbox: Inbox, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The `csv_rows` of an inbox, whatever the size of its files."""
-    large = inbox.larger_than(spark, whole_file_bytes)
+    files = inbox.files(spark)
+    large = files.larger_than(whole_file_bytes)
     if not large:
-        return csv_rows(inbox.read(spark))
-    small = inbox.read(spark, max_bytes=whole_file_bytes)
-    return csv_rows(small).unionByName(_rows_from_lines(materialize(inbox.read_lines(spark, large))))
+        return csv_rows(files.contents())
+    return csv_rows(files.contents(whole_file_bytes)).unionByName(_rows_from_lines(materialize(files.lines(large))))

@@ -29,54 +29,59 @@ def _listing_by_path(found: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Inbox:
-    """Where deliveries lie: a file, a folder or a glob.
-
-    By default every file is taken, in the order of its path, and ``sheet_name`` is read from each workbook. A
-    ``listing`` of ``file_id``, ``path`` and optionally ``sheet_name`` settles all that file by file instead.
-    """
-
-    location: str
-    sheet_name: str | None = None
-    listing: DataFrame | None = None
+class ListedFiles:
+    """An inbox as it stood at one moment, so that a file which arrives during a load cannot shift any id."""
 
-    def _found(self, spark: SparkSession) -> DataFrame:
-        return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location)
-
-    def _wanted(self, found: DataFrame) -> DataFrame:
-        listing = self.listing if self.listing is not None else _listing_by_path(found)
-        if "sheet_name" not in listing.columns:
-            listing = listing.withColumn("sheet_name", F.lit(self.sheet_name).cast("string"))
-        return listing.select("file_id", "path", "sheet_name", _place("path"))
+    found: DataFrame
+    wanted: DataFrame
 
-    def read(self, spark: SparkSession, max_bytes: int | None = None) -> DataFrame:
+    def contents(self, max_bytes: int | None = None) -> DataFrame:
         """One row per file, or per file up to a size. An empty or missing one has null ``content``, to be reported."""
-        found = self._found(spark)
-        wanted = self._wanted(found)
+        found, wanted = self.found, self.wanted
         if max_bytes is not None:
-            is_large = F.col("length") > max_bytes
-            wanted = wanted.join(found.where(is_large).select(_place("path")), "place", "left_anti")
-            found = found.where(~is_large)
+            wanted = wanted.join(found.where(F.col("length") > max_bytes).select(_place("path")), "place", "left_anti")
+            found = found.where(F.col("length") <= max_bytes)
         contents = spread(found.select(_place("path"), "content"), "place")
         return wanted.hint("shuffle_hash").join(contents, "place", "left").drop("place")
 
-    def larger_than(self, spark: SparkSession, size: int) -> list[str]:
+    def larger_than(self, size: int) -> list[str]:
         """The paths of the files with more bytes than this."""
-        return [row[0] for row in self._found(spark).where(F.col("length") > size).select("path").collect()]
+        return [row[0] for row in self.found.where(F.col("length") > size).select("path").collect()]
 
-    def read_lines(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    def lines(self, paths: Sequence[str]) -> DataFrame:
         """Some of the files, split over many tasks: the ``text`` of each line, in order of ``block`` and ``serial``."""
         not_as_globs = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
-        lines = spark.read.text(not_as_globs, lineSep="\n").select(
+        lines = self.found.sparkSession.read.text(not_as_globs, lineSep="\n").select(
             _place(F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("text"),
         )
-        return salted_join(materialize(lines), self._wanted(self._found(spark)), ["place"]).drop("place", "sheet_name")
+        return salted_join(materialize(lines), self.wanted, ["place"], spread_by=["serial"]).drop("place", "sheet_name")
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """Where deliveries lie: a file, a folder or a glob.
+
+    By default every file is taken, in the order of its path, and ``sheet_name`` is read from each workbook. A
+    ``listing`` of ``file_id``, ``path`` and optionally ``sheet_name`` settles all that file by file instead.
+    """
+
+    location: str
+    sheet_name: str | None = None
+    listing: DataFrame | None = None
+
+    def files(self, spark: SparkSession) -> ListedFiles:
+        """The files that are there now."""
+        found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location)
+        listing = self.listing if self.listing is not None else _listing_by_path(found)
+        if "sheet_name" not in listing.columns:
+            listing = listing.withColumn("sheet_name", F.lit(self.sheet_name).cast("string"))
+        return ListedFiles(found, listing.select("file_id", "path", "sheet_name", _place("path")))
 
     def watch(self, spark: SparkSession) -> DataFrame:
-        """The files as a stream, each once. Spark passes over files that are still empty.
+        """The files as a stream, each once. A file has to appear whole, for instance by being moved in.
 
         Order of arrival must not decide which copy of a line wins, so the load order is the delivery number in
         the name, as in ``export 1042.xlsx``, which must be unique. Files without one rank below all others.

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tieout.operators.dedupe import keep_latest
+from tieout.operators.intake import OK, Intake
 from tieout.operators.overlap import side_by_side
 from tieout.operators.rules import CURRENT, Rules
 from tieout.operators.sheets import CLEANER_OF_SIDE
 from tieout.operators.sides import SIDES, both_sides, is_side
 from tieout.operators.skew import spread
-from tieout.plans.load_log import admit
+from tieout.plans.load_log import admit, load_log
 from tieout.plans.loads import file_intake
 from tieout.schemas import FILE_ORIGIN_FIELDS, TABLE_OF_SIDE
 from tieout.sources.files import Decoder
@@ -26,12 +29,21 @@ LIVE_TABLES = {
 }
 
 
-def _load_delivery(transaction: Transaction, files: DataFrame, decode: Decoder, rules: Rules) -> None:
+def _with_repeated_ids_rejected(intake: Intake, files: DataFrame, logged: DataFrame) -> Intake:
+    """The lines of two files with one id could not be told apart, so a file needs an id that no other has taken."""
+    taken = logged.where(F.col("status") == OK).select("source_id")
+    uses = files.selectExpr("file_id AS sheet_id").union(taken).groupBy("sheet_id").count()
+    overruled = {"status": "if(count > 1, 'repeated_id', status)", "inserted": "if(count > 1, 0, inserted)"}
+    verdicts = intake.verdicts.join(uses, "sheet_id").withColumns({name: F.expr(to) for name, to in overruled.items()})
+    return replace(intake, verdicts=verdicts.drop("count"))
+
+
+def _load_delivery(transaction: Transaction, delivery: DataFrame, decode: Decoder, rules: Rules) -> None:
     def load_side(side: str) -> None:
-        table, clean = LIVE_TABLES[side], partial(CLEANER_OF_SIDE[side], rules=rules)
-        rows = decode(spread(files.where(is_side(side)), "file_id"))
-        _, lines = admit(transaction, table, file_intake(rows, clean))
-        lines = lines.withColumnRenamed("sheet_id", "file_id")
+        table, files = LIVE_TABLES[side], delivery.where(is_side(side))
+        intake = file_intake(decode(spread(files, "file_id")), partial(CLEANER_OF_SIDE[side], rules=rules))
+        intake = _with_repeated_ids_rejected(intake, files, transaction.read(load_log(table)))
+        lines = admit(transaction, table, intake)[1].withColumnRenamed("sheet_id", "file_id")
         months = stored_months(lines)
         merged = keep_latest(transaction.read(table, months).unionByName(lines), ["file_id", "row_pos"])
         transaction.replace_months(table, merged, months)

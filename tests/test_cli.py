@@ -5,6 +5,7 @@ from __future__ import annotations
 from tests.file_builders import csv_file
 from tests.support import CLOSE, OPEN, write_files
 from tieout.cli import REFUSED, main
+from tieout.plans.landing import CSV_RECORDS
 from tieout.plans.reconcile import PAIRS
 from tieout.schemas import BANK, CLIENT_STAGING, PROCESSED
 from tieout.sources.tables import table_path
@@ -29,16 +30,20 @@ def test_from_files_to_a_reconciliation(store, tmp_path, capsys):
     assert store.read(CLIENT_STAGING).isEmpty()
     assert main(["watch", *at, *inboxes]) == 0
     assert live_lines(store.snapshot()).count() == 2
+    assert main(["land", *at, client, "--format", "csv"]) == 0
+    assert store.read(CSV_RECORDS).count() == 2
     assert main(["show", *at, "bankraw"]) == 0
     assert "RENT" in capsys.readouterr().out
 
 
-def test_a_backlog_is_loaded_once_and_its_log_can_be_compacted(store, awkward_dir):
+def test_a_backlog_is_loaded_once_and_can_be_compacted_and_undone(store, awkward_dir):
     command = ["backlog", "--store", store.folder.uri, "bank", table_path(awkward_dir, "bank_batches")]
     assert [main([*command, "--commits", "2"]), main(command)] == [0, 0]
     assert store.latest_version() == 2 and not store.read(BANK).isEmpty()
     assert main(["compact", "--store", store.folder.uri, "bankraw_load_log"]) == 0
     assert len(store.snapshot().tables["bankraw_load_log"]["parts"]) == 1
+    assert main(["restore", "--store", store.folder.uri, "0"]) == 0
+    assert store.read(BANK).isEmpty()
 
 
 def test_queries_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):

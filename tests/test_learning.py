@@ -9,6 +9,7 @@ from statistics import mean
 
 import pytest
 
+from tests import planted_ledger
 from tests.support import bag, sql_connection, sql_result, table_rows, write_tables
 from tieout.learning.column_roles import OTHER, ROLES
 from tieout.queries import cleaning_sql, learning
@@ -88,6 +89,17 @@ def test_roles_of_unseen_columns(spark, sample_dir, tmp_path):
     assert {row[:2]: row.role for row in learning.infer_client_columns(spark, altered).collect()} == roles
 
 
+def test_planted_truths_are_recovered_on_unseen_rows(spark, tmp_path):
+    data_dir = planted_ledger.write_planted_ledger(tmp_path)
+    codings, names = learning.predict_coding(spark, data_dir), learning.predict_bank_names(spark, data_dir)
+    assert mean(row.coding == planted_ledger.coding_of(row.id) for row in codings.collect()) > 0.97
+    assert mean(row.name == planted_ledger.party_of(row.id) for row in names.collect()) > 0.97
+    scores = learning.learned_match_score(spark, data_dir).collect()
+    assert mean((row.score > 0.5) == (row.bank_id == row.client_id) for row in scores) > 0.97
+    columns = learning.infer_client_columns(spark, data_dir).replace(OTHER, "approved").collect()
+    assert mean(row.role == planted_ledger.headers_of(row.sheet_id)[row.col_pos] for row in columns) > 0.97
+
+
 def test_every_awkward_line_gets_a_known_label(strained_spark, awkward_dir):
     codings = learning.predict_coding(strained_spark, awkward_dir)
     new_lines = f"SELECT id FROM {latest('clientraw', nulls_equal=True)} WHERE {IS_NEW}"

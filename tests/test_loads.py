@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bag, bank_sheet, frame, sheet
+from tests.support import bag, bank_sheet, frame, sheet, sql_result, write_tables
 from tieout.operators.batches import batch_intake
-from tieout.operators.rules import WORDED
 from tieout.plans import backfill, key_filter, loads, quarantine, reconcile, tables, upserts
 from tieout.plans.load_log import load_log
-from tieout.reports.sheet_checks import worded_dates
+from tieout.queries import cleaning, loading, merging, merging_sql
 from tieout.schemas import BANK, CLIENT, CLIENT_STAGING
 
 RENT, FEE, UNKNOWN = ("2024-01-05", "RENT", -900.0), ("2024-02-01", "FEE", -0.25), ("2024-02-02", "UNKNOWN", None)
@@ -40,6 +40,29 @@ def test_ids_restart_above_those_of_the_load_before(spark, store):
     assert second.report.rejections().select("source_id", "status", "first_bad_pos").collect() == [(2, "bad_date", 2)]
 
 
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        pytest.param(merging.reload_twice, merging_sql.BANK_AFTER_TWO_LOADS, id="reload"),
+        pytest.param(merging.resume_stopped_load, merging_sql.CLIENT_AFTER_BATCHES, id="backlog"),
+    ],
+)
+def test_loads_that_spare_the_table_its_shuffle_give_the_same_rows(spark, awkward_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(loads, "BROADCAST_ROWS", 300)
+    monkeypatch.setattr(loads, "merge_few_lines", Mock(wraps=loads.merge_few_lines))
+    assert bag(query(spark, awkward_dir)) == bag(sql_result(awkward_dir, sql))
+    assert loads.merge_few_lines.called
+
+
+def test_a_table_is_no_longer_taken_as_settled_after_another_change(spark, store, monkeypatch):
+    monkeypatch.setattr(loads, "BROADCAST_ROWS", 0)
+    nothing = batch_intake(batches(spark, [BAD]))
+    loads.load(store, BANK, batch_intake(batches(spark, [RENT])))
+    assert loads.load(store, BANK, nothing).rows().collect() == [(2, *RENT)]
+    store.transact(lambda transaction: transaction.append(BANK, frame(spark, [(9, *RENT)], "bankraw")))
+    assert loads.load(store, BANK, nothing).rows().collect() == [(10, *RENT)]
+
+
 def test_with_equal_nulls_a_reload_adds_nothing(spark, store):
     intake = batch_intake(batches(spark, [RENT, UNKNOWN]))
     assert [loads.load(store, BANK, intake, nulls_equal=True).rows().count() for _ in range(2)] == [2, 2]
@@ -139,16 +162,16 @@ def test_a_reconciliation_publishes_pairs_and_open_lines(spark, store):
     assert bag(published.read(reconcile.OPEN_LINES).select("side", "id")) == bag([("bank", 2), ("client", 1)])
 
 
-def test_worded_dates_foretell_which_sheets_the_worded_rules_load(spark, store):
+def test_worded_dates_foretell_which_sheets_the_worded_rules_load(spark, tmp_path):
     saved = bank_sheet(1, ("March 3rd, 2024", "A", "1"), ("2024-03-04", "B", "2"))
     lost = bank_sheet(2, ("4 July 2024", "C", "3"), ("soon", "D", "4"))
-    bank = frame(spark, saved + lost, "bank_sheet_rows")
-    client = frame(spark, sheet(3, ["Amount", "Description", "Date"], ["1", "E"]), "client_sheet_rows")
-    assert sorted(worded_dates(bank, client).collect()) == [
+    client = sheet(3, ["Amount", "Description", "Date"], ["1", "E"])
+    data_dir = write_tables(tmp_path, bank_sheet_rows=saved + lost, client_sheet_rows=client)
+    assert sorted(cleaning.free_form_dates(spark, data_dir).collect()) == [
         ("bank", 1, 2, "March 3rd, 2024", "2024-03-03", True),
         ("bank", 2, 2, "4 July 2024", "2024-07-04", False),
         ("bank", 2, 3, "soon", None, False),
         ("client", 3, 1, None, None, False),
     ]
-    loaded = loads.load_bank_sheets(store, bank, WORDED).rows()
+    loaded = loading.bank_load_worded_dates(spark, data_dir)
     assert sorted(loaded.collect()) == [(1, "2024-03-03", "A", 1.0), (2, "2024-03-04", "B", 2.0)]

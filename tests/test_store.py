@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -13,7 +14,7 @@ from tests.support import bag, frame
 from tieout.plans import tables
 from tieout.schemas import BANK, BANK_STAGING, CLIENT, CLIENT_STAGING
 from tieout.storage.folders import Folder
-from tieout.storage.scratch import materialize, scratch_scope
+from tieout.storage.scratch import materialize, scratch_folder, scratch_scope
 from tieout.storage.store import ConflictError
 
 JANUARY, FEBRUARY = (1, "2024-01-05", "ACME", 1.0), (2, "2024-02-05", "ACME", None)
@@ -111,6 +112,13 @@ def test_compaction_rewrites_only_scattered_months(store):
     assert tables.compact_files(store, BANK) == after
 
 
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_only_its_own_is_freed(spark):
     def files_of(rows):
         return [Path(urlparse(uri).path) for uri in rows.inputFiles()]

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.session import task_count
+
 # The most rows, of a few numbers each, that a job asks Spark to broadcast. They are always counted first.
 BROADCAST_ROWS = 1_000_000
 # The most pieces that an input is cut into, however large the cluster.
@@ -26,12 +28,6 @@ SALTS_PER_PIECE = 4
 BLOCK_ROWS = 4096
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide step has on this cluster."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def piece_count(spark: SparkSession) -> int:
     """Into how many equal pieces an input is thought of as cut: enough to give nearly every task some."""
     return min(2 * task_count(spark), MAX_PIECES)

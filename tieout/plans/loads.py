@@ -17,6 +17,8 @@ from tieout.operators.numbering import number_rows
 from tieout.operators.overlap import overlapping, side_by_side
 from tieout.operators.rules import CURRENT, Rules
 from tieout.operators.sheets import CleanedSheets, clean_bank_sheets, clean_client_sheets
+from tieout.operators.skew import BROADCAST_ROWS
+from tieout.operators.small_merge import merge_few_lines
 from tieout.plans.load_log import LoadReport, admit
 from tieout.plans.tables import create_tables
 from tieout.schemas import BANK, CLIENT, Table
@@ -73,8 +75,14 @@ def merged_and_renumbered(
 def write_load(transaction: Transaction, table: Table, intake: Intake, nulls_equal: bool = False) -> LoadReport:
     """Write a load's report and its new table, without publishing them. A missing table is created."""
     report, lines = admit(transaction, table, intake)
-    merged = merged_and_renumbered(transaction.read(table), intake, lines, nulls_equal)
+    stored = transaction.read(table)
+    is_in_order = transaction.current.is_settled(table) and not nulls_equal
+    if is_in_order and report.inserted <= BROADCAST_ROWS < (size := stored.count()):
+        merged = merge_few_lines(stored, size, lines, intake.order)
+    else:
+        merged = merged_and_renumbered(stored, intake, lines, nulls_equal)
     transaction.replace(table, merged.select(*table.columns))
+    transaction.mark_settled(table)
     return report
 
 

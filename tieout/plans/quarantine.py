@@ -44,6 +44,7 @@ def load_with_quarantine(store: Store, rows: DataFrame, rules: Rules = CURRENT)
         _, lines = admit(transaction, CLIENT, intake)
         merged = merged_and_renumbered(transaction.read(CLIENT), intake, lines, origin=SHEET_ORDER)
         transaction.replace(CLIENT, merged.select(*CLIENT.columns))
+        transaction.mark_settled(CLIENT)
         set_aside = transaction.append(QUARANTINE, sheets.bad_rows())
 
         loaded = intake.lines.join(merged.select(*SHEET_ORDER, "id"), list(SHEET_ORDER), "left")

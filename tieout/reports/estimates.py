@@ -11,8 +11,8 @@ from tieout.functions.amounts import is_finite
 from tieout.functions.dates import month_of
 from tieout.operators.dedupe import keyed_lines
 from tieout.operators.sides import both_sides
-from tieout.operators.skew import task_count
 from tieout.schemas import LINE_KEY
+from tieout.session import task_count
 
 # 2**14 hashes per sketch: exact up to that many keys, with a standard error of 0.8% beyond.
 _THETA_SIZE_LOG2 = 14

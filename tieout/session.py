@@ -18,3 +18,18 @@ def get_session(app_name: str = "tieout", local_cores: int | None = None, **sett
     if local_cores is not None:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=settings).getOrCreate()
+
+
+def is_on_one_machine(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a wide step should have: as the session says, but at least one for each core.
+
+    Spark's default of 200 is meant for clusters, so on one machine only a number that was set counts.
+    """
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    chosen = adaptive or spark.conf.get("spark.sql.shuffle.partitions", "1" if is_on_one_machine(spark) else "200")
+    return max(int(chosen), spark.sparkContext.defaultParallelism)

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.session import is_on_one_machine
 from tieout.storage.folders import Folder, TemporaryFolder
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
@@ -16,11 +17,10 @@ _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default
 
 
 def _shared_location(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    location = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if location:
         return location
-    if context.master == "local" or context.master.startswith("local["):
+    if is_on_one_machine(spark):
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
 

@@ -89,12 +89,16 @@ class Snapshot:
         """A text that changes whenever the table does."""
         return hashlib.sha256(json.dumps(self.parts(table)).encode()).hexdigest()
 
+    def is_settled(self, table: Table) -> bool:
+        """Whether the job that last changed the table vouched for unique keys and consecutive ids."""
+        return table in self and self.tables[table.name].get("settled", False)
+
     def is_by_month(self, table: Table) -> bool:
         return all(part["month"] for part in self.parts(table))
 
     def read(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of some months. A table that does not exist yet is empty."""
-        parts = [part for part in self.parts(table) if months is None or part["month"] in (None, *months)]
+        parts = [part for part in self.parts(table) if months is None or not part["month"] or part["month"] in months]
         rows = _scan(self.spark, table.schema, [part["path"] for part in parts])
         if months is None or self.is_by_month(table):
             return rows
@@ -174,8 +178,10 @@ class Transaction:
         tables, progress = snapshot.tables | self._tables, snapshot.progress | self._progress
         return Snapshot(self.spark, snapshot.version + 1, tables, progress)
 
-    def _parts(self, table: Table) -> list[dict]:
-        return self._applied_to(self.base).parts(table)
+    @property
+    def current(self) -> Snapshot:
+        """The store as it would stand with the changes so far."""
+        return self._applied_to(self.base)
 
     def _set(self, table: Table, parts: list[dict]) -> None:
         self._tables[table.name] = {"schema": table.schema.jsonValue(), "dated_by": table.dated_by, "parts": parts}
@@ -194,17 +200,17 @@ class Transaction:
     def read(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
         """Read a table, this transaction's own changes included."""
         self._read.add(table.name)
-        return self._applied_to(self.base).read(table, months)
+        return self.current.read(table, months)
 
     def replace(self, table: Table, rows: DataFrame, by_month: bool = False) -> DataFrame:
         return self._write(table, rows, [], by_month)
 
     def append(self, table: Table, rows: DataFrame, by_month: bool = False) -> DataFrame:
-        return self._write(table, rows, self._parts(table), by_month)
+        return self._write(table, rows, self.current.parts(table), by_month)
 
     def replace_months(self, table: Table, rows: DataFrame, months: Collection[str]) -> DataFrame:
         """Replace some months of a table that is stored by month. The files of other months stay as they are."""
-        parts = self._parts(table)
+        parts = self.current.parts(table)
         if not all(part["month"] for part in parts):
             raise ValueError(f"{table.name} is not stored by month")
         return self._write(table, rows, [part for part in parts if part["month"] not in months], by_month=True)
@@ -220,12 +226,17 @@ class Transaction:
     def share(self, source: Table, target: Table) -> None:
         """Append to ``target`` the files that this transaction has written for ``source``."""
         published = {part["path"] for part in self.base.parts(source)}
-        self._set(target, self._parts(target) + [part for part in self._parts(source) if part["path"] not in published])
+        written = [part for part in self.current.parts(source) if part["path"] not in published]
+        self._set(target, self.current.parts(target) + written)
 
     def restore(self, table: Table, earlier: Snapshot) -> None:
         """Give a table the content that it had in an earlier version, without copying any of it."""
         self._set(table, earlier.parts(table))
 
+    def mark_settled(self, table: Table) -> None:
+        """Vouch that the table, as just written, has unique keys and consecutive ids. Any change drops the mark."""
+        self._tables[table.name]["settled"] = True
+
     def record_progress(self, stream: str, position: int) -> None:
         self._progress[stream] = position
 

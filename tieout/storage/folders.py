@@ -23,11 +23,15 @@ class Folder:
         """A location inside the folder that no other writer will choose."""
         return f"{self.uri}/{prefix}-{uuid.uuid4().hex}"
 
+    def create(self) -> None:
+        """Create this folder unless it exists."""
+        self._fs.mkdirs(self._path)
+
     def new_folder(self, prefix: str) -> Folder:
         """Create an empty folder inside this one."""
-        path = self.unused_path(prefix)
-        self._fs.mkdirs(self._make_path(path))
-        return Folder(self._spark, path)
+        folder = Folder(self._spark, self.unused_path(prefix))
+        folder.create()
+        return folder
 
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._make_path(self._path, name))
@@ -64,7 +68,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, parent: Folder, prefix: str):
         super().__init__(parent._spark, parent.unused_path(prefix))
-        self._fs.mkdirs(self._path)
+        self.create()
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:

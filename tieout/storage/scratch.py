@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.session import is_on_one_machine
 from tieout.storage.folders import Folder, TemporaryFolder
 
+# With this setting Spark deletes a query's shuffle files when it ends, not at some later garbage collection.
+_PROMPT_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -59,3 +62,28 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = (_scope.get() or scratch_folder(spark)).unused_path("step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on inside the block, unless the session has a value for it already."""
+    if spark.conf.get(_PROMPT_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_PROMPT_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PROMPT_SHUFFLE_CLEANUP)
+
+
+def materialize_step(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what ``build`` returns, and free the scratch tables and shuffle files that it took to get there.
+
+    A job of many steps then needs the disk of its largest step, not that of all together.
+    """
+    path = (_scope.get() or scratch_folder(spark)).unused_path("step")
+    with scratch_scope(spark), _prompt_shuffle_cleanup(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

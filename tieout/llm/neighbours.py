@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import group_offsets, lists, offsets_of, owners, ranges
-from tieout.llm.pruned_graph import NONE, GraphShape, batch_size, beam_search, build_graph, lift
+from tieout.llm.pruned_graph import NONE, GraphShape, as_points, batch_size, beam_search, build_graph
 from tieout.operators.skew import spread
 from tieout.storage.scratch import materialize, materialize_step
 
@@ -52,7 +52,7 @@ def _index_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:
     """One node for each different vector, with the ascending ids of all rows that have it."""
     vectors, node, copies = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True, return_counts=True)
     vec_ids, numbers = rows["vec_id"].to_numpy(), np.arange(len(vectors) + 1, dtype=np.int32)
-    edges, entries = build_graph(lift(vectors), shape)
+    edges, entries = build_graph(as_points(vectors), shape)
     columns = {
         "dimensions": rows["dimensions"][: len(vectors)],
         "shard": rows["shard"][: len(vectors)],
@@ -86,13 +86,12 @@ def _search_shard(shard: pa.Table, queries: pa.Table, k: int, beam: int | None)
         return found[0]
     shard = shard.sort_by("node")
     vectors, edges, vec_ids = _matrix(shard["vector"]), _matrix(shard["edges"]), shard["vec_ids"].combine_chunks()
-    points, entries = lift(vectors), np.flatnonzero(shard["entry"].to_numpy()).astype(np.int32)
+    points, entries = as_points(vectors), np.flatnonzero(shard["entry"].to_numpy()).astype(np.int32)
     for first in range(0, len(queries), batch_size(points)):
         batch = queries.slice(first, batch_size(points))
         wanted = _matrix(batch["vector"])
         if beam:
-            directions = np.pad(wanted / np.abs(wanted).max(axis=1, keepdims=True), [(0, 0), (0, 1)])
-            nodes, _ = beam_search(points, edges, entries, directions.astype(np.float32), beam)
+            nodes, _ = beam_search(points, edges, entries, as_points(wanted, axis=1), beam)
         else:
             nodes = np.tile(np.arange(len(vectors)), (len(batch), 1))
         # Summing each product in the same order gives equal vectors equal scores in every shard.

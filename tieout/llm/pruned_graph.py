@@ -1,6 +1,7 @@
 """The proximity graph of one shard (Vamana: Subramanya et al., NeurIPS 2019), built and searched in batches.
 
-Points have length 1, so a larger inner product is a smaller distance. Rows of ``edges`` are padded with `NONE`.
+Searches go by inner product, which is no distance: long vectors are near to everything. So candidates are ranked by
+inner product, while pruning goes by the distance between directions. Rows of ``edges`` are padded with `NONE`.
 """
 
 from __future__ import annotations
@@ -34,11 +35,13 @@ def batch_size(points: np.ndarray) -> int:
     return int(np.clip(_COMPONENTS_PER_BATCH // points.shape[1], 16, 256))
 
 
-def lift(vectors: np.ndarray) -> np.ndarray:
-    """Scale vectors alike and add a component that gives each length 1. Queries have 0 there, so order is kept."""
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.einsum("ij,ij->i", scaled, scaled)
-    return np.column_stack([scaled / np.sqrt(squares.max()), np.sqrt(1 - squares / squares.max())]).astype(np.float32)
+def as_points(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """Single-precision vectors, scaled alike or each along ``axis`` so that no product overflows."""
+    return (vectors / np.abs(vectors).max(axis, keepdims=True)).astype(np.float32)
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("...i,...i->...", vectors, vectors) + np.finfo(np.float32).tiny)
 
 
 def beam_search(
@@ -75,15 +78,17 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     """Each node's edges: again and again its nearest candidate, which rules out those that it is much closer to."""
     rows, candidates = np.arange(len(nodes)), np.sort(candidates, axis=1)
     usable = (np.diff(candidates, axis=1, prepend=NONE) != 0) & (candidates != nodes[:, None])
-    vectors = points[candidates]
-    distance = np.where(usable, 1 - (vectors @ points[nodes, :, None])[..., 0], np.inf)
-    relaxed = shape.relaxation * (1 - vectors @ np.ascontiguousarray(vectors.transpose(0, 2, 1)))
+    vectors, own = points[candidates], points[nodes]
+    lengths, products = _lengths(vectors), (vectors @ own[:, :, None])[..., 0]
+    directions, distance = vectors / lengths[..., None], 1 - products / lengths / _lengths(own)[:, None]
+    between = 1 - directions @ np.ascontiguousarray(directions.transpose(0, 2, 1))
+    scores = np.where(usable, products, -np.inf)
     kept = np.full((len(nodes), shape.degree), NONE, np.int32)
     for slot in range(shape.degree):
-        nearest = distance.argmin(axis=1)
-        kept[:, slot] = np.where(distance[rows, nearest] < np.inf, candidates[rows, nearest], NONE)
-        distance[relaxed[rows, nearest] < distance] = np.inf
-        distance[rows, nearest] = np.inf
+        nearest = scores.argmax(axis=1)
+        kept[:, slot] = np.where(scores[rows, nearest] > -np.inf, candidates[rows, nearest], NONE)
+        scores[shape.relaxation * between[rows, nearest] < distance] = -np.inf
+        scores[rows, nearest] = -np.inf
     return kept
 
 
@@ -139,7 +144,5 @@ def build_graph(points: np.ndarray, shape: GraphShape) -> tuple[np.ndarray, np.n
     overfull = np.flatnonzero((edges[:, shape.degree :] != NONE).any(axis=1))
     _set_edges(points, edges, overfull, np.empty((len(overfull), 0), np.int32), shape)
 
-    # The longest vectors win most inner products, and have the smallest added component.
-    edges, longest = edges[:, : shape.degree], np.argsort(points[:, -1], kind="stable")[:_ENTRY_POINTS]
-    entries = np.union1d(order[:_ENTRY_POINTS], longest)
+    edges, entries = edges[:, : shape.degree], order[:_ENTRY_POINTS]
     return edges, np.union1d(entries, _unreachable(edges, entries))

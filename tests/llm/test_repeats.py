@@ -53,7 +53,7 @@ def test_planted_and_odd_rows_equal_brute_force(spark):
         *ODD_ROWS,
     ]
     expected = by_counting_windows(rows, 400)
-    assert bag(find_repeats(documents(spark, rows))) == bag(expected)
+    assert bag(find_repeats(documents(spark, rows)).collect()) == bag(expected)
     spans = {doc_id: found for doc_id, _, found, _ in expected}
     assert (spans[1], spans[3], spans[6], spans[7], spans[10]) == ([(1, 401)], [], [(0, 402)], [], [])
 
@@ -66,7 +66,7 @@ def test_texts_of_two_letters_equal_brute_force(strained_spark, length, first_de
     rows += [(100 + number, f"{number}{shared[number % 9 : 40 - number % 13]}é{number}") for number in range(40)]
     docs = documents(strained_spark, rows)
     found = find_repeats(docs, length, first_depth=first_depth, bucket_prefixes=bucket_prefixes)
-    assert bag(found) == bag(by_counting_windows(rows, length))
+    assert bag(found.collect()) == bag(by_counting_windows(rows, length))
 
 
 def test_removal_keeps_characters_whole_and_other_columns(spark):

@@ -99,13 +99,14 @@ def _first_ranks(passages: DataFrame, depth: int, bucket_prefixes: int) -> DataF
 
     if crowded.isEmpty():
         return in_tasks(snippets)
-    prefixes = (
-        materialize(snippets.join(crowded, "bucket", "left_semi"))
+    prefixes = materialize(
+        snippets.join(crowded, "bucket", "left_semi")
         .selectExpr("position", "snippet", "explode(sequence(0, int(size) - 1)) AS skip")
         .selectExpr("position + skip AS position", f"substring(snippet, skip + 1, {depth}) AS prefix")
     )
     ranks = prefixes.groupBy("prefix").agg(F.min("position").alias("rank"), F.count("*").alias("copies"))
-    one_by_one = salted_join(prefixes, ranks.where("copies > 1"), ["prefix"])
+    # These rows compress so well that Spark, going by their size on disk, might broadcast them.
+    one_by_one = salted_join(prefixes, ranks.where("copies > 1").hint("merge"), ["prefix"])
     return in_tasks(snippets.join(crowded, "bucket", "left_anti")).unionByName(
         one_by_one.selectExpr("position", "1L AS size", "rank")
     )

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from tieout.llm.batches import flat_map_texts, identity, whole_text
 from tieout.llm.minimizers import tile_windows
 from tieout.llm.prefix_doubling import SLOT, repeated_stretches
-from tieout.operators.numbering import number_rows
 from tieout.operators.skew import salted_join
 from tieout.storage.scratch import materialize, materialize_step
 
 MIN_BYTES = 400
 _PASSAGE_WINDOWS = SLOT // 2
+_PASSAGES_PER_TASK = 2**23
 
 
 def _merged_spans(spans: DataFrame, key: str) -> DataFrame:
@@ -72,17 +72,29 @@ def _passage_bounds(min_bytes: int) -> str:
     return f"flatten(transform(spans, span -> transform({starts}, start -> struct(start AS start, {size} AS size))))"
 
 
+def _passage_number() -> Column:
+    """Spark's unique row id, with fewer bits for the row so that there is room for the positions of its passage."""
+    row = F.monotonically_increasing_id() % 2**33
+    checked = F.when(row < _PASSAGES_PER_TASK, row).otherwise(F.raise_error("Use more shuffle partitions"))
+    return F.spark_partition_id().cast("long") * _PASSAGES_PER_TASK + checked
+
+
 def _spans_of_passages(occurrences: DataFrame, min_bytes: int, **doubling: int) -> DataFrame:
-    different = occurrences.groupBy("content").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    passages = number_rows(different, ["content"], name="passage")
-    stretches = repeated_stretches(passages, min_bytes, **doubling)
+    place = F.struct("identity", F.col("start").alias("base"))
+    different = occurrences.groupBy("content").agg(
+        F.first("text").alias("text"), F.min(place).alias("place"), F.count("*").alias("copies")
+    )
+    passages = materialize(different.withColumn("passage", _passage_number()))
+    stretches = _merged_spans(repeated_stretches(passages, min_bytes, **doubling), "passage")
+    partly = (
+        stretches.join(passages.where("copies = 1").select("passage", "place.*"), "passage")
+        .select("identity", "base", F.inline("spans"))
+        .selectExpr("identity", "base + start AS start", "base + stop AS stop")
+    )
     # A passage with copies is ranked only for the sake of the others: all of it repeats.
-    single = passages.where("copies = 1").select("passage", "content")
-    partly = _merged_spans(stretches, "passage").join(single, "passage").select("content", F.inline("spans"))
-    wholly = passages.where("copies > 1").selectExpr("content", "0L AS start", "bigint(length(text)) AS stop")
-    places = occurrences.selectExpr("identity", "content", "start AS base")
-    found = salted_join(places, partly.unionByName(wholly), ["content"])
-    return _merged_spans(found.selectExpr("identity", "base + start AS start", "base + stop AS stop"), "identity")
+    copied = salted_join(occurrences.drop("text"), passages.where("copies > 1"), ["content"], "left_semi")
+    wholly = copied.selectExpr("identity", "start", "start + size AS stop")
+    return _merged_spans(partly.unionByName(wholly), "identity")
 
 
 def _with_spans(docs: DataFrame, min_bytes: int, **doubling: int) -> DataFrame:

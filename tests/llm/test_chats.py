@@ -30,14 +30,19 @@ def _read_back(formatted):
 
 def test_fingerprints_select_the_layout(spark):
     messages = [{"content": "Hi", "role": "user", "name": "a"}, {"role": "assistant", "content": "Hello"}]
+    speakers = [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]
     cases = [
         ({"text": "Hi", "role": "user", "meta": {"role": 1}}, "turn", EXCHANGE[:1]),
         ({"role": None, "content": None}, "message", [("", "")]),
         ({"id": 7, "messages": messages}, "messages", EXCHANGE),
         ({"system": "Be brief", "messages": messages}, "messages", [("system", "Be brief"), *EXCHANGE]),
-        ({"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]}, "speakers", EXCHANGE),
+        ({"conversations": speakers}, "speakers", EXCHANGE),
         ({"instruction": "Hi", "input": "", "output": "Hello"}, "instruction", EXCHANGE),
-        ({"instruction": "Add", "input": "1, 2", "output": 3}, "instruction", [("user", "Add\n\n1, 2"), ("assistant", "3")]),
+        (
+            {"instruction": "Add", "input": "1, 2", "output": 3},
+            "instruction",
+            [("user", "Add\n\n1, 2"), ("assistant", "3")],
+        ),
         ({"instruction": "Hi", "response": "Hello"}, "instruction_response", EXCHANGE),
         ({"system": None, "prompt": "Hi", "completion": "Hello"}, "prompt_completion", EXCHANGE),
         ({"prompt": "Hi", "response": "Hello"}, "prompt_response", EXCHANGE),

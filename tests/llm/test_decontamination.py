@@ -53,7 +53,8 @@ def _planted() -> list[tuple]:
 def test_copies_are_found_with_their_true_scores(strained_spark):
     rows = _planted()
     leaks = find_leaks(documents(strained_spark, [*rows, rows[0], *ODD_ROWS]), _benchmark(strained_spark)).collect()
-    expected = [(1, 0), (2, 1), *((doc_id, 2) for doc_id in range(30, 60)), (4, 3), (5, 4), (5, 5), (8, 23), (None, None)]
+    expected = [(1, 0), (2, 1), (4, 3), (5, 4), (5, 5), (8, 23), (None, None)]
+    expected += [(doc_id, 2) for doc_id in range(30, 60)]
     assert bag((leak.doc_id, leak.item_id) for leak in leaks) == bag(expected)
     texts, items = dict(rows), ITEMS | dict(ODD_ITEMS)
     for leak in leaks:

@@ -41,7 +41,8 @@ def test_recall_is_at_least_nine_tenths(spark, kind):
     rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
     index, queries = build_index(rows, shard_rows=3000), rows.where("vec_id % 20 = 0")
     truth = true_neighbours(np.arange(len(vectors)), vectors, 20)
-    found = {(row.query_id, row.vec_id): row.score for row in search_index(index, queries, 20, block_rows=200).collect()}
+    hits = search_index(index, queries, 20, block_rows=200).collect()
+    found = {(hit.query_id, hit.vec_id): hit.score for hit in hits}
     assert len(found) == len(truth) and len(found.keys() & truth.keys()) >= 0.9 * len(truth)
     assert all(score == truth.get(pair, score) for pair, score in found.items())
     assert index.selectExpr("sum(size(vec_ids))").first()[0] == len(vectors)

@@ -11,8 +11,10 @@ from tests.llm.test_tokens import library_ids
 from tests.support import arrow_table, bag
 from tieout.storage.scratch import materialize
 
-ITEM, PASSAGE = prose(500, 30), prose(501, 90)
+ITEM, PASSAGE = prose(500, 30), prose(501, 52)
 CLEAN = {number: prose(number, 40 + 5 * number) for number in range(80)}
+# These two share a passage that is too short to be cut.
+CLEAN |= {number: f"{prose(number, 150)} {prose(502, 45)}" for number in (80, 81)}
 # Deliberately corrupted for the test.
 JUNK = {100 + number: "$$$ ".join(prose(100 + number, 60).upper().split()) for number in range(30)}
 OWN = {doc_id: prose(doc_id, 200) for doc_id in (201, 202)}

@@ -48,7 +48,8 @@ def test_license_labels(spark, data_dir, texts):
         words = ascii_words(texts[row.doc_id])
         found = {at: label for label, p in phrases.items() for at in range(len(words)) if words[at : at + len(p)] == p}
         labels = sorted(set(found.values()))
-        assert row[1:6] == (len(words), len(found), min(found, default=None), max(found, default=None), ",".join(labels))
+        first, last = min(found, default=None), max(found, default=None)
+        assert row[1:6] == (len(words), len(found), first, last, ",".join(labels))
         assert set(labels) <= set(row.labels.split(",")) and 0 <= row.score <= 1
 
 
@@ -57,7 +58,8 @@ def test_quality_scores_hold_on_held_out_rows(spark, data_dir, texts):
     rows = queries.quality_scores(spark, data_dir).collect()
     folds = [(doc_id, zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id in texts]
     assert sorted(row[:2] for row in rows) == folds
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.95
+    held_out = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in held_out]) > 0.95
 
 
 def test_repeated_passages(spark, data_dir, texts):
@@ -85,7 +87,8 @@ def test_near_duplicate_groups(spark, data_dir, texts):
     prints = {doc_id: fingerprint_of(text) for doc_id, text in texts.items()}
     component, leaders = components_by_all_pairs(set(prints.values())), {}
     expected = [
-        (doc_id, f"{value % 2**64:016x}", leaders.setdefault(component[value], doc_id)) for doc_id, value in prints.items()
+        (doc_id, f"{value % 2**64:016x}", leaders.setdefault(component[value], doc_id))
+        for doc_id, value in prints.items()
     ]
     assert bag(queries.near_duplicate_groups(spark, data_dir)) == bag(expected)
 

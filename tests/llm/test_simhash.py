@@ -78,7 +78,8 @@ def test_some_mask_ignores_any_few_bits(agreed, bits):
 
 def test_one_row_of_each_group_stays(spark):
     first, second, third = prose(1, 900), prose(2, 50), prose(3, 50)
-    rows = [(7, first), (3, first + " more"), (None, first), (4, second), (4, second), (None, third), (9, None), (8, "")]
+    rows = [(7, first), (3, first + " more"), (None, first), (4, second), (4, second), (None, third)]
+    rows += [(9, None), (8, "")]
     expected = [(3, first + " more"), (4, second), (None, third), (8, "")]
     assert bag(drop_near_duplicates(documents(spark, rows))) == bag(with_extras(expected))
 

@@ -26,7 +26,8 @@ from tieout.llm.token_files import TokenFile, read_token_files, write_token_file
 from tieout.llm.token_stream import Encoding
 
 ROWS = [*((3 * number, prose(number, 7 * number)) for number in range(60, 0, -1)), *ODD_ROWS]
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85    　.,!'aSé́Σİ1漢—", "ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\N{EM SPACE}\N{OGHAM SPACE MARK}\N{IDEOGRAPHIC SPACE}.,!'aSéΣİ1漢—"]
+FRAGMENTS += ["\N{MEDIUM MATHEMATICAL SPACE}", "\N{COMBINING ACUTE ACCENT}", "ll", "<|endoftext|>"]
 
 
 @cache
@@ -70,7 +71,9 @@ def test_the_heap_merges_like_rescanning(word, merges):
 
 
 def test_counts_equal_the_library(spark):
-    expected = [(doc_id, len((text or "").encode()), len(library_ids(text, COUNTING_TOKENIZER))) for doc_id, text in ROWS]
+    expected = [
+        (doc_id, len((text or "").encode()), len(library_ids(text, COUNTING_TOKENIZER))) for doc_id, text in ROWS
+    ]
     assert bag(count_tokens(documents(spark, ROWS), tokenizer_file(COUNTING_TOKENIZER))) == bag(expected)
     assert count_tokens(documents(spark, []), tokenizer_file(COUNTING_TOKENIZER)).isEmpty()
 

@@ -7,6 +7,7 @@ once, go through `prefix_doubling`. Hash collisions in the screen cost time and
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
@@ -152,13 +153,21 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, **doubling: int) -
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, only_if: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """The documents, with all their columns, after the spans of `find_repeats` are cut out of their texts.
 
     A character that a span covers only in part stays, so texts remain valid. Documents of which nothing is left
-    go. Those without spans, null and empty ones included, are unchanged.
+    go. Those without spans, null and empty ones included, are unchanged. With ``only_if``, a span is cut only if
+    that condition holds of its text.
     """
-    rows = _with_spans(docs, min_bytes).withColumn("spans", F.transform("spans", _whole_characters))
+
+    def is_wanted(span: Column) -> Column:
+        return only_if(_bytes_between(span["start"], span["stop"]).cast("string"))
+
+    spans = F.filter("spans", is_wanted) if only_if else F.col("spans")
+    rows = _with_spans(docs, min_bytes).withColumn("spans", F.transform(spans, _whole_characters))
     emptied = F.exists("spans", lambda span: span["stop"] - span["start"] == F.length("bytes"))
     text = F.when(F.size("spans") > 0, _text_outside_spans()).otherwise(F.col("doc.text"))
     return rows.where(~emptied).select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")

@@ -9,17 +9,25 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm.decontamination import drop_leaks
 from tieout.llm.quality import keep_good_documents, train_quality_model
 from tieout.llm.queries import pieces_of, training_sequences
-from tieout.llm.repeats import remove_repeats
+from tieout.llm.repeats import MIN_BYTES, remove_repeats
 from tieout.llm.simhash import drop_near_duplicates
 from tieout.llm.tables import read_corpus_table, training_labels
 from tieout.storage.scratch import materialize_step
 
+# A repeated passage of more words than this is cut even if they are too short to reach the usual number of bytes.
+PASSAGE_WORDS = 50
+SHORTEST_PASSAGE_BYTES = 200
+
+
+def _is_long(passage: Column) -> Column:
+    return (F.octet_length(passage) >= MIN_BYTES) | (F.regexp_count(passage, F.lit(r"\S+")) > PASSAGE_WORDS)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labelled documents and drop those that the model rejects. Without labels all stay."""
@@ -33,7 +41,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long passages that occur twice, drop documents that this empties, and bring ``n_chars`` up to date."""
-    cut = remove_repeats(docs)
+    cut = remove_repeats(docs, SHORTEST_PASSAGE_BYTES, only_if=_is_long)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in cut.columns else cut
 
 

@@ -75,6 +75,15 @@ def xlsx_file(from_1904: bool = False, **sheets: list[list]) -> bytes:
     return content.getvalue()
 
 
+def with_damaged_lzma_members(workbook: bytes) -> bytes:
+    """The workbook packed with LZMA, and then deliberately corrupted for the test."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(workbook)) as source, zipfile.ZipFile(content, "w", zipfile.ZIP_LZMA) as archive:
+        for name in source.namelist():
+            archive.writestr(name, source.read(name))
+    return content.getvalue().replace(b"\x05\x00\x5d", b"\x05\x00\xff")
+
+
 def csv_file(grid: list[list], **dialect) -> bytes:
     text = io.StringIO()
     csv.writer(text, **dialect).writerows(row or [""] for row in grid)

@@ -6,11 +6,10 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from string import ascii_uppercase, digits
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from xml.etree.ElementTree import Element, fromstring, iterparse
 
 MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 
@@ -19,8 +18,7 @@ _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(45, 48)])
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 _DATE_FORMAT_LETTER = re.compile("[dmyhsDMYHS]")
 
-# What the zip and XML libraries, or a lookup in a malformed part, raise for a damaged file.
-DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, OSError, LookupError, ValueError, RuntimeError)
+_LAST_SECOND = datetime.max.replace(microsecond=0)
 
 # A cell is its kind and its text. A row is the texts and the kinds of its cells, with None for an empty one.
 Cell = tuple[str, str]
@@ -46,7 +44,7 @@ def _column_number(letters: str) -> int:
 
 
 class Workbook:
-    """An opened xlsx file. Opening or reading a damaged one raises one of `DAMAGE`."""
+    """An opened xlsx file. Opening or reading a damaged one may raise almost any exception."""
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
@@ -116,7 +114,7 @@ class Workbook:
         if stored_as == "b":
             return "boolean", str(content.strip() in ("1", "true"))
         if stored_as == "d":
-            moment = datetime.fromisoformat(content).replace(tzinfo=None) + timedelta(seconds=0.5)
+            moment = min(datetime.fromisoformat(content).replace(tzinfo=None), _LAST_SECOND) + timedelta(seconds=0.5)
             return "date", moment.isoformat(" ", "seconds")
         if stored_as != "n":
             return "text", content
@@ -145,8 +143,9 @@ class Workbook:
 
 
 def sheet_rows(content: bytes | None, sheet_name: str | None) -> Iterator[tuple]:
-    """(position, texts, kinds, problem) for each row of a sheet down to its last value, blank rows included.
+    """(position, texts, kinds, problem) for the rows of a sheet that hold a value, and the first of each gap between.
 
+    One blank row is enough for a load to reject the sheet, so a stray cell far down does not cost a million.
     Without a name the first sheet is read. There is always a row 0, to carry the problem of an unusable file.
     """
     rows, problem = {}, None
@@ -157,7 +156,10 @@ def sheet_rows(content: bytes | None, sheet_name: str | None) -> Iterator[tuple]
             rows = workbook.rows(name)
         else:
             problem = "missing_sheet"
-    except DAMAGE:
+    except MemoryError:
+        raise
+    except Exception:
+        # Each decompressor and parser has errors of its own, and none of them may stop the other files.
         problem = "unreadable"
-    for row_pos in range(max(rows, default=0) + 1):
+    for row_pos in sorted({0, *rows, *(row + 1 for row in sorted({0, *rows})[:-1])}):
         yield row_pos, *rows.get(row_pos, ([], [])), problem

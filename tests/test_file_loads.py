@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.awkward_tables import AwkwardTables
-from tests.file_builders import csv_file, xlsx_file
+from tests.file_builders import RawCell, csv_file, with_damaged_lzma_members, xlsx_file
 from tests.support import CLOSE, OPEN, difference, sheet, sql_result, table_rows, write_files, write_tables
 from tieout.plans.load_log import load_log
 from tieout.plans.loads import load_summary, run_loads
@@ -37,6 +37,9 @@ def test_typed_cells_rejections_and_counts(store, tmp_path):
         "7.xlsx": xlsx_file(Other=[["a"]]),
         "8.xlsx": b"",
         "9.xlsx": bank_workbook(),
+        "10.xlsx": with_damaged_lzma_members(bank_workbook()),
+        "11.xlsx": bank_workbook([RawCell('t="d"><v>9999-12-31T23:59:59.999</v>'), None, "a", 1]),
+        "_12.xlsx": bank_workbook(),
     }
     client_files = {
         "1.xlsx": xlsx_file(Sheet1=[CLIENT_HEADER, [DAY, 77, False, DAY], [DAY, True, None, " "]]),
@@ -62,8 +65,11 @@ def test_typed_cells_rejections_and_counts(store, tmp_path):
         "6.xlsx": "no_markers",
         "7.xlsx": "missing_sheet",
         "8.xlsx": "unreadable",
+        "10.xlsx": "unreadable",
+        "11.xlsx": "bad_date",
+        "_12.xlsx": "hidden_name",
     }
-    assert load_summary(bank).first() == ("bankraw", 9, 6, 4, 3, 1, 3)
+    assert load_summary(bank).first() == ("bankraw", 12, 9, 4, 3, 1, 3)
     assert load_summary(client).first() == ("clientraw", 2, 1, 2, 2, 1, 2)
     assert bank.snapshot.version < client.snapshot.version
     assert all(table in client.snapshot for table in LEDGER_TABLES)

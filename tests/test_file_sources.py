@@ -9,10 +9,11 @@ from random import Random
 
 import pytest
 
-from tests.file_builders import RawCell, csv_file, xlsx_file
+from tests.file_builders import RawCell, csv_file, with_damaged_lzma_members, xlsx_file
 from tests.support import bag, frame, table_rows, write_files
 from tieout.operators.skew import LIGHT_ROWS_SETTING
 from tieout.plans import landing
+from tieout.sources import files as file_source
 from tieout.sources import xlsx
 from tieout.sources.csv_exports import csv_rows, read_exports
 from tieout.sources.files import Inbox
@@ -57,6 +58,7 @@ def test_workbook_round_trip(spark, from_1904):
         ('s="2"><v>45000.9999999</v>', "date", "2023-03-16 00:00:00"),
         ('s="1"><v>1</v>', "date", "1900-01-01 00:00:00"),
         ('t="d"><v>2024-01-05T10:00:00</v>', "date", "2024-01-05 10:00:00"),
+        ('t="d"><v>9999-12-31T23:59:59.999</v>', "date", "9999-12-31 23:59:59"),
         ('s="3"><v>45000</v>', "number", "45000"),
         ('t="e"><v>#N/A</v>', None, None),
         ('t="inlineStr"><is><t></t></is>', None, None),
@@ -68,6 +70,11 @@ def test_kinds_of_cell(xml, kind, value):
     assert bag(xlsx.sheet_rows(content, None)) == bag([(0, [value, "end"], [kind, "text"], None)])
 
 
+def test_a_stray_cell_far_down_costs_one_blank_row():
+    content = xlsx_file(Lines=[[], ["a"], *[[]] * 100_000, ["stray"]])
+    assert [row[:2] for row in xlsx.sheet_rows(content, None)] == [(0, []), (1, ["a"]), (2, []), (100_002, ["stray"])]
+
+
 def test_no_damage_to_a_workbook_raises():
     random, content = Random(2), xlsx_file(Lines=[["a", 1, datetime(2024, 1, 5)]])
     for _ in range(3000):
@@ -78,10 +85,11 @@ def test_no_damage_to_a_workbook_raises():
 
 def test_landing_reports_the_workbooks_it_skips(store, tmp_path):
     good = xlsx_file(Lines=[["a"]])
-    published = landing.land_workbooks(store, inbox(tmp_path, good, good[:-30], b"", xlsx_file(lines=[["a"]])))
+    contents = good, good[:-30], b"", xlsx_file(lines=[["a"]]), with_damaged_lzma_members(good)
+    published = landing.land_workbooks(store, inbox(tmp_path, *contents))
     assert bag(published.read(landing.WORKBOOK_CELLS)) == bag([(1, 0, 0, "text", "a")])
     skipped = published.read(landing.skipped_files(landing.WORKBOOK_CELLS)).select("file_id", "problem")
-    assert bag(skipped) == bag([(2, "unreadable"), (3, "unreadable"), (4, "missing_sheet")])
+    assert bag(skipped) == bag([(2, "unreadable"), (3, "unreadable"), (4, "missing_sheet"), (5, "unreadable")])
 
 
 def test_csv_round_trip_whatever_the_line_ends_quoting_and_byte_order_mark(spark):
@@ -143,7 +151,22 @@ def test_landing_reports_the_exports_it_skips(store, tmp_path):
     assert skipped == {2: "unreadable", 3: "unreadable", 4: "unreadable", 5: "empty", 6: "empty"}
 
 
-def test_inbox_takes_files_in_order_of_path_and_keeps_empty_ones(spark, tmp_path):
+def test_landing_twice_keeps_origins_apart_and_reports_hidden_names(store, tmp_path):
+    landing.land_csv_exports(store, Inbox(write_files(tmp_path / "first", {"jan.csv": b"a", "_SUCCESS": b""})))
+    write_files(tmp_path / "second", {"_feb.csv": b"b", "mar 10.csv": b"d", "mar 9.csv": b"c"})
+    write_files(tmp_path / "second" / "nested", {".apr.csv": b"e"})
+    published = landing.land_csv_exports(store, Inbox(str(tmp_path / "second")))
+    assert bag(published.read(landing.CSV_RECORDS)) == bag([(1, 0, ["a"]), (3, 0, ["c"]), (4, 0, ["d"])])
+    paths = sorted(published.read(landing.landed_files(landing.CSV_RECORDS)).collect())
+    names = [path.rpartition("/")[2] for _, path in paths]
+    assert names == ["jan.csv", "_feb.csv", "mar 9.csv", "mar 10.csv", ".apr.csv"]
+    skipped = published.read(landing.skipped_files(landing.CSV_RECORDS)).select("file_id", "problem")
+    assert bag(skipped) == bag([(2, "hidden_name"), (5, "hidden_name")])
+
+
+@pytest.mark.parametrize("broadcast_files", [0, 100])
+def test_inbox_takes_files_in_order_of_path_and_keeps_empty_ones(spark, tmp_path, monkeypatch, broadcast_files):
+    monkeypatch.setattr(file_source, "BROADCAST_FILES", broadcast_files)
     (tmp_path / "late").mkdir()
     for name, content in {"b 100%.csv": b"2", "a+é.csv": b"1", "c.csv": b"", "late/a.csv": b"4"}.items():
         (tmp_path / name).write_bytes(content)

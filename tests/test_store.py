@@ -13,9 +13,10 @@ from pyspark.errors import PySparkException
 from tests.support import bag, frame
 from tieout.plans import tables
 from tieout.schemas import BANK, BANK_STAGING, CLIENT, CLIENT_STAGING
+from tieout.storage import folders
 from tieout.storage.folders import Folder
-from tieout.storage.scratch import materialize, scratch_folder, scratch_scope
-from tieout.storage.store import ConflictError
+from tieout.storage.scratch import materialize, materialize_step, scratch_folder, scratch_scope
+from tieout.storage.store import ConflictError, Store, UnsafeFileSystem
 
 JANUARY, FEBRUARY = (1, "2024-01-05", "ACME", 1.0), (2, "2024-02-05", "ACME", None)
 
@@ -66,6 +67,14 @@ def test_exactly_one_of_many_writers_creates_a_file(spark, tmp_path):
     assert folder.read_text("version") == str(won.index(True))
 
 
+def test_a_file_system_without_atomic_creation_needs_a_single_writer(spark, store, monkeypatch):
+    monkeypatch.setattr(folders, "_ATOMIC_SCHEMES", ("hdfs",))
+    with pytest.raises(UnsafeFileSystem):
+        append(store, BANK, JANUARY)
+    append(Store(spark, store.folder.uri, single_writer=True), BANK, JANUARY)
+    assert store.read(BANK).collect() == [JANUARY]
+
+
 def test_rows_of_the_wrong_type_are_refused(spark, store):
     rows = frame(spark, [JANUARY], "bankraw").selectExpr("id", "date", "string(amount) AS amount")
     with pytest.raises(TypeError, match="description, amount"):
@@ -126,6 +135,13 @@ def test_scratch_lies_in_the_checkpoint_folder_and_only_its_own_is_freed(spark):
     lasting = files_of(materialize(spark.range(10)))
     with scratch_scope(spark):
         passing = files_of(materialize(spark.range(10)))
+
+    def step():
+        inner = materialize(spark.range(10))
+        passing.extend(files_of(inner))
+        return inner
+
+    lasting += files_of(materialize_step(spark, step))
     assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in lasting + passing)
     assert {path.exists() for path in lasting} == {True}
     assert {path.exists() for path in passing} == {False}

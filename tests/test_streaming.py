@@ -11,10 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.file_builders import xlsx_file
+from tests.file_builders import with_damaged_lzma_members, xlsx_file
 from tests.support import CLOSE, OPEN, arrow_table, bag, sql_result, table_rows, write_files, write_tables
-from tieout.operators.sides import SIDES, both_sides
+from tieout.operators.sides import both_sides
 from tieout.plans.load_log import load_log
+from tieout.plans.loads import run_loads
+from tieout.plans.tables import compact_files
 from tieout.queries import loading, streaming, streaming_sql
 from tieout.queries.workspace import private_store
 from tieout.schemas import BANK
@@ -88,29 +90,40 @@ def test_a_late_bad_date_takes_its_batch_back_and_restores_what_it_replaced(spar
     assert store.read(REFUSED).collect() == [(7, 2)]
 
 
-def test_watched_folders_rank_files_by_number_and_not_by_arrival(spark, store, tmp_path):
+def test_a_delivery_rewrites_nothing_until_the_table_is_compacted(spark, tmp_path):
+    stored = [(id_, "2024-01-05", f"line {id_}", 1.0) for id_ in range(50)]
+    store, feed_dir = private_store(spark, write_tables(tmp_path, bankraw=stored), BANK), tmp_path / "feed"
+    deliver(feed_dir, "bank_batches", [(7, 1, datetime(2024, 10, 1), *stored[0][1:])])
+    job = merge_bank_stream(store, stream_table(spark, str(feed_dir), "bank_batches"))
+    before, published = store.snapshot(), job.catch_up()
+    *kept, added = published.parts(MERGED)
+    assert kept == before.parts(MERGED) and spark.read.parquet(added["path"]).count() == 1
+    (compacted,) = compact_files(store, MERGED).parts(MERGED)
+    assert bag(store.read(MERGED)) == bag(published.read(MERGED))
+    assert spark.read.parquet(compacted["path"]).count() == 50
+
+
+def test_watched_folders_give_the_lines_of_one_load_whatever_arrives_first(spark, store, tmp_path):
     def client_file(coding: str) -> bytes:
         header = ["Date", "Description", "Amount", "Counterpart Coding"]
         return xlsx_file(Sheet1=[header, ["2024-01-05", "RENT", -900, coding], ["2024-01-05", "UNKNOWN", None, coding]])
 
+    def dated(*days: str) -> dict[str, bytes]:
+        return {f"books-2024-{day}.xlsx": client_file(day) for day in days}
+
     bank_file = xlsx_file(Sheet1=[["Date"], [OPEN], ["2024-01-05", None, "RENT", -900], [CLOSE]])
-    write_files(tmp_path / "bank", {"report 1.xlsx": bank_file})
-    write_files(tmp_path / "client", {"books 12.xlsx": client_file("new")})
-    job = load_arriving_files(store, both_sides(*(Inbox(str(tmp_path / side)).watch(spark) for side in SIDES)))
+    bank = Inbox(write_files(tmp_path / "bank", {"report 1.xlsx": bank_file}))
+    client = Inbox(write_files(tmp_path / "client", dated("05-02", "01-31")))
+    job = load_arriving_files(store, both_sides(bank.watch(spark), client.watch(spark)))
     crash(job, after_publishing=True)
-    # The damaged file is made up for the test.
-    late = {"books 3.xlsx": client_file("old"), "books 4.xlsx": b"cut short", "again 12.xlsx": client_file("other")}
-    write_files(tmp_path / "client", late)
+    write_files(tmp_path / "client", dated("03-31", "4-30") | {"late.xlsx": with_damaged_lzma_members(bank_file)})
     published = job.catch_up()
 
-    assert sorted(live_lines(published).select("side", "file_id", "description", "counterpart_coding").collect()) == [
-        ("bank", 1, "RENT", None),
-        ("client", 3, "UNKNOWN", "old"),
-        ("client", 12, "RENT", "new"),
-        ("client", 12, "UNKNOWN", "new"),
-    ]
-    logged = published.read(load_log(LIVE_TABLES["client"])).select("source_id", "status")
-    assert sorted(logged.collect()) == [(3, "ok"), (4, "unreadable"), (12, "ok"), (12, "repeated_id")]
+    loaded = both_sides(*(result.rows() for result in run_loads(store, bank, client))).drop("id")
+    assert bag(live_lines(published).select(*loaded.columns)) == bag(loaded)
+    assert ("client", "2024-01-05", "RENT", -900.0, "05-02", None) in bag(loaded) and loaded.count() == 6
+    logged = published.read(load_log(LIVE_TABLES["client"])).select("status")
+    assert bag(logged) == {("ok",): 4, ("unreadable",): 1}
 
 
 def test_streamed_workbooks_give_the_lines_of_one_load_into_empty_tables(spark, sample_dir, tmp_path):

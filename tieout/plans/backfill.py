@@ -11,18 +11,13 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import moment_literal
 from tieout.operators.batches import batch_intake
-from tieout.plans.load_log import load_log
+from tieout.plans.load_log import outstanding_batches
 from tieout.plans.loads import LoadResult, load, write_load
 from tieout.schemas import Table
 from tieout.storage.scratch import materialize, scratch_scope
 from tieout.storage.store import Snapshot, Store, Transaction
 
 
-def _outstanding(verdicts: DataFrame, logged: DataFrame) -> DataFrame:
-    done = logged.where("source_kind = 'batch'").selectExpr("source_id AS batch_id")
-    return verdicts.join(done, "batch_id", "left_anti")
-
-
 def _last_batch_of_each_commit(backlog: DataFrame, commits: int) -> list[int]:
     """Cut the backlog into about equally long runs of batches."""
     fractions = [index / commits for index in range(1, commits + 1)]
@@ -34,13 +29,14 @@ def pending_commits(store: Store, table: Table, batches: DataFrame, commits: int
     """Write the outstanding batches as that many loads, in order of ``batch_id``, and yield each to be committed.
 
     A batch is outstanding until the table's load log names it. The log is published with the table, so whenever
-    the job stops, the two agree; files that were written but not published belong to no version.
+    the job stops, the two agree; files that were written but not published belong to no version. With no batch
+    outstanding, a table that may still hold older copies gets one load of nothing, which puts it in order.
     """
-    intake = batch_intake(batches)
-    backlog = materialize(_outstanding(intake.verdicts, store.read(load_log(table))))
-    for last_batch in _last_batch_of_each_commit(backlog, commits):
+    intake, published = batch_intake(batches), store.snapshot()
+    backlog = materialize(outstanding_batches(published, table, intake.verdicts))
+    for last_batch in _last_batch_of_each_commit(backlog, commits) or ([] if published.is_settled(table) else [0]):
         transaction = store.begin()
-        due = _outstanding(backlog.where(F.col("batch_id") <= last_batch), transaction.read(load_log(table)))
+        due = outstanding_batches(transaction, table, backlog.where(F.col("batch_id") <= last_batch))
         with scratch_scope(store.spark):
             write_load(transaction, table, replace(intake, verdicts=due))
         yield transaction

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tieout.schemas import FILE_ORIGIN_FIELDS, INT, LONG, STRING, Table, optional, required
 from tieout.sources.csv_exports import read_exports
-from tieout.sources.files import Inbox
+from tieout.sources.files import Inbox, Reader
 from tieout.sources.workbooks import read_workbooks, typed_cells
 from tieout.storage.scratch import materialize
 from tieout.storage.store import Snapshot, Store, Transaction
@@ -20,29 +22,44 @@ WORKBOOK_CELLS = Table(
 )
 CSV_RECORDS = Table("csv_records", (*FILE_ORIGIN_FIELDS, required("cells", ArrayType(STRING))))
 
+_FILE = (required("file_id", LONG), optional("path", STRING))
+
+
+def landed_files(landing: Table) -> Table:
+    """The path of every file that was ever offered to a landing table."""
+    return landing.companion("files", *_FILE)
+
 
 def skipped_files(landing: Table) -> Table:
     """The files that gave a landing table nothing, each with its ``problem``."""
-    file = (required("file_id", LONG), optional("path", STRING))
-    return landing.companion("skipped", *file, required("problem", STRING))
+    return landing.companion("skipped", *_FILE, required("problem", STRING))
 
 
-def _land(store: Store, landing: Table, sheet_rows: DataFrame, shape: Callable[[DataFrame], DataFrame]) -> Snapshot:
+def _land(
+    store: Store, landing: Table, inbox: Inbox, read: Reader, shape: Callable[[DataFrame], DataFrame]
+) -> Snapshot:
+    """Unless the inbox has a listing, its files are numbered above those of earlier runs."""
+
     def land(transaction: Transaction) -> None:
-        rows = materialize(sheet_rows)
+        last_id = transaction.read(landed_files(landing)).agg(F.max("file_id")).first()[0] or 0
+        rows = materialize(read(store.spark, replace(inbox, first_id=max(inbox.first_id, last_id + 1))))
         transaction.append(landing, shape(rows.where("problem IS NULL")))
-        skipped = rows.where("problem IS NOT NULL").selectExpr("sheet_id AS file_id", "path", "problem")
-        transaction.append(skipped_files(landing), skipped)
+        files = rows.where("row_pos = 0").selectExpr("sheet_id AS file_id", "path", "problem")
+        files = transaction.append(landed_files(landing), files)
+        transaction.append(skipped_files(landing), files.where("problem IS NOT NULL"))
 
     return store.transact(land)[0]
 
 
 def land_workbooks(store: Store, inbox: Inbox) -> Snapshot:
     """Append the typed cells of each file's named sheet to `WORKBOOK_CELLS`."""
-    return _land(store, WORKBOOK_CELLS, read_workbooks(store.spark, inbox), typed_cells)
+    return _land(store, WORKBOOK_CELLS, inbox, read_workbooks, typed_cells)
 
 
 def land_csv_exports(store: Store, inbox: Inbox) -> Snapshot:
     """Append the records of each file to `CSV_RECORDS`."""
-    rows = read_exports(store.spark, inbox)
-    return _land(store, CSV_RECORDS, rows, lambda sound: sound.selectExpr("sheet_id AS file_id", "row_pos", "cells"))
+
+    def records(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("sheet_id AS file_id", "row_pos", "cells")
+
+    return _land(store, CSV_RECORDS, inbox, read_exports, records)

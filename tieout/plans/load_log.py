@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import TimestampType
 from tieout.functions.dates import is_storable
 from tieout.operators.intake import OK, Intake
 from tieout.schemas import INT, LONG, STRING, Table, optional, required
-from tieout.storage.store import Transaction
+from tieout.storage.store import Snapshot, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,21 @@ def load_log(table: Table) -> Table:
     )
 
 
+def outstanding_batches(state: Snapshot | Transaction, table: Table, verdicts: DataFrame) -> DataFrame:
+    """The verdicts on the batches that the table's `load_log` does not name yet."""
+    done = state.read(load_log(table)).where("source_kind = 'batch'").selectExpr("source_id AS batch_id")
+    return verdicts.join(done, "batch_id", "left_anti")
+
+
+class Extent(NamedTuple):
+    """Bounds on the source ids and row positions of a load's lines."""
+
+    first_source: int
+    last_source: int
+    first_pos: int
+    last_pos: int
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """What one load was offered. ``inserted`` counts lines before deduplication, so it is not the net change."""
@@ -39,21 +55,25 @@ class LoadReport:
     rejected: int
     inserted: int
     verdicts: DataFrame
+    extent: Extent
 
     def rejections(self) -> DataFrame:
         return self.verdicts.where(F.col("status") != OK)
 
 
 def _record_verdicts(transaction: Transaction, table: Table, intake: Intake) -> LoadReport:
-    totals = Observation()
+    totals, bounds = Observation(), ("min(source_id)", "max(source_id)", "min(first_pos)", "max(last_pos)")
     verdicts = intake.verdicts.withColumnRenamed(intake.source, "source_id").observe(
         totals,
         F.expr("count(*) AS sources"),
         F.expr(f"count(nullif(status, '{OK}')) AS rejected"),
         F.expr("coalesce(sum(inserted), 0) AS inserted"),
+        *(F.expr(f"coalesce({bound}, 0) AS {name}") for name, bound in zip(Extent._fields, bounds)),
     )
     entries = verdicts.withColumns({"source_kind": F.lit(intake.kind), "loaded_at": F.current_timestamp()})
-    report = LoadReport(verdicts=transaction.append(load_log(table), entries), **totals.get)
+    logged, found = transaction.append(load_log(table), entries), dict(totals.get)
+    extent = Extent(*map(found.pop, Extent._fields))
+    report = LoadReport(verdicts=logged, extent=extent, **found)
     log.info(
         "%s: %d lines to insert; %d of %d sources rejected, see %s",
         *(table.name, report.inserted, report.rejected, report.sources, load_log(table).name),

@@ -7,25 +7,25 @@ from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tieout.operators.dedupe import keep_latest
 from tieout.operators.intake import Intake
 from tieout.operators.layouts import BANK_COLUMNS
-from tieout.operators.numbering import number_rows
+from tieout.operators.numbering import largest_id, number_rows
 from tieout.operators.overlap import overlapping, side_by_side
 from tieout.operators.rules import CURRENT, Rules
 from tieout.operators.sheets import CleanedSheets, clean_bank_sheets, clean_client_sheets
 from tieout.operators.skew import BROADCAST_ROWS
 from tieout.operators.small_merge import merge_few_lines
-from tieout.plans.load_log import LoadReport, admit
+from tieout.plans.load_log import Extent, LoadReport, admit
 from tieout.plans.tables import create_tables
 from tieout.schemas import BANK, CLIENT, Table
 from tieout.sources.files import Decoder, Inbox, Reader
 from tieout.sources.workbooks import read_workbooks, workbook_rows
 from tieout.storage.scratch import materialize, scratch_scope
-from tieout.storage.store import Snapshot, Store, Transaction
+from tieout.storage.store import Snapshot, Store, TableSize, Transaction
 
 _LARGEST_ID = 2**63 - 1
 
@@ -43,46 +43,56 @@ class LoadResult:
         return self.snapshot.read(self.table)
 
 
-def _order_of_arrival(stored: DataFrame, intake: Intake) -> tuple[int, Column, list[str]]:
-    """The largest stored id, a provisional id above it for incoming lines, and the columns that then rank all rows.
+def _order_of_arrival(last_id: int, intake: Intake, extent: Extent) -> tuple[Column, list[str]]:
+    """A provisional id above the stored ones for incoming lines, and the columns that then rank all rows.
 
     Where source and position fit into that id it ranks them alone, which lets Spark hash bank lines instead of
     sorting them.
     """
-    bounds = ("max(id)", f"min({intake.source})", f"max({intake.source})", "min(row_pos)", "max(row_pos)")
-    found = stored.unionByName(intake.lines, allowMissingColumns=True).selectExpr(*bounds).collect()[0]
-    last_id, first_source, last_source, first_pos, last_pos = (bound or 0 for bound in found)
+    first_source, last_source, first_pos, last_pos = extent
     span = last_pos - first_pos + 1
     if intake.ranked_by or abs(last_id) + (last_source - first_source + 1) * span >= _LARGEST_ID:
-        return last_id, F.lit(_LARGEST_ID), ["id", *intake.order]
+        return F.lit(_LARGEST_ID), ["id", *intake.order]
     turn, place = F.col(intake.source) - first_source, F.col("row_pos").cast("long") - first_pos
-    return last_id, last_id + 1 + turn * span + place, ["id"]
+    return last_id + 1 + turn * span + place, ["id"]
 
 
 def merged_and_renumbered(
-    stored: DataFrame, intake: Intake, lines: DataFrame, nulls_equal: bool = False, origin: Sequence[str] = ()
+    stored: DataFrame,
+    intake: Intake,
+    lines: DataFrame,
+    extent: Extent,
+    last_id: int,
+    nulls_equal: bool = False,
+    origin: Sequence[str] = (),
 ) -> DataFrame:
     """The next content of a table, from the accepted ``lines`` of an intake, which keep their ``origin`` columns.
 
     However many sheets or batches the lines come from, this takes one shuffle by key and one sort.
     """
-    last_id, provisional_id, arrival = _order_of_arrival(stored, intake)
+    provisional_id, arrival = _order_of_arrival(last_id, intake, extent)
     rows = stored.unionByName(lines.withColumn("id", provisional_id), allowMissingColumns=True)
     needed = dict.fromkeys([*stored.columns, *arrival, *origin])
     return number_rows(keep_latest(rows.select(*needed), arrival, nulls_equal), arrival, start=last_id + 1)
 
 
+def replace_settled(transaction: Transaction, table: Table, merged: DataFrame) -> None:
+    """Write a merged table, and note its size and largest id so that the next load need not scan for them."""
+    written, size = Observation(), (F.expr("count(*) AS rows"), F.expr("coalesce(max(id), 0) AS last_id"))
+    transaction.replace(table, merged.select(*table.columns).observe(written, *size))
+    transaction.mark_settled(table, TableSize(**written.get))
+
+
 def write_load(transaction: Transaction, table: Table, intake: Intake, nulls_equal: bool = False) -> LoadReport:
     """Write a load's report and its new table, without publishing them. A missing table is created."""
     report, lines = admit(transaction, table, intake)
-    stored = transaction.read(table)
-    is_in_order = transaction.current.is_settled(table) and not nulls_equal
-    if is_in_order and report.inserted <= BROADCAST_ROWS < (size := stored.count()):
-        merged = merge_few_lines(stored, size, lines, intake.order)
+    stored, settled = transaction.read(table), transaction.current.settled_size(table)
+    if settled and not nulls_equal and report.inserted <= BROADCAST_ROWS < settled.rows:
+        merged = merge_few_lines(stored, settled.rows, lines, intake.order)
     else:
-        merged = merged_and_renumbered(stored, intake, lines, nulls_equal)
-    transaction.replace(table, merged.select(*table.columns))
-    transaction.mark_settled(table)
+        last_id = settled.last_id if settled else largest_id(stored)
+        merged = merged_and_renumbered(stored, intake, lines, report.extent, last_id, nulls_equal)
+    replace_settled(transaction, table, merged)
     return report
 
 
@@ -164,23 +174,24 @@ def load_client_files(
 
 def run_loads(
     store: Store,
-    bank: Inbox,
-    client: Inbox,
+    bank: Inbox | None,
+    client: Inbox | None,
     read: Reader = read_workbooks,
     rules: Rules = CURRENT,
     bank_columns: Sequence[str] = BANK_COLUMNS,
 ) -> list[LoadResult]:
-    """The entry point: create missing tables, load the bank's files, then the client's.
+    """The entry point: create missing tables, load the bank's files, then the client's. Either inbox may be None.
 
     The two loads are published separately, so a failure on the client side leaves the bank load in place.
     """
     create_tables(store)
     clean_bank = partial(clean_bank_sheets, rules=rules, columns=bank_columns)
     clean_client = partial(clean_client_sheets, rules=rules)
-    intakes = {
-        BANK: lambda: file_intake(read(store.spark, bank), clean_bank),
-        CLIENT: lambda: file_intake(read(store.spark, client), clean_client),
-    }
+    intakes = {}
+    if bank is not None:
+        intakes[BANK] = lambda: file_intake(read(store.spark, bank), clean_bank)
+    if client is not None:
+        intakes[CLIENT] = lambda: file_intake(read(store.spark, client), clean_client)
     return load_in_turn(store, intakes)
 
 

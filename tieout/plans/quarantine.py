@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tieout.operators.intake import OK, Intake
+from tieout.operators.numbering import largest_id
 from tieout.operators.rules import CURRENT, Rules
 from tieout.operators.sheets import SHEET_ORDER, CleanedSheets, clean_client_sheets
 from tieout.operators.skew import extent
 from tieout.plans.load_log import admit
-from tieout.plans.loads import merged_and_renumbered
+from tieout.plans.loads import merged_and_renumbered, replace_settled
 from tieout.schemas import CLIENT, LONG, SHEET_ORIGIN_FIELDS, STRING, optional, required
 from tieout.storage.store import Snapshot, Store, Transaction
 
@@ -41,10 +42,9 @@ def load_with_quarantine(store: Store, rows: DataFrame, rules: Rules = CURRENT)
     def load_rows(transaction: Transaction) -> None:
         sheets = clean_client_sheets(rows, rules)
         intake = _row_by_row(sheets)
-        _, lines = admit(transaction, CLIENT, intake)
-        merged = merged_and_renumbered(transaction.read(CLIENT), intake, lines, origin=SHEET_ORDER)
-        transaction.replace(CLIENT, merged.select(*CLIENT.columns))
-        transaction.mark_settled(CLIENT)
+        (report, lines), stored = admit(transaction, CLIENT, intake), transaction.read(CLIENT)
+        merged = merged_and_renumbered(stored, intake, lines, report.extent, largest_id(stored), origin=SHEET_ORDER)
+        replace_settled(transaction, CLIENT, merged)
         set_aside = transaction.append(QUARANTINE, sheets.bad_rows())
 
         loaded = intake.lines.join(merged.select(*SHEET_ORDER, "id"), list(SHEET_ORDER), "left")

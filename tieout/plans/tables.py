@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -79,11 +78,10 @@ def compact_files(store: Store, table: Table) -> Snapshot:
     """Rewrite what many appends have scattered. Of a table stored by month, only such months are rewritten."""
 
     def rewrite(transaction: Transaction) -> None:
-        parts_of_month = Counter(part["month"] for part in transaction.base.parts(table))
         if transaction.base.is_by_month(table):
-            if scattered := [month for month, parts in parts_of_month.items() if parts > 1]:
+            if scattered := transaction.base.scattered_months(table):
                 transaction.replace_months(table, transaction.read(table, scattered), scattered)
-        elif parts_of_month.total() > 1:
+        elif len(transaction.base.parts(table)) > 1:
             transaction.replace(table, transaction.read(table).hint("rebalance"))
 
     return store.transact(rewrite)[0]

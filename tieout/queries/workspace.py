@@ -13,6 +13,6 @@ from tieout.storage.store import Store
 
 def private_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     """A new store that lasts as long as the session and starts with these tables of the data folder."""
-    store = Store(spark, scratch_folder(spark).unused_path("store"))
+    store = Store(spark, scratch_folder(spark).unused_path("store"), single_writer=True)
     adopt_tables(store, {table: table_path(data_dir, table.name) for table in tables})
     return store

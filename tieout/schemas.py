@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, types
@@ -27,11 +28,16 @@ def optional(name: str, data_type: DataType) -> StructField:
 
 @dataclass(frozen=True)
 class Table:
-    """The name and declared columns of a stored table, and the column that decides which month a row is in."""
+    """The name and declared columns of a stored table, and the column that decides which month a row is in.
+
+    A table with a ``fold`` grows by appending folded deliveries, by month. Where several of them share a month,
+    reading folds them together, until compaction does so for good.
+    """
 
     name: str
     fields: tuple[StructField, ...]
     dated_by: str = "date"
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def schema(self) -> StructType:

@@ -1,58 +1,89 @@
-"""Delivered files as rows of ``file_id`` (the load order), ``path``, ``sheet_name`` and ``content``."""
+"""Delivered files as rows of ``file_id``, ``path``, ``sheet_name`` and ``content``.
+
+A file is known by its path. Files load in the order of their paths, with runs of digits compared as numbers, so that
+the newest copy of a line wins whether files are named by date or by serial number.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.operators.numbering import number_rows
 from tieout.operators.skew import salted_join, spread
 from tieout.sources.tables import stream_options
+from tieout.storage.folders import hidden_paths, input_paths
 from tieout.storage.scratch import materialize
 
+# Up to this many paths are sent to the tasks that read the files. With more, the contents are shuffled instead.
+BROADCAST_FILES = 250_000
+# The problem of a file or folder that Spark's readers pass over because of its name.
+HIDDEN_NAME = "hidden_name"
+
+# Both give sheet rows, among them a row 0 for every file, which has its path. A decoder starts from whole files:
+# `workbook_rows` or `csv_rows`. A reader starts from an inbox: `read_workbooks` or `read_exports`.
+Decoder = Callable[[DataFrame], DataFrame]
+Reader = Callable[[SparkSession, "Inbox"], DataFrame]
+
 
 def _place(path: Column | str) -> Column:
     """A path without its scheme, because Spark spells the same location as both ``file:/a`` and ``file:///a``."""
     return F.regexp_replace(path, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "").alias("place")
 
 
-def _listing_by_path(found: DataFrame) -> DataFrame:
-    """Number the names that Spark has listed. A scan would not do, because it passes over empty files."""
-    paths = sorted(unquote(uri) for uri in found.inputFiles())
-    columns = {"file_id": pa.array(range(1, len(paths) + 1), pa.int64()), "path": pa.array(paths, pa.string())}
-    return found.sparkSession.createDataFrame(pa.table(columns))
+def _unescaped(uri: str) -> Column:
+    return F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
+
+
+def _load_order(path: str) -> Column:
+    """A text that sorts as the path should load: its numbers padded with zeros, then the path itself."""
+    padded = F.regexp_replace(F.regexp_replace(_place(path), "[0-9]+", f"{'0' * 20}$0"), "0*([0-9]{20,})", "$1")
+    return F.concat(padded, F.lit("\0"), _place(path)).alias("load_order")
 
 
 @dataclass(frozen=True)
 class ListedFiles:
     """An inbox as it stood at one moment, so that a file which arrives during a load cannot shift any id."""
 
+    location: str
     found: DataFrame
     wanted: DataFrame
+    count: int
+
+    def _contents(self, found: DataFrame) -> DataFrame:
+        contents = found.select(_place("path"), "content")
+        if self.count <= BROADCAST_FILES:
+            return contents.join(F.broadcast(self.wanted), "place").drop("place")
+        return spread(contents, "place").join(self.wanted.hint("shuffle_hash"), "place").drop("place")
+
+    def unread(self) -> DataFrame:
+        """The files that no scan delivers, because they are empty, missing or have a hidden name."""
+        scanned = self.found.select(_place("path")).hint("shuffle_hash")
+        return self.wanted.join(scanned, "place", "left_anti").drop("place")
 
     def contents(self, max_bytes: int | None = None) -> DataFrame:
-        """One row per file, or per file up to a size. An empty or missing one has null ``content``, to be reported."""
-        found, wanted = self.found, self.wanted
-        if max_bytes is not None:
-            wanted = wanted.join(found.where(F.col("length") > max_bytes).select(_place("path")), "place", "left_anti")
-            found = found.where(F.col("length") <= max_bytes)
-        contents = spread(found.select(_place("path"), "content"), "place")
-        return wanted.hint("shuffle_hash").join(contents, "place", "left").drop("place")
-
-    def larger_than(self, size: int) -> list[str]:
-        """The paths of the files with more bytes than this."""
-        return [row[0] for row in self.found.where(F.col("length") > size).select("path").collect()]
-
-    def lines(self, paths: Sequence[str]) -> DataFrame:
-        """Some of the files, split over many tasks: the ``text`` of each line, in order of ``block`` and ``serial``."""
-        not_as_globs = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
-        lines = self.found.sparkSession.read.text(not_as_globs, lineSep="\n").select(
-            _place(F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")),
+        """One row per file, or per file up to a size. The `unread` ones have null ``content``, to be reported."""
+        found = self.found if max_bytes is None else self.found.where(F.col("length") <= max_bytes)
+        return self._contents(found).unionByName(self.unread(), allowMissingColumns=True)
+
+    def decoded(self, decode: Decoder, max_bytes: int | None = None) -> DataFrame:
+        """The sheet rows of the `contents`, made by the tasks that read the files."""
+        is_hidden = F.isnotnull("problem") & F.col("path").rlike(r"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)$")
+        problem = F.when(is_hidden, HIDDEN_NAME).otherwise(F.col("problem"))
+        return decode(self.contents(max_bytes)).withColumn("problem", problem)
+
+    def any_larger_than(self, size: int) -> bool:
+        return not self.found.where(F.col("_metadata.file_size") > size).isEmpty()
+
+    def lines(self, larger_than: int) -> DataFrame:
+        """The files above a size, split over many tasks: each line's ``text``, in order of ``block`` and ``serial``."""
+        texts = self.found.sparkSession.read.text(self.location, lineSep="\n", recursiveFileLookup=True)
+        lines = texts.where(F.col("_metadata.file_size") > larger_than).select(
+            _place(_unescaped("_metadata.file_path")),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("text"),
@@ -64,40 +95,44 @@ class ListedFiles:
 class Inbox:
     """Where deliveries lie: a file, a folder or a glob.
 
-    By default every file is taken, in the order of its path, and ``sheet_name`` is read from each workbook. A
-    ``listing`` of ``file_id``, ``path`` and optionally ``sheet_name`` settles all that file by file instead.
+    By default every file is taken and numbered in load order from ``first_id``, and ``sheet_name`` is read from each
+    workbook. A ``listing`` of ``file_id``, ``path`` and optionally ``sheet_name`` settles all that file by file.
     """
 
     location: str
     sheet_name: str | None = None
     listing: DataFrame | None = None
+    first_id: int = 1
+
+    def _numbered(self, found: DataFrame) -> DataFrame:
+        spark, listed = found.sparkSession, input_paths(found).select(_unescaped("uri").alias("path"))
+        hidden = pa.array(hidden_paths(spark, self.location), pa.string())
+        paths = listed.union(spark.createDataFrame(pa.table({"path": hidden})))
+        ordered = paths.select("path", _load_order("path")).dropDuplicates(["load_order"])
+        return number_rows(ordered, ["load_order"], self.first_id, "file_id")
 
     def files(self, spark: SparkSession) -> ListedFiles:
         """The files that are there now."""
         found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location)
-        listing = self.listing if self.listing is not None else _listing_by_path(found)
+        listing, size = self.listing if self.listing is not None else self._numbered(found), Observation()
         if "sheet_name" not in listing.columns:
             listing = listing.withColumn("sheet_name", F.lit(self.sheet_name).cast("string"))
-        return ListedFiles(found, listing.select("file_id", "path", "sheet_name", _place("path")))
+        wanted = listing.select("file_id", "path", "sheet_name", _place("path"))
+        wanted = materialize(wanted.observe(size, F.count("*").alias("files")))
+        return ListedFiles(self.location, found, wanted, size.get["files"])
 
     def watch(self, spark: SparkSession) -> DataFrame:
-        """The files as a stream, each once. A file has to appear whole, for instance by being moved in.
+        """The files as a stream, each once, but for the `unread`. A file has to appear whole, as by being moved in.
 
-        Order of arrival must not decide which copy of a line wins, so the load order is the delivery number in
-        the name, as in ``export 1042.xlsx``, which must be unique. Files without one rank below all others.
+        Order of arrival must not decide which copy of a line wins, so each file has its ``load_order``. Its
+        ``file_id`` is a hash of its path.
         """
         reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
         schema = "path string, modificationTime timestamp, length long, content binary"
-        number = F.regexp_extract("path", r"([0-9]+)\.[^./]*$", 1).try_cast("long")
         return reader.load(self.location, schema=schema, **stream_options(spark)).select(
-            F.coalesce(number, F.xxhash64("path").bitwiseOR(-(2**63))).alias("file_id"),
+            F.xxhash64(_place("path")).alias("file_id"),
+            _load_order("path"),
             "path",
             F.lit(self.sheet_name).cast("string").alias("sheet_name"),
             "content",
         )
-
-
-# Both give sheet rows, among them a row 0 for every file, which has its path. A decoder starts from whole files:
-# `workbook_rows` or `csv_rows`. A reader starts from an inbox: `read_workbooks` or `read_exports`.
-Decoder = Callable[[DataFrame], DataFrame]
-Reader = Callable[[SparkSession, Inbox], DataFrame]

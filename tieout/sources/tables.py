@@ -14,6 +14,8 @@ INPUT_SCHEMAS = {
     "bankraw": f"id bigint, {_LINE}",
     "clientraw": f"id bigint, {_LINE}, {_LABELS}",
     "clientrawstg": f"id bigint, {_LINE}, {_LABELS}",
+    "account_bank_lines": f"id bigint, account_id bigint, {_LINE}",
+    "account_client_lines": f"id bigint, account_id bigint, {_LINE}, {_LABELS}",
     "bank_batches": f"{_BATCH_ROW}, {_LINE}",
     "client_batches": f"{_BATCH_ROW}, {_LINE}, {_LABELS}",
     "bank_sheet_rows": _SHEET_ROW,

@@ -32,7 +32,7 @@ def workbook_rows(files: DataFrame) -> DataFrame:
 
 def read_workbooks(spark: SparkSession, inbox: Inbox) -> DataFrame:
     """The `workbook_rows` of an inbox."""
-    return workbook_rows(inbox.files(spark).contents())
+    return inbox.files(spark).decoded(workbook_rows)
 
 
 def typed_cells(rows: DataFrame) -> DataFrame:

@@ -3,9 +3,18 @@
 from __future__ import annotations
 
 import os
+import threading
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The file systems on which, of several processes that create the same file, exactly one succeeds.
+_ATOMIC_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs", "swebhdfs")
+# The names that Spark's readers pass over.
+_HIDDEN_NAMES = "{[_.]*,*._COPYING_}"
+
+_renaming = threading.Lock()
 
 
 class Folder:
@@ -19,6 +28,11 @@ class Folder:
         self._path = self._fs.makeQualified(path)
         self.uri: str = self._path.toString()
 
+    @property
+    def creates_atomically(self) -> bool:
+        """Whether `create_once` holds between processes too, not just between the threads of this one."""
+        return self.uri.partition(":")[0] in _ATOMIC_SCHEMES
+
     def unused_path(self, prefix: str) -> str:
         """A location inside the folder that no other writer will choose."""
         return f"{self.uri}/{prefix}-{uuid.uuid4().hex}"
@@ -53,7 +67,8 @@ class Folder:
             stream.close()
         try:
             if self._fs.getScheme() != "file":
-                return self._fs.rename(draft, target)
+                with _renaming:
+                    return not self._fs.exists(target) and self._fs.rename(draft, target)
             # A POSIX rename would replace the target, whereas a hard link refuses to.
             os.link(draft.toUri().getPath(), target.toUri().getPath())
             return True
@@ -74,3 +89,24 @@ class TemporaryFolder(Folder):
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+def input_paths(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a reader. Unlike a scan, this includes empty files.
+
+    The names stay in the JVM, which holds them for the reader anyway.
+    """
+    spark, java = rows.sparkSession, rows.sparkSession._jvm
+    listed = java.scala.runtime.ScalaRunTime.genericWrapArray(rows._jdf.inputFiles())
+    return DataFrame(spark._jsparkSession.createDataset(listed, java.Encoders.STRING()).toDF(), spark).toDF("uri")
+
+
+def hidden_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The files and folders at or below a folder or glob that Spark hides, except its own success marks."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system = hadoop.Path(pattern).getFileSystem(spark._jsc.hadoopConfiguration())
+    while file_system.globStatus(hadoop.Path(pattern)):
+        for hidden in file_system.globStatus(hadoop.Path(pattern), hadoop.GlobFilter(_HIDDEN_NAMES)) or ():
+            if hidden.getPath().getName() != "_SUCCESS":
+                yield hidden.getPath().toString()
+        pattern += "/*"

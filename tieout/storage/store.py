@@ -10,9 +10,10 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,15 @@ class ConflictError(RuntimeError):
     """Another job has published a table that this one worked from."""
 
 
+class UnsafeFileSystem(RuntimeError):
+    """Two writers could both publish one version on this file system."""
+
+
+class TableSize(NamedTuple):
+    rows: int
+    last_id: int
+
+
 def stored_month(date: Column | str = "date") -> Column:
     """The month under which a row is stored. Malformed dates share one, which bounds the number of months."""
     month = F.regexp_substr(month_of(date), F.lit("[0-9]{4}-(?:0[1-9]|1[0-2])"))
@@ -91,25 +101,41 @@ class Snapshot:
 
     def is_settled(self, table: Table) -> bool:
         """Whether the job that last changed the table vouched for unique keys and consecutive ids."""
-        return table in self and self.tables[table.name].get("settled", False)
+        return self.settled_size(table) is not None
+
+    def settled_size(self, table: Table) -> TableSize | None:
+        size = self.tables.get(table.name, {}).get("settled_size")
+        return TableSize(*size) if size else None
 
     def is_by_month(self, table: Table) -> bool:
         return all(part["month"] for part in self.parts(table))
 
+    def scattered_months(self, table: Table) -> set[str]:
+        """The months that lie in more than one part."""
+        return {month for month, parts in Counter(part["month"] for part in self.parts(table)).items() if parts > 1}
+
     def read(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of some months. A table that does not exist yet is empty."""
         parts = [part for part in self.parts(table) if months is None or not part["month"] or part["month"] in months]
-        rows = _scan(self.spark, table.schema, [part["path"] for part in parts])
+        unfolded = self.scattered_months(table) if table.fold else ()
+        rows = _scan(self.spark, table.schema, [part["path"] for part in parts if part["month"] not in unfolded])
+        if to_fold := [part["path"] for part in parts if part["month"] in unfolded]:
+            rows = rows.unionByName(table.fold(_scan(self.spark, table.schema, to_fold)))
         if months is None or self.is_by_month(table):
             return rows
         return rows.where(stored_month(table.dated_by).isin(*months))
 
 
 class Store:
-    """A folder of versioned tables, on a file system that can create a file atomically if it is absent."""
+    """A folder of versioned tables.
+
+    Writing takes a file system that can create a file atomically if it is absent. On any other, such as an object
+    store, the caller has to declare with ``single_writer`` that no other process writes at the same time.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, single_writer: bool = False):
         self.spark = spark
+        self._single_writer = single_writer
         self.folder = Folder(spark, location)
         self._versions = Folder(spark, f"{self.folder.uri}/_versions")
 
@@ -136,6 +162,8 @@ class Store:
         return self.snapshot(version).read(table)
 
     def begin(self, base: Snapshot | None = None) -> Transaction:
+        if not (self._single_writer or self.folder.creates_atomically):
+            raise UnsafeFileSystem(f"{self.folder.uri} can be written only as a store with a single writer")
         return Transaction(self, base or self.snapshot())
 
     def transact(self, work: Callable[[Transaction], T], base: Snapshot | None = None) -> tuple[Snapshot, T]:
@@ -233,9 +261,9 @@ class Transaction:
         """Give a table the content that it had in an earlier version, without copying any of it."""
         self._set(table, earlier.parts(table))
 
-    def mark_settled(self, table: Table) -> None:
+    def mark_settled(self, table: Table, size: TableSize) -> None:
         """Vouch that the table, as just written, has unique keys and consecutive ids. Any change drops the mark."""
-        self._tables[table.name]["settled"] = True
+        self._tables[table.name]["settled_size"] = list(size)
 
     def record_progress(self, stream: str, position: int) -> None:
         self._progress[stream] = position

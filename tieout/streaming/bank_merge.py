@@ -1,5 +1,7 @@
 """Merging a stream of bank batches into a table that holds the newest copy of each line.
 
+A delivery is only appended. Its copies meet the older ones when the table is read, or for good when it is compacted.
+
 The rows of a batch may arrive separately, so a bad date can refuse a batch whose other rows are merged already and
 have pushed older copies out. Every merged row is therefore also kept in a journal, from which the months that
 such a batch touched are built again.
@@ -7,25 +9,30 @@ such a batch touched are built again.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import is_storable
 from tieout.operators.dedupe import keep_latest
 from tieout.operators.skew import salted_join
-from tieout.schemas import BANK, INT, LINE_FIELDS, LONG, optional, required
+from tieout.schemas import BANK, INT, LINE_FIELDS, LONG, Table, optional, required
 from tieout.storage.store import Store, Transaction, stored_months
 from tieout.streaming.jobs import StreamJob
 
-MERGED = BANK.companion(
-    "merged", optional("stored_id", LONG), optional("batch_id", LONG), optional("row_pos", INT), *LINE_FIELDS
+# Stored rows have no batch, and null sorts first, so every streamed row outranks them. A row that is delivered
+# again has the precedence of its first delivery, so the two collapse into one.
+_PRECEDENCE = ("batch_id", "row_pos", "stored_id")
+
+MERGED = Table(
+    f"{BANK.name}_merged",
+    (optional("stored_id", LONG), optional("batch_id", LONG), optional("row_pos", INT), *LINE_FIELDS),
+    fold=partial(keep_latest, order=_PRECEDENCE),
 )
 JOURNAL = MERGED.companion("journal", *MERGED.fields)
 REFUSED = MERGED.companion("refused", required("batch_id", LONG), required("bad_pos", INT))
 
-# Stored rows have no batch, and null sorts first, so every streamed row outranks them.
-_PRECEDENCE = ("batch_id", "row_pos", "stored_id")
-
 
 def _record_refusals(transaction: Transaction, delivery: DataFrame) -> DataFrame:
     """Add to `REFUSED` the batches whose first bad date is in this delivery, and return them."""
@@ -47,17 +54,14 @@ def _retract(transaction: Transaction, batches: DataFrame) -> None:
     if months:
         journal = transaction.read(JOURNAL, months)
         accepted = _not_refused(transaction, journal.where("batch_id IS NOT NULL"))
-        rebuilt = keep_latest(journal.where("batch_id IS NULL").unionByName(accepted), _PRECEDENCE)
+        rebuilt = MERGED.fold(journal.where("batch_id IS NULL").unionByName(accepted))
         transaction.replace_months(MERGED, rebuilt, months)
 
 
 def _merge_delivery(transaction: Transaction, delivery: DataFrame) -> None:
     _retract(transaction, _record_refusals(transaction, delivery))
     lines = transaction.append(JOURNAL, _not_refused(transaction, delivery), by_month=True)
-    months = stored_months(lines)
-    # A row that is delivered again has the precedence of its first delivery, so the two collapse into one.
-    merged = keep_latest(transaction.read(MERGED, months).unionByName(lines), _PRECEDENCE)
-    transaction.replace_months(MERGED, merged, months)
+    transaction.append(MERGED, MERGED.fold(lines), by_month=True)
 
 
 def merge_bank_stream(store: Store, batches: DataFrame) -> StreamJob:

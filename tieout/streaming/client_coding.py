@@ -20,21 +20,9 @@ from tieout.schemas import (
     Table,
     required,
 )
-from tieout.storage.store import Store, Transaction, stored_months
+from tieout.storage.store import Store, Transaction
 from tieout.streaming.jobs import StreamJob
 
-CURRENT_CODING = Table(
-    "current_coding",
-    (
-        required("received_at", MOMENT),
-        *BATCH_ORIGIN_FIELDS,
-        *LINE_FIELDS,
-        *LABEL_FIELDS,
-        required("copies", LONG),
-        required("recoded", BOOLEAN),
-    ),
-)
-
 
 def _combined(summaries: DataFrame) -> DataFrame:
     """Fold the summaries of each key into one. A single row is the summary of itself."""
@@ -48,11 +36,23 @@ def _combined(summaries: DataFrame) -> DataFrame:
     return keys.select(*LINE_KEY, "latest.*", "copies", "recoded")
 
 
+CURRENT_CODING = Table(
+    "current_coding",
+    (
+        required("received_at", MOMENT),
+        *BATCH_ORIGIN_FIELDS,
+        *LINE_FIELDS,
+        *LABEL_FIELDS,
+        required("copies", LONG),
+        required("recoded", BOOLEAN),
+    ),
+    fold=_combined,
+)
+
+
 def _update_codings(transaction: Transaction, delivery: DataFrame) -> None:
-    months = stored_months(delivery)
     fresh = delivery.selectExpr("*", "1L AS copies", "false AS recoded")
-    known = transaction.read(CURRENT_CODING, months)
-    transaction.replace_months(CURRENT_CODING, _combined(known.unionByName(fresh)), months)
+    transaction.append(CURRENT_CODING, _combined(fresh), by_month=True)
 
 
 def follow_client_coding(store: Store, batches: DataFrame) -> StreamJob:

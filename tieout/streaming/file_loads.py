@@ -17,15 +17,20 @@ from tieout.operators.sides import SIDES, both_sides, is_side
 from tieout.operators.skew import spread
 from tieout.plans.load_log import admit, load_log
 from tieout.plans.loads import file_intake
-from tieout.schemas import FILE_ORIGIN_FIELDS, TABLE_OF_SIDE
+from tieout.schemas import FILE_ORIGIN_FIELDS, STRING, TABLE_OF_SIDE, Table, optional
 from tieout.sources.files import Decoder
 from tieout.sources.workbooks import workbook_rows
-from tieout.storage.store import Snapshot, Store, Transaction, stored_months
+from tieout.storage.store import Snapshot, Store, Transaction
 from tieout.streaming.jobs import StreamJob
 
 # A line keeps its origin in place of an id, so that a file which comes late can still be ranked against it.
 LIVE_TABLES = {
-    side: table.companion("live", *FILE_ORIGIN_FIELDS, *table.fields[1:]) for side, table in TABLE_OF_SIDE.items()
+    side: Table(
+        f"{table.name}_live",
+        (*FILE_ORIGIN_FIELDS, *table.fields[1:], optional("load_order", STRING)),
+        fold=partial(keep_latest, order=["load_order", "file_id", "row_pos"]),
+    )
+    for side, table in TABLE_OF_SIDE.items()
 }
 
 
@@ -43,10 +48,11 @@ def _load_delivery(transaction: Transaction, delivery: DataFrame, decode: Decode
         table, files = LIVE_TABLES[side], delivery.where(is_side(side))
         intake = file_intake(decode(spread(files, "file_id")), partial(CLEANER_OF_SIDE[side], rules=rules))
         intake = _with_repeated_ids_rejected(intake, files, transaction.read(load_log(table)))
+        if "load_order" in files.columns:
+            orders = files.selectExpr("file_id AS sheet_id", "load_order").distinct()
+            intake = replace(intake, verdicts=intake.verdicts.join(orders, "sheet_id"), ranked_by=("load_order",))
         lines = admit(transaction, table, intake)[1].withColumnRenamed("sheet_id", "file_id")
-        months = stored_months(lines)
-        merged = keep_latest(transaction.read(table, months).unionByName(lines), ["file_id", "row_pos"])
-        transaction.replace_months(table, merged, months)
+        transaction.append(table, table.fold(table.conform(lines)), by_month=True)
 
     side_by_side(transaction.spark, load_side, SIDES)
 
@@ -57,11 +63,11 @@ def load_arriving_files(
     """The job that merges a stream of files, each with its ``side``, into `LIVE_TABLES`.
 
     A file is accepted or rejected whole, and the verdict goes to the table's load log. Of equal lines the one from
-    the highest ``file_id`` wins, whenever that file arrives.
+    the last file wins, whenever that file arrives: by ``load_order`` if files have one, else by ``file_id``.
     """
     return StreamJob(store, "file_loads", files, partial(_load_delivery, decode=decode, rules=rules))
 
 
 def live_lines(snapshot: Snapshot) -> DataFrame:
     """The rows of both `LIVE_TABLES`, told apart by ``side``."""
-    return both_sides(*(snapshot.read(table) for table in LIVE_TABLES.values()))
+    return both_sides(*(snapshot.read(table) for table in LIVE_TABLES.values())).drop("load_order")

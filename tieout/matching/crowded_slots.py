@@ -6,6 +6,7 @@ A slot is one amount on one day of the client's books. Within a crowded slot, a
 * Other lines can share common words only, so they collapse to kinds with the same common words. Of all client
   lines that hold a given subset of those, the shortest is the most similar to any bank line sharing just that
   subset. A bank line therefore looks up each of its subsets, and meets one client line per subset.
+* Subsets are formed of a kind's most common words only. Its other words are left to `further_tokens`.
 
 A subset may understate a pair that shares more, but the pair is then also met with its true similarity, or is
 beaten by a better one. So the best partner is exact.
@@ -20,12 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.digests import set_fingerprint
+from tieout.matching.further_tokens import meet_by_further_token
 from tieout.operators.sides import both_sides, is_side, side_columns
-from tieout.operators.skew import KeySkew, salted_join, spread
+from tieout.operators.skew import salted_join, spread
 from tieout.storage.scratch import materialize
 
 SLOT = ["cents", "slot_day"]
 _SLOT_WORD = [*SLOT, "word"]
+_KIND = [*SLOT, "common", "size"]
 
 
 def similarity(shared: Column) -> Column:
@@ -68,32 +71,24 @@ def _meet_by_subset(kinds: DataFrame, subset_words: int) -> DataFrame:
     return met.withColumn("shared", _common_words_among("subset"))
 
 
-def _meet_by_further_token(kinds: DataFrame, subset_words: int) -> DataFrame:
-    """The kinds that share a token which for either of them is not among the leading ones."""
-    tokens = kinds.select("*", F.posexplode(F.array_distinct("common")).alias("place", "word"))
-    skew, leads = KeySkew.measure(tokens, _SLOT_WORD), F.col("place") < subset_words
-
-    def of_side(side: str, which: Column) -> DataFrame:
-        return side_columns(tokens.where(which), side, _SLOT_WORD, "common", "size", "id")
-
-    by_bank_token = skew.join(of_side("client", leads), of_side("bank", ~leads))
-    by_client_token = skew.join(of_side("bank", F.lit(True)), of_side("client", ~leads))
-    return by_bank_token.unionByName(by_client_token).withColumn("shared", _common_words_among("client_common"))
+def _best_of_each_kind(met: DataFrame) -> DataFrame:
+    scored = met.select(*SLOT, "bank_common", "bank_size", "client_id", similarity(F.col("shared")))
+    best = F.min_by(F.struct("client_id", "similarity"), F.struct(-F.col("similarity"), "client_id"))
+    return scored.groupBy(*SLOT, "bank_common", "bank_size").agg(best).toDF(*_KIND, "best")
 
 
-def _best_by_common_words(profiles: DataFrame, subset_words: int) -> DataFrame:
-    """For each bank line and slot, the best client line by common words alone."""
-    kind = [*SLOT, "common", "size"]
+def _best_by_common_words(profiles: DataFrame, subset_words: int, min_similarity: float) -> DataFrame:
+    """For each bank line and slot, the best client lines by common words alone: by subset, and by further token."""
     lines = profiles.where("size(common) > 0").drop("rare")
     seekers = lines.where(is_side("bank"))
-    kinds = materialize(both_sides(seekers.select(*kind).distinct(), _shortest(lines, [*SLOT, "common"])))
-    met = _meet_by_subset(spread(kinds, *kind), subset_words).unionByName(
-        _meet_by_further_token(kinds, subset_words), allowMissingColumns=True
-    )
-    scored = met.select(*SLOT, "bank_common", "bank_size", "client_id", similarity(F.col("shared")))
-    best = F.min_by(F.struct("client_id", "similarity"), F.struct(-F.col("similarity"), "client_id"))
-    chosen = scored.groupBy(*SLOT, "bank_common", "bank_size").agg(best).toDF(*kind, "best")
-    return salted_join(seekers, chosen, kind, spread_by=["id"]).selectExpr("id AS bank_id", "gap", "best.*")
+    kinds = materialize(both_sides(seekers.select(*_KIND).distinct(), _shortest(lines, [*SLOT, "common"])))
+    chosen = _best_of_each_kind(_meet_by_subset(spread(kinds, *_KIND), subset_words))
+    if not kinds.where(F.size(F.array_distinct("common")) > subset_words).isEmpty():
+        chosen = materialize(chosen)
+        to_beat = F.greatest(F.when(is_side("bank"), F.col("best.similarity")), F.lit(min_similarity))
+        rivals = kinds.join(chosen, _KIND, "left").withColumn("to_beat", to_beat).drop("best")
+        chosen = chosen.unionByName(_best_of_each_kind(meet_by_further_token(rivals, SLOT, subset_words)))
+    return salted_join(seekers, chosen, _KIND, spread_by=["id"]).selectExpr("id AS bank_id", "gap", "best.*")
 
 
 def _all_by_rare_words(profiles: DataFrame) -> DataFrame:
@@ -108,11 +103,11 @@ def _all_by_rare_words(profiles: DataFrame) -> DataFrame:
     return met.select("bank_id", "client_id", "gap", similarity(shared))
 
 
-def crowded_candidates(members: DataFrame, crowd: int, subset_words: int) -> DataFrame:
+def crowded_candidates(members: DataFrame, crowd: int, subset_words: int, min_similarity: float) -> DataFrame:
     """Pairs of ``bank_id``, ``client_id``, ``gap`` and ``similarity`` that include each bank line's best per slot.
 
     ``members`` has the client lines of the slots, and each bank line once per slot near it, with their ``words``.
     A word on more than ``crowd`` client lines is common. Subsets are formed of up to ``subset_words`` tokens.
     """
     profiles = materialize(_profiles(members, crowd))
-    return _all_by_rare_words(profiles).unionByName(_best_by_common_words(profiles, subset_words))
+    return _all_by_rare_words(profiles).unionByName(_best_by_common_words(profiles, subset_words, min_similarity))

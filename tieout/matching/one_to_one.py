@@ -2,21 +2,22 @@
 
 Lines of the same day pair by rank, which settles most of them and leaves every day with lines of one side only.
 The rest depends on order, because a bank line may take from the day before or the day after. An amount with few
-lines left is finished in one task. A heavy amount goes gap by gap: its days then form chains, of which the long
-ones are worked off in portions of bounded size until they fall apart, and the short ones pair by rank again.
+lines left is finished in one task. A heavy amount goes gap by gap: its days then form chains, of which the short
+ones pair by rank again. In a long one each choice depends on all before it, so it is worked off in bounded portions.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tieout.matching.lines import TOLERANCE_DAYS, lines_to_match
 from tieout.operators.pairing import is_pair, pair_in_order, unpaired
+from tieout.operators.sides import is_side
 from tieout.operators.skew import KeySkew, salted_join
 from tieout.operators.tasks import map_groups, ship_with_tasks
 from tieout.operators.windows import over_groups, position
@@ -24,15 +25,15 @@ from tieout.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-# The most lines that one task holds at a time.
+# The most lines of either side that one task holds at a time.
 TASK_LINES = 500_000
 
 _PAIR_COLUMNS = ["bank_id", "client_id", "cents", "days_apart"]
-_TURNS = "bank_id bigint, client_id bigint, cents bigint, days_apart int, bank_day int, client_day int"
+_TURNS = "bank_id bigint, client_id bigint, cents bigint, days_apart int, client_day int"
 
 
 def _take_turns(lines: list[tuple], gaps: Sequence[int]) -> Iterator[tuple]:
-    """Pair lines of one amount, given in order of id. Stops at a line after which its day has ``more`` unseen."""
+    """Pair lines of one amount, given in order of id."""
     waiting, offers = [], defaultdict(deque)
     for line in lines:
         (waiting if line.side == "bank" else offers[line.day]).append(line)
@@ -44,14 +45,15 @@ def _take_turns(lines: list[tuple], gaps: Sequence[int]) -> Iterator[tuple]:
             if client is None:
                 waiting.append(bank)
             else:
-                yield bank.id, client.id, bank.cents, gap, bank.day, client.day
-            if bank.more or (client is not None and client.more):
-                return
+                yield bank.id, client.id, bank.cents, gap, client.day
 
 
 def _pair_by_turns(lines: DataFrame, keys: Sequence[str], gaps: Sequence[int]) -> DataFrame:
-    columns = sorted({"side", "id", "day", "more", *keys})
-    return map_groups(lines.select(*columns), keys, ["id"], lambda group: _take_turns(group, gaps), _TURNS)
+    """Only groups with lines of both sides reach Python."""
+    group = Window.partitionBy(*keys)
+    two_sided = F.min("side").over(group) != F.max("side").over(group)
+    work = partial(_take_turns, gaps=gaps)
+    return map_groups(lines.select("side", "id", "day", *keys), keys, ["id"], work, _TURNS, where=two_sided)
 
 
 def _pairs_of(ranked: DataFrame, gap: int) -> DataFrame:
@@ -59,45 +61,56 @@ def _pairs_of(ranked: DataFrame, gap: int) -> DataFrame:
 
 
 def _chains(days: DataFrame, gap: int) -> DataFrame:
-    """The days that can still pair at this gap, with the first day and ``length`` of their run of alternating sides.
+    """The days that can pair at this gap, with the first day and ``length`` of their run of alternating sides.
 
     The windows see one row per day, so the calendar bounds their size.
     """
     in_step = Window.partitionBy("cents", F.pmod("day", F.lit(gap))).orderBy("day")
     linked = (F.lag("day").over(in_step) == F.col("day") - gap) & (F.lag("side").over(in_step) != F.col("side"))
-    starts = days.where("taken < day_lines").withColumn("start", F.when(linked, None).otherwise(F.col("day")))
+    starts = days.withColumn("start", F.when(linked, None).otherwise(F.col("day")))
     chained = starts.withColumn("chain", F.max("start").over(in_step)).drop("start")
     measured = chained.withColumn("length", F.count("*").over(Window.partitionBy("cents", "chain")))
-    return materialize(measured.where("length > 1"))
+    return materialize(measured.where("length > 1").drop("side"))
 
 
-def _next_portion(ranked: DataFrame, by_day: KeySkew, chains: DataFrame, task_lines: int) -> DataFrame | None:
-    """The first free lines of each day of the long chains, so few that a whole chain fits one task."""
-    long_chains = chains.where("length > 3").withColumn("last", F.expr(f"taken + greatest(1, {task_lines} div length)"))
-    lowest, highest = long_chains.agg(F.min("taken"), F.max("last")).collect()[0]
-    if lowest is None:
-        return None
-    nearby = by_day.join(ranked.where(F.col("rank").between(lowest, highest)), long_chains.drop("side"))
-    return nearby.where("rank > taken AND rank <= last").withColumn("more", F.expr("rank = last AND rank < day_lines"))
+def _ranked(lines: DataFrame, side: str, keys: list[str]) -> tuple[DataFrame, KeySkew]:
+    own = lines.where(is_side(side))
+    skew = KeySkew.measure(own, keys)
+    return materialize(over_groups(own, skew, ["id"], rank=position())), skew
+
+
+def _work_off_long_chains(lines: DataFrame, gap: int, task_lines: int) -> Iterator[DataFrame]:
+    """Each step pairs the next bank lines of every chain by id, on whichever of its days they lie.
+
+    A client day gives up its lines in order of id, so one number per day, ``taken``, tells which are still free. A
+    step gets as many of those as its bank lines could want, and therefore always gets through all of them.
+    """
+    seekers, _ = _ranked(lines, "bank", ["cents", "chain"])
+    offers, by_day = _ranked(lines, "client", ["cents", "day"])
+    portion, taken = max(1, task_lines // 2), offers.selectExpr("cents", "day", "0L AS taken").limit(0)
+    for done in range(0, seekers.agg(F.max("rank")).first()[0] or 0, portion):
+        waiting, reach = seekers.where(F.col("rank").between(done + 1, done + portion)), Observation()
+        wishes = waiting.selectExpr("cents", f"explode(array(day - {gap}, day + {gap})) AS day", "0L AS taken", "id")
+        days = wishes.unionByName(taken, allowMissingColumns=True).groupBy("cents", "day")
+        ranges = days.agg(F.expr("sum(taken) AS taken"), F.expr("sum(taken) + count(id) AS last"))
+        lowest, highest = (F.when(F.expr("last > taken"), F.col(bound)) for bound in ("taken", "last"))
+        ranges = materialize(ranges.observe(reach, F.min(lowest).alias("lowest"), F.max(highest).alias("highest")))
+        nearby = offers.where(F.col("rank").between(reach.get["lowest"], reach.get["highest"]))
+        offered = by_day.join(nearby, ranges).where("rank > taken AND rank <= last").select(*waiting.columns)
+        pairs = materialize(_pair_by_turns(waiting.union(offered), ["cents", "chain"], [gap]))
+        yield pairs.select(_PAIR_COLUMNS)
+        taken = ranges.drop("last").union(pairs.selectExpr("cents", "client_day", "1L"))
 
 
 def _pairs_at_gap(lines: DataFrame, gap: int, task_lines: int) -> Iterator[DataFrame]:
-    """A day gives up its lines in order of id, so one number per day, ``taken``, tells which are still free."""
-    days = lines.groupBy("cents", "day", "side").agg(F.count("*").alias("day_lines"))
-    chains = _chains(days.withColumn("taken", F.lit(0)), gap)
+    chains = _chains(lines.select("cents", "day", "side").distinct(), gap)
     if chains.isEmpty():
         return
-    by_day = KeySkew.measure(lines, ["cents", "day"])
-    ranked = materialize(over_groups(lines, by_day, ["id"], rank=position()))
-    while (portion := _next_portion(ranked, by_day, chains, task_lines)) is not None:
-        pairs = materialize(_pair_by_turns(portion, ["cents", "chain"], [gap]))
-        yield pairs.select(_PAIR_COLUMNS)
-        used = pairs.selectExpr("cents", "explode(array(bank_day, client_day)) AS day").groupBy("cents", "day").count()
-        advanced = chains.join(used, ["cents", "day"], "left").withColumn("taken", F.expr("taken + coalesce(count, 0)"))
-        chains = _chains(advanced.drop("count"), gap)
+    linked = materialize(salted_join(lines, chains, ["cents", "day"]))
     # In a chain of two or three days every bank line can reach every client line.
-    rest = materialize(by_day.join(ranked, chains.drop("side")).where("rank > taken"))
-    yield _pairs_of(pair_in_order(rest, ["cents", "chain"]), gap)
+    yield _pairs_of(pair_in_order(linked.where("length <= 3"), ["cents", "chain"]), gap)
+    if not chains.where("length > 3").isEmpty():
+        yield from _work_off_long_chains(linked.where("length > 3"), gap, task_lines)
 
 
 def _pair_heavy_amounts(lines: DataFrame, gaps: Sequence[int], task_lines: int) -> Iterator[DataFrame]:
@@ -124,5 +137,5 @@ def match_one_to_one(
         sized = materialize(salted_join(free, heavy, ["cents"], "left"))
         pairs.extend(_pair_heavy_amounts(sized.where("count IS NOT NULL").drop("count"), gaps, task_lines))
         free = sized.where("count IS NULL")
-    pairs.append(_pair_by_turns(free.withColumn("more", F.lit(False)), ["cents"], gaps).select(_PAIR_COLUMNS))
+    pairs.append(_pair_by_turns(free, ["cents"], gaps).select(_PAIR_COLUMNS))
     return reduce(DataFrame.unionByName, pairs)

@@ -75,7 +75,7 @@ def match_similar_text(
         by_slot = KeySkew.measure(offers, SLOT)
         in_crowd, quiet = (by_slot.join(offers, crowded, how, ["id"]) for how in ("left_semi", "left_anti"))
         members = _near(seekers, skew, crowded, tolerance).unionByName(in_crowd, allowMissingColumns=True)
-        candidates = compared_with(quiet).unionByName(crowded_candidates(members, crowd, subset_words))
+        candidates = compared_with(quiet).unionByName(crowded_candidates(members, crowd, subset_words, min_similarity))
 
     best = F.min_by(F.struct("client_id", "similarity"), F.struct(-F.col("similarity"), "gap", "client_id"))
     chosen = candidates.groupBy("bank_id").agg(best.alias("best")).select("bank_id", "best.*")

@@ -10,7 +10,7 @@ from operator import attrgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,15 +44,19 @@ def map_groups(
     order: Sequence[str],
     helper: Callable[[list[tuple]], Iterable[tuple]],
     schema: str,
+    where: Column | None = None,
 ) -> DataFrame:
     """Hand each group's rows, in order, to a helper. The caller has to make sure that no group is large.
 
-    Unlike ``applyInPandas`` this builds no frame per group, which matters when most groups are a few rows.
+    Unlike ``applyInPandas`` this builds no frame per group, which matters when most groups are a few rows. The
+    condition ``where`` is applied after the shuffle, so a window over the groups in it costs no other.
     """
 
     def by_group(inputs: Iterator[tuple]) -> Iterator[tuple]:
         for _, group in groupby(inputs, attrgetter(*keys)):
             yield from helper(list(group))
 
-    grouped = spread(rows, *keys).sortWithinPartitions(*keys, *order)
-    return map_rows(grouped, by_group, schema)
+    grouped = spread(rows, *keys)
+    if where is not None:
+        grouped = grouped.withColumn("_wanted", where).where("_wanted").drop("_wanted")
+    return map_rows(grouped.sortWithinPartitions(*keys, *order), by_group, schema)

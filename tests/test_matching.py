@@ -5,13 +5,13 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from datetime import date, timedelta
-from itertools import combinations
 from random import Random
 from statistics import mean
 
 import pytest
 
 from tests.support import bag, difference, sql_result, write_tables
+from tieout.matching import further_tokens, one_to_one
 from tieout.matching.clusters import invoice_groups, name_clusters
 from tieout.matching.one_to_one import match_one_to_one
 from tieout.matching.similar_text import match_similar_text
@@ -56,7 +56,44 @@ def test_one_to_one_with_an_amount_too_heavy_for_one_task(spark, tmp_path):
     assert bag(pairs) == bag(greedy_pairs(data_dir))
 
 
-def test_similar_text_in_crowded_slots(strained_spark, tmp_path):
+def spy_on(monkeypatch, module, name: str) -> list:
+    """The results of all calls of a module's function."""
+    results, function = [], getattr(module, name)
+
+    def recorded(*arguments):
+        results.append(function(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, recorded)
+    return results
+
+
+@pytest.mark.parametrize(("lines", "ids_follow_days", "steps"), [(40, False, 2), (80, True, 4)])
+def test_every_step_through_alternating_days_settles_a_full_portion(
+    spark, tmp_path, monkeypatch, lines, ids_follow_days, steps
+):
+    def side(first_day: int) -> list[tuple]:
+        turns = [4 * id_ // lines if ids_follow_days else id_ % 4 for id_ in range(lines)]
+        return [(id_, day(first_day + 2 * turn), f"line {id_}", 10.0) for id_, turn in enumerate(turns)]
+
+    data_dir = write_tables(tmp_path, bankraw=side(0), clientraw=side(1))
+    python_steps = spy_on(monkeypatch, one_to_one, "_pair_by_turns")
+    assert bag(match_one_to_one(*read_stored_tables(spark, data_dir), task_lines=40)) == bag(greedy_pairs(data_dir))
+    assert len(python_steps[:-1]) == steps
+
+
+def test_many_common_words_make_no_row_for_each_pair(spark, tmp_path, monkeypatch):
+    random, words, size = Random(4), [f"w{number}" for number in range(60)], 800
+    bank, client = ([(id_, day(0), " ".join(random.sample(words, 12)), 10.0) for id_ in range(size)] for _ in range(2))
+    data_dir = write_tables(tmp_path, bankraw=bank, clientraw=client)
+    tiled = spy_on(monkeypatch, further_tokens, "_tiled")
+    found = match_similar_text(*read_stored_tables(spark, data_dir))
+    assert difference(found.toArrow(), sql_result(data_dir, matching_sql.SIMILAR_TEXT_MATCHES)) is None
+    assert tiled[0].count() < 0.03 * size**2
+
+
+def test_similar_text_in_crowded_slots(strained_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(further_tokens, "TILE_KINDS", 5)
     random = Random(2)
     rare = [f"w{number}" for number in range(150)]
 
@@ -83,7 +120,7 @@ def sets_by_payment(findings: list) -> dict[int, list]:
     """The rows of each set that was found, after checking that the sets add up and share no line."""
     sets = defaultdict(list)
     for row in findings:
-        if row.status != "undecided":
+        if row.status == "explained":
             sets[row.bank_id].append(row)
     for rows in sets.values():
         assert sum(row.client_cents for row in rows) == rows[0].bank_cents
@@ -93,42 +130,70 @@ def sets_by_payment(findings: list) -> dict[int, list]:
     return sets
 
 
-@pytest.mark.parametrize("stretch_lines", [8, 4096])
-def test_no_payment_is_left_for_which_brute_force_finds_a_set(strained_spark, tmp_path, stretch_lines):
-    random, bank, client = Random(3), [], []
-    for name in ("Acme", "Straße", "Globex", "Initech", "Umbra", "Vandal"):
-        for sign in (1, -1):
-            for size in random.sample(range(10, 40), random.randint(2, 9)):
-                client.append((len(client), day(random.randint(0, 400)), "order", sign * size, None, f"{name} Ltd"))
-            for size in random.sample(range(40, 120), 4):
-                bank.append((len(bank), day(random.randint(0, 400)), f"BULK {name.upper()} T{size}", sign * size))
-    odd = [(-1, "NaT", "BULK ACME", 50.0), (-2, day(1), "BULK ACME", None), (-3, day(1), "nan", 0.0)]
-    data_dir = write_tables(tmp_path, bankraw=bank + odd, clientraw=client + odd)
-
-    findings = match_payment_subsets(*read_stored_tables(strained_spark, data_dir), stretch_lines).collect()
-    sets, used = sets_by_payment(findings), {row.client_id for row in findings}
-    undecided = {row.bank_id for row in findings} - sets.keys()
-    assert len(sets) > 5 and (stretch_lines == 8 or not undecided)
-    for bank_id, _, description, amount in bank:
-        own = {id_: value for id_, _, _, value, _, name in client if name.split()[0].upper() in description}
-        if bank_id in sets:
-            assert all(row.client_id in own for row in sets[bank_id])
-        elif bank_id not in undecided:
-            free = [value for id_, value in own.items() if id_ not in used and value * amount > 0]
-            assert all(sum(chosen) != amount for size in range(2, 10) for chosen in combinations(free, size))
-
-
-def test_explained_sample_payments_are_borne_out_by_evidence_that_the_search_ignores(spark, sample_dir):
-    sets = sets_by_payment(matching.match_payment_subsets(spark, sample_dir).collect())
-    explained = {bank_id: rows for bank_id, rows in sets.items() if rows[0].status == "explained"}
-    bank_text, client_text = (
-        dict(list(bag(sql_result(sample_dir, f"SELECT id, description FROM {lines}"))))
-        for lines in (BANK_LINES, CLIENT_LINES)
+PAYMENTS = [
+    (1, day(300), "BULK PAYMENT RUN 1111111 2222222", 30.0),
+    (2, day(301), "PAID AGAIN 2222222/1111111", 30.0),
+    (3, day(9), "WIRE 3333333 LESS CREDIT 4444444", -90.0),
+    (4, day(5), "BULK NORTH BAKERY", -75.0),
+    (5, day(200), "BULK WIRE STRASSE WORKS & PARTNERS T1", -61.0),
+    (6, day(1), "nan", 12.0),
+    (7, day(1), "WIRE 5555555", 8.0),
+    (8, "NaT", "BULK NORTH BAKERY", -75.0),
+]
+BOOKINGS = [
+    (1, day(0), "inv 1111111", 10.0, None, "Acme"),
+    (2, day(290), "inv 2222222", 20.0, None, None),
+    (3, day(1), "inv 3333333", -100.0, None, "Globex"),
+    (4, day(4), "credit note 4444444", 10.0, None, "Globex"),
+    (5, day(5), "haulage", -50.0, None, "North Freight"),
+    (6, day(5), "leaflets", -25.0, None, "North Print"),
+    (7, day(5), "rolls", -3.0, None, "North Bakery"),
+    (8, day(20), "order", -70.0, None, "Straße Works & Partners Ltd"),
+    (9, day(20), "Straße Works & Partners rebate", 9.0, None, "nan"),
+    (10, day(20), "order", -5.0, None, "Straße Works"),
+    (11, day(40), "inv 5555555", 8.0, None, "Acme"),
+    (0, day(0), "INV  1111111", 10.0, None, "Acme"),
+]
+
+
+@pytest.mark.parametrize("irrelevant", [0, 10_000])
+def test_payments_are_explained_by_evidence_alone(strained_spark, tmp_path, irrelevant):
+    noise = [(100 + at, day(at % 290), f"inv {9_000_000 + at}", 31.0 + at, None, "Acme") for at in range(irrelevant)]
+    data_dir = write_tables(tmp_path, bankraw=PAYMENTS, clientraw=BOOKINGS + noise)
+    findings = match_payment_subsets(*read_stored_tables(strained_spark, data_dir)).collect()
+    assert bag(findings) == bag(
+        [
+            (1, 1, "explained", "invoices", 3000, 1000, -300, 2),
+            (1, 2, "explained", "invoices", 3000, 2000, -10, 2),
+            (2, None, "unexplained", None, 3000, None, None, None),
+            (3, 3, "explained", "invoices", -9000, -10000, -8, 2),
+            (3, 4, "explained", "invoices", -9000, 1000, -5, 2),
+            (4, None, "unexplained", None, -7500, None, None, None),
+            (5, 8, "explained", "day_total", -6100, -7000, -180, 2),
+            (5, 9, "explained", "day_total", -6100, 900, -180, 2),
+            (6, None, "unexplained", None, 1200, None, None, None),
+        ]
     )
 
-    def cites(row) -> bool:
-        return any(invoice in bank_text[row.bank_id] for invoice in re.findall("[0-9]{7,}", client_text[row.client_id]))
 
-    marked_bulk = {bank_id for bank_id, text in bank_text.items() if text.upper().startswith("BULK")}
-    assert mean(bank_id in explained for bank_id in marked_bulk) > 0.8
-    assert mean(bank_id in marked_bulk or all(map(cites, rows)) for bank_id, rows in explained.items()) > 0.95
+def test_sets_add_up_and_share_no_line_on_awkward_tables(strained_spark, awkward_dir):
+    findings = matching.match_payment_subsets(strained_spark, awkward_dir).collect()
+    unexplained = [row.bank_id for row in findings if row.status == "unexplained"]
+    assert len(unexplained) == len(set(unexplained) - sets_by_payment(findings).keys()) > 0
+
+
+def test_sample_payments_are_explained_whenever_their_cited_lines_add_up(spark, sample_dir):
+    sets = sets_by_payment(matching.match_payment_subsets(spark, sample_dir).collect())
+    bank, client = (
+        list(bag(sql_result(sample_dir, f"SELECT id, description, cents FROM {lines}")))
+        for lines in (BANK_LINES, CLIENT_LINES)
+    )
+    explained_lines = {frozenset(row.client_id for row in rows) for rows in sets.values()}
+    for _, description, cents in bank:
+        if len(invoices := re.findall("[1-9][0-9]{6,}", description)) > 1:
+            cited = {id_: amount for id_, text, amount in client if any(invoice in text for invoice in invoices)}
+            assert frozenset(cited) in explained_lines or len(cited) < 2 or sum(cited.values()) != cents
+
+    marked_bulk = {bank_id for bank_id, description, _ in bank if description.upper().startswith("BULK")}
+    uncited = [bank_id for bank_id, description, _ in bank if not re.search("[0-9]{7,}", description)]
+    assert mean(bank_id in marked_bulk for bank_id in uncited if bank_id in sets) > 0.95

@@ -90,6 +90,15 @@ def cited_invoices(description: Column) -> Column:
     return F.filter(invoice_references(description), lambda number: number.rlike("[1-9]"))
 
 
+def invoice_set(description: Column) -> Column:
+    """All `cited_invoices` as one text, sorted and with spaces between; null if there are none."""
+    return F.nullif(F.array_join(F.sort_array(cited_invoices(description)), " "), F.lit(""))
+
+
+def first_reference(description: Column) -> Column:
+    return F.regexp_substr(description, F.lit(INVOICE_REFERENCE))
+
+
 def without_spacing_or_case(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, f"{SPACE}+", ""))
 

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.text import INVOICE_REFERENCE, has_text
+from tieout.functions.text import first_reference, has_text
 from tieout.matching.lines import lines_to_match
 from tieout.operators.dedupe import latest_of_both
-from tieout.operators.pairing import is_pair, pair_in_order, unpaired
+from tieout.operators.pairing import pair_in_order, pair_in_passes
 from tieout.operators.sides import SIDES, both_sides, current_lines
 from tieout.storage.scratch import materialize
 
@@ -34,18 +32,14 @@ def match_exact(bank: DataFrame, client: DataFrame) -> DataFrame:
 
 def match_in_passes(bank: DataFrame, client: DataFrame) -> DataFrame:
     """Every line once: in a one-to-one pair with the number of the pass that found it, or on its own."""
-    reference = F.regexp_substr("description", F.lit(INVOICE_REFERENCE)).alias("reference")
-    open_lines = lines_to_match(bank, client, reference, "description")
-    pairs = []
-    for number, keys in enumerate(PASSES, start=1):
-        carry = sorted({name for later in PASSES[number:] for name in later} - set(keys))
-        has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-        outcome = materialize(pair_in_order(open_lines.where(has_keys), keys, carry=carry))
-        pairs.append(outcome.where(is_pair()).selectExpr("bank_id", "client_id", f"{number} AS match_pass", "cents"))
-        left_over = unpaired(outcome, keys, carry)
-        open_lines = left_over.unionByName(open_lines.where(f"NOT ({has_keys})").select(*left_over.columns))
-    singles = open_lines.selectExpr(*(f"if(side = '{side}', id, NULL) AS {side}_id" for side in SIDES), "cents")
-    return reduce(DataFrame.unionByName, pairs).unionByName(singles, allowMissingColumns=True)
+    lines = lines_to_match(bank, client, first_reference(F.col("description")).alias("reference"), "description")
+    once = pair_in_passes(lines, PASSES, ["cents"]).where("side = 'bank' OR partner IS NULL")
+    return once.selectExpr(
+        "if(side = 'bank', id, NULL) AS bank_id",
+        "if(side = 'bank', partner.id, id) AS client_id",
+        "match_pass",
+        "cents",
+    )
 
 
 def amount_breaks(bank: DataFrame, client: DataFrame) -> DataFrame:

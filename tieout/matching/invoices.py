@@ -1,51 +1,80 @@
-"""What lines that cite the same invoice for the same amount reveal, without pairing any of them."""
+"""What lines that cite the same invoices for the same amount reveal, without pairing any of them.
+
+Lines are about the same invoices if they cite the same set of them, in any order. Lines of one day that differ only
+in case or spacing are one. A date is plausible from `EARLIEST_DAY` up to a year from today; a line with another is
+most likely a copy whose date was mistyped or lost.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.text import cited_invoices
+from tieout.functions.text import invoice_set, without_spacing_or_case
 from tieout.operators.numbering import running_totals
-from tieout.operators.sides import SIDES, both_sides, current_lines
-
-
-def _invoice_amounts(bank: DataFrame, client: DataFrame) -> DataFrame:
-    """Per first-cited ``invoice`` and ``cents``: each side's number of lines, and their first and last date."""
-    lines = both_sides(current_lines(bank), current_lines(client))
-    cited = lines.withColumn("invoice", F.explode(F.slice(cited_invoices(F.col("description")), 1, 1)))
-    measures = {"lines": "count(*)", "first": "min(day)", "last": "max(day)"}
-    return cited.groupBy("cents", "invoice").agg(
-        *(
-            F.expr(f"{measure} FILTER (WHERE side = '{side}') AS {side}_{name}")
-            for side in SIDES
-            for name, measure in measures.items()
-        )
+from tieout.operators.sides import SIDES, both_sides, money_lines
+
+EARLIEST_DAY = "1980-01-01"
+
+
+def _citing_lines(bank: DataFrame, client: DataFrame) -> DataFrame:
+    """The different lines that cite ``invoices``, and whether each ``is_plausible``."""
+    text = F.col("description")
+    lines = both_sides(money_lines(bank), money_lines(client)).select(
+        "cents", "day", "side", invoice_set(text).alias("invoices"), without_spacing_or_case(text).alias("text")
     )
+    is_plausible = F.date_from_unix_date("day").between(EARLIEST_DAY, F.add_months(F.current_date(), 12))
+    return lines.where("invoices IS NOT NULL AND cents != 0").distinct().withColumn("is_plausible", is_plausible)
 
 
 def duplicate_payments(bank: DataFrame, client: DataFrame) -> DataFrame:
-    """The invoices that went through the bank on several days with one amount, and more often than they were booked."""
-    repeated = _invoice_amounts(bank, client).where("bank_first < bank_last AND bank_lines > client_lines")
-    return repeated.selectExpr(
-        "invoice",
-        "cents",
-        "bank_lines",
-        "client_lines",
-        "string(date_from_unix_date(bank_first)) AS first_date",
-        "string(date_from_unix_date(bank_last)) AS last_date",
-        "cents * (bank_lines - greatest(client_lines, 1)) AS excess_cents",
+    """The invoices that, net of reversals, went through the bank more than once and more often than they were booked.
+
+    Their ``status`` is ``paid_twice``, with the money at stake as ``excess_cents``. If it takes lines with implausible
+    dates to come to that count, it is ``doubtful_date`` and nothing is held to be at stake.
+    """
+    lines = _citing_lines(bank, client).selectExpr("*", "abs(cents) AS size", "if(cents > 0, 1, -1) AS sign")
+    counted = "side = 'bank' AND is_plausible"
+    balances = lines.groupBy("size", "invoices").agg(
+        F.expr(f"sum(if({counted}, sign, 0)) AS net"),
+        F.expr("sum(if(side = 'bank', sign, 0)) AS net_with_misdated"),
+        F.expr("sum(if(side = 'client' AND is_plausible, sign, 0)) AS booked"),
+        F.expr(f"count_if({counted}) AS bank_lines"),
+        F.expr("count_if(side = 'bank' AND NOT is_plausible) AS misdated_lines"),
+        F.expr(f"min(day) FILTER (WHERE {counted}) AS first_day"),
+        F.expr(f"max(day) FILTER (WHERE {counted}) AS last_day"),
+    )
+    return (
+        balances.withColumn("sign", F.expr("if(coalesce(nullif(net, 0), net_with_misdated) > 0, 1, -1)"))
+        .withColumn("due", F.expr("greatest(sign * booked, 1)"))
+        .where("greatest(sign * net, sign * net_with_misdated) > due")
+        .selectExpr(
+            "invoices",
+            "sign * size AS cents",
+            "if(sign * net > due, 'paid_twice', 'doubtful_date') AS status",
+            "(bank_lines + sign * net) div 2 AS payments",
+            "(bank_lines - sign * net) div 2 AS reversals",
+            "sign * booked AS bookings",
+            "misdated_lines",
+            "string(date_from_unix_date(first_day)) AS first_date",
+            "string(date_from_unix_date(last_day)) AS last_date",
+            "sign * size * greatest(sign * net - due, 0) AS excess_cents",
+        )
     )
 
 
 def booking_lag(bank: DataFrame, client: DataFrame) -> DataFrame:
-    """How far apart the two sides date a payment, judged by the invoices that each side holds exactly once.
+    """How far apart the two sides date a payment, judged by the invoices that each holds once with a plausible date.
 
     ``share_within`` is the share of them that matching with ``days_apart`` as its tolerance could find.
     """
-    sure = _invoice_amounts(bank, client).where("bank_lines = 1 AND client_lines = 1")
-    gaps = sure.groupBy(F.expr("abs(client_first - bank_first) AS days_apart")).agg(
-        F.expr("count(*) AS payments"), F.expr("count_if(client_first > bank_first) AS booked_later")
+    payments = _citing_lines(bank, client).where("is_plausible").groupBy("cents", "invoices")
+    sure = payments.agg(
+        *(F.expr(f"count_if(side = '{side}') AS {side}_lines") for side in SIDES),
+        F.expr("sum(if(side = 'client', day, -day)) AS lag"),
+    ).where("bank_lines = 1 AND client_lines = 1")
+    gaps = sure.groupBy(F.expr("int(abs(lag)) AS days_apart")).agg(
+        F.expr("count(*) AS payments"), F.expr("count_if(lag > 0) AS booked_later")
     )
     counted = running_totals(gaps, ["days_apart"], within="payments")
     return counted.withColumn("share_within", F.col("within") / counted.agg(F.sum("payments")).scalar()).drop("within")

@@ -1,132 +1,133 @@
 """Explaining a bulk payment by a set of open client lines that adds up to it.
 
-Spark finds the open lines, links them to their counterparty, and cuts each counterparty's lines, in order of
-date, into stretches of bounded size. A task then searches all sets of a stretch, of any number of lines. Subset
-sum has no efficient exact method in general, so a payment that could not be settled either way is never dropped:
-it is returned as undecided.
+Among many lines some set adds up to almost any amount, so a sum alone explains nothing. A set is a candidate only if
+there is evidence for it, and every candidate is evaluated, by joins, whatever its size, dates and signs:
+
+* ``invoices``: all open lines that are booked under the invoices which the payment cites.
+* ``day_total``: all open lines of one day, any day, of the counterparty that the payment names in full.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.text import wording, words_of
-from tieout.matching import subset_sums
+from tieout.functions.text import invoice_set, without_spacing_or_case, wording, words_of
 from tieout.matching.lines import lines_to_match
-from tieout.operators.pairing import pair_in_order, unpaired
+from tieout.operators.pairing import is_pair, pair_in_order, pair_in_passes
+from tieout.operators.sides import both_sides, is_side
 from tieout.operators.skew import KeySkew, salted_join
-from tieout.operators.tasks import map_groups, ship_with_tasks
-from tieout.operators.windows import group_size, over_groups, position
 from tieout.storage.scratch import materialize
 
-ship_with_tasks(__name__)
-ship_with_tasks(subset_sums.__name__)
-
-STRETCH_LINES = 4096
-# Sets that were booked on one day, this near to the payment, are tried before all others.
-NEAR_DAYS = 7
-# A set explains its payment if the odds that one so easily found adds up by coincidence are below this.
-MAX_CHANCE = 0.05
-
-_FINDINGS = (
-    "bank_id bigint, client_id bigint, status string, bank_cents bigint, client_cents bigint, day_gap int, "
-    "line_count int, chance double"
-)
-
-
-def _explain_stretch(lines: list[tuple], last_search: bool) -> Iterator[tuple]:
-    """Search one stretch in three sweeps, so that convincing sets get their lines before doubtful ones do."""
-    payments = {line.id: line for line in lines if line.side == "bank"}
-    offers = [line for line in lines if line.side == "client"]
-    sizes, days = np.array([line.size for line in offers], int), np.array([line.day for line in offers], int)
-    free, tried = np.ones(len(offers), bool), Counter()
-
-    def candidates(payment: tuple, within: float = math.inf) -> np.ndarray:
-        gaps = abs(days - payment.day)
-        found = np.flatnonzero(free & (sizes < payment.size) & (gaps <= within))
-        return found[gaps[found].argsort(kind="stable")]
-
-    def attempt(payment: tuple, among: np.ndarray, max_chance: float) -> list[tuple] | None:
-        chosen, sums = subset_sums.find_subset(sizes[among].tolist(), payment.size, max_chance * payment.size)
-        tried[payment.id] += sums
-        if not chosen:
-            return None if chosen is None else []
-        del payments[payment.id]
-        free[among[list(chosen)]] = False
-        chance = min(1.0, tried[payment.id] / payment.size)
-        status = "explained" if chance <= MAX_CHANCE else "possible"
-        return [
-            (payment.id, line.id, status, payment.cents, line.cents, line.day - payment.day, len(chosen), chance)
-            for line in (offers[among[index]] for index in chosen)
-        ]
-
-    for payment in list(payments.values()):
-        near = candidates(payment, NEAR_DAYS)
-        for day, count in Counter(days[near].tolist()).items():
-            if count > 1 and payment.id in payments:
-                yield from attempt(payment, near[days[near] == day], MAX_CHANCE) or ()
-    # Lines only get fewer, so an amount for which there is no set need not be searched again.
-    hopeless, is_whole = set(), len(lines) == lines[0].party_lines
-    for max_chance in (MAX_CHANCE, math.inf) if is_whole or last_search else (MAX_CHANCE,):
-        for payment in list(payments.values()):
-            found = [] if payment.size in hopeless else attempt(payment, candidates(payment), max_chance)
-            yield from found or ()
-            if found == []:
-                hopeless.add(payment.size)
-    for payment in payments.values():
-        if not is_whole or payment.size not in hopeless:
-            yield payment.id, None, "undecided", payment.cents, None, None, None, None
+# Legal forms at the end of a company's name, which banks often leave out.
+_LEGAL_FORMS = "( (AG|BV|CO|CORP|GMBH|INC|LIMITED|LLC|LLP|LTD|PLC|SA))+$"
+
+
+def _without_retyped_bookings(lines: DataFrame) -> DataFrame:
+    """Of client lines that differ only in case or spacing, keep the newest. The others would spoil every total."""
+    copies = lines.where(is_side("client")).groupBy("cents", "day", without_spacing_or_case(F.col("description")))
+    booked = copies.agg(F.max_by(F.struct(*lines.columns), "id").alias("line")).select("line.*")
+    return materialize(lines.where(is_side("bank")).unionByName(booked))
+
+
+def _without_single_matches(lines: DataFrame, *passes: list[str]) -> DataFrame:
+    """The lines that pair one to one by none of the lists of keys."""
+    keep = [name for name in lines.columns if name not in ("side", "id")]
+    return materialize(pair_in_passes(lines, passes, keep).where("partner IS NULL").select(*lines.columns))
+
+
+def _outside(lines: DataFrame, sets: DataFrame) -> DataFrame:
+    members = sets.selectExpr("stack(2, 'bank', bank_id, 'client', client_id) AS (side, id)").distinct()
+    return materialize(lines.join(members, ["side", "id"], "left_anti"))
+
+
+def _members(client_lines: DataFrame, sets: DataFrame, keys: list[str], evidence: str) -> DataFrame:
+    return salted_join(client_lines, sets, keys, spread_by=["id"]).selectExpr(
+        "bank_id",
+        "id AS client_id",
+        "'explained' AS status",
+        f"'{evidence}' AS evidence",
+        "bank_cents",
+        "cents AS client_cents",
+        "day - bank_day AS day_gap",
+        "line_count",
+    )
+
+
+def _sets_by_invoices(lines: DataFrame) -> DataFrame:
+    cited = lines.select("side", "id", "day", "cents", F.explode(words_of("invoices")).alias("invoice"))
+    by_invoice = KeySkew.measure(cited, ["invoice"])
+    uses = cited.groupBy("invoice").agg(F.count("*").alias("uses"), F.bool_or(is_side("bank")).alias("is_paid"))
+    # A number that is on many lines, such as a customer number, says least about any of them.
+    booked = materialize(
+        by_invoice.join(cited.where(is_side("client")), uses.where("is_paid"))
+        .groupBy("id", "day", "cents")
+        .agg(F.min(F.struct("uses", "invoice"))["invoice"].alias("invoice"))
+    )
+    totals = booked.groupBy("invoice").agg(F.sum("cents").alias("total"), F.count("*").alias("lines"))
+    payments = cited.where(is_side("bank")).selectExpr(
+        "id AS bank_id", "day AS bank_day", "cents AS bank_cents", "invoice"
+    )
+    adding_up = materialize(
+        by_invoice.join(payments, totals)
+        .groupBy("bank_id", "bank_day", "bank_cents")
+        .agg(
+            F.sum("total").alias("total"), F.sum("lines").alias("line_count"), F.collect_list("invoice").alias("claims")
+        )
+        .where("total = bank_cents")
+    )
+
+    claims = adding_up.withColumn("invoice", F.explode("claims")).drop("claims")
+    first_claims = claims.groupBy("invoice").agg(F.min(F.struct("bank_day", "bank_id"))["bank_id"].alias("bank_id"))
+    granted = adding_up.join(first_claims.groupBy("bank_id").count(), "bank_id").where("count = size(claims)")
+    return _members(booked, granted.withColumn("invoice", F.explode("claims")).drop("claims"), ["invoice"], "invoices")
 
 
 def _with_counterparty(lines: DataFrame) -> DataFrame:
-    """Add ``party``: the first word of a line's description, or else name, with which some client name begins."""
-    name_words = words_of(wording(F.col("talos_name")))
-    known = lines.select("talos_name").distinct().select(F.get(name_words, 0).alias("party")).distinct()
-    words = F.concat(words_of(wording(F.col("description"))), F.slice(name_words, 1, 1))
-    mentions = materialize(lines.select("side", "id", "day", "cents", F.posexplode(words).alias("place", "party")))
-    recognised = salted_join(mentions, known, ["party"], "left_semi")
-    return recognised.groupBy("id", "side", "day", "cents").agg(F.min_by(F.xxhash64("party"), "place").alias("party"))
-
-
-def open_lines(bank: DataFrame, client: DataFrame) -> DataFrame:
-    """The lines with a known counterparty that pair neither by amount and date, nor by amount and counterparty."""
-    texts, by_day, by_party = ["description", "talos_name"], ["cents", "day"], ["cents", "party"]
-    same_day = pair_in_order(lines_to_match(bank, client, *texts).where("cents != 0"), by_day, carry=texts)
-    parties = materialize(_with_counterparty(materialize(unpaired(same_day, by_day, texts))))
-    return unpaired(pair_in_order(parties, by_party, ["day", "id"], ["day"]), by_party, ["day"])
-
-
-def _search(lines: DataFrame, stretch_lines: int, shift: int) -> DataFrame:
-    keys, order = ["party", "is_incoming"], ["day", "side", "id"]
-    ranked = over_groups(lines, KeySkew.measure(lines, keys), order, rank=position(), party_lines=group_size())
-    stretch = F.expr(f"if(party_lines <= {stretch_lines}, 0, (rank - 1 + {shift}) div {stretch_lines})")
-    stretches = ranked.withColumn("stretch", stretch)
-    return materialize(
-        map_groups(stretches, [*keys, "stretch"], ["rank"], lambda group: _explain_stretch(group, shift > 0), _FINDINGS)
+    """Add ``party``: the longest client name that stands whole in a line's description, or else its own name."""
+    own_name = F.nullif(F.regexp_replace(wording(F.col("talos_name")), _LEGAL_FORMS, ""), F.lit(""))
+    names = materialize(lines.select("talos_name").distinct().select(own_name.alias("party")).dropna().distinct())
+    openings = names.select(words_of("party")[0].alias("word"), F.size(words_of("party")).alias("length")).distinct()
+
+    worded = lines.select("side", "id", words_of(wording(F.col("description"))).alias("words"))
+    places = worded.select("side", "id", F.posexplode("words").alias("place", "word"))
+    starts = salted_join(materialize(places), openings, ["word"]).join(worded, ["side", "id"])
+    phrases = starts.withColumn("party", F.expr("array_join(slice(words, place + 1, length), ' ')")).drop("words")
+    mentions = salted_join(materialize(phrases), names, ["party"], "left_semi")
+    longest = mentions.groupBy("side", "id").agg(F.expr("min_by(party, struct(-length, place)) AS party"))
+    named = lines.join(longest, ["side", "id"], "left")
+    return materialize(named.select("side", "id", "day", "cents", F.coalesce("party", own_name).alias("party")))
+
+
+def _sets_by_day(lines: DataFrame) -> DataFrame:
+    payments, booked = (lines.where(is_side(side) & F.isnotnull("party")) for side in ("bank", "client"))
+    days = booked.groupBy("party", "day").agg(
+        F.min("id").alias("id"), F.sum("cents").alias("cents"), F.count("*").alias("lines")
+    )
+    candidates = materialize(both_sides(payments.drop("side"), days.where("lines > 1")))
+    pairs = pair_in_order(candidates, ["cents", "party"], ["day", "id"], ["day", "lines"]).where(is_pair())
+    sets = pairs.selectExpr(
+        "party", "client_day AS day", "bank_id", "bank_day", "cents AS bank_cents", "client_lines AS line_count"
     )
+    return _members(booked, sets, ["party", "day"], "day_total")
 
 
-def match_payment_subsets(bank: DataFrame, client: DataFrame, stretch_lines: int = STRETCH_LINES) -> DataFrame:
-    """Explain the bank's `open_lines` by two or more of the client's, from any days, nearest days first.
+def match_payment_subsets(bank: DataFrame, client: DataFrame) -> DataFrame:
+    """A status for every non-zero bank line that no single client line matches by invoices, counterparty or date.
 
-    The lines share the payment's counterparty and sign, and each serves one payment at most. A payment with a set
-    has one row per client line. Among many lines some set always adds up, so ``chance`` estimates the odds of a
-    coincidence: the set has ``explained`` the payment, or is merely ``possible``. An ``undecided`` payment has one
-    row without a client line. For all other payments no set is left.
+    An ``explained`` payment has one row for each of its two or more client lines, with the ``evidence``. A line
+    serves one payment at most: the earliest that it could. A line that cites several paid invoices is booked under
+    the rarest of them. An ``unexplained`` payment has one row without a client line: no free candidate adds up to it.
     """
-    lines = materialize(open_lines(bank, client).selectExpr("*", "cents > 0 AS is_incoming", "abs(cents) AS size"))
-    findings = _search(lines, stretch_lines, shift=0)
-    undecided, found = findings.where("client_id IS NULL"), findings.where("client_id IS NOT NULL")
-    if undecided.isEmpty():
-        return findings
-
-    # A cut may have parted a payment from its lines, so the second search cuts half a stretch further on.
-    payments = lines.where("side = 'bank'").join(undecided.selectExpr("bank_id AS id"), "id", "left_semi")
-    unused = lines.where("side = 'client'").join(found.selectExpr("client_id AS id"), "id", "left_anti")
-    return found.unionByName(_search(materialize(payments.unionByName(unused)), stretch_lines, stretch_lines // 2))
+    invoices = invoice_set(F.col("description")).alias("invoices")
+    lines = lines_to_match(bank, client, invoices, "description", "talos_name").where("cents != 0")
+    lines = _without_single_matches(_without_retyped_bookings(lines), ["cents", "invoices"])
+    by_invoices = materialize(_sets_by_invoices(lines))
+
+    lines = _with_counterparty(_outside(lines, by_invoices))
+    lines = _without_single_matches(lines, ["cents", "party"], ["cents", "day"])
+    by_day = materialize(_sets_by_day(lines))
+
+    rest = lines.where(is_side("bank")).selectExpr("id AS bank_id", "'unexplained' AS status", "cents AS bank_cents")
+    unexplained = rest.join(by_day.select("bank_id").distinct(), "bank_id", "left_anti")
+    return by_invoices.where("line_count > 1").unionByName(by_day).unionByName(unexplained, allowMissingColumns=True)

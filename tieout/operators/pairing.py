@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tieout.operators.sides import SIDES, is_side
 from tieout.operators.skew import KeySkew
 from tieout.operators.windows import over_groups, running_sum
+from tieout.storage.scratch import materialize
 
 
 def pair_in_order(
@@ -43,6 +45,37 @@ def unpaired(pairs: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -
     return pairs.where(~is_pair()).selectExpr("if(bank_id IS NULL, 'client', 'bank') AS side", *values, *keys)
 
 
+def _with_partners(pairs: DataFrame, keys: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Both lines of each pair that `pair_in_order` found, each with the other as ``partner``."""
+
+    def line_of(side: str) -> Column:
+        return F.struct(*(F.col(name if name in keys else f"{side}_{name}").alias(name) for name in ("id", *keep)))
+
+    both = (
+        F.struct(F.lit(side).alias("side"), line_of(side).alias("line"), line_of(other).alias("partner"))
+        for side, other in (SIDES, SIDES[::-1])
+    )
+    return pairs.where(is_pair()).select(F.inline(F.array(*both))).select("side", "line.*", "partner")
+
+
+def pair_in_passes(lines: DataFrame, passes: Sequence[Sequence[str]], keep: Sequence[str]) -> DataFrame:
+    """Apply `pair_in_order` by each list of keys in turn, to the lines that are still unpaired and have those keys.
+
+    Returns every line once, with ``side``, ``id`` and the ``keep`` columns. If it was paired, ``partner`` holds the
+    ``id`` and ``keep`` columns of the other line, and ``match_pass`` the number of the pass from 1.
+    """
+    paired = []
+    for number, keys in enumerate(passes, start=1):
+        carry = sorted(set(keep).union(*passes[number:]).difference(keys))
+        has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+        outcome = materialize(pair_in_order(lines.where(has_keys), keys, carry=carry))
+        paired.append(_with_partners(outcome, keys, keep).withColumn("match_pass", F.lit(number)))
+        left_over = unpaired(outcome, keys, carry)
+        lines = left_over.unionByName(lines.where(f"NOT ({has_keys})").select(*left_over.columns))
+    singles = lines.select("side", "id", *keep)
+    return reduce(DataFrame.unionByName, paired).unionByName(singles, allowMissingColumns=True)
+
+
 def period_of(day: str, tolerance: int) -> Column:
     """The period that a day number falls in. A period is as long as the span of days within the tolerance."""
     return F.expr(f"floor(({day}) / {2 * tolerance + 1})")

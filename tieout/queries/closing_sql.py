@@ -2,28 +2,44 @@
 
 from __future__ import annotations
 
-from tieout.queries.shared_sql import BANK_LINES, CLIENT_LINES, KEY, accepted_batches, both_sides, money_lines
-
-
-def _invoices(lines: str) -> str:
-    return rf"""(
-        SELECT list_filter(regexp_extract_all(description, '\d{{7,}}'), lambda n: trim(n, '0') != '')[1] AS invoice,
-               cents, count(*) AS lines, min(date) AS first_date, max(date) AS last_date
-        FROM {lines} WHERE invoice IS NOT NULL GROUP BY invoice, cents)"""
+from tieout.queries.shared_sql import BANK_LINES, CLIENT_LINES, KEY, SPACE, accepted_batches, both_sides, money_lines
 
+_CITING_LINES = rf"""(
+    SELECT DISTINCT side, cents, day, lower(regexp_replace(description, '{SPACE}', '', 'g')) AS text,
+           array_to_string(list_sort(list_distinct(
+               list_filter(regexp_extract_all(description, '\d{{7,}}'), lambda n: trim(n, '0') != '')
+           )), ' ') AS invoices,
+           day BETWEEN DATE '1980-01-01' AND current_date + INTERVAL 12 MONTH AS plausible
+    FROM {both_sides(BANK_LINES, CLIENT_LINES)} WHERE invoices != '' AND cents != 0)"""
 
 REPEATED_PAYMENTS = f"""
-    SELECT invoice, cents, b.lines AS bank_lines, coalesce(c.lines, 0) AS client_lines, b.first_date, b.last_date,
-           cents * (b.lines - coalesce(c.lines, 1)) AS excess_cents
-    FROM {_invoices(BANK_LINES)} b LEFT JOIN {_invoices(CLIENT_LINES)} c USING (invoice, cents)
-    WHERE b.first_date < b.last_date AND b.lines > coalesce(c.lines, 0)"""
+    WITH lines AS {_CITING_LINES}, counted AS (
+        SELECT invoices, paid.cents,
+               count(*) FILTER (side = 'bank' AND plausible AND lines.cents = paid.cents) AS payments,
+               count(*) FILTER (side = 'bank' AND plausible AND lines.cents != paid.cents) AS reversals,
+               coalesce(sum(lines.cents // paid.cents) FILTER (side = 'client' AND plausible), 0)::BIGINT AS bookings,
+               count(*) FILTER (side = 'bank' AND NOT plausible) AS misdated_lines,
+               sum(lines.cents // paid.cents) FILTER (side = 'bank') AS with_misdated,
+               (min(day) FILTER (side = 'bank' AND plausible))::VARCHAR AS first_date,
+               (max(day) FILTER (side = 'bank' AND plausible))::VARCHAR AS last_date
+        FROM (SELECT DISTINCT invoices, cents FROM lines) paid JOIN lines USING (invoices)
+        WHERE abs(lines.cents) = abs(paid.cents) GROUP BY invoices, paid.cents
+    )
+    SELECT invoices, cents, if(payments - reversals > greatest(bookings, 1), 'paid_twice', 'doubtful_date') AS status,
+           payments, reversals, bookings, misdated_lines, first_date, last_date,
+           cents * greatest(payments - reversals - greatest(bookings, 1), 0) AS excess_cents
+    FROM counted
+    WHERE payments >= reversals AND greatest(payments - reversals, with_misdated) > greatest(bookings, 1)"""
 
 BOOKING_LAG = f"""
+    WITH once AS (
+        SELECT * FROM {_CITING_LINES} WHERE plausible QUALIFY count(*) OVER (PARTITION BY side, invoices, cents) = 1
+    )
     SELECT *, sum(payments) OVER (ORDER BY days_apart) / sum(payments) OVER () AS share_within
-    FROM (SELECT abs(c.first_date::DATE - b.first_date::DATE)::INT AS days_apart, count(*) AS payments,
-                 count(*) FILTER (c.first_date > b.first_date) AS booked_later
-          FROM {_invoices(BANK_LINES)} b JOIN {_invoices(CLIENT_LINES)} c USING (invoice, cents)
-          WHERE b.lines = 1 AND c.lines = 1 GROUP BY days_apart)"""
+    FROM (SELECT abs(c.day - b.day)::INT AS days_apart, count(*) AS payments,
+                 count(*) FILTER (c.day > b.day) AS booked_later
+          FROM once b JOIN once c USING (invoices, cents)
+          WHERE b.side = 'bank' AND c.side = 'client' GROUP BY days_apart)"""
 
 
 def _new_lines(side: str) -> str:

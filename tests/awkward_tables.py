@@ -89,6 +89,12 @@ class AwkwardTables(Random):
         short_date = ("NaT", "ACME Ltd", 10.0)
         return [(id_, *self.rarely([short_date], self.line(), 0.01), *self.labels(side)) for id_ in self.ids(count)]
 
+    def account_rows(self, side: str) -> list[tuple]:
+        """Stored rows over a few accounts, and round sums that may be transfers between them."""
+        sums = [(self.choice(DAYS), "SWEEP", self.choice([-100.0, 100.0]) * self.randint(1, 12)) for _ in range(80)]
+        rows = self.stored_rows(side, 500) + [(10**6 + number, *line) for number, line in enumerate(sums)]
+        return [(id_, self.choice([1, 1, 2, 3]), *line) for id_, *line in rows]
+
     def batch_rows(self, side: str) -> list[tuple]:
         rows = []
         for index, batch_id in enumerate(self.ids(24)):
@@ -170,6 +176,8 @@ class AwkwardTables(Random):
             (review_id, self.rarely(bank_ids[:1], self.choice(bank_ids), 1 / 3), self.choice(client_ids), verdict)
             for review_id, verdict in enumerate(self.choices([True, False], k=200))
         ]
+        for side in ("bank", "client"):
+            tables[f"account_{side}_lines"] = self.account_rows(side)
         return tables
 
 

@@ -7,7 +7,7 @@ from tests.support import CLOSE, OPEN, write_files
 from tieout.cli import REFUSED, main
 from tieout.plans.landing import CSV_RECORDS
 from tieout.plans.reconcile import PAIRS
-from tieout.schemas import BANK, CLIENT_STAGING, PROCESSED
+from tieout.schemas import BANK, CLIENT, CLIENT_STAGING, PROCESSED
 from tieout.sources.tables import table_path
 from tieout.streaming.file_loads import live_lines
 
@@ -36,6 +36,13 @@ def test_from_files_to_a_reconciliation(store, tmp_path, capsys):
     assert "RENT" in capsys.readouterr().out
 
 
+def test_one_side_can_be_loaded_alone(store, tmp_path):
+    books = csv_file([["Date", "Description", "Amount"], ["2024-01-05", "Rent", "-1900"]])
+    client = write_files(tmp_path / "client", {"1.csv": books})
+    assert main(["load", "--store", store.folder.uri, "--client", client, "--format", "csv"]) == 0
+    assert (store.read(BANK).count(), store.read(CLIENT).count()) == (0, 1)
+
+
 def test_a_backlog_is_loaded_once_and_can_be_compacted_and_undone(store, awkward_dir):
     command = ["backlog", "--store", store.folder.uri, "bank", table_path(awkward_dir, "bank_batches")]
     assert [main([*command, "--commits", "2"]), main(command)] == [0, 0]

@@ -9,16 +9,20 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tests.support import write_files
 from tieout.operators import intake
 from tieout.queries import auditing, cleaning, loading, matching, merging
+from tieout.sources.csv_exports import read_exports
+from tieout.sources.files import Inbox
+from tieout.sources.workbooks import read_workbooks
 
 # A shuffle into one partition is fine only for the partial results of an aggregate.
 UNSCALABLE = re.compile(r"CartesianProduct|Broadcast|BatchEvalPython|Exchange SinglePartition.*\n(?!.*partial_)")
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
+        rows.explain(mode)
     return text.getvalue()
 
 
@@ -32,6 +36,11 @@ def plan_of(rows: DataFrame) -> str:
         auditing.load_history,
         matching.match_nearest_date,
         matching.daily_balance_gap,
+        matching.match_one_to_one,
+        matching.match_similar_text,
+        matching.match_payment_subsets,
+        matching.month_end_statement,
+        matching.reconcile_accounts,
     ],
 )
 def test_no_cross_join_unchecked_broadcast_or_single_task(strained_spark, awkward_dir, monkeypatch, query):
@@ -47,6 +56,13 @@ def test_no_cross_join_unchecked_broadcast_or_single_task(strained_spark, awkwar
     assert UNSCALABLE.findall("".join([*plans, plan_of(result)])) == []
 
 
+@pytest.mark.parametrize("read", [read_exports, read_workbooks])
+def test_files_are_decoded_where_they_are_read(strained_spark, tmp_path, read):
+    rows = read(strained_spark, Inbox(write_files(tmp_path / "inbox", {"1": b"a"})))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(rows, "formatted"))
+    assert shuffled and not any(re.search("content|cells", columns) for columns in shuffled)
+
+
 def test_the_check_catches_a_window_over_a_whole_table(strained_spark):
     assert UNSCALABLE.search(plan_of(strained_spark.range(100).selectExpr("row_number() OVER (ORDER BY -id)")))
 

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.awkward_tables import AwkwardTables
 from tests.support import difference, has_negative_zero, sql_connection, write_tables
 from tieout.queries import (
     auditing,
@@ -59,6 +60,7 @@ SQL_OF_QUERY = {
     merging.concurrent_loads: merging_sql.COPIES_AFTER_BOTH_LOADS,
     merging.resume_stopped_load: merging_sql.CLIENT_AFTER_BATCHES,
     merging.client_table_as_of: merging_sql.CLIENT_AT_MOMENT,
+    merging.withdraw_batches: merging_sql.CLIENT_AFTER_WITHDRAWAL,
     merging.create_tables: merging_sql.TABLE_COLUMNS,
     merging.client_staging_copy: merging_sql.STAGING_AFTER_COPY,
     merging.compact_ids: merging_sql.RENUMBERED_BANK_ROWS,
@@ -74,6 +76,9 @@ SQL_OF_QUERY = {
     auditing.monthly_table_profile: auditing_sql.MONTHLY_PROFILE,
     auditing.unusual_amounts: auditing_sql.UNUSUAL_AMOUNTS,
     matching.reconcile_sheets: matching_sql.MONTHLY_RECONCILIATION,
+    matching.month_end_statement: matching_sql.MONTH_END_STATEMENT,
+    matching.incremental_reconcile: matching_sql.LINES_AFTER_THREE_RUNS,
+    matching.reconcile_accounts: matching_sql.ACCOUNT_LINE_STATUSES,
     matching.match_exact: matching_sql.EXACT_MATCHES,
     matching.match_in_passes: matching_sql.MATCHES_IN_PASSES,
     matching.amount_breaks: matching_sql.AMOUNT_BREAKS,
@@ -96,25 +101,56 @@ SQL_OF_QUERY = {
     streaming.stream_arrival_counts: streaming_sql.DAILY_ARRIVALS,
     streaming.stream_match: streaming_sql.FEED_MATCHES,
 }
+# The queries that merge deliveries into a stored table.
+LOADS = [
+    *(query for query in SQL_OF_QUERY if query.__module__ == loading.__name__),
+    merging.insert_if_absent,
+    merging.client_upsert_changes,
+    merging.merge_touched_months,
+    merging.reload_twice,
+    merging.concurrent_loads,
+    merging.resume_stopped_load,
+    merging.client_table_as_of,
+    merging.withdraw_batches,
+    matching.reconcile_sheets,
+    matching.incremental_reconcile,
+    streaming.stream_bank_merge,
+]
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def runs(request, spark, strained_spark, sample_dir, awkward_dir, tmp_path_factory):
+def _start(session, data_dir: str, queries):
     """DuckDB over a data folder, and the future result of each query. Small jobs mostly wait, so they overlap."""
-    session, data_dir = {
-        "sample": (spark, sample_dir),
-        "awkward": (strained_spark, awkward_dir),
-        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
-    }[request.param]
 
     def run(query):
         return query(session, data_dir).toArrow()
 
     pool = ThreadPoolExecutor(5)
-    yield sql_connection(data_dir), {query: pool.submit(run, query) for query in SQL_OF_QUERY}
+    yield sql_connection(data_dir), {query: pool.submit(run, query) for query in queries}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="module")
+def runs_without_deliveries(spark, tmp_path_factory):
+    stored = {f"{side}raw": AwkwardTables(3).stored_rows(side, 200) for side in ("bank", "client")}
+    yield from _start(spark, write_tables(tmp_path_factory.mktemp("undelivered"), **stored), LOADS)
+
+
+@pytest.mark.parametrize("query", LOADS, ids=lambda query: query.__name__)
+def test_a_load_of_nothing_into_full_tables_equals_its_sql(runs_without_deliveries, query):
+    connection, results = runs_without_deliveries
+    assert difference(results[query].result(), connection.sql(SQL_OF_QUERY[query]).to_arrow_table()) is None
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def runs(request, spark, strained_spark, sample_dir, awkward_dir, tmp_path_factory):
+    session, data_dir = {
+        "sample": (spark, sample_dir),
+        "awkward": (strained_spark, awkward_dir),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
+    }[request.param]
+    yield from _start(session, data_dir, SQL_OF_QUERY)
+
+
 @pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
 def test_query_equals_its_sql(runs, query):
     connection, results = runs

@@ -6,35 +6,57 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import DataFrame
 
 from tieout.operators.layouts import BANK_COLUMNS
 from tieout.operators.rules import RULE_SETS
-from tieout.operators.sides import both_sides
-from tieout.plans import backfill, landing, loads, reconcile, tables
+from tieout.operators.sides import SIDES
+from tieout.plans import backfill, landing, loads, month_end, reconcile, rolling_reconciliation, tables, withdrawals
 from tieout.queries.catalog import QUERIES
-from tieout.schemas import CLIENT, CLIENT_STAGING, TABLE_OF_SIDE
+from tieout.schemas import CLIENT, CLIENT_STAGING, TABLE_OF_SIDE, Table
 from tieout.session import get_session
 from tieout.sources.csv_exports import csv_rows, read_exports
 from tieout.sources.files import Inbox
 from tieout.sources.tables import INPUT_SCHEMAS
 from tieout.sources.workbooks import read_workbooks, workbook_rows
-from tieout.storage.store import Store
-from tieout.streaming.file_loads import load_arriving_files
+from tieout.storage.store import Snapshot, Store
+from tieout.streaming.bank_merge import MERGED
+from tieout.streaming.client_coding import CURRENT_CODING
+from tieout.streaming.file_loads import LIVE_TABLES, load_arriving_files
+
+log = logging.getLogger(__name__)
 
 READERS = {"xlsx": read_workbooks, "csv": read_exports}
 DECODERS = {"xlsx": workbook_rows, "csv": csv_rows}
 LANDERS = {"xlsx": landing.land_workbooks, "csv": landing.land_csv_exports}
+# A manifest cannot say how a table's deliveries are folded together.
+FOLDED_TABLES = {table.name: table for table in (MERGED, CURRENT_CODING, *LIVE_TABLES.values())}
 
 # The exit status of a command that ran to its end but turned some input down.
 REFUSED = 3
 
 
 def _store(options: argparse.Namespace) -> Store:
-    return Store(get_session(), options.store)
+    return Store(get_session(), options.store, options.single_writer)
+
+
+def _inboxes(options: argparse.Namespace) -> dict[str, Inbox]:
+    given = vars(options)
+    inboxes = {side: Inbox(given[side], given[f"{side}_sheet"]) for side in SIDES if given[side]}
+    if not inboxes:
+        raise SystemExit("Name the files of at least one side, with --bank or --client")
+    return inboxes
+
+
+def _table(snapshot: Snapshot, name: str) -> Table:
+    return FOLDED_TABLES.get(name) or snapshot.table(name)
 
 
-def _inboxes(options: argparse.Namespace) -> tuple[Inbox, Inbox]:
-    return Inbox(options.bank, options.bank_sheet), Inbox(options.client, options.client_sheet)
+def _input(name: str, location: str) -> DataFrame:
+    return get_session().read.schema(INPUT_SCHEMAS[name]).parquet(location)
 
 
 def init(options: argparse.Namespace) -> None:
@@ -45,7 +67,7 @@ def init(options: argparse.Namespace) -> None:
 def load(options: argparse.Namespace) -> int:
     """Load the bank's files, then the client's, and report the counts and the rejected files."""
     read, rules = READERS[options.format], RULE_SETS[options.rules]
-    results = loads.run_loads(_store(options), *_inboxes(options), read, rules, options.bank_columns)
+    results = loads.run_loads(_store(options), *map(_inboxes(options).get, SIDES), read, rules, options.bank_columns)
     for result in results:
         loads.load_summary(result).show()
         if result.report.rejected:
@@ -55,8 +77,12 @@ def load(options: argparse.Namespace) -> int:
 
 def watch(options: argparse.Namespace) -> None:
     """Load files as they arrive, each once. Without an interval, stop after the files that are there now."""
-    store = _store(options)
-    files = both_sides(*(inbox.watch(store.spark) for inbox in _inboxes(options)))
+    store, streams = _store(options), []
+    for side, inbox in _inboxes(options).items():
+        for file in inbox.files(store.spark).unread().toLocalIterator():
+            log.warning("Passing over %s: it is empty or has a hidden name", file.path)
+        streams.append(inbox.watch(store.spark).selectExpr(f"'{side}' AS side", "*"))
+    files = reduce(DataFrame.unionByName, streams)
     job = load_arriving_files(store, files, DECODERS[options.format], RULE_SETS[options.rules])
     job.start(options.interval).awaitTermination()
 
@@ -68,9 +94,8 @@ def land(options: argparse.Namespace) -> None:
 
 def backlog(options: argparse.Namespace) -> None:
     """Load the cleaned batches that are not loaded yet. After a stop, just run it again."""
-    store = _store(options)
-    batches = store.spark.read.schema(INPUT_SCHEMAS[f"{options.side}_batches"]).parquet(options.batches)
-    backfill.load_backlog(store, TABLE_OF_SIDE[options.side], batches, options.commits)
+    batches = _input(f"{options.side}_batches", options.batches)
+    backfill.load_backlog(_store(options), TABLE_OF_SIDE[options.side], batches, options.commits)
 
 
 def match(options: argparse.Namespace) -> None:
@@ -78,6 +103,36 @@ def match(options: argparse.Namespace) -> None:
     reconcile.monthly_summary(reconcile.reconcile(_store(options))).orderBy("month").show(options.rows)
 
 
+def statement(options: argparse.Namespace) -> None:
+    """Publish and show the reconciliation statement of every month end."""
+    month_end.publish_statement(_store(options)).read(month_end.STATEMENT).orderBy("month").show(options.rows)
+
+
+def roll(options: argparse.Namespace) -> None:
+    """Carry the open lines into a further run with the batches that have arrived. Earlier pairs stay."""
+    store, batches = _store(options), {side: _input(f"{side}_batches", vars(options)[side]) for side in SIDES}
+    rolling_reconciliation.start_reconciliation(store)
+    published = rolling_reconciliation.continue_reconciliation(store, options.number, batches)
+    published.read(rolling_reconciliation.RUNS).orderBy("run").show(options.rows)
+
+
+def accounts(options: argparse.Namespace) -> None:
+    """Reconcile the lines of several bank accounts, and show the totals by account and status."""
+    lines = (_input(f"account_{side}_lines", vars(options)[side]) for side in SIDES)
+    totals = reconcile.reconcile_accounts(_store(options), *lines).read(reconcile.ACCOUNT_TOTALS)
+    totals.orderBy("account_id", "side", "status").show(options.rows)
+
+
+def trace(options: argparse.Namespace) -> None:
+    """Load cleaned client batches in such a way that they can be withdrawn later."""
+    withdrawals.load_traceably(_store(options), _input("client_batches", options.batches))
+
+
+def withdraw(options: argparse.Namespace) -> None:
+    """Take back the traced batches of some days, and restore the copies that they had replaced."""
+    withdrawals.withdraw_batches(_store(options), options.first_day, options.last_day)
+
+
 def process(options: argparse.Namespace) -> None:
     """Build the processed client table from the current client lines."""
     tables.build_processed(_store(options), options.entity)
@@ -91,7 +146,7 @@ def stage(options: argparse.Namespace) -> int:
 def show(options: argparse.Namespace) -> None:
     """Show some rows of a table, as it stands or at an earlier version."""
     snapshot = _store(options).snapshot(options.version)
-    snapshot.read(snapshot.table(options.table)).show(options.rows, truncate=60)
+    snapshot.read(_table(snapshot, options.table)).show(options.rows, truncate=60)
 
 
 def empty(options: argparse.Namespace) -> None:
@@ -108,7 +163,7 @@ def restore(options: argparse.Namespace) -> None:
 def compact(options: argparse.Namespace) -> None:
     """Rewrite a table that many small appends have scattered."""
     store = _store(options)
-    tables.compact_files(store, store.snapshot().table(options.table))
+    tables.compact_files(store, _table(store.snapshot(), options.table))
 
 
 def queries(options: argparse.Namespace) -> None:
@@ -136,17 +191,24 @@ def _parser() -> argparse.ArgumentParser:
         arguments.set_defaults(run=run)
         if needs_store:
             arguments.add_argument("--store", required=True, help="the folder of the versioned tables")
+            arguments.add_argument("--single-writer", action="store_true", help="no other process writes meanwhile")
         return arguments
 
     def file_command(run: Callable) -> argparse.ArgumentParser:
         arguments = command(run)
         for side in TABLE_OF_SIDE:
-            arguments.add_argument(f"--{side}", required=True, help=f"a folder or glob of {side} files")
+            arguments.add_argument(f"--{side}", help=f"a folder or glob of {side} files")
             arguments.add_argument(f"--{side}-sheet", help="the sheet to read; by default the first")
         arguments.add_argument("--format", choices=DECODERS, default="xlsx")
         arguments.add_argument("--rules", choices=RULE_SETS, default="current")
         return arguments
 
+    def two_sided_command(run: Callable, content: str) -> argparse.ArgumentParser:
+        arguments = command(run)
+        for side in SIDES:
+            arguments.add_argument(f"--{side}", required=True, help=f"a Parquet table of the {side}'s {content}")
+        return arguments
+
     def table_command(run: Callable) -> argparse.ArgumentParser:
         arguments = command(run)
         arguments.add_argument("table")
@@ -164,6 +226,13 @@ def _parser() -> argparse.ArgumentParser:
     backlog_arguments.add_argument("batches", help="a Parquet table of cleaned batches")
     backlog_arguments.add_argument("--commits", type=int, default=1, help="in how many steps to publish")
     command(match)
+    command(statement)
+    two_sided_command(roll, "cleaned batches").add_argument("number", type=int, help="the run, from 2")
+    two_sided_command(accounts, "lines with an account_id")
+    command(trace).add_argument("batches", help="a Parquet table of cleaned batches")
+    withdraw_arguments = command(withdraw)
+    withdraw_arguments.add_argument("first_day", type=date.fromisoformat)
+    withdraw_arguments.add_argument("last_day", type=date.fromisoformat)
     command(process).add_argument("--entity", help="the code of the books' owner, five characters at most")
     command(stage)
     table_command(show).add_argument("--version", type=int)

@@ -15,33 +15,37 @@ from tieout.functions.amounts import key_amount, nan_to_null
 from tieout.operators.skew import BROADCAST_ROWS
 
 
-def _by_key(lines: DataFrame, identity: Column, nulls_equal: bool) -> GroupedData:
+def _by_key(lines: DataFrame, identity: Column, nulls_equal: bool, within: Sequence[str] = ()) -> GroupedData:
     """Group by the natural key. Unless nulls are equal, a line without an amount is grouped by its identity."""
-    keys = [key_amount("amount").alias("_amount"), "date", "description"]
+    keys = [key_amount("amount").alias("_amount"), "date", "description", *within]
     if not nulls_equal:
         keys.append(F.when(F.isnull("amount"), identity).alias("_identity"))
     return lines.withColumn("amount", nan_to_null("amount")).groupBy(*keys)
 
 
-def _keep_one(lines: DataFrame, order: Sequence[str], nulls_equal: bool, choose_by: Callable) -> DataFrame:
-    values = [name for name in lines.columns if name not in ("date", "description")]
+def _keep_one(
+    lines: DataFrame, order: Sequence[str], nulls_equal: bool, choose_by: Callable, within: Sequence[str] = ()
+) -> DataFrame:
+    values = [name for name in lines.columns if name not in ("date", "description", *within)]
     if len(order) == 1:
         # Separate aggregates over plain numbers let Spark hash the keys instead of sorting them.
         rank = F.col(order[0])
-        kept = _by_key(lines, rank, nulls_equal).agg(*(choose_by(name, rank).alias(name) for name in values))
+        kept = _by_key(lines, rank, nulls_equal, within).agg(*(choose_by(name, rank).alias(name) for name in values))
     else:
         rank = F.struct(*order)
-        chosen = _by_key(lines, rank, nulls_equal).agg(choose_by(F.struct(*values), rank).alias("_row"))
-        kept = chosen.select("date", "description", "_row.*")
+        chosen = _by_key(lines, rank, nulls_equal, within).agg(choose_by(F.struct(*values), rank).alias("_row"))
+        kept = chosen.select("date", "description", *within, "_row.*")
     return kept.select(*lines.columns)
 
 
-def keep_latest(lines: DataFrame, order: Sequence[str] = ("id",), nulls_equal: bool = False) -> DataFrame:
-    """The whole last row, by ``order``, of each (date, description, amount).
+def keep_latest(
+    lines: DataFrame, order: Sequence[str] = ("id",), nulls_equal: bool = False, within: Sequence[str] = ()
+) -> DataFrame:
+    """The whole last row, by ``order``, of each (date, description, amount) and value of the ``within`` columns.
 
     NaN counts as a missing amount. By default a missing amount equals nothing, so all such lines stay.
     """
-    return _keep_one(lines, order, nulls_equal, F.max_by)
+    return _keep_one(lines, order, nulls_equal, F.max_by, within)
 
 
 def keep_first(lines: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:

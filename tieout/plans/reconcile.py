@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_of
+from tieout.matching.accounts import match_accounts
 from tieout.operators.pairing import is_pair, pair_in_order, unpaired
 from tieout.operators.sheets import clean_bank_sheets, clean_client_sheets
 from tieout.operators.sides import SIDES, both_sides, cents_where, is_side, money_lines
 from tieout.plans.loads import load_in_turn
-from tieout.schemas import BANK, CLIENT, ID_FIELD, LONG, STRING, Table, required
+from tieout.schemas import BANK, CLIENT, ID_FIELD, LONG, STRING, Table, optional, required
 from tieout.storage.scratch import materialize
 from tieout.storage.store import Snapshot, Store, Transaction
 
@@ -19,6 +20,13 @@ _PAIRED_ON = (required("date", STRING), required("cents", LONG))
 PAIRS = Table("reconciled_pairs", (required("bank_id", LONG), required("client_id", LONG), *_PAIRED_ON))
 OPEN_LINES = Table("open_lines", (required("side", STRING), ID_FIELD, *_PAIRED_ON))
 
+_SIDE, _ACCOUNT, _STATUS = required("side", STRING), required("account_id", LONG), required("status", STRING)
+
+ACCOUNT_LINES = Table(
+    "account_lines", (_SIDE, ID_FIELD, _ACCOUNT, required("cents", LONG), _STATUS, optional("partner_id", LONG))
+)
+ACCOUNT_TOTALS = Table("account_totals", (_ACCOUNT, _SIDE, _STATUS, required("lines", LONG), required("cents", LONG)))
+
 
 def reconcile(store: Store) -> Snapshot:
     """Pair the loaded lines by date and amount, in order of id, and replace `PAIRS` and `OPEN_LINES` together.
@@ -29,13 +37,24 @@ def reconcile(store: Store) -> Snapshot:
     def pair(transaction: Transaction) -> None:
         keys = ["cents", "date"]
         lines = both_sides(money_lines(transaction.read(BANK)), money_lines(transaction.read(CLIENT)))
-        outcome = materialize(pair_in_order(materialize(lines.select("side", "id", *keys)), keys))
+        outcome = materialize(pair_in_order(lines.select("side", "id", *keys), keys))
         transaction.replace(PAIRS, outcome.where(is_pair()).select(*PAIRS.columns))
         transaction.replace(OPEN_LINES, unpaired(outcome, keys).select(*OPEN_LINES.columns))
 
     return store.transact(pair)[0]
 
 
+def reconcile_accounts(store: Store, bank: DataFrame, client: DataFrame) -> Snapshot:
+    """Replace `ACCOUNT_LINES` by the outcome of `match_accounts`, together with its `ACCOUNT_TOTALS`."""
+
+    def publish(transaction: Transaction) -> None:
+        lines = transaction.replace(ACCOUNT_LINES, match_accounts(bank, client))
+        groups = lines.groupBy("account_id", "side", "status")
+        transaction.replace(ACCOUNT_TOTALS, groups.agg(F.count("*").alias("lines"), F.sum("cents").alias("cents")))
+
+    return store.transact(publish)[0]
+
+
 def load_and_reconcile(store: Store, bank_rows: DataFrame, client_rows: DataFrame) -> Snapshot:
     """Load the landed sheets of both sides, then `reconcile` the two tables."""
     intakes = {

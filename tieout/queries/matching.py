@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.matching import balances, clusters, exact, nearest, one_to_one, similar_text, subsets
-from tieout.plans.reconcile import load_and_reconcile, monthly_summary
+from tieout.operators.sides import SIDES
+from tieout.plans import month_end, reconcile, rolling_reconciliation
 from tieout.queries.workspace import private_store
 from tieout.schemas import BANK, CLIENT
 from tieout.sources.tables import read_stored_tables, read_table
@@ -16,7 +17,29 @@ from tieout.sources.tables import read_stored_tables, read_table
 def reconcile_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """From landed sheets to a monthly reconciliation: load both sides, pair their lines, total what stays open."""
     bank, client = read_table(spark, data_dir, "bank_sheet_rows"), read_table(spark, data_dir, "client_sheet_rows")
-    return monthly_summary(load_and_reconcile(private_store(spark, data_dir, BANK, CLIENT), bank, client))
+    store = private_store(spark, data_dir, BANK, CLIENT)
+    return reconcile.monthly_summary(reconcile.load_and_reconcile(store, bank, client))
+
+
+def month_end_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every month end, the bridge from the bank's balance to the books': lines in transit and unmatched ones."""
+    return month_end.publish_statement(private_store(spark, data_dir, BANK, CLIENT)).read(month_end.STATEMENT)
+
+
+def incremental_reconcile(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 11, 15)) -> DataFrame:
+    """Every line after three runs that keep their pairs: the stored tables, the batches up to a moment, the rest."""
+    store = private_store(spark, data_dir, BANK, CLIENT)
+    batches = {side: read_table(spark, data_dir, f"{side}_batches") for side in SIDES}
+    rolling_reconciliation.start_reconciliation(store)
+    rolling_reconciliation.continue_reconciliation(store, 2, batches, before=moment)
+    published = rolling_reconciliation.continue_reconciliation(store, 3, batches)
+    return rolling_reconciliation.reconciled_lines(published).drop("amount")
+
+
+def reconcile_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of several bank accounts as matched, booked on the wrong account, a transfer between them, or open."""
+    bank, client = (read_table(spark, data_dir, f"account_{side}_lines") for side in SIDES)
+    return reconcile.reconcile_accounts(private_store(spark, data_dir), bank, client).read(reconcile.ACCOUNT_LINES)
 
 
 def match_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +83,7 @@ def match_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_payment_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unmatched bulk payments, each with a set of its counterparty's open client lines that adds up to it."""
+    """Each unmatched payment, with the cited invoices or the day's lines of its counterparty that add up to it."""
     return subsets.match_payment_subsets(*read_stored_tables(spark, data_dir))
 
 

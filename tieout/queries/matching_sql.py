@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tieout.queries.loading_sql import BANK_AFTER_SHEETS, CLIENT_AFTER_SHEETS
-from tieout.queries.shared_sql import BANK_LINES, CLIENT_LINES, KEY, both_sides, latest, money_lines
+from tieout.queries.shared_sql import BANK_LINES, CLIENT_LINES, KEY, accepted_batches, both_sides, latest, money_lines
 
 _LINES = both_sides(BANK_LINES, CLIENT_LINES)
 
@@ -50,6 +50,91 @@ MATCHES_IN_PASSES = rf"""
     UNION ALL
     SELECT if(side = 'bank', id, NULL), if(side = 'client', id, NULL), NULL, cents FROM pass3 WHERE partner IS NULL"""
 
+
+def _after_passes(lines: str, within: str = "") -> str:
+    """Each line with its ``ref`` and its ``partner`` from the three passes, if any."""
+    return rf"""(
+        WITH open0 AS MATERIALIZED (SELECT *, nullif(regexp_extract(description, '\d{{7,}}'), '') AS ref FROM {lines}),
+             pass1 AS MATERIALIZED {_with_partner("open0", f"date, description, cents{within}")},
+             open1 AS (SELECT * EXCLUDE (partner) FROM pass1 WHERE partner IS NULL),
+             pass2 AS MATERIALIZED {_with_partner("open1", f"ref, cents{within}")},
+             open2 AS (SELECT * EXCLUDE (partner) FROM pass2 WHERE partner IS NULL)
+        SELECT * FROM pass1 WHERE partner IS NOT NULL UNION ALL SELECT * FROM pass2 WHERE partner IS NOT NULL
+        UNION ALL SELECT * FROM {_with_partner("open2", f"date, cents{within}")})"""
+
+
+MONTH_END_STATEMENT = f"""
+    WITH paired AS MATERIALIZED {_after_passes(_LINES)}, lines AS (
+        SELECT own.side, own.cents, own.date[:7] AS own_month, other.date[:7] AS partner_month
+        FROM paired own LEFT JOIN paired other ON own.partner = other.id AND own.side != other.side
+    )
+    SELECT month, {_sum("side = 'bank'")} AS bank_balance, {_sum("side = 'client'")} AS client_balance,
+           {_sum("side = 'bank' AND partner_month > month")} AS bank_transit,
+           {_sum("side = 'client' AND partner_month > month")} AS client_transit,
+           {_sum("side = 'bank' AND partner_month IS NULL")} AS bank_unmatched,
+           {_sum("side = 'client' AND partner_month IS NULL")} AS client_unmatched,
+           count(*) FILTER (coalesce(partner_month > month, true)) AS open_lines,
+           count(*) FILTER (coalesce(partner_month > month, true) AND own_month = month) AS raised,
+           count(*) FILTER (partner_month = month AND own_month < month) AS cleared
+    FROM (SELECT DISTINCT own_month AS month FROM lines) JOIN lines ON own_month <= month GROUP BY month"""
+
+
+def _numbered_arrivals(side: str) -> str:
+    """A side's lines with the run that brought each, numbered as ``id`` in their order of arrival."""
+    batches = f"""(
+        SELECT *, if(max(received_at) OVER (PARTITION BY batch_id) < '2024-11-15', 2, 3) AS added_run
+        FROM {accepted_batches(f"{side}_batches")})"""
+    order = "ORDER BY added_run, stored_id, batch_id, row_pos"
+    return f"""(
+        SELECT row_number() OVER ({order}) AS id, date, description, cents, added_run
+        FROM (SELECT * FROM (SELECT *, id AS stored_id, 1 AS added_run FROM {money_lines(latest(f"{side}raw"))}
+                             UNION ALL BY NAME SELECT * FROM {money_lines(batches)})
+              QUALIFY row_number() OVER (PARTITION BY {KEY} {order}) = 1))"""
+
+
+def _run(number: int) -> str:
+    carried = f"UNION ALL SELECT * EXCLUDE (ref, partner) FROM run{number - 1} WHERE partner IS NULL"
+    return _after_passes(f"(SELECT * FROM arrivals WHERE added_run = {number} {carried if number > 1 else ''})")
+
+
+LINES_AFTER_THREE_RUNS = f"""
+    WITH arrivals AS MATERIALIZED {both_sides(_numbered_arrivals("bank"), _numbered_arrivals("client"))},
+         run1 AS MATERIALIZED {_run(1)}, run2 AS MATERIALIZED {_run(2)}, run3 AS {_run(3)}
+    SELECT side, id AS line_no, date, description, cents, added_run,
+           if(partner IS NULL, NULL, run) AS paired_run, partner AS partner_no
+    FROM (SELECT 1 AS run, * FROM run1 UNION ALL SELECT 2, * FROM run2 UNION ALL SELECT 3, * FROM run3)
+    WHERE partner IS NOT NULL OR run = 3"""
+
+
+def _account_lines(side: str) -> str:
+    is_latest = f"id = max(id) OVER (PARTITION BY account_id, {KEY})"
+    return money_lines(f"(SELECT * FROM account_{side}_lines QUALIFY {is_latest})")
+
+
+ACCOUNT_LINE_STATUSES = f"""
+    WITH within_account AS MATERIALIZED
+             {_after_passes(both_sides(_account_lines("bank"), _account_lines("client")), ", account_id")},
+         unmatched AS (
+             SELECT * EXCLUDE (partner), if(trim(ref, '0') != '', ref, NULL) AS invoice
+             FROM within_account WHERE partner IS NULL
+         ),
+         across AS MATERIALIZED {_with_partner("unmatched", "invoice, cents")},
+         bare AS (SELECT * FROM across WHERE side = 'bank' AND ref IS NULL AND cents != 0),
+         candidates AS MATERIALIZED (
+             SELECT a.id, if(count(*) = 1, min(b.id), NULL) AS sole
+             FROM bare a JOIN bare b ON a.cents = -b.cents AND a.account_id != b.account_id AND abs(a.day - b.day) <= 3
+             GROUP BY a.id
+         )
+    SELECT side, id, account_id, cents, 'matched' AS status, partner AS partner_id
+    FROM within_account WHERE partner IS NOT NULL
+    UNION ALL
+    SELECT side, across.id, account_id, cents,
+           CASE WHEN partner IS NOT NULL THEN 'wrong_account' WHEN other.id IS NOT NULL THEN 'transfer'
+                WHEN own.id IS NOT NULL THEN 'possible_transfer' ELSE 'open' END,
+           coalesce(partner, other.id)
+    FROM across LEFT JOIN candidates own ON own.id = if(side = 'bank', across.id, NULL)
+                LEFT JOIN candidates other ON other.id = own.sole AND other.sole = own.id"""
+
 AMOUNT_BREAKS = f"""
     WITH remaining AS (
         SELECT * FROM {_LINES} WHERE description NOT IN ('', 'nan')

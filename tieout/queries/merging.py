@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tieout.operators.batches import batch_intake, check_batches
 from tieout.operators.dedupe import keep_latest
 from tieout.operators.sheets import clean_bank_sheets
 from tieout.operators.sides import both_sides
-from tieout.plans import backfill, loads, tables, upserts
+from tieout.plans import backfill, loads, tables, upserts, withdrawals
 from tieout.queries.workspace import private_store
 from tieout.schemas import BANK, CLIENT, CLIENT_STAGING, LINE_COLUMNS, PROCESSED
 from tieout.sources.tables import read_table
@@ -102,6 +102,15 @@ def client_table_as_of(spark: SparkSession, data_dir: str, moment: datetime = da
     return _by_position(store.read(CLIENT, version=at_moment.snapshot.version))
 
 
+def withdraw_batches(
+    spark: SparkSession, data_dir: str, first_day: date = date(2024, 10, 15), last_day: date = date(2024, 10, 31)
+) -> DataFrame:
+    """The client table after all batches are loaded and those of some days taken back, with the rows that return."""
+    store = private_store(spark, data_dir, CLIENT)
+    withdrawals.load_traceably(store, read_table(spark, data_dir, "client_batches"))
+    return withdrawals.withdraw_batches(store, first_day, last_day).read(withdrawals.TRACED)
+
+
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and sizes of the six ledger tables after the set-up has run twice."""
     store = private_store(spark, data_dir, BANK, CLIENT, CLIENT_STAGING)

@@ -108,3 +108,15 @@ PROCESSED_CLIENT_ROWS = f"""
            amount, nullif(nullif(counterpart_coding, 'nan'), '') AS coding, NULL::VARCHAR AS entity,
            nullif(nullif(talos_name, 'nan'), '') AS name
     FROM {latest("clientraw")} c WHERE length(date) >= 10"""
+
+_TRACED_ARRIVALS = f"""(
+    SELECT 0 AS part, id AS stored_id, {CLIENT_COLUMNS}, false AS withdrawn FROM clientraw
+    UNION ALL BY NAME
+    SELECT 1 AS part, {_ORDER}, {CLIENT_COLUMNS},
+           (max(received_at) OVER (PARTITION BY batch_id))::DATE BETWEEN '2024-10-15' AND '2024-10-31' AS withdrawn
+    FROM {_CLIENT_BATCHES})"""
+
+CLIENT_AFTER_WITHDRAWAL = f"""
+    WITH arrivals AS (SELECT *, row_number() OVER (ORDER BY part, stored_id, {_ORDER}) AS id FROM {_TRACED_ARRIVALS})
+    SELECT stored_id, {_ORDER}, {CLIENT_COLUMNS}, id NOT IN (SELECT id FROM {latest("arrivals")}) AS restored
+    FROM {latest("(SELECT * FROM arrivals WHERE NOT withdrawn)")}"""

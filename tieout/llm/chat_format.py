@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.llm.byte_ranges import Cutter, cutting
 from tieout.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
 
 PART_RECORDS = 1024
@@ -67,13 +68,10 @@ class ChatTemplate:
     def read_loss_texts(self, formatted: Column, loss_spans: Column) -> Column:
         """The original text under each span of the loss mask."""
 
-        def under_spans(data: Column) -> Column:
-            return F.transform(
-                loss_spans, lambda span: self.unescape(data.substr(span["start"] + 1, span["size"]).cast("string"))
-            )
+        def under(span: Column, cut: Cutter) -> Column:
+            return self.unescape(cut(span["start"], span["start"] + span["size"]).cast("string"))
 
-        # Passing the bytes through an array converts the text once, not once for each span.
-        return F.transform(F.array(formatted.cast("binary")), under_spans)[0]
+        return cutting(formatted, lambda cut: F.transform(loss_spans, lambda span: under(span, cut)))
 
 
 def format_chats(

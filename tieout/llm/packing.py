@@ -15,9 +15,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tieout.llm.arrays import byte_strings, lists, offsets_of, owners, portions, ranges
+from tieout.llm.byte_ranges import Cutter, cutting
 from tieout.llm.token_stream import BLOCK_BYTES, Encoding, Stretch, map_token_blocks
 
 # A token that ends in a stop, perhaps before closing quotes or a word-end mark, or in a line break (byte-level: Ċ).
@@ -136,3 +138,13 @@ def pack_sequences(
     ends_sentence[[number for token, number in vocabulary.items() if _ENDS_SENTENCE.search(token)]] = True
     pack = partial(_pack_block, ends_sentence=ends_sentence, rule=rule)
     return map_token_blocks(docs, encoding, pack, _SCHEMA, block_bytes)
+
+
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """One row for each of the ``pieces`` of `pack_sequences`, with its ``sequence_id`` and its own ``ids``."""
+
+    def with_ids(piece: Column, cut: Cutter) -> Column:
+        return piece.withField("ids", cut(4 * piece["offset"], 4 * (piece["offset"] + piece["length"])))
+
+    pieces = cutting(F.col("ids"), lambda cut: F.transform("pieces", lambda piece: with_ids(piece, cut)))
+    return sequences.select(F.inline(pieces), "sequence_id")

@@ -9,7 +9,7 @@ from tieout.llm.decontamination import find_leaks
 from tieout.llm.license_templates import BASE_TEMPLATES, TEMPLATES
 from tieout.llm.licenses import scan_licenses
 from tieout.llm.neighbours import build_index, search_index
-from tieout.llm.packing import pack_sequences
+from tieout.llm.packing import pack_sequences, sequence_pieces
 from tieout.llm.quality import THRESHOLD, is_held_out, score_quality, train_quality_model
 from tieout.llm.repeats import find_repeats
 from tieout.llm.segments import tokenizer_file
@@ -101,17 +101,8 @@ def training_sequences(docs: DataFrame) -> DataFrame:
     return pack_sequences(docs, Encoding.from_file(tokenizer_file(TRAINING_TOKENIZER), SEQUENCE_END_ID))
 
 
-def pieces_of(sequences: DataFrame) -> DataFrame:
-    """One row for each piece of a document in the packed sequences, with the checksum of its ids there."""
-
-    def with_checksum(piece: Column) -> Column:
-        ids = F.substring("ids", (4 * piece["offset"] + 1).cast("int"), (4 * piece["length"]).cast("int"))
-        return piece.withField("ids_crc32", F.crc32(ids))
-
-    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
-
-
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the tokens of each document lie when all are packed into sequences of 4,096."""
-    return pieces_of(training_sequences(read_corpus_table(spark, data_dir, "documents")))
+    """Where the tokens of each document lie when all are packed into sequences of 4,096, with their checksum."""
+    pieces = sequence_pieces(training_sequences(read_corpus_table(spark, data_dir, "documents")))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")

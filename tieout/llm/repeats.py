@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.batches import flat_map_texts, identity, whole_text
+from tieout.llm.byte_ranges import Cutter, cutting
 from tieout.llm.minimizers import tile_windows
 from tieout.llm.prefix_doubling import SLOT, repeated_stretches
 from tieout.operators.skew import salted_join
@@ -55,24 +56,24 @@ def _suspect_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
 
 def _suspect_passages(docs: DataFrame, suspects: DataFrame, min_bytes: int) -> DataFrame:
     """The text of the suspect spans. Long ones are cut with an overlap, so that each window is in one passage."""
-    texts = docs.select(identity(), whole_text().cast("binary").alias("text"))
+
+    def passages_of(span: Column, cut: Cutter) -> Column:
+        def passage(start: Column) -> Column:
+            stop = F.least(span["stop"], start + _PASSAGE_WINDOWS + min_bytes - 1)
+            return F.struct(start.alias("start"), cut(start, stop).alias("text"))
+
+        return F.transform(F.sequence(span["start"], span["stop"] - min_bytes, F.lit(_PASSAGE_WINDOWS)), passage)
+
+    passages = cutting(F.col("text"), lambda cut: F.flatten(F.transform("spans", lambda span: passages_of(span, cut))))
     return (
-        texts.join(suspects, F.col("identity.digest") == F.col("digest"))
-        .select("identity", "text", F.expr(_passage_bounds(min_bytes)).alias("bounds"))
-        .selectExpr(
-            "identity", "inline(transform(bounds, b -> struct(b.start, substring(text, b.start + 1, b.size) AS text)))"
-        )
+        docs.select(identity(), whole_text())
+        .join(suspects, F.col("identity.digest") == F.col("digest"))
+        .select("identity", F.inline(passages))
         .where(F.length("text") >= min_bytes)
         .withColumns({"content": F.unhex(F.sha2("text", 256)), "size": F.length("text")})
     )
 
 
-def _passage_bounds(min_bytes: int) -> str:
-    starts = f"sequence(span.start, span.stop - {min_bytes}, {_PASSAGE_WINDOWS})"
-    size = f"least(span.stop - start, {_PASSAGE_WINDOWS + min_bytes - 1})"
-    return f"flatten(transform(spans, span -> transform({starts}, start -> struct(start AS start, {size} AS size))))"
-
-
 def _passage_number() -> Column:
     """Spark's unique row id, with fewer bits for the row so that there is room for the positions of its passage."""
     row = F.monotonically_increasing_id() % 2**33
@@ -99,7 +100,7 @@ def _spans_of_passages(occurrences: DataFrame, min_bytes: int, **doubling: int)
 
 
 def _with_spans(docs: DataFrame, min_bytes: int, **doubling: int) -> DataFrame:
-    """Each row as the struct ``doc``, with its text as ``bytes`` and the ``spans`` of them that repeat."""
+    """Each row as the struct ``doc``, with its ``text`` and the ``spans`` of its bytes that repeat."""
     if not 1 <= min_bytes <= _PASSAGE_WINDOWS:
         raise ValueError(f"min_bytes must be from 1 to {_PASSAGE_WINDOWS}")
     spark = docs.sparkSession
@@ -111,30 +112,25 @@ def _with_spans(docs: DataFrame, min_bytes: int, **doubling: int) -> DataFrame:
 
     spans = materialize_step(spark, find_spans)
     rows = docs.select(identity(), F.struct("*").alias("doc")).join(spans, "identity", "left")
-    as_bytes = "binary(coalesce(string(doc.text), ''))"
-    return rows.selectExpr("doc", f"{as_bytes} AS bytes", "coalesce(spans, array()) AS spans")
-
-
-def _bytes_between(start: Column, stop: Column) -> Column:
-    return F.substring("bytes", (start + 1).cast("int"), (stop - start).cast("int"))
+    return rows.selectExpr("doc", "coalesce(string(doc.text), '') AS text", "coalesce(spans, array()) AS spans")
 
 
-def _text_outside_spans() -> Column:
+def _text_outside_spans(cut: Cutter) -> Column:
     starts = F.array_prepend(F.col("spans.stop"), 0)
-    stops = F.array_append(F.col("spans.start"), F.length("bytes"))
-    return F.array_join(F.zip_with(starts, stops, lambda start, stop: _bytes_between(start, stop).cast("string")), "")
+    stops = F.array_append(F.col("spans.start"), F.octet_length("text"))
+    return F.array_join(F.zip_with(starts, stops, lambda start, stop: cut(start, stop).cast("string")), "")
 
 
-def _character_boundary(offset: Column, direction: int) -> Column:
+def _character_boundary(offset: Column, direction: int, cut: Cutter) -> Column:
     """The nearest offset in that direction that is not followed by a UTF-8 continuation byte."""
     tried = [offset + direction * step for step in range(4)]
-    inside = [_bytes_between(place, place + 1).between(F.lit(b"\x80"), F.lit(b"\xbf")) for place in tried]
+    inside = [cut(place, place + 1).between(F.lit(b"\x80"), F.lit(b"\xbf")) for place in tried]
     return F.coalesce(*(F.when(~is_inside & (place >= 0), place) for place, is_inside in zip(tried, inside)), offset)
 
 
-def _whole_characters(span: Column) -> Column:
-    start = _character_boundary(span["start"], 1)
-    return F.struct(start.alias("start"), F.greatest(start, _character_boundary(span["stop"], -1)).alias("stop"))
+def _whole_characters(span: Column, cut: Cutter) -> Column:
+    start, stop = _character_boundary(span["start"], 1, cut), _character_boundary(span["stop"], -1, cut)
+    return F.struct(start.alias("start"), F.greatest(start, stop).alias("stop"))
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, **doubling: int) -> DataFrame:
@@ -147,9 +143,9 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, **doubling: int) -
     """
     return _with_spans(docs.select("doc_id", "text"), min_bytes, **doubling).select(
         F.col("doc.doc_id").cast("long").alias("doc_id"),
-        F.length("bytes").cast("long").alias("n_bytes"),
+        F.octet_length("text").cast("long").alias("n_bytes"),
         "spans",
-        _text_outside_spans().cast("binary").alias("kept"),
+        cutting(F.col("text"), _text_outside_spans).cast("binary").alias("kept"),
     )
 
 
@@ -163,11 +159,13 @@ def remove_repeats(
     that condition holds of its text.
     """
 
-    def is_wanted(span: Column) -> Column:
-        return only_if(_bytes_between(span["start"], span["stop"]).cast("string"))
+    def spans_to_cut(cut: Cutter) -> Column:
+        spans = F.col("spans")
+        if only_if is not None:
+            spans = F.filter(spans, lambda span: only_if(cut(span["start"], span["stop"]).cast("string")))
+        return F.transform(spans, lambda span: _whole_characters(span, cut))
 
-    spans = F.filter("spans", is_wanted) if only_if else F.col("spans")
-    rows = _with_spans(docs, min_bytes).withColumn("spans", F.transform(spans, _whole_characters))
-    emptied = F.exists("spans", lambda span: span["stop"] - span["start"] == F.length("bytes"))
-    text = F.when(F.size("spans") > 0, _text_outside_spans()).otherwise(F.col("doc.text"))
+    rows = _with_spans(docs, min_bytes).withColumn("spans", cutting(F.col("text"), spans_to_cut))
+    emptied = F.exists("spans", lambda span: span["stop"] - span["start"] == F.octet_length("text"))
+    text = F.when(F.size("spans") > 0, cutting(F.col("text"), _text_outside_spans)).otherwise(F.col("doc.text"))
     return rows.where(~emptied).select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")

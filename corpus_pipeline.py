@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm.decontamination import drop_leaks
+from tieout.llm.packing import sequence_pieces
 from tieout.llm.quality import keep_good_documents, train_quality_model
-from tieout.llm.queries import pieces_of, training_sequences
+from tieout.llm.queries import training_sequences
 from tieout.llm.repeats import MIN_BYTES, remove_repeats
 from tieout.llm.simhash import drop_near_duplicates
 from tieout.llm.tables import read_corpus_table, training_labels
@@ -51,8 +52,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 4,096 tokens, and return where each piece of them lies."""
-    return pieces_of(training_sequences(docs))
+    """Pack the documents into sequences of 4,096 tokens, and return each piece with its place and token ids."""
+    return sequence_pieces(training_sequences(docs))
 
 
 STAGES = [

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from tieout.functions.text import invoice_set, without_spacing_or_case, wording, words_of
 from tieout.matching.lines import lines_to_match
-from tieout.operators.pairing import is_pair, pair_in_order, pair_in_passes
+from tieout.operators.pairing import pair_in_passes
 from tieout.operators.sides import both_sides, is_side
 from tieout.operators.skew import KeySkew, salted_join
 from tieout.storage.scratch import materialize
 
+# A day's total goes to a payment within so many days rather than to a much earlier or later one.
+NEAR_DAYS = 10
 # Legal forms at the end of a company's name, which banks often leave out.
 _LEGAL_FORMS = "( (AG|BV|CO|CORP|GMBH|INC|LIMITED|LLC|LLP|LTD|PLC|SA))+$"
 
@@ -105,9 +107,12 @@ def _sets_by_day(lines: DataFrame) -> DataFrame:
         F.min("id").alias("id"), F.sum("cents").alias("cents"), F.count("*").alias("lines")
     )
     candidates = materialize(both_sides(payments.drop("side"), days.where("lines > 1")))
-    pairs = pair_in_order(candidates, ["cents", "party"], ["day", "id"], ["day", "lines"]).where(is_pair())
-    sets = pairs.selectExpr(
-        "party", "client_day AS day", "bank_id", "bank_day", "cents AS bank_cents", "client_lines AS line_count"
+    # Days that are near each other share at least one of two overlapping periods.
+    periods = {f"period_{turn}": F.floor((F.col("day") + turn * NEAR_DAYS) / (2 * NEAR_DAYS)) for turn in (0, 1)}
+    passes = [*(["cents", "party", period] for period in periods), ["cents", "party"]]
+    paired = pair_in_passes(candidates.withColumns(periods), passes, ["cents", "party", "day", "lines"])
+    sets = paired.where("side = 'client' AND partner IS NOT NULL").selectExpr(
+        "party", "day", "partner.id AS bank_id", "partner.day AS bank_day", "cents AS bank_cents", "lines AS line_count"
     )
     return _members(booked, sets, ["party", "day"], "day_total")
 
@@ -116,8 +121,9 @@ def match_payment_subsets(bank: DataFrame, client: DataFrame) -> DataFrame:
     """A status for every non-zero bank line that no single client line matches by invoices, counterparty or date.
 
     An ``explained`` payment has one row for each of its two or more client lines, with the ``evidence``. A line
-    serves one payment at most: the earliest that it could. A line that cites several paid invoices is booked under
-    the rarest of them. An ``unexplained`` payment has one row without a client line: no free candidate adds up to it.
+    serves one payment at most: the earliest that cites it, or else preferably a near one. A line that cites several
+    paid invoices is booked under the rarest of them. An ``unexplained`` payment has one row without a client line:
+    no free candidate adds up to it.
     """
     invoices = invoice_set(F.col("description")).alias("invoices")
     lines = lines_to_match(bank, client, invoices, "description", "talos_name").where("cents != 0")

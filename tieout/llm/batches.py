@@ -35,7 +35,14 @@ def valid_text() -> Column:
 
 def identity() -> Column:
     """A join key that tells documents apart even if their ids are null or repeated. It sorts by id first."""
-    return F.struct(doc_id(), F.xxhash64(doc_id(), whole_text()).alias("digest")).alias("identity")
+    # The cast gives it the type that it has when read back from Parquet, or a join would shuffle once more.
+    key = F.struct(doc_id(), F.xxhash64(doc_id(), whole_text()))
+    return key.cast("struct<doc_id: long, digest: long>").alias("identity")
+
+
+def without_sorting(findings: DataFrame) -> DataFrame:
+    """Mark a table with at most one small row per document, so that a join hashes it and does not sort the texts."""
+    return findings.hint("shuffle_hash")
 
 
 def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[tuple[int, pa.Array]]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import flat_map_texts, identity, whole_text
+from tieout.llm.batches import flat_map_texts, identity, whole_text, without_sorting
 from tieout.llm.byte_ranges import Cutter, cutting
 from tieout.llm.minimizers import tile_windows
 from tieout.llm.prefix_doubling import SLOT, repeated_stretches
@@ -67,7 +67,7 @@ def _suspect_passages(docs: DataFrame, suspects: DataFrame, min_bytes: int) -> D
     passages = cutting(F.col("text"), lambda cut: F.flatten(F.transform("spans", lambda span: passages_of(span, cut))))
     return (
         docs.select(identity(), whole_text())
-        .join(suspects, F.col("identity.digest") == F.col("digest"))
+        .join(without_sorting(suspects), F.col("identity.digest") == F.col("digest"))
         .select("identity", F.inline(passages))
         .where(F.length("text") >= min_bytes)
         .withColumns({"content": F.unhex(F.sha2("text", 256)), "size": F.length("text")})
@@ -111,7 +111,7 @@ def _with_spans(docs: DataFrame, min_bytes: int, **doubling: int) -> DataFrame:
         return _spans_of_passages(passages, min_bytes, **doubling)
 
     spans = materialize_step(spark, find_spans)
-    rows = docs.select(identity(), F.struct("*").alias("doc")).join(spans, "identity", "left")
+    rows = docs.select(identity(), F.struct("*").alias("doc")).join(without_sorting(spans), "identity", "left")
     return rows.selectExpr("doc", "coalesce(string(doc.text), '') AS text", "coalesce(spans, array()) AS spans")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import LOWER_CASE, flat_bytes, owners, ranges, split_words
-from tieout.llm.batches import identity, map_sorted_groups, map_texts, whole_text
+from tieout.llm.batches import identity, map_sorted_groups, map_texts, whole_text, without_sorting
 from tieout.operators.components import connected_components
 from tieout.operators.skew import salted_join
 from tieout.operators.tasks import map_rows
@@ -157,8 +157,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
 
     Null ids come last. Among rows with the same id, the same one stays in every run.
     """
-    _, leaders = _grouped(docs, shingle_words, radius, BUCKET_LIMIT)
+    prints, leaders = _grouped(docs, shingle_words, radius, BUCKET_LIMIT)
     rows = docs.select(identity(), F.struct("*").alias("doc"))
-    copies = Window.partitionBy("identity").orderBy(F.col("doc").dropFields("text").cast("string"))
-    once = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
-    return once.join(leaders.selectExpr("leader AS identity"), "identity", "left_semi").select("doc.*")
+    if not prints.groupBy("identity").count().where("count > 1").isEmpty():
+        copies = Window.partitionBy("identity").orderBy(F.col("doc").dropFields("text").cast("string"))
+        rows = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    return rows.join(without_sorting(leaders.selectExpr("leader AS identity")), "identity", "left_semi").select("doc.*")

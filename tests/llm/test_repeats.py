@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_extras
 from tests.support import bag
 from tieout.llm.minimizers import tile_windows
+from tieout.llm.periods import periodic_stretches, without_periodic_middles
 from tieout.llm.repeats import find_repeats, remove_repeats
 
 
@@ -50,6 +51,8 @@ def test_planted_and_odd_rows_equal_brute_force(spark):
         (10, _letters(4, 500)),
         (11, long_text),
         (12, "Z" + long_text[:50_000] + "Z" + long_text[50_300:]),
+        (13, "<" + "so it is. " * 300 + ">"),
+        (14, "[" + "it is. so " * 40 + "]"),
         *ODD_ROWS,
     ]
     expected = by_counting_windows(rows, 400)
@@ -93,3 +96,23 @@ def test_every_window_is_in_one_tile_and_equal_windows_agree(texts, length, more
             seen.append((text, at))
             assert minimizers.setdefault(texts[text].encode()[at : at + window], minimizer) == minimizer
     assert seen == [(index, at) for index, text in enumerate(texts) for at in range(len(text.encode()) - window + 1)]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.lists(st.tuples(st.text("ab", max_size=5), st.integers(1, 20)), max_size=4)), st.integers(1, 12))
+def test_periodic_middles_are_all_repeats_and_hide_no_window(recipes, window):
+    texts = ["".join(unit * times for unit, times in recipe).encode() for recipe in recipes]
+    stretches = periodic_stretches(pa.array(texts, pa.binary()), window).T.tolist()
+    owner, starts, parts = without_periodic_middles(pa.array(texts, pa.binary()), window)
+    kept = {
+        (index, start + at): part[at : at + window]
+        for index, start, part in zip(owner, starts, parts.to_pylist())
+        for at in range(len(part) - window + 1)
+    }
+    for index, start, stop, period in stretches:
+        assert texts[index][start : stop - period] == texts[index][start + period : stop]
+    different = set(kept.values())
+    for index, text in enumerate(texts):
+        for at in range(len(text) - window + 1):
+            inside = any(own == index and start <= at <= stop - window for own, start, stop, _ in stretches)
+            assert kept.get((index, at)) == text[at : at + window] or (inside and text[at : at + window] in different)

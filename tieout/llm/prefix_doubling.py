@@ -32,6 +32,7 @@ from tieout.llm.arrays import (
 )
 from tieout.llm.batches import flat_map_texts, map_sorted_groups
 from tieout.llm.minimizers import tile_windows
+from tieout.llm.periods import periodic_stretches, without_periodic_middles
 from tieout.operators.skew import salted_join
 from tieout.storage.scratch import materialize
 
@@ -64,13 +65,14 @@ def _smallest(group: np.ndarray, position: np.ndarray) -> np.ndarray:
     return least[group]
 
 
-def _cut_snippets(passages: pa.Array, depth: int) -> tuple:
+def _cut_snippets(passages: pa.Array, depth: int, length: int) -> tuple:
     """Overlapping snippets, each holding the ``size`` consecutive prefixes that share a minimizer."""
-    tiles = tile_windows(passages, depth, max(1, depth // 3))
-    data, offsets = flat_bytes(passages)
+    passage, start, parts = without_periodic_middles(passages, length)
+    tiles = tile_windows(parts, depth, max(1, depth // 3))
+    data, offsets = flat_bytes(parts)
     lengths = tiles.windows + depth - 1
     snippets = byte_strings(data[ranges(offsets[tiles.text] + tiles.start, lengths)], offsets_of(lengths))
-    return tiles.text, tiles.start, tiles.windows, tiles.minimizer, snippets
+    return passage[tiles.text], start[tiles.text] + tiles.start, tiles.windows, tiles.minimizer, snippets
 
 
 def _rank_snippets(snippets: pa.RecordBatch, _: np.ndarray, depth: int) -> tuple:
@@ -85,11 +87,10 @@ def _rank_snippets(snippets: pa.RecordBatch, _: np.ndarray, depth: int) -> tuple
     return position[first], size, rank[first]
 
 
-def _first_ranks(passages: DataFrame, depth: int, bucket_prefixes: int) -> DataFrame:
+def _first_ranks(passages: DataFrame, depth: int, length: int, bucket_prefixes: int) -> DataFrame:
     """The runs of positions whose next ``depth`` bytes repeat. Equal prefixes meet through their minimizer."""
-    cut = flat_map_texts(
-        passages, partial(_cut_snippets, depth=depth), "start long, size long, bucket long, snippet binary"
-    )
+    work = partial(_cut_snippets, depth=depth, length=length)
+    cut = flat_map_texts(passages, work, "start long, size long, bucket long, snippet binary")
     snippets = cut.selectExpr(f"passage * {SLOT} + start AS position", "size", "bucket", "snippet")
     sizes = snippets.groupBy("bucket").agg(F.sum("size").alias("prefixes"))
     crowded = materialize(sizes.where(F.col("prefixes") > bucket_prefixes).select("bucket"))
@@ -187,10 +188,10 @@ def repeated_stretches(
     Takes stored rows of a unique ``passage`` number and a binary ``text`` shorter than `SLOT`. Returns ``passage``,
     ``start`` and ``stop``. Bytes are compared, not hashes. The last two arguments change only the plan.
     """
-    depth = length
+    passages, depth = passages.select("passage", "text"), length
     while depth > first_depth:
         depth = (depth + 1) // 2
-    runs = _first_ranks(passages.select("passage", "text"), depth, bucket_prefixes)
+    runs = _first_ranks(passages, depth, length, bucket_prefixes)
     while depth < length:
         offset = min(depth, length - depth)
         runs = pairs = materialize(_pair(runs, offset, shortest_stretch=length - depth + 1))
@@ -198,6 +199,9 @@ def repeated_stretches(
             break
         runs, depth = _rerank(pairs), depth + offset
     start = f"position % {SLOT}"
-    return runs.selectExpr(
+    ranked = runs.selectExpr(
         f"position div {SLOT} AS passage", f"{start} AS start", f"{start} + size + {length - 1} AS stop"
     )
+    find_periodic = partial(periodic_stretches, window=length)
+    periodic = flat_map_texts(passages, find_periodic, "start long, stop long, period long")
+    return ranked.unionByName(periodic.drop("period"))

@@ -25,7 +25,7 @@ def _turn_records(spark, rows):
 
 def _read_back(formatted):
     turns = TEMPLATE.read_turns(F.col("text"))
-    return formatted.select("conv_id", "part", turns, TEMPLATE.read_loss_texts(F.col("text"), F.col("loss_spans")))
+    return formatted.select("conv_id", turns, TEMPLATE.read_loss_texts(F.col("text"), F.col("loss_spans")))
 
 
 def test_fingerprints_select_the_layout(spark):
@@ -79,7 +79,7 @@ def test_hostile_turns_come_back_exactly(spark):
     rows = [(number, at, *turn) for number, turns in chats.items() for at, turn in enumerate(turns)]
     formatted = format_chats(_turn_records(spark, chance.sample(rows, len(rows))))
     expected = [
-        (number, 0, turns, [text for role, text in turns if role == "assistant"]) for number, turns in chats.items()
+        (number, turns, [text for role, text in turns if role == "assistant"]) for number, turns in chats.items()
     ]
     assert bag(_read_back(formatted).collect()) == bag(expected)
     for row in formatted.collect():
@@ -92,7 +92,7 @@ def test_nulls_ties_and_repeats(spark):
     records = _turn_records(spark, [*rows, (None, 0, "assistant", None)]).union(frame(spark, [(2, 0, "?")], RECORDS))
     formatted = format_chats(records, part_records=None)
     turns = [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "z")]
-    expected = [(1, 0, turns, []), (None, 0, [("assistant", "")], [""]), (2, 0, [], [])]
+    expected = [(1, turns, []), (None, [("assistant", "")], [""]), (2, [], [])]
     assert bag(_read_back(formatted).collect()) == bag(expected)
     assert bag(formatted.select("conv_id", "n_unread")) == bag([(1, 0), (None, 0), (2, 1)])
 
@@ -104,8 +104,9 @@ def test_a_long_chat_is_spread_over_parts(spark):
     assert "".join(part.text for part in parts) == format_chats(records, part_records=None).first().text
 
 
-def test_the_plan_has_one_shuffle_and_no_python(spark):
-    plan = plan_of(audit_chats(format_chats(_turn_records(spark, [(1, 0, "user", "Hi")]))))
+@pytest.mark.parametrize("part_records", [10, None])
+def test_the_plan_has_one_shuffle_and_no_python(spark, part_records):
+    plan = plan_of(audit_chats(format_chats(_turn_records(spark, [(1, 0, "user", "Hi")]), part_records=part_records)))
     assert plan.count("Exchange") == 1 and not re.search("Python|Pandas|Arrow", plan)
     assert audit_chats(format_chats(_turn_records(spark, []))).isEmpty()
 

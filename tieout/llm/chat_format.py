@@ -84,7 +84,7 @@ def format_chats(
 
     Returns ``conv_id``, ``part``, ``text``, ``loss_spans`` (``start`` and ``size`` in UTF-8 bytes of the text) and
     ``n_unread``, the number of records without a known layout. A long chat is spread over parts of ``part_records``
-    positions, whose texts add up to the whole; with None each chat is one row.
+    positions, whose texts add up to the whole; with None each chat is one row, without ``part``.
 
     Records without a position come last, in a null part. Records at one position are ordered by their content, and
     repeated ones repeat their turns. Those without ``conv_id`` form one chat. Other columns are ignored.
@@ -95,27 +95,24 @@ def format_chats(
         trained = turn["role"] == template.trained_role
         return F.struct(head.alias("head"), template.escape(turn["text"]).alias("body"), trained.alias("trained"))
 
-    part = F.floor(F.col("position") / part_records) if part_records else F.lit(0).cast("long")
+    part = {"part": F.floor(F.col("position") / part_records)} if part_records else {}
+    keys = ["conv_id", *part]
     record = F.struct(F.isnull("position").alias("last"), "position", "turns", F.isnull("layout").alias("unread"))
     parts = (
         canonical_turns(records, layouts)
-        .select("conv_id", part.alias("part"), record.alias("record"))
-        .groupBy("conv_id", "part")
+        .withColumns({**part, "record": record})
+        .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("record")).alias("records"), F.count_if("record.unread").alias("n_unread"))
     )
-    turns = parts.select(
-        "conv_id",
-        "part",
-        "n_unread",
-        F.posexplode_outer(F.transform(F.flatten("records.turns"), rendered)).alias("index", "turn"),
-    )
+    in_order = F.posexplode_outer(F.transform(F.flatten("records.turns"), rendered))
+    turns = parts.select(*keys, "n_unread", in_order.alias("index", "turn"))
 
     whole, size = F.concat("turn.head", "turn.body", F.lit(template.closing)), F.octet_length("turn.body")
-    so_far = Window.partitionBy("conv_id", "part").orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys).orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
     start = F.sum(F.octet_length(whole)).over(so_far) - len(template.closing.encode()) - size
     span = F.when(F.col("turn.trained"), F.struct(start.cast("int").alias("start"), size.alias("size")))
     placed = turns.withColumns({"piece": F.struct("index", whole.alias("text")), "span": span})
-    return placed.groupBy("conv_id", "part").agg(
+    return placed.groupBy(*keys).agg(
         F.array_join(F.sort_array(F.collect_list("piece"))["text"], "").alias("text"),
         F.sort_array(F.collect_list("span")).alias("loss_spans"),
         F.max("n_unread").alias("n_unread"),
@@ -128,20 +125,19 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
     ``turns_sha256`` covers role, line break, text and line break of every turn. ``loss_chars`` and ``loss_sha256``
     cover the unescaped text under the loss mask.
     """
+    keys = [name for name in ("conv_id", "part") if name in formatted.columns]
     read = formatted.select(
-        "conv_id",
-        "part",
+        *keys,
         template.read_turns(F.col("text")).alias("turns"),
         F.array_join(template.read_loss_texts(F.col("text"), F.col("loss_spans")), "").alias("trained"),
         F.length("text").cast("long").alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return read.select(
-        "conv_id",
+        *keys,
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
-        "part",
     )

@@ -60,6 +60,14 @@ def test_segments_give_the_tokens_of_whole_texts(name, texts):
         assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == [library_ids(t, name) for t in some]
 
 
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, TRAINING_TOKENIZER])
+def test_words_of_any_two_latin_characters_encode_like_the_library(name):
+    characters = [*map(chr, range(256))]
+    texts = [" ".join(first + second for second in characters) for first in characters]
+    ids, offsets = token_stream._text_encoder(Path(tokenizer_file(name)).read_text())(pa.array(texts))
+    assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == [library_ids(t, name) for t in texts]
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.text("ab", max_size=14), st.permutations([*combinations(["a", "a", "b", "aa", "ab", "a", "b", "aa"], 2)]))
 def test_the_heap_merges_like_rescanning(word, merges):

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -37,6 +38,7 @@ MAX_BLOCKS = 2**20
 STRETCH_TOKENS = 2**23
 
 _BYTES_PER_DOCUMENT = 16
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,25 @@ class Stretch(NamedTuple):
     offsets: np.ndarray
 
 
+def _segment_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
+    """Most segments are one word of Latin letters, which normalises letter by letter and needs only the model."""
+
+    def as_model_input(character: str) -> str:
+        normalised = tokenizer.normalizer.normalize_str(character) if tokenizer.normalizer else character
+        return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised))
+
+    spelling = {ord(character): as_model_input(character) for character in f" {_LATIN_LETTERS}"}
+    hides_in_words = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    is_plain, tokenize = re.compile(f" ?[{_LATIN_LETTERS}]+").fullmatch, tokenizer.model.tokenize
+
+    def encode(segment: str) -> list[int]:
+        if is_plain(segment) and not hides_in_words:
+            return [token.id for token in tokenize(segment.translate(spelling))]
+        return tokenizer.encode(segment, add_special_tokens=False).ids
+
+    return lambda segments: list(map(encode, segments))
+
+
 def _text_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     # Spark already runs one task on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -74,10 +95,11 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoded.ids for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return flat_integers([text.ids for text in encoded])
 
-    return SegmentMemory(encode).apply if segmented else lambda texts: flat_integers(encode(texts.to_pylist()))
+    return SegmentMemory(_segment_encoder(tokenizer)).apply if segmented else encode_whole
 
 
 def _block_starts(docs: DataFrame, block_bytes: int) -> np.ndarray:

@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tieout.llm.arrays import LOWER_CASE_ALPHANUMERIC, changes, lists, offsets_of, split_words
 from tieout.llm.batches import doc_id, flat_map_texts, map_texts, whole_text

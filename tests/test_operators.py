@@ -15,8 +15,9 @@ from tieout.operators import windows
 from tieout.operators.batches import batch_intake
 from tieout.operators.components import connected_components
 from tieout.operators.dedupe import keep_latest, narrowed_to
+from tieout.operators.layouts import MARKERS, section_bounds
 from tieout.operators.numbering import number_rows, running_totals
-from tieout.operators.skew import KeySkew, extent, join_by_source
+from tieout.operators.skew import BLOCK_ROWS, KeySkew, extent, join_by_source
 from tieout.reports.duplicates import superseded_rows
 from tieout.sources.tables import read_table
 
@@ -107,3 +108,13 @@ def test_deduplication_is_idempotent_and_accounts_for_every_row(spark, awkward_d
     kept = keep_latest(table)
     assert bag(keep_latest(kept)) == bag(kept)
     assert bag(kept.select("id")) + bag(superseded_rows(table).select("id")) == bag(table.select("id"))
+
+
+def test_the_first_two_markers_are_found_in_any_blocks(spark):
+    markers = {1: [9 * BLOCK_ROWS, 5, 3 * BLOCK_ROWS], 2: range(3 * BLOCK_ROWS), 3: [7]}
+    rows = [(sheet, row_pos, [MARKERS[0]]) for sheet, positions in markers.items() for row_pos in positions]
+    sheets = frame(spark, [*rows, (1, 6, ["a", "b"]), (4, 0, None)], "bank_sheet_rows").repartition(3)
+    bounds = section_bounds(sheets).select("sheet_id", "markers", "start_pos", "end_pos", "width")
+    assert bag(bounds) == bag(
+        [(1, 3, 5, 3 * BLOCK_ROWS, 2), (2, 3 * BLOCK_ROWS - 1, 1, 2, 1), (3, 1, 7, None, 1), (4, 0, None, None, None)]
+    )

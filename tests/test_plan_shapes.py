@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.support import write_files
 from tieout.operators import intake
+from tieout.operators.layouts import bank_layouts, client_layouts
 from tieout.queries import auditing, cleaning, loading, matching, merging
 from tieout.sources.csv_exports import read_exports
 from tieout.sources.files import Inbox
+from tieout.sources.tables import read_table
 from tieout.sources.workbooks import read_workbooks
 
 # A shuffle into one partition is fine only for the partial results of an aggregate.
@@ -59,8 +61,13 @@ def test_no_cross_join_unchecked_broadcast_or_single_task(strained_spark, awkwar
 @pytest.mark.parametrize("read", [read_exports, read_workbooks])
 def test_files_are_decoded_where_they_are_read(strained_spark, tmp_path, read):
     rows = read(strained_spark, Inbox(write_files(tmp_path / "inbox", {"1": b"a"})))
-    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(rows, "formatted"))
-    assert shuffled and not any(re.search("content|cells", columns) for columns in shuffled)
+    assert re.findall(r"\w*Exchange", plan_of(rows)) == ["BroadcastExchange"]
+
+
+@pytest.mark.parametrize("layouts, table", [(bank_layouts, "bank_sheet_rows"), (client_layouts, "client_sheet_rows")])
+def test_layouts_take_one_scan_and_no_join(spark, sample_dir, layouts, table):
+    plan = plan_of(layouts(read_table(spark, sample_dir, table)))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
 def test_the_check_catches_a_window_over_a_whole_table(strained_spark):

@@ -2,20 +2,20 @@
 
 Sheets arrive as rows of ``sheet_id``, ``row_pos`` and ``cells``; row 0 is the header. A layout is one small row
 per sheet: the positions that enclose its lines (``start_pos``, ``end_pos``), the cell number of each column
-(``date_at`` and so on), and the ``fault`` that keeps the sheet from loading, if any. Layouts come from
-aggregations, so no sheet is ever gathered in one place.
+(``date_at`` and so on), and the ``fault`` that keeps the sheet from loading, if any. Layouts are aggregated
+from one scan, so no sheet is ever gathered in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import column_names, last_position
 from tieout.operators.rules import CURRENT, Rules
-from tieout.operators.skew import extent, join_by_source
+from tieout.operators.skew import BLOCK_ROWS, extent, join_by_source
 from tieout.schemas import LABEL_COLUMNS, LINE_COLUMNS
 
 # The first cells of the rows that open and close the wanted section of a bank report.
@@ -33,9 +33,14 @@ def in_section() -> Column:
     return F.expr("coalesce(row_pos > start_pos AND row_pos < end_pos, false)")
 
 
-def _file_problem(rows: DataFrame) -> Column:
-    """The aggregate that picks up what a file reader had to say about a sheet."""
-    return (F.max("problem") if "problem" in rows.columns else F.lit(None).cast("string")).alias("problem")
+def _outline(rows: DataFrame, *facts: Column) -> DataFrame:
+    """Some facts of each row in place of its cells, with the ``problem`` that a file reader may have noted."""
+    problem = F.col("problem") if "problem" in rows.columns else F.lit(None).cast("string")
+    return rows.select("sheet_id", "row_pos", problem.alias("problem"), *facts)
+
+
+def _first_two(positions: Column) -> Column:
+    return F.slice(F.sort_array(positions), 1, 2).alias("first_two")
 
 
 def _lacks_any(names: Column, wanted: Sequence[str]) -> Column:
@@ -45,17 +50,21 @@ def _lacks_any(names: Column, wanted: Sequence[str]) -> Column:
 def section_bounds(rows: DataFrame) -> DataFrame:
     """Per bank sheet: its number of ``markers``, the positions of the first two, and its ``width``."""
     is_marker = (F.col("row_pos") > 0) & cell(1).isin(*MARKERS)
-    shapes = rows.groupBy("sheet_id").agg(
+    outline = _outline(rows, F.when(is_marker, F.col("row_pos")).alias("marker"), F.size("cells").alias("width"))
+    # Markers are gathered block by block, so that even a sheet of nothing else makes no long list.
+    blocks = outline.groupBy("sheet_id", F.expr(f"row_pos div {BLOCK_ROWS}").alias("block")).agg(
         *extent(),
-        F.count_if(is_marker).alias("markers"),
-        F.min(F.when(is_marker, F.col("row_pos"))).alias("start_pos"),
-        F.max(F.size("cells")).alias("width"),
-        _file_problem(rows),
+        F.count("marker").alias("markers"),
+        _first_two(F.collect_list("marker")),
+        *(F.max(name).alias(name) for name in ("width", "problem")),
     )
-    # Spark applies the rank limit before the shuffle, so each task sends two markers per sheet at most.
-    rank = F.row_number().over(Window.partitionBy("sheet_id").orderBy("row_pos"))
-    ends = rows.where(is_marker).withColumn("rank", rank).where("rank = 2").selectExpr("sheet_id", "row_pos AS end_pos")
-    return shapes.join(ends, "sheet_id", "left")
+    sheets = blocks.groupBy("sheet_id").agg(
+        F.min("first_pos").alias("first_pos"),
+        F.sum("markers").alias("markers"),
+        _first_two(F.flatten(F.collect_list("first_two"))),
+        *(F.max(name).alias(name) for name in ("last_pos", "width", "problem")),
+    )
+    return sheets.withColumns({"start_pos": F.get("first_two", 0), "end_pos": F.get("first_two", 1)}).drop("first_two")
 
 
 def with_section_bounds(rows: DataFrame) -> DataFrame:
@@ -93,8 +102,12 @@ def bank_layouts(rows: DataFrame, columns: Sequence[str] | DataFrame = BANK_COLU
 
 def client_layouts(rows: DataFrame, rules: Rules = CURRENT) -> DataFrame:
     """Layouts of client sheets, whose header names their columns. The last column of a name wins."""
-    headers = rows.where("row_pos = 0").select("sheet_id", column_names(F.col("cells")).alias("names"))
-    sheets = rows.groupBy("sheet_id").agg(*extent(), _file_problem(rows)).join(headers, "sheet_id", "left")
+    sheets = (
+        _outline(rows, F.expr("if(row_pos = 0, cells, NULL) AS header"))
+        .groupBy("sheet_id")
+        .agg(*extent(), F.max("problem").alias("problem"), F.max("header").alias("names"))
+        .withColumn("names", column_names(F.col("names")))
+    )
     names, all_columns = F.col("names"), (*LINE_COLUMNS, *LABEL_COLUMNS)
     needed = all_columns if rules.strict_headers else LINE_COLUMNS
     fault = F.when(names.isNull() | _lacks_any(names, needed), "missing_column")

@@ -109,7 +109,7 @@ def _rows_from_lines(lines: DataFrame) -> DataFrame:
 def read_exports(spark: SparkSession, inbox: Inbox, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The `csv_rows` of an inbox, whatever the size of its files."""
     files = inbox.files(spark)
-    if not files.any_larger_than(whole_file_bytes):
+    if files.largest <= whole_file_bytes:
         return files.decoded(csv_rows)
     split = _rows_from_lines(materialize(files.lines(whole_file_bytes)))
     return files.decoded(csv_rows, whole_file_bytes).unionByName(split)

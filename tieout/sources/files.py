@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.numbering import number_rows
@@ -47,23 +47,29 @@ def _load_order(path: str) -> Column:
 
 @dataclass(frozen=True)
 class ListedFiles:
-    """An inbox as it stood at one moment, so that a file which arrives during a load cannot shift any id."""
+    """An inbox as it stood at one moment, so that a file which arrives during a load cannot shift any id.
+
+    ``wanted`` lists ``count`` files, the ``largest`` of so many bytes, and tells whether each ``is_found`` by a scan.
+    """
 
     location: str
     found: DataFrame
     wanted: DataFrame
     count: int
+    largest: int
+
+    def _listed(self, is_found: bool) -> DataFrame:
+        return self.wanted.where(F.col("is_found") == is_found).drop("is_found")
 
     def _contents(self, found: DataFrame) -> DataFrame:
-        contents = found.select(_place("path"), "content")
+        contents, listed = found.select(_place("path"), "content"), self._listed(is_found=True)
         if self.count <= BROADCAST_FILES:
-            return contents.join(F.broadcast(self.wanted), "place").drop("place")
-        return spread(contents, "place").join(self.wanted.hint("shuffle_hash"), "place").drop("place")
+            return contents.join(F.broadcast(listed), "place").drop("place")
+        return spread(contents, "place").join(listed.hint("shuffle_hash"), "place").drop("place")
 
     def unread(self) -> DataFrame:
         """The files that no scan delivers, because they are empty, missing or have a hidden name."""
-        scanned = self.found.select(_place("path")).hint("shuffle_hash")
-        return self.wanted.join(scanned, "place", "left_anti").drop("place")
+        return self._listed(is_found=False).drop("place")
 
     def contents(self, max_bytes: int | None = None) -> DataFrame:
         """One row per file, or per file up to a size. The `unread` ones have null ``content``, to be reported."""
@@ -76,9 +82,6 @@ class ListedFiles:
         problem = F.when(is_hidden, HIDDEN_NAME).otherwise(F.col("problem"))
         return decode(self.contents(max_bytes)).withColumn("problem", problem)
 
-    def any_larger_than(self, size: int) -> bool:
-        return not self.found.where(F.col("_metadata.file_size") > size).isEmpty()
-
     def lines(self, larger_than: int) -> DataFrame:
         """The files above a size, split over many tasks: each line's ``text``, in order of ``block`` and ``serial``."""
         texts = self.found.sparkSession.read.text(self.location, lineSep="\n", recursiveFileLookup=True)
@@ -88,7 +91,8 @@ class ListedFiles:
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("text"),
         )
-        return salted_join(materialize(lines), self.wanted, ["place"], spread_by=["serial"]).drop("place", "sheet_name")
+        listed = self._listed(is_found=True).drop("sheet_name")
+        return salted_join(materialize(lines), listed, ["place"], spread_by=["serial"]).drop("place")
 
 
 @dataclass(frozen=True)
@@ -114,12 +118,18 @@ class Inbox:
     def files(self, spark: SparkSession) -> ListedFiles:
         """The files that are there now."""
         found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location)
-        listing, size = self.listing if self.listing is not None else self._numbered(found), Observation()
+        listing, totals = self.listing if self.listing is not None else self._numbered(found), Observation()
         if "sheet_name" not in listing.columns:
             listing = listing.withColumn("sheet_name", F.lit(self.sheet_name).cast("string"))
-        wanted = listing.select("file_id", "path", "sheet_name", _place("path"))
-        wanted = materialize(wanted.observe(size, F.count("*").alias("files")))
-        return ListedFiles(self.location, found, wanted, size.get["files"])
+        listed = listing.select("file_id", "path", "sheet_name", _place("path"))
+        both = listed.unionByName(found.select(_place("path"), "length"), allowMissingColumns=True)
+        wanted = (
+            both.withColumn("size", F.max("length").over(Window.partitionBy("place")))
+            .where("length IS NULL")
+            .observe(totals, F.expr("count(*) AS count"), F.expr("coalesce(max(size), 0) AS largest"))
+            .select(*listed.columns, F.isnotnull("size").alias("is_found"))
+        )
+        return ListedFiles(self.location, found, materialize(wanted), **totals.get)
 
     def watch(self, spark: SparkSession) -> DataFrame:
         """The files as a stream, each once, but for the `unread`. A file has to appear whole, as by being moved in.

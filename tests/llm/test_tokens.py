@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -46,8 +47,13 @@ def _encoding(end_id: int) -> Encoding:
 
 def _stream(rows: list[tuple], end_id: int) -> list[tuple]:
     """Each document's id and its tokens as 32-bit integers, in the order of the stream."""
-    encoded = [(doc_id, np.array([*library_ids(text), end_id], "<u4").tobytes()) for doc_id, text in rows]
-    return sorted(encoded, key=lambda doc: (doc[0] is not None, doc[0] or 0, doc[1]))
+
+    def place(row: tuple) -> tuple:
+        digest = xxhash.xxh64_digest((row[1] or "").encode(), 42)
+        return row[0] is not None, row[0] or 0, int.from_bytes(digest, signed=True)
+
+    in_order = sorted(rows, key=place)
+    return [(doc_id, np.array([*library_ids(text), end_id], "<u4").tobytes()) for doc_id, text in in_order]
 
 
 @pytest.mark.parametrize("name", [COUNTING_TOKENIZER, TRAINING_TOKENIZER])
@@ -121,6 +127,16 @@ def test_token_files_give_back_the_stream(spark, tmp_path, monkeypatch, end_id):
         TokenFile(pa.memory_map(str(folder / "left-by-a-lost-task.tokens")))
 
 
+@pytest.mark.parametrize("common_id", [None, 7])
+def test_documents_with_one_id_are_spread_over_files(spark, tmp_path, common_id):
+    rows = [(common_id if number % 2 else number - 40, prose(number, 200)) for number in range(120)]
+    write_token_files(documents(spark, rows), _encoding(1), str(tmp_path), block_bytes=10_000)
+    sizes = [file.stat().st_size for file in tmp_path.glob("*.tokens")]
+    assert max(sizes) < sum(sizes) / 10
+    read = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [(row.doc_id, row.ids) for row in read] == _stream(rows, 1)
+
+
 def test_an_empty_data_set_can_be_read_but_not_overwritten(spark, tmp_path):
     write_token_files(documents(spark, []), _encoding(1), str(tmp_path))
     assert read_token_files(spark, str(tmp_path)).isEmpty()

@@ -130,8 +130,8 @@ def pack_sequences(
     The ids are padded to the rule's length unless their number is a power of two. A piece is ``length`` tokens from
     ``start`` on of document ``doc_id``, which has ``doc_tokens``, and lies at ``offset`` in its sequence.
 
-    A null or empty text is just the end id. Rows without an id come first, and repeated rows are each packed. Of
-    equally cheap cuts the later is taken.
+    A null or empty text is just the end id. Rows without an id come first, those with one id follow a hash of their
+    texts, and repeated rows are each packed. Of equally cheap cuts the later is taken.
     """
     vocabulary = encoding.vocabulary()
     ends_sentence = np.zeros(max(encoding.end_id, *vocabulary.values()) + 1, bool)

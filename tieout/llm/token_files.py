@@ -114,7 +114,8 @@ def write_token_files(docs: DataFrame, encoding: Encoding, folder: str, block_by
     """Encode every row and write the ids in ascending order of ``doc_id``, about ``block_bytes`` of text to a file.
 
     All executors must reach ``folder``, and it must not hold a data set yet. A null or empty text is just the end id.
-    Rows without an id come first, and repeated rows are each written. An empty table gives an empty manifest.
+    Rows without an id come first, those with one id follow a hash of their texts, and repeated rows are each written.
+    An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)

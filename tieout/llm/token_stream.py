@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,7 +32,7 @@ from tieout.session import task_count
 from tieout.storage.scratch import materialize, scratch_scope
 
 BLOCK_BYTES = 2**24
-# Blocks grow rather than exceed this number, so the list of their first ids stays within 8 MiB.
+# Blocks grow rather than exceed this number, so the list of their first documents stays within 17 MiB.
 MAX_BLOCKS = 2**20
 # A task holds about this many tokens of a block at a time.
 STRETCH_TOKENS = 2**23
@@ -102,16 +102,27 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.
     return SegmentMemory(_segment_encoder(tokenizer)).apply if segmented else encode_whole
 
 
+def _stream_order() -> list[Column]:
+    """The hash of the text lets a block end among the documents that share an id, or have none."""
+    return [doc_id(), F.xxhash64(whole_text()).alias("digest")]
+
+
+def _sort_keys(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Records that compare as Spark compares the columns of `_stream_order`."""
+    columns = rows["doc_id"].is_valid(), rows["doc_id"].fill_null(0), rows["digest"]
+    return np.asarray(np.rec.fromarrays([column.to_numpy(zero_copy_only=False) for column in columns]))
+
+
 def _block_starts(docs: DataFrame, block_bytes: int) -> np.ndarray:
-    """The first id of every block but the first."""
+    """The `_sort_keys` of the first document of every block but the first."""
     with scratch_scope(docs.sparkSession):
         size = F.octet_length(whole_text()).cast("long") + _BYTES_PER_DOCUMENT
-        sizes = materialize(docs.groupBy(doc_id()).agg(F.sum(size).alias("size")))
+        sizes = materialize(docs.groupBy(*_stream_order()).agg(F.sum(size).alias("size")))
         block_bytes = max(block_bytes, (sizes.agg(F.sum("size")).first()[0] or 0) // MAX_BLOCKS + 1)
-        totals = running_totals(sizes, ["doc_id"], total="size")
+        totals = running_totals(sizes, ["doc_id", "digest"], total="size")
         blocks = totals.groupBy(F.expr(f"(total - size) div {block_bytes}").alias("block"))
-        starts = blocks.agg(F.min("doc_id").alias("doc_id")).where("block > 0").toArrow()
-    return np.sort(starts["doc_id"].to_numpy())
+        starts = blocks.agg(F.min(F.struct("doc_id", "digest")).alias("start")).where("block > 0").select("start.*")
+        return np.sort(_sort_keys(starts.toArrow()))
 
 
 def _stretches(pieces: Iterable[pa.RecordBatch], id_type: np.dtype, limit: int) -> Iterator[Stretch]:
@@ -139,7 +150,7 @@ def map_token_blocks(
 ) -> DataFrame:
     """Call ``work`` with the number and the stretches of each block. It yields lists of the columns of ``schema``.
 
-    Documents without an id come first. Those with the same id are in one block, in the order of their encoded bytes.
+    Documents without an id come first. Those with the same id follow the signed XXH64 (seed 42) of their texts.
     """
     spark, id_type, end_id, limit = docs.sparkSession, encoding.id_type(), encoding.end_id, STRETCH_TOKENS
     starts = _block_starts(docs, block_bytes)
@@ -149,13 +160,12 @@ def map_token_blocks(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_portions(batch["text"], SEGMENT_PORTION_BYTES):
-                doc_ids = batch["doc_id"][first : first + len(texts)]
-                block = np.searchsorted(shared_starts.value, doc_ids.fill_null(0).to_numpy(), "right")
-                block[doc_ids.is_null().to_numpy(zero_copy_only=False)] = 0
+                rows = batch[first : first + len(texts)]
+                block = np.searchsorted(shared_starts.value, _sort_keys(rows), "right").astype(np.int32)
                 tokens, offsets = encoder()(texts)
                 ended = np.insert(tokens.astype(id_type), offsets[1:], end_id)
                 ids = byte_strings(ended, offsets + np.arange(len(offsets)))
-                yield pa.record_batch([block.astype(np.int32), doc_ids, ids], ["block", "doc_id", "ids"])
+                yield pa.record_batch({"block": block, "doc_id": rows["doc_id"], "digest": rows["digest"], "ids": ids})
 
     def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (
@@ -165,6 +175,7 @@ def map_token_blocks(
             for columns in work(block, _stretches(members, id_type, limit)):
                 yield pa.record_batch(list(columns), schema=fields)
 
-    encoded = docs.select(doc_id(), valid_text()).mapInArrow(encode, "block int, doc_id long, ids binary")
+    keyed = docs.select(*_stream_order(), valid_text())
+    encoded = keyed.mapInArrow(encode, "block int, doc_id long, digest long, ids binary")
     dealt = encoded.repartitionById(min(len(starts) + 1, task_count(spark)), "block")
-    return dealt.sortWithinPartitions("block", "doc_id", "ids").mapInArrow(by_block, schema)
+    return dealt.sortWithinPartitions("block", "doc_id", "digest", "ids").mapInArrow(by_block, schema)

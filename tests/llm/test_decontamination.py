@@ -69,6 +69,13 @@ def test_only_documents_with_a_leak_are_dropped(spark):
     assert bag(drop_leaks(documents(spark, clean + leaking), _benchmark(spark))) == bag(with_extras(clean))
 
 
+def test_a_copy_with_just_half_of_the_words_is_still_aligned(spark):
+    words = [f"word{number}" for number in range(20)]
+    docs = documents(spark, [_within(1, words[:10]), _within(2, words[:9]), *200 * [_within(3, words[10:])]])
+    leaks = find_leaks(docs, _benchmark(spark, [(1, " ".join(words))]))
+    assert bag(leaks) == bag([(1, 1, 0.5, 50, 59), (3, 1, 0.5, 50, 59)])
+
+
 def test_empty_tables_have_no_leaks(spark):
     assert find_leaks(documents(spark, []), _benchmark(spark)).isEmpty()
     assert drop_leaks(documents(spark, ITEMS.items()), _benchmark(spark, [])).count() == len(ITEMS)

@@ -35,9 +35,10 @@ _OTHER_WORDS = 0
 class LeakRule:
     """What counts as a copy of an item.
 
-    A seed has ``seed_words`` words. It is rare if chance would pair it with an item less than once in
-    ``2 ** rare_bits`` words; the rarer half of an item's n-grams are seeds in any case. A copy reaches ``min_score``
-    of the points of a verbatim one, and at least the points of ``min_words`` equal words unless it is verbatim.
+    A copy reaches ``min_score`` of the points of a verbatim one, and at least the points of ``min_words`` equal words
+    unless it is verbatim. A seed has ``seed_words`` words. It is rare if chance would pair it with an item less than
+    once in ``2 ** rare_bits`` words. Commoner n-grams are added, rarest first, until every verbatim stretch that
+    reaches ``min_score`` is sure to hold a seed.
     """
 
     seed_words: int = 3
@@ -112,14 +113,19 @@ def _rare_seeds(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     rated_places = placed.join(bits, ["item", "place"])
     ngrams = materialize(
         rated_places.groupBy("item", "item_size", "seed").agg(
-            F.min("place").alias("first_place"), F.max("place").alias("last_place"), F.max("bits").alias("bits")
+            F.min("place").alias("first_place"),
+            F.max("place").alias("last_place"),
+            F.count("*").alias("places"),
+            F.max("bits").alias("bits"),
         )
     )
     # Wording that many items share, such as an instruction, would pair a passage with all of them.
     shared = salted_join(ngrams, ngrams.groupBy("seed").count(), ["seed"])
     rated = shared.withColumn("bits", F.col("bits") - F.log2("count"))
-    needed = F.least(F.median("bits").over(Window.partitionBy("item")), F.lit(rule.rare_bits))
-    return rated.withColumn("needed", needed).where("bits >= needed").drop("bits", "needed", "count")
+    as_common = F.sum("places").over(Window.partitionBy("item").orderBy("bits"))
+    in_shortest_copy = F.ceil(rule.min_score * F.col("item_size")) - rule.seed_words + 1
+    is_seed = (F.col("bits") >= rule.rare_bits) | (as_common >= in_shortest_copy)
+    return rated.withColumn("is_seed", is_seed).where("is_seed").drop("bits", "places", "count", "is_seed")
 
 
 def _candidate_passages(docs: DataFrame, seeds: DataFrame, rule: LeakRule) -> DataFrame:
@@ -134,7 +140,7 @@ def _candidate_passages(docs: DataFrame, seeds: DataFrame, rule: LeakRule) -> Da
         F.greatest(F.min(F.col("place") - F.col("last_place") - added_words), F.lit(0)).alias("base"),
         F.max(F.col("place") - F.col("first_place") + F.col("item_size") + added_words).alias("end"),
     )
-    passages = bounds.join(suspects.select("identity", "words"), "identity")
+    passages = bounds.join(suspects.select("identity", "words").dropDuplicates(["identity"]), "identity")
     return passages.selectExpr("identity", "item", "base", "slice(words, int(base) + 1, int(end - base)) AS passage")
 
 

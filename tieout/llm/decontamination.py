@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.alignment import GAP, MATCH, align
@@ -144,6 +144,11 @@ def _candidate_passages(docs: DataFrame, seeds: DataFrame, rule: LeakRule) -> Da
     return passages.selectExpr("identity", "item", "base", "slice(words, int(base) + 1, int(end - base)) AS passage")
 
 
+def _highest_possible_score() -> Column:
+    """No alignment gets points for a word of the item that the passage lacks. This rules out most chance pairs."""
+    return (F.col("item_size") - F.size(F.array_except("item_words", "passage"))) / F.col("item_size")
+
+
 def _best_alignments(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     different = benchmark.select("item_id", valid_text()).distinct()
     keyed = different.select(F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item"), "text")
@@ -151,7 +156,8 @@ def _best_alignments(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> D
     items = materialize(read.withColumn("item_size", F.size("item_words")))
 
     passages = materialize(_candidate_passages(docs, materialize(_rare_seeds(docs, items, rule)), rule))
-    pairs = spread(salted_join(passages, items.drop("ngrams"), ["item"]), "identity", "item", "base")
+    seeded = salted_join(passages, items.drop("ngrams"), ["item"])
+    pairs = spread(seeded.where(_highest_possible_score() >= rule.min_score), "identity", "item", "base")
     schema = pairs.drop("item_words", "passage").selectExpr("*", "0L AS points", "0L AS start", "0L AS stop").schema
     aligned = pairs.mapInArrow(_align_pairs, schema).withColumn("score", F.col("points") / (MATCH * F.col("item_size")))
 

@@ -31,6 +31,7 @@ BUCKET_LIMIT = 2**14
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**18
+_SMALL_BUCKET = 64
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 _BUCKET = ["mask", "key"]
 
@@ -83,9 +84,22 @@ def _spanning_links(members: np.ndarray, radius: int) -> Iterator[tuple[int, int
             yield from zip(repeat(source), reached)
 
 
+def _promising_buckets(members: np.ndarray, sizes: np.ndarray, radius: int) -> np.ndarray:
+    """The large buckets, and the small ones that hold a near pair.
+
+    Among billions of fingerprints nearly every bucket holds a few strangers, so the small ones are compared together.
+    """
+    bucket, promising = owners(sizes), sizes > _SMALL_BUCKET
+    for gap in range(1, sizes[~promising].max(initial=0)):
+        near = (np.bitwise_count(members[gap:] ^ members[:-gap]) <= radius) & (bucket[gap:] == bucket[:-gap])
+        promising[bucket[gap:][near]] = True
+    return np.flatnonzero(promising)
+
+
 def _link_buckets(entries: pa.RecordBatch, buckets: np.ndarray, radius: int) -> np.ndarray:
     members = entries["fingerprint"].to_numpy().view(np.uint64)
-    shared = (members[buckets[bucket] : buckets[bucket + 1]] for bucket in np.flatnonzero(np.diff(buckets) > 1))
+    promising = _promising_buckets(members, np.diff(buckets), radius)
+    shared = (members[buckets[bucket] : buckets[bucket + 1]] for bucket in promising)
     links = [link for bucket in shared for link in _spanning_links(bucket, radius)]
     return np.array(links, np.uint64).reshape(-1, 2).view(np.int64).T
 

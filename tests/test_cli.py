@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 from tests.file_builders import csv_file
 from tests.support import CLOSE, OPEN, write_files
 from tieout.cli import REFUSED, main
@@ -10,6 +12,7 @@ from tieout.plans.reconcile import PAIRS
 from tieout.schemas import BANK, CLIENT, CLIENT_STAGING, PROCESSED
 from tieout.sources.tables import table_path
 from tieout.streaming.file_loads import live_lines
+from tieout.streaming.jobs import StreamJob
 
 
 def test_from_files_to_a_reconciliation(store, tmp_path, capsys):
@@ -43,6 +46,19 @@ def test_one_side_can_be_loaded_alone(store, tmp_path):
     assert (store.read(BANK).count(), store.read(CLIENT).count()) == (0, 1)
 
 
+def test_a_hidden_file_is_named_even_if_it_arrives_during_a_watch(store, tmp_path, monkeypatch, caplog):
+    client = write_files(tmp_path / "client", {"1.csv": b"Date,Description,Amount"})
+    running = Mock(**{"awaitTermination.side_effect": [False, True]})
+
+    def start(*_) -> Mock:
+        write_files(tmp_path / "client", {"_late.csv": b"Date,Description,Amount"})
+        return running
+
+    monkeypatch.setattr(StreamJob, "start", start)
+    assert main(["watch", "--store", store.folder.uri, "--client", client, "--format", "csv"]) == 0
+    assert caplog.text.count("Passing over") == 1 and "_late.csv" in caplog.text
+
+
 def test_a_backlog_is_loaded_once_and_can_be_compacted_and_undone(store, awkward_dir):
     command = ["backlog", "--store", store.folder.uri, "bank", table_path(awkward_dir, "bank_batches")]
     assert [main([*command, "--commits", "2"]), main(command)] == [0, 0]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -22,6 +22,7 @@ from tieout.sources.csv_exports import csv_rows, read_exports
 from tieout.sources.files import Inbox
 from tieout.sources.tables import INPUT_SCHEMAS
 from tieout.sources.workbooks import read_workbooks, workbook_rows
+from tieout.storage.scratch import scratch_scope
 from tieout.storage.store import Snapshot, Store
 from tieout.streaming.bank_merge import MERGED
 from tieout.streaming.client_coding import CURRENT_CODING
@@ -29,6 +30,8 @@ from tieout.streaming.file_loads import LIVE_TABLES, load_arriving_files
 
 log = logging.getLogger(__name__)
 
+# How often `watch` names the files that no stream delivers, for as long as they lie in an inbox.
+REMINDER_SECONDS = 3600
 READERS = {"xlsx": read_workbooks, "csv": read_exports}
 DECODERS = {"xlsx": workbook_rows, "csv": csv_rows}
 LANDERS = {"xlsx": landing.land_workbooks, "csv": landing.land_csv_exports}
@@ -75,16 +78,23 @@ def load(options: argparse.Namespace) -> int:
     return REFUSED if any(result.report.rejected for result in results) else 0
 
 
+def _warn_of_unread(store: Store, inboxes: Iterable[Inbox]) -> None:
+    with scratch_scope(store.spark):
+        for inbox in inboxes:
+            for file in inbox.files(store.spark).unread().toLocalIterator():
+                log.warning("Passing over %s: it is empty or has a hidden name", file.path)
+
+
 def watch(options: argparse.Namespace) -> None:
     """Load files as they arrive, each once. Without an interval, stop after the files that are there now."""
-    store, streams = _store(options), []
-    for side, inbox in _inboxes(options).items():
-        for file in inbox.files(store.spark).unread().toLocalIterator():
-            log.warning("Passing over %s: it is empty or has a hidden name", file.path)
-        streams.append(inbox.watch(store.spark).selectExpr(f"'{side}' AS side", "*"))
+    store, inboxes = _store(options), _inboxes(options)
+    streams = (inbox.watch(store.spark).selectExpr(f"'{side}' AS side", "*") for side, inbox in inboxes.items())
     files = reduce(DataFrame.unionByName, streams)
     job = load_arriving_files(store, files, DECODERS[options.format], RULE_SETS[options.rules])
-    job.start(options.interval).awaitTermination()
+    _warn_of_unread(store, inboxes.values())
+    running = job.start(options.interval)
+    while not running.awaitTermination(REMINDER_SECONDS):
+        _warn_of_unread(store, inboxes.values())
 
 
 def land(options: argparse.Namespace) -> None:

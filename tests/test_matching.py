@@ -176,6 +176,27 @@ def test_payments_are_explained_by_evidence_alone(strained_spark, tmp_path, irre
     )
 
 
+def test_part_of_a_day_and_a_whole_month_can_explain_a_payment(spark, tmp_path):
+    payments = [
+        (1, "2024-03-08", "BULK ACME", 30.0),
+        (2, "2024-05-02", "BULK ACME", 95.0),
+        (3, "2024-05-02", "BULK ACME", 106.0),
+    ]
+    bookings = [
+        (1, "2024-03-05", "Acme paper inv 1111111", 10.0),
+        (2, "2024-03-05", "ACME  PAPER inv 2222222", 20.0),
+        (3, "2024-03-05", "Acme toner inv 3333333", 7.0),
+        (4, "2024-04-01", "desks", 100.0, None, "Acme"),
+        (5, "2024-04-30", "rebate", -5.0, None, "Acme"),
+        (6, "2024-05-01", "chairs", 11.0, None, "Acme"),
+    ]
+    data_dir = write_tables(tmp_path, bankraw=payments, clientraw=bookings)
+    findings = match_payment_subsets(*read_stored_tables(spark, data_dir)).select("bank_id", "client_id", "evidence")
+    assert bag(findings) == bag(
+        [(1, 1, "same_wording"), (1, 2, "same_wording"), (2, 4, "month_total"), (2, 5, "month_total"), (3, None, None)]
+    )
+
+
 def test_sets_add_up_and_share_no_line_on_awkward_tables(strained_spark, awkward_dir):
     findings = matching.match_payment_subsets(strained_spark, awkward_dir).collect()
     unexplained = [row.bank_id for row in findings if row.status == "unexplained"]
@@ -197,3 +218,4 @@ def test_sample_payments_are_explained_whenever_their_cited_lines_add_up(spark,
     marked_bulk = {bank_id for bank_id, description, _ in bank if description.upper().startswith("BULK")}
     uncited = [bank_id for bank_id, description, _ in bank if not re.search("[0-9]{7,}", description)]
     assert mean(bank_id in marked_bulk for bank_id in uncited if bank_id in sets) > 0.95
+    assert mean(bank_id in sets for bank_id in marked_bulk) > 0.75

@@ -5,11 +5,13 @@ there is evidence for it, and every candidate is evaluated, by joins, whatever i
 
 * ``invoices``: all open lines that are booked under the invoices which the payment cites.
 * ``day_total``: all open lines of one day, any day, of the counterparty that the payment names in full.
+* ``same_wording``: those of its open lines of one day that are worded alike, numbers aside.
+* ``month_total``: all of its open lines of one month, as on a monthly statement.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import invoice_set, without_spacing_or_case, wording, words_of
@@ -19,7 +21,7 @@ from tieout.operators.sides import both_sides, is_side
 from tieout.operators.skew import KeySkew, salted_join
 from tieout.storage.scratch import materialize
 
-# A day's total goes to a payment within so many days rather than to a much earlier or later one.
+# A total goes to a payment within so many days rather than to a much earlier or later one.
 NEAR_DAYS = 10
 # Legal forms at the end of a company's name, which banks often leave out.
 _LEGAL_FORMS = "( (AG|BV|CO|CORP|GMBH|INC|LIMITED|LLC|LLP|LTD|PLC|SA))+$"
@@ -86,7 +88,10 @@ def _sets_by_invoices(lines: DataFrame) -> DataFrame:
 
 
 def _with_counterparty(lines: DataFrame) -> DataFrame:
-    """Add ``party``: the longest client name that stands whole in a line's description, or else its own name."""
+    """Add ``party``: the longest client name that stands whole in a line's description, or else its own name.
+
+    Lines of one ``kind`` have the same description but for its numbers.
+    """
     own_name = F.nullif(F.regexp_replace(wording(F.col("talos_name")), _LEGAL_FORMS, ""), F.lit(""))
     names = materialize(lines.select("talos_name").distinct().select(own_name.alias("party")).dropna().distinct())
     openings = names.select(words_of("party")[0].alias("word"), F.size(words_of("party")).alias("length")).distinct()
@@ -98,23 +103,26 @@ def _with_counterparty(lines: DataFrame) -> DataFrame:
     mentions = salted_join(materialize(phrases), names, ["party"], "left_semi")
     longest = mentions.groupBy("side", "id").agg(F.expr("min_by(party, struct(-length, place)) AS party"))
     named = lines.join(longest, ["side", "id"], "left")
-    return materialize(named.select("side", "id", "day", "cents", F.coalesce("party", own_name).alias("party")))
+    kind = F.xxhash64(F.regexp_replace(wording(F.col("description")), "[0-9 ]+", "")).alias("kind")
+    return materialize(named.select("side", "id", "day", "cents", kind, F.coalesce("party", own_name).alias("party")))
 
 
-def _sets_by_day(lines: DataFrame) -> DataFrame:
+def _sets_by_total(lines: DataFrame, lot: Column, evidence: str) -> DataFrame:
+    """The payments that equal the total of their counterparty's lines in some ``lot``, dated by its last line."""
     payments, booked = (lines.where(is_side(side) & F.isnotnull("party")) for side in ("bank", "client"))
-    days = booked.groupBy("party", "day").agg(
-        F.min("id").alias("id"), F.sum("cents").alias("cents"), F.count("*").alias("lines")
+    booked = booked.withColumn("lot", lot)
+    lots = booked.groupBy("party", "lot").agg(
+        F.min("id").alias("id"), F.max("day").alias("day"), F.sum("cents").alias("cents"), F.count("*").alias("lines")
     )
-    candidates = materialize(both_sides(payments.drop("side"), days.where("lines > 1")))
+    candidates = materialize(both_sides(payments.drop("side", "kind"), lots.where("lines > 1")))
     # Days that are near each other share at least one of two overlapping periods.
     periods = {f"period_{turn}": F.floor((F.col("day") + turn * NEAR_DAYS) / (2 * NEAR_DAYS)) for turn in (0, 1)}
     passes = [*(["cents", "party", period] for period in periods), ["cents", "party"]]
-    paired = pair_in_passes(candidates.withColumns(periods), passes, ["cents", "party", "day", "lines"])
+    paired = pair_in_passes(candidates.withColumns(periods), passes, ["cents", "party", "day", "lot", "lines"])
     sets = paired.where("side = 'client' AND partner IS NOT NULL").selectExpr(
-        "party", "day", "partner.id AS bank_id", "partner.day AS bank_day", "cents AS bank_cents", "lines AS line_count"
+        "party", "lot", "partner.id AS bank_id", "partner.day AS bank_day", "cents AS bank_cents", "lines AS line_count"
     )
-    return _members(booked, sets, ["party", "day"], "day_total")
+    return _members(booked, sets, ["party", "lot"], evidence)
 
 
 def match_payment_subsets(bank: DataFrame, client: DataFrame) -> DataFrame:
@@ -132,8 +140,15 @@ def match_payment_subsets(bank: DataFrame, client: DataFrame) -> DataFrame:
 
     lines = _with_counterparty(_outside(lines, by_invoices))
     lines = _without_single_matches(lines, ["cents", "party"], ["cents", "day"])
-    by_day = materialize(_sets_by_day(lines))
+    lots = {
+        "day_total": F.col("day"),
+        "same_wording": F.xxhash64("day", "kind"),
+        "month_total": F.trunc(F.date_from_unix_date("day"), "month"),
+    }
+    explained = by_invoices.where("line_count > 1")
+    for evidence, lot in lots.items():
+        sets = materialize(_sets_by_total(lines, lot, evidence))
+        explained, lines = explained.unionByName(sets), _outside(lines, sets)
 
     rest = lines.where(is_side("bank")).selectExpr("id AS bank_id", "'unexplained' AS status", "cents AS bank_cents")
-    unexplained = rest.join(by_day.select("bank_id").distinct(), "bank_id", "left_anti")
-    return by_invoices.where("line_count > 1").unionByName(by_day).unionByName(unexplained, allowMissingColumns=True)
+    return explained.unionByName(rest, allowMissingColumns=True)

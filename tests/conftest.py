@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward_tables import write_awkward_tables
 from tieout.operators.skew import LIGHT_ROWS_SETTING
@@ -49,3 +50,17 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list[tuple[list[str], int]]:
+    """The columns and the number of rows of every Parquet folder that Spark writes during the test."""
+    written, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        rows = writer._df
+        written.append((rows.columns, rows.sparkSession.read.schema(rows.schema).parquet(path).count()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    return written

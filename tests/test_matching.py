@@ -197,6 +197,17 @@ def test_part_of_a_day_and_a_whole_month_can_explain_a_payment(spark, tmp_path):
     )
 
 
+def test_open_payments_are_not_written_again_for_every_word_and_pass(spark, tmp_path, writes):
+    count = 1000
+    payments = [(at, day(at % 90), f"CARD PAYMENT TO NORTH BAKERY T{at}", 100.0 + at) for at in range(count)]
+    bookings = [(1, day(0), "rolls", 40.0, None, "North Bakery"), (2, day(0), "cake", 60.0, None, "North Bakery")]
+    data_dir = write_tables(tmp_path, bankraw=payments, clientraw=bookings)
+    findings = match_payment_subsets(*read_stored_tables(spark, data_dir)).select("bank_id", "client_id")
+    assert bag(findings) == bag([(0, 1), (0, 2), *((at, None) for at in range(1, count))])
+    assert max(rows for _, rows in writes) == count + len(bookings)
+    assert max(rows for columns, rows in writes if "bank_id" in columns) == len(bookings)
+
+
 def test_sets_add_up_and_share_no_line_on_awkward_tables(strained_spark, awkward_dir):
     findings = matching.match_payment_subsets(strained_spark, awkward_dir).collect()
     unexplained = [row.bank_id for row in findings if row.status == "unexplained"]

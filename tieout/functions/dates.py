@@ -172,7 +172,8 @@ def is_storable(date: Column | str) -> Column:
 
 def calendar_day(date: Column | str) -> Column:
     """The day of stored date text; null unless it is a real day written exactly as yyyy-MM-dd."""
-    return F.regexp_substr(date, F.lit(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")).try_cast("date")
+    text = F.col(date) if isinstance(date, str) else date
+    return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
 def month_of(date: Column | str) -> Column:

@@ -65,7 +65,8 @@ def match_accounts(bank: DataFrame, client: DataFrame, transfer_days: int = TRAN
     sides = both_sides(*(money_lines(keep_latest(table, within=["account_id"])) for table in (bank, client)))
     lines = sides.select(*line, "day", "description", first_reference(F.col("description")).alias("reference"))
     cited = materialize(lines).withColumn("invoice", F.when(F.col("reference").rlike("[1-9]"), F.col("reference")))
-    outcome = pair_in_passes(cited, [*_WITHIN_ACCOUNT, _ACROSS_ACCOUNTS], ["account_id", "cents", "day", "reference"])
+    passes = [*_WITHIN_ACCOUNT, _ACROSS_ACCOUNTS]
+    outcome = materialize(pair_in_passes(cited, passes, ["account_id", "cents", "day", "reference"], of_partner=()))
 
     may_be_transfer = F.expr("partner IS NULL AND side = 'bank' AND reference IS NULL AND cents != 0")
     status = (

@@ -31,18 +31,19 @@ def _without_retyped_bookings(lines: DataFrame) -> DataFrame:
     """Of client lines that differ only in case or spacing, keep the newest. The others would spoil every total."""
     copies = lines.where(is_side("client")).groupBy("cents", "day", without_spacing_or_case(F.col("description")))
     booked = copies.agg(F.max_by(F.struct(*lines.columns), "id").alias("line")).select("line.*")
-    return materialize(lines.where(is_side("bank")).unionByName(booked))
+    return lines.where(is_side("bank")).unionByName(materialize(booked))
 
 
 def _without_single_matches(lines: DataFrame, *passes: list[str]) -> DataFrame:
     """The lines that pair one to one by none of the lists of keys."""
     keep = [name for name in lines.columns if name not in ("side", "id")]
-    return materialize(pair_in_passes(lines, passes, keep).where("partner IS NULL").select(*lines.columns))
+    outcome = pair_in_passes(lines, passes, keep, of_partner=())
+    return materialize(outcome.where("partner IS NULL").select(*lines.columns))
 
 
 def _outside(lines: DataFrame, sets: DataFrame) -> DataFrame:
     members = sets.selectExpr("stack(2, 'bank', bank_id, 'client', client_id) AS (side, id)").distinct()
-    return materialize(lines.join(members, ["side", "id"], "left_anti"))
+    return lines.join(members, ["id", "side"], "left_anti")
 
 
 def _members(client_lines: DataFrame, sets: DataFrame, keys: list[str], evidence: str) -> DataFrame:
@@ -87,24 +88,40 @@ def _sets_by_invoices(lines: DataFrame) -> DataFrame:
     return _members(booked, granted.withColumn("invoice", F.explode("claims")).drop("claims"), ["invoice"], "invoices")
 
 
+def _longest_mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """By ``text_id``, the longest ``party`` among the names that stands whole in a ``wording``."""
+    openings = names.select(words_of("party")[0].alias("word"), F.size(words_of("party")).alias("length")).distinct()
+    worded = materialize(texts.select("text_id", words_of("wording").alias("words")))
+    places = worded.select("text_id", F.posexplode("words").alias("place", "word"))
+    starts = salted_join(places, openings, ["word"]).join(worded, "text_id")
+    phrases = starts.withColumn("party", F.expr("array_join(slice(words, place + 1, length), ' ')")).drop("words")
+    mentions = salted_join(materialize(phrases), names, ["party"], "left_semi")
+    return mentions.groupBy("text_id").agg(F.expr("min_by(party, struct(-length, place)) AS party"))
+
+
 def _with_counterparty(lines: DataFrame) -> DataFrame:
     """Add ``party``: the longest client name that stands whole in a line's description, or else its own name.
 
-    Lines of one ``kind`` have the same description but for its numbers.
+    Lines of one ``kind`` have the same description but for its numbers. Each different wording is searched once for
+    all the lines that have it under one name.
     """
+    line = ["side", "id", "day", "cents"]
+    text = {"wording": wording(F.col("description")), "talos_name": F.coalesce("talos_name", F.lit(""))}
+    worded = materialize(lines.withColumns(text).select(*line, *text))
+    texts = materialize(worded.select(*text).distinct().withColumn("text_id", F.monotonically_increasing_id()))
+
     own_name = F.nullif(F.regexp_replace(wording(F.col("talos_name")), _LEGAL_FORMS, ""), F.lit(""))
-    names = materialize(lines.select("talos_name").distinct().select(own_name.alias("party")).dropna().distinct())
-    openings = names.select(words_of("party")[0].alias("word"), F.size(words_of("party")).alias("length")).distinct()
+    names = materialize(texts.select("talos_name").distinct().select(own_name.alias("party")).dropna().distinct())
+    named = texts.join(_longest_mentions(texts, names), "text_id", "left")
+    kind = F.xxhash64(F.regexp_replace("wording", "[0-9 ]+", "")).alias("kind")
+    parties = named.select(*text, kind, F.coalesce("party", own_name).alias("party"))
+    return materialize(salted_join(worded, parties, list(text), spread_by=["id"]).select(*line, "kind", "party"))
 
-    worded = lines.select("side", "id", words_of(wording(F.col("description"))).alias("words"))
-    places = worded.select("side", "id", F.posexplode("words").alias("place", "word"))
-    starts = salted_join(materialize(places), openings, ["word"]).join(worded, ["side", "id"])
-    phrases = starts.withColumn("party", F.expr("array_join(slice(words, place + 1, length), ' ')")).drop("words")
-    mentions = salted_join(materialize(phrases), names, ["party"], "left_semi")
-    longest = mentions.groupBy("side", "id").agg(F.expr("min_by(party, struct(-length, place)) AS party"))
-    named = lines.join(longest, ["side", "id"], "left")
-    kind = F.xxhash64(F.regexp_replace(wording(F.col("description")), "[0-9 ]+", "")).alias("kind")
-    return materialize(named.select("side", "id", "day", "cents", kind, F.coalesce("party", own_name).alias("party")))
+
+def _on_both_sides(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """The lines whose keys the other side holds too. No others can pair by those keys."""
+    held = lines.groupBy(*keys).agg((F.bool_or(is_side("bank")) & F.bool_or(is_side("client"))).alias("by_both"))
+    return materialize(salted_join(lines, held.where("by_both"), keys, "left_semi", spread_by=["id"]))
 
 
 def _sets_by_total(lines: DataFrame, lot: Column, evidence: str) -> DataFrame:
@@ -114,11 +131,13 @@ def _sets_by_total(lines: DataFrame, lot: Column, evidence: str) -> DataFrame:
     lots = booked.groupBy("party", "lot").agg(
         F.min("id").alias("id"), F.max("day").alias("day"), F.sum("cents").alias("cents"), F.count("*").alias("lines")
     )
-    candidates = materialize(both_sides(payments.drop("side", "kind"), lots.where("lines > 1")))
+    totals = materialize(both_sides(payments.drop("side", "kind"), lots.where("lines > 1")))
+    candidates = _on_both_sides(totals, ["cents", "party"])
     # Days that are near each other share at least one of two overlapping periods.
     periods = {f"period_{turn}": F.floor((F.col("day") + turn * NEAR_DAYS) / (2 * NEAR_DAYS)) for turn in (0, 1)}
     passes = [*(["cents", "party", period] for period in periods), ["cents", "party"]]
-    paired = pair_in_passes(candidates.withColumns(periods), passes, ["cents", "party", "day", "lot", "lines"])
+    keep = ["cents", "party", "day", "lot", "lines"]
+    paired = pair_in_passes(candidates.withColumns(periods), passes, keep, of_partner=["day"])
     sets = paired.where("side = 'client' AND partner IS NOT NULL").selectExpr(
         "party", "lot", "partner.id AS bank_id", "partner.day AS bank_day", "cents AS bank_cents", "lines AS line_count"
     )
@@ -148,7 +167,7 @@ def match_payment_subsets(bank: DataFrame, client: DataFrame) -> DataFrame:
     explained = by_invoices.where("line_count > 1")
     for evidence, lot in lots.items():
         sets = materialize(_sets_by_total(lines, lot, evidence))
-        explained, lines = explained.unionByName(sets), _outside(lines, sets)
+        explained, lines = explained.unionByName(sets), materialize(_outside(lines, sets))
 
     rest = lines.where(is_side("bank")).selectExpr("id AS bank_id", "'unexplained' AS status", "cents AS bank_cents")
     return explained.unionByName(rest, allowMissingColumns=True)

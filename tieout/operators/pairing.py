@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.sides import SIDES, is_side
 from tieout.operators.skew import KeySkew
 from tieout.operators.windows import over_groups, running_sum
+from tieout.session import task_count
 from tieout.storage.scratch import materialize
 
+# About the most lines that a task sorts for several passes. More would spill, and do so again in every pass.
+TASK_LINES = 500_000
+
 
 def pair_in_order(
     lines: DataFrame,
@@ -45,37 +49,90 @@ def unpaired(pairs: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -
     return pairs.where(~is_pair()).selectExpr("if(bank_id IS NULL, 'client', 'bank') AS side", *values, *keys)
 
 
-def _with_partners(pairs: DataFrame, keys: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def _with_partners(pairs: DataFrame, keys: Sequence[str], keep: Sequence[str], of_partner: Sequence[str]) -> DataFrame:
     """Both lines of each pair that `pair_in_order` found, each with the other as ``partner``."""
 
-    def line_of(side: str) -> Column:
-        return F.struct(*(F.col(name if name in keys else f"{side}_{name}").alias(name) for name in ("id", *keep)))
+    def line_of(side: str, names: Sequence[str]) -> Column:
+        return F.struct(*(F.col(name if name in keys else f"{side}_{name}").alias(name) for name in ("id", *names)))
 
     both = (
-        F.struct(F.lit(side).alias("side"), line_of(side).alias("line"), line_of(other).alias("partner"))
+        F.struct(
+            F.lit(side).alias("side"), line_of(side, keep).alias("line"), line_of(other, of_partner).alias("partner")
+        )
         for side, other in (SIDES, SIDES[::-1])
     )
     return pairs.where(is_pair()).select(F.inline(F.array(*both))).select("side", "line.*", "partner")
 
 
-def pair_in_passes(lines: DataFrame, passes: Sequence[Sequence[str]], keep: Sequence[str]) -> DataFrame:
-    """Apply `pair_in_order` by each list of keys in turn, to the lines that are still unpaired and have those keys.
+def _has_all(keys: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
 
-    Returns every line once, with ``side``, ``id`` and the ``keep`` columns. If it was paired, ``partner`` holds the
-    ``id`` and ``keep`` columns of the other line, and ``match_pass`` the number of the pass from 1.
-    """
+
+def _pair_pass_by_pass(
+    lines: DataFrame, passes: Sequence[Sequence[str]], keep: Sequence[str], of_partner: Sequence[str]
+) -> DataFrame:
+    """Shuffle the unpaired lines anew for each pass, which spreads groups of any size."""
     paired = []
     for number, keys in enumerate(passes, start=1):
         carry = sorted(set(keep).union(*passes[number:]).difference(keys))
-        has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-        outcome = materialize(pair_in_order(lines.where(has_keys), keys, carry=carry))
-        paired.append(_with_partners(outcome, keys, keep).withColumn("match_pass", F.lit(number)))
+        outcome = materialize(pair_in_order(lines.where(_has_all(keys)), keys, carry=carry))
+        paired.append(_with_partners(outcome, keys, keep, of_partner).withColumn("match_pass", F.lit(number)))
         left_over = unpaired(outcome, keys, carry)
-        lines = left_over.unionByName(lines.where(f"NOT ({has_keys})").select(*left_over.columns))
+        lines = left_over.unionByName(lines.where(~_has_all(keys)).select(*left_over.columns))
     singles = lines.select("side", "id", *keep)
     return reduce(DataFrame.unionByName, paired).unionByName(singles, allowMissingColumns=True)
 
 
+def _shared_keys(passes: Sequence[Sequence[str]]) -> list[str]:
+    return [key for key in passes[0] if all(key in keys for keys in passes)]
+
+
+def _pair_within_tasks(
+    lines: DataFrame, passes: Sequence[Sequence[str]], keep: Sequence[str], of_partner: Sequence[str]
+) -> DataFrame:
+    """Run all passes on lines that are dealt out by their shared keys. No window then needs another shuffle."""
+    shared, line = _shared_keys(passes), F.struct("id", *of_partner)
+    lines = lines.withColumns({"partner": F.lit(None), "match_pass": F.lit(None)})
+    for number, keys in enumerate(passes, start=1):
+        group = [*dict.fromkeys([*shared, *keys]), "_is_free"]
+        rank = F.row_number().over(Window.partitionBy(*group, "side").orderBy("id"))
+        couple = Window.partitionBy(*group, "_rank").orderBy("side")
+        lines = (
+            lines.withColumn("_is_free", F.isnull("partner") & _has_all(keys))
+            .withColumn("_rank", rank)
+            .withColumn("_line", line)
+            .withColumn("_other", F.coalesce(F.lead("_line").over(couple), F.lag("_line").over(couple)))
+            .withColumn("partner", F.expr("if(_is_free, _other, partner)"))
+            .withColumn("match_pass", F.expr(f"if(_is_free AND _other IS NOT NULL, {number}, match_pass)"))
+        )
+    return lines.select("side", "id", *keep, "partner", "match_pass")
+
+
+def pair_in_passes(
+    lines: DataFrame, passes: Sequence[Sequence[str]], keep: Sequence[str], of_partner: Sequence[str] | None = None
+) -> DataFrame:
+    """Pair as `pair_in_order` does, by each list of keys in turn, the lines that are unpaired and have those keys.
+
+    Returns every line once, with ``side``, ``id`` and the ``keep`` columns. If it was paired, ``partner`` holds the
+    ``id`` and ``keep`` columns of the other line, or only those in ``of_partner``, and ``match_pass`` the number of
+    the pass from 1. ``lines`` should be materialised, and so should a result that is read twice.
+
+    If all passes share a key, such as the amount, they take one shuffle together. Only the lines of values that
+    are too common for one task are shuffled for each pass.
+    """
+    shared, columns = _shared_keys(passes), (keep, keep if of_partner is None else of_partner)
+    if not shared:
+        return _pair_pass_by_pass(lines, passes, *columns)
+    keyed = lines.where(_has_all(shared))
+    skew = KeySkew.measure(keyed, shared)
+    light, tasks = keyed.where(~skew.is_heavy) if skew.heavy else keyed, skew.total_rows // TASK_LINES + 1
+    dealt = light.repartition(tasks, *shared) if tasks > task_count(lines.sparkSession) else light.repartition(*shared)
+    outcome = _pair_within_tasks(dealt, passes, *columns)
+    if skew.heavy:
+        outcome = outcome.unionByName(_pair_pass_by_pass(materialize(keyed.where(skew.is_heavy)), passes, *columns))
+    return outcome.unionByName(lines.where(~_has_all(shared)).select("side", "id", *keep), allowMissingColumns=True)
+
+
 def period_of(day: str, tolerance: int) -> Column:
     """The period that a day number falls in. A period is as long as the span of days within the tolerance."""
     return F.expr(f"floor(({day}) / {2 * tolerance + 1})")

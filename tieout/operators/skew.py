@@ -50,6 +50,7 @@ class KeySkew:
     keys: tuple[str, ...]
     heavy: Mapping[int, float]
     sample_fraction: float = 1.0
+    total_rows: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> KeySkew:
@@ -57,11 +58,11 @@ class KeySkew:
         pieces, total = piece_count(rows.sparkSession), rows.count()
         light_rows = int(rows.sparkSession.conf.get(LIGHT_ROWS_SETTING, str(LIGHT_ROWS)))
         if total <= UNSAMPLED_KEYS * light_rows:
-            return cls(tuple(keys), {})
+            return cls(tuple(keys), {}, total_rows=total)
         fraction, piece_rows = min(1.0, pieces * SAMPLE_PER_PIECE / total), total / pieces
         counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
         heavy = counts.where(F.col("count") / fraction > max(piece_rows, light_rows)).collect()
-        return cls(tuple(keys), {key: count / fraction / piece_rows for key, count in sorted(heavy)}, fraction)
+        return cls(tuple(keys), {key: count / fraction / piece_rows for key, count in sorted(heavy)}, fraction, total)
 
     def _is_among(self, hashes: Iterable[int]) -> Column:
         return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{value}L' for value in hashes)})")

@@ -68,6 +68,14 @@ def test_runs_carry_open_lines_forward_and_happen_once(spark, ledger):
     assert rolling.start_reconciliation(ledger) == rolling.continue_reconciliation(ledger, 2, batches) == published
 
 
+def test_a_run_writes_each_line_once_to_number_it_and_once_to_publish_it(ledger, writes):
+    published = rolling.start_reconciliation(ledger)
+    assert bag(published.read(rolling.PAIRED).select("description")) == bag([RENT[1:2], BOOKED_RENT[1:2]])
+    assert bag(published.read(rolling.OPEN).select("description")) == bag([FEE[1:2]])
+    assert bag(published.read(rolling.RUNS)) == bag([(1, 1)])
+    assert sum(rows for columns, rows in writes if "description" in " ".join(columns)) == 2 * 3
+
+
 def test_accounts_are_matched_within_then_across(store, tmp_path):
     sweeps = [(4, 1, 1, -500.0), (5, 2, 4, 500.0), (6, 1, 1, -70.0), (7, 2, 2, 70.0), (8, 3, 2, 70.0), (9, 1, 2, 500.0)]
     bank = [(1, 1, *FEE), (2, 2, *FEE), (3, 1, *RENT)]

@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import bag, frame
 from tieout.plans import tables
@@ -145,3 +146,14 @@ def test_scratch_lies_in_the_checkpoint_folder_and_only_its_own_is_freed(spark):
     assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in lasting + passing)
     assert {path.exists() for path in lasting} == {True}
     assert {path.exists() for path in passing} == {False}
+
+
+def test_one_write_appends_each_row_to_one_of_two_tables(store):
+    def append_either(*rows):
+        lines = frame(store.spark, rows, "bankraw")
+        store.transact(lambda txn: txn.append_either(lines, F.col("amount") > 0, BANK, otherwise=BANK_STAGING))
+        return bag(store.read(BANK)), bag(store.read(BANK_STAGING))
+
+    assert append_either() == (bag([]), bag([]))
+    assert append_either(FEBRUARY) == (bag([]), bag([FEBRUARY]))
+    assert append_either(JANUARY, FEBRUARY) == (bag([JANUARY]), bag([FEBRUARY, FEBRUARY]))

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.amounts import cents
 from tieout.functions.dates import moment_literal
 from tieout.functions.text import first_reference
 from tieout.matching.exact import PASSES
@@ -41,6 +42,8 @@ PAIRED = Table("rolling_paired", _LINE)
 RUNS = Table("rolling_runs", (required("run", INT), required("open_lines", LONG)))
 # These hold no rows. The batches that each side was offered, refused ones included, are in their load logs.
 FEED_OF_SIDE = {side: Table(f"rolling_{side}", LINE_FIELDS) for side in SIDES}
+# All lines here have a real date, and a day has only one spelling, so dates need not be parsed again.
+_PASSES = tuple(tuple("date" if key == "day" else key for key in keys) for keys in PASSES)
 
 
 def reconciled_lines(state: Snapshot | Transaction) -> DataFrame:
@@ -61,20 +64,22 @@ def _new_lines(transaction: Transaction, side: str, batches: DataFrame, before:
     _, accepted = admit(transaction, feed, replace(intake, verdicts=due))
     offered = money_lines(materialize(keep_first(keyed_lines(accepted), BATCH_ORDER)))
     held = reconciled_lines(transaction).where(is_side(side))
-    new = offered.join(narrowed_to(held, offered, LINE_KEY), list(LINE_KEY), "left_anti")
+    # A delivery with too many keys to broadcast still has few dates, which spares the lines of all other days.
+    of_its_days = narrowed_to(held, offered.select("date").distinct(), ["date"])
+    new = offered.join(narrowed_to(of_its_days, offered, LINE_KEY), list(LINE_KEY), "left_anti")
     return _numbered(new, BATCH_ORDER, held.count() + 1)
 
 
 def _pair(transaction: Transaction, run: int, bank: DataFrame, client: DataFrame) -> None:
     added = both_sides(bank, client).withColumn("added_run", F.lit(run))
-    lines = money_lines(transaction.read(OPEN).select(*added.columns).unionByName(added))
-    lines = lines.withColumnRenamed("line_no", "id").withColumn("reference", first_reference(F.col("description")))
-    outcome = pair_in_passes(lines, PASSES, [*LINE_KEY, "cents", "added_run"]).selectExpr(
+    lines = transaction.read(OPEN).select(*added.columns).unionByName(added).withColumnRenamed("line_no", "id")
+    lines = lines.withColumns({"cents": cents(F.col("amount")), "reference": first_reference(F.col("description"))})
+    outcome = pair_in_passes(lines, _PASSES, [*LINE_KEY, "cents", "added_run"], of_partner=()).selectExpr(
         "*", "id AS line_no", f"if(partner IS NULL, NULL, {run}) AS paired_run", "partner.id AS partner_no"
     )
-    transaction.append(PAIRED, outcome.where("partner IS NOT NULL").select(*PAIRED.columns))
-    still_open = transaction.replace(OPEN, outcome.where("partner IS NULL").select(*OPEN.columns))
-    transaction.append(RUNS, still_open.agg(F.lit(run).alias("run"), F.count("*").alias("open_lines")))
+    transaction.clear(OPEN)
+    transaction.append_either(outcome.select(*PAIRED.columns), F.isnotnull("partner_no"), PAIRED, otherwise=OPEN)
+    transaction.append(RUNS, transaction.read(OPEN).agg(F.lit(run).alias("run"), F.count("*").alias("open_lines")))
 
 
 def _last_run(transaction: Transaction) -> int:

@@ -30,6 +30,7 @@ T = TypeVar("T")
 PUBLISH_ATTEMPTS = 10
 OTHER_MONTHS = "other"
 _MONTH_COLUMN = "stored_month"
+_TABLE_COLUMN = "stored_table"
 
 
 class ConflictError(RuntimeError):
@@ -236,6 +237,17 @@ class Transaction:
     def append(self, table: Table, rows: DataFrame, by_month: bool = False) -> DataFrame:
         return self._write(table, rows, self.current.parts(table), by_month)
 
+    def append_either(self, rows: DataFrame, condition: Column, table: Table, otherwise: Table) -> None:
+        """In one write, append the rows that meet a condition to a table, and the rest to one with the same columns."""
+        rows = otherwise.conform(table.conform(rows))
+        folder = Folder(self.spark, self._store.folder.unused_path(f"{table.name}/data"))
+        sorted_out = rows.withColumn(_TABLE_COLUMN, F.when(condition, 0).otherwise(1))
+        sorted_out.write.partitionBy(_TABLE_COLUMN).parquet(folder.uri)
+        for index, target in enumerate((table, otherwise)):
+            name = f"{_TABLE_COLUMN}={index}"
+            written = [{"path": f"{folder.uri}/{name}", "month": None}] if folder.holds(name) else []
+            self._set(target, self.current.parts(target) + written)
+
     def replace_months(self, table: Table, rows: DataFrame, months: Collection[str]) -> DataFrame:
         """Replace some months of a table that is stored by month. The files of other months stay as they are."""
         parts = self.current.parts(table)

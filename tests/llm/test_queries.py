@@ -10,9 +10,9 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from tests.llm.corpora import ascii_words
+from tests.llm.corpora import ascii_words, documents
 from tests.llm.test_neighbours import true_neighbours
-from tests.llm.test_repeats import by_counting_windows
+from tests.llm.test_repeats import by_counting_windows, by_counting_word_runs
 from tests.llm.test_simhash import components_by_all_pairs, fingerprint_of
 from tests.llm.test_tokens import library_ids
 from tests.support import bag, table_rows
@@ -63,13 +63,28 @@ def test_quality_scores_hold_on_held_out_rows(spark, data_dir, texts):
 
 
 def test_repeated_passages(spark, data_dir, texts):
-    expected = [
+    by_bytes = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in by_counting_windows(list(texts.items()), 400)
     ]
+    expected = [
+        (*row, sum(stop - start for start, stop in spans), len(spans))
+        for row, spans in zip(by_bytes, by_counting_word_runs(list(texts.items()), 51))
+    ]
     assert bag(queries.repeated_passages(spark, data_dir)) == bag(expected)
 
 
+def test_a_shared_passage_of_short_words_is_reported_and_kept(spark, tmp_path):
+    passage = " ".join(f"w{number}" for number in range(51))
+    rows = [(1, f"one {passage}"), (2, f"{passage} two"), (3, passage.removesuffix(" w50"))]
+    documents(spark, rows).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, len(text), 0, 0, hashlib.sha256(text.encode()).hexdigest(), *reported)
+        for (doc_id, text), reported in zip(rows, [(51, 1), (51, 1), (0, 0)])
+    ]
+    assert bag(queries.repeated_passages(spark, str(tmp_path))) == bag(expected)
+
+
 def test_token_counts(spark, data_dir, texts):
     counts = {doc_id: len(library_ids(text, queries.COUNTING_TOKENIZER)) for doc_id, text in texts.items()}
     expected = [(doc_id, len(texts[doc_id].encode()), count, count > 1024) for doc_id, count in counts.items()]

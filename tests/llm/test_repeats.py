@@ -8,6 +8,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -32,6 +33,19 @@ def by_counting_windows(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
+def by_counting_word_runs(rows: list[tuple], length: int) -> list[list[tuple]]:
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    runs = Counter(words[at : at + length] for words in texts for at in range(len(words) - length + 1))
+    results = []
+    for words in texts:
+        repeated = bytearray(len(words))
+        for at in range(len(words) - length + 1):
+            if runs[words[at : at + length]] > 1:
+                repeated[at : at + length] = b"\1" * length
+        results.append([found.span() for found in re.finditer(b"\1+", repeated)])
+    return results
+
+
 def _letters(seed: int, size: int) -> str:
     return "".join(random.Random(seed).choices("abcdefghijklmnop", k=size))
 
@@ -72,6 +86,39 @@ def test_texts_of_two_letters_equal_brute_force(strained_spark, length, first_de
     assert bag(found.collect()) == bag(by_counting_windows(rows, length))
 
 
+def test_runs_of_words_are_found_however_few_bytes_they_have(spark):
+    passage, long_text = _letters(1, 200), _letters(2, 12_000)
+    rows = [
+        (1, " ".join(f"A{passage[:51]}B")),
+        (2, "\n\t".join(f"CD{passage[:51]}")),
+        (3, " ".join(f"E{passage[100:150]}F")),
+        (4, " ".join(f"G{passage[100:150]}H")),
+        (5, " ".join(_letters(3, 60) + "|" + _letters(3, 60))),
+        (6, " ".join(_letters(4, 60)[:30])),
+        (7, " ".join(_letters(4, 60)[30:])),
+        (8, " ".join(_letters(4, 60))),
+        (9, " ".join(long_text)),
+        (10, " ".join(f"Z{long_text[:9000]}Z{long_text[9001:]}")),
+        (11, "< " + "so it is. " * 300 + ">"),
+        *ODD_ROWS,
+    ]
+    word_spans = by_counting_word_runs(rows, 51)
+    expected = [(*row, spans) for row, spans in zip(by_counting_windows(rows, 400), word_spans)]
+    assert bag(find_repeats(documents(spark, rows), min_words=51).collect()) == bag(expected)
+    assert word_spans[:8] == [[(1, 52)], [(2, 53)], [], [], [(0, 60), (61, 121)], [], [], []]
+
+
+def test_texts_of_two_words_equal_brute_force(strained_spark):
+    # The hashes of these words share the byte by which texts are screened and periods are looked for.
+    alike = [word for word in map(str, range(2000)) if xxhash.xxh64_intdigest(word.encode()) % 256 == 0][:2]
+    chance = random.Random(0)
+    rows = [(number, " ".join(chance.choices(alike, [1, 1 + number % 9], k=number))) for number in range(80)]
+    rows.append((80, " ".join([alike[0]] * 52 + [alike[1]] + [alike[0]] * 60)))
+    found = find_repeats(documents(strained_spark, rows), 4000, min_words=13, first_depth=4, bucket_prefixes=40)
+    expected = zip(range(len(rows)), by_counting_word_runs(rows, 13))
+    assert bag(found.select("doc_id", "word_spans").collect()) == bag(expected)
+
+
 def test_removal_keeps_characters_whole_and_other_columns(spark):
     passage, copied = prose(1, 100), prose(2, 100)
     untouched = [(5, None), (6, ""), (None, prose(3, 100))]

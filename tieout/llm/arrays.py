@@ -74,6 +74,12 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def flat_symbols(values: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like `flat_bytes`, with every ``width`` bytes read and counted as one unsigned integer."""
+    data, offsets = flat_bytes(values)
+    return data.view(f"<u{width}"), offsets // width
+
+
 def flat_integers(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """Lists of 32-bit integers end to end, and the offsets between them."""
     return np.fromiter(chain.from_iterable(rows), np.int32), offsets_of(list(map(len, rows)))

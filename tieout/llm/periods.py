@@ -11,32 +11,33 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from tieout.llm.arrays import byte_strings, flat_bytes
+from tieout.llm.arrays import byte_strings, flat_symbols
 
 
-def _stretches_in(text: bytes, window: int) -> Iterator[tuple[int, int, int]]:
+def _stretches_in(text: bytes, window: int, width: int) -> Iterator[tuple[int, int, int]]:
     """Look for a period once in every window, and follow it both ways as far as it holds."""
-    data, stop, sample = np.frombuffer(text, np.uint8), 0, window // 4 + 1
-    for at in range(0, len(text) - window, window):
-        period = text.find(text[at : at + sample], at + 1, at + sample + window // 2) - at
+    data, initials, stop, sample = np.frombuffer(text, f"<u{width}"), text[::width], 0, window // 4 + 1
+    for at in range(0, len(data) - window, window):
+        period = initials.find(initials[at : at + sample], at + 1, at + sample + window // 2) - at
         if period > 0 and at >= stop:
             breaks = np.flatnonzero(data[period:] != data[:-period])
             start = breaks[breaks < at].max(initial=-1) + 1
-            stop = breaks[breaks > at].min(initial=len(data) - period) + period
+            stop = breaks[breaks >= at].min(initial=len(data) - period) + period
             if stop - start > 2 * window + period:
                 yield start, stop, period
 
 
-def periodic_stretches(texts: pa.Array, window: int) -> np.ndarray:
+def periodic_stretches(texts: pa.Array, window: int, width: int = 1) -> np.ndarray:
     """The text, start, stop and period of stretches of binary texts that are over two windows long, as four arrays."""
-    found = [(index, *each) for index, text in enumerate(texts.to_pylist()) for each in _stretches_in(text, window)]
+    numbered = enumerate(texts.to_pylist())
+    found = [(index, *each) for index, text in numbered for each in _stretches_in(text, window, width)]
     return np.array(found, np.int64).reshape(-1, 4).T
 
 
-def without_periodic_middles(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+def without_periodic_middles(texts: pa.Array, window: int, width: int = 1) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Parts of the texts that hold a copy of every window, each with its text and its start in that."""
-    data, offsets = flat_bytes(texts)
-    text, start, stop, period = periodic_stretches(texts, window)
+    data, offsets = flat_symbols(texts, width)
+    text, start, stop, period = periodic_stretches(texts, window, width)
     middles = offsets[text] + np.stack([start + period + window, stop - window])
     cuts = np.union1d(offsets, middles)
     kept = np.flatnonzero(~np.isin(cuts[:-1], middles[0]))

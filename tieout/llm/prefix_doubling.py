@@ -23,7 +23,7 @@ from tieout.llm.arrays import (
     byte_strings,
     changes,
     distinct_values,
-    flat_bytes,
+    flat_symbols,
     group_offsets,
     offsets_of,
     owners,
@@ -38,7 +38,7 @@ from tieout.storage.scratch import materialize
 
 # Passage n has the positions from n * SLOT on, and is shorter than that.
 SLOT = 2**16
-# The first ranks come from comparing prefixes of at most this many bytes.
+# The first ranks come from comparing prefixes of at most this many positions.
 FIRST_DEPTH = 64
 # The most prefixes with one minimizer that a task compares. More are ranked one by one, by aggregation.
 BUCKET_PREFIXES = 2**19
@@ -65,21 +65,22 @@ def _smallest(group: np.ndarray, position: np.ndarray) -> np.ndarray:
     return least[group]
 
 
-def _cut_snippets(passages: pa.Array, depth: int, length: int) -> tuple:
+def _cut_snippets(passages: pa.Array, depth: int, length: int, width: int) -> tuple:
     """Overlapping snippets, each holding the ``size`` consecutive prefixes that share a minimizer."""
-    passage, start, parts = without_periodic_middles(passages, length)
-    tiles = tile_windows(parts, depth, max(1, depth // 3))
-    data, offsets = flat_bytes(parts)
+    passage, start, parts = without_periodic_middles(passages, length, width)
+    data, offsets = flat_symbols(parts, width)
+    tiles = tile_windows(byte_strings(data.astype(np.uint8, copy=False), offsets), depth, max(1, depth // 3))
     lengths = tiles.windows + depth - 1
     snippets = byte_strings(data[ranges(offsets[tiles.text] + tiles.start, lengths)], offsets_of(lengths))
     return passage[tiles.text], start[tiles.text] + tiles.start, tiles.windows, tiles.minimizer, snippets
 
 
-def _rank_snippets(snippets: pa.RecordBatch, _: np.ndarray, depth: int) -> tuple:
+def _rank_snippets(snippets: pa.RecordBatch, _: np.ndarray, depth: int, width: int) -> tuple:
     starts, sizes = _columns(snippets, "position", "size")
-    data, offsets = flat_bytes(snippets["snippet"])
+    data, offsets = flat_symbols(snippets["snippet"], width)
     prefixes = sliding_window_view(data, depth)[ranges(offsets[:-1], sizes)]
-    _, group = distinct_values(pa.Array.from_buffers(pa.binary(depth), len(prefixes), [None, pa.py_buffer(prefixes)]))
+    kind = pa.binary(depth * width)
+    _, group = distinct_values(pa.Array.from_buffers(kind, len(prefixes), [None, pa.py_buffer(prefixes)]))
     repeated = np.bincount(group)[group] > 1
     position = ranges(starts, sizes)[repeated]
     rank = _smallest(group[repeated], position)
@@ -87,23 +88,24 @@ def _rank_snippets(snippets: pa.RecordBatch, _: np.ndarray, depth: int) -> tuple
     return position[first], size, rank[first]
 
 
-def _first_ranks(passages: DataFrame, depth: int, length: int, bucket_prefixes: int) -> DataFrame:
-    """The runs of positions whose next ``depth`` bytes repeat. Equal prefixes meet through their minimizer."""
-    work = partial(_cut_snippets, depth=depth, length=length)
+def _first_ranks(passages: DataFrame, depth: int, length: int, bucket_prefixes: int, width: int) -> DataFrame:
+    """The runs of positions whose next ``depth`` symbols repeat. Equal prefixes meet through their minimizer."""
+    work = partial(_cut_snippets, depth=depth, length=length, width=width)
     cut = flat_map_texts(passages, work, "start long, size long, bucket long, snippet binary")
     snippets = cut.selectExpr(f"passage * {SLOT} + start AS position", "size", "bucket", "snippet")
     sizes = snippets.groupBy("bucket").agg(F.sum("size").alias("prefixes"))
     crowded = materialize(sizes.where(F.col("prefixes") > bucket_prefixes).select("bucket"))
 
     def in_tasks(rows: DataFrame) -> DataFrame:
-        return map_sorted_groups(rows, ["bucket"], [], partial(_rank_snippets, depth=depth), _RUNS, weight="size")
+        rank = partial(_rank_snippets, depth=depth, width=width)
+        return map_sorted_groups(rows, ["bucket"], [], rank, _RUNS, weight="size")
 
     if crowded.isEmpty():
         return in_tasks(snippets)
     prefixes = materialize(
         snippets.join(crowded, "bucket", "left_semi")
         .selectExpr("position", "snippet", "explode(sequence(0, int(size) - 1)) AS skip")
-        .selectExpr("position + skip AS position", f"substring(snippet, skip + 1, {depth}) AS prefix")
+        .selectExpr("position + skip AS position", f"substring(snippet, skip * {width} + 1, {depth * width}) AS prefix")
     )
     ranks = prefixes.groupBy("prefix").agg(F.min("position").alias("rank"), F.count("*").alias("copies"))
     # These rows compress so well that Spark, going by their size on disk, might broadcast them.
@@ -181,17 +183,23 @@ def _rerank(pairs: DataFrame) -> DataFrame:
 
 
 def repeated_stretches(
-    passages: DataFrame, length: int, first_depth: int = FIRST_DEPTH, bucket_prefixes: int = BUCKET_PREFIXES
+    passages: DataFrame,
+    length: int,
+    first_depth: int = FIRST_DEPTH,
+    bucket_prefixes: int = BUCKET_PREFIXES,
+    width: int = 1,
 ) -> DataFrame:
     """The byte ranges that strings of ``length`` bytes with a second occurrence cover. Ranges may overlap.
 
     Takes stored rows of a unique ``passage`` number and a binary ``text`` shorter than `SLOT`. Returns ``passage``,
-    ``start`` and ``stop``. Bytes are compared, not hashes. The last two arguments change only the plan.
+    ``start`` and ``stop``. Bytes are compared, not hashes. ``first_depth`` and ``bucket_prefixes`` change only the
+    plan. With a ``width`` of 2, 4 or 8, texts consist of symbols of so many bytes, and all lengths and positions
+    count those.
     """
     passages, depth = passages.select("passage", "text"), length
     while depth > first_depth:
         depth = (depth + 1) // 2
-    runs = _first_ranks(passages, depth, length, bucket_prefixes)
+    runs = _first_ranks(passages, depth, length, bucket_prefixes, width)
     while depth < length:
         offset = min(depth, length - depth)
         runs = pairs = materialize(_pair(runs, offset, shortest_stretch=length - depth + 1))
@@ -202,6 +210,6 @@ def repeated_stretches(
     ranked = runs.selectExpr(
         f"position div {SLOT} AS passage", f"{start} AS start", f"{start} + size + {length - 1} AS stop"
     )
-    find_periodic = partial(periodic_stretches, window=length)
+    find_periodic = partial(periodic_stretches, window=length, width=width)
     periodic = flat_map_texts(passages, find_periodic, "start long, stop long, period long")
     return ranked.unionByName(periodic.drop("period"))

@@ -23,6 +23,7 @@ from tieout.storage.scratch import scratch_folder
 COUNTING_TOKENIZER, TRAINING_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 FILE_END_ID, SEQUENCE_END_ID = 1, 2
 TOKEN_LIMIT = 1024
+MIN_PASSAGE_WORDS = 51
 QUERY_EVERY, NEIGHBOURS = 20, 20
 
 
@@ -60,13 +61,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document goes when all strings of 400 bytes that occur twice are removed."""
-    return find_repeats(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+    """How much of each document goes when all strings of 400 bytes that occur twice are removed.
+
+    A repeated passage of over 50 words can have fewer bytes, and then stays. The last two columns count the words
+    and the spans that all passages of over 50 words cover, removed or not.
+    """
+    return find_repeats(read_corpus_table(spark, data_dir, "documents"), min_words=MIN_PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(word_spans, 0L, (total, span) -> total + span.stop - span.start) AS n_repeated_words",
+        "bigint(size(word_spans)) AS n_word_spans",
     )
 
 

@@ -3,6 +3,8 @@
 Most text repeats nowhere, and ranking it byte by byte would shuffle many times the corpus. So a screen first sets
 aside the windows whose minimizer is unique, which proves them unique. The remaining passages, each different one
 once, go through `prefix_doubling`. Hash collisions in the screen cost time and never change the result.
+
+Repeated runs of words are found by the same steps, with a word's 64-bit hash in the place of a byte.
 """
 
 from __future__ import annotations
@@ -10,20 +12,26 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import flat_map_texts, identity, whole_text, without_sorting
+from tieout.llm.arrays import byte_strings, distinct_values, split_words
+from tieout.llm.batches import flat_map_texts, identity, map_texts, whole_text, without_sorting
 from tieout.llm.byte_ranges import Cutter, cutting
 from tieout.llm.minimizers import tile_windows
-from tieout.llm.prefix_doubling import SLOT, repeated_stretches
+from tieout.llm.prefix_doubling import BUCKET_PREFIXES, FIRST_DEPTH, SLOT, repeated_stretches
 from tieout.operators.skew import salted_join
 from tieout.storage.scratch import materialize, materialize_step
 
 MIN_BYTES = 400
 _PASSAGE_WINDOWS = SLOT // 2
 _PASSAGES_PER_TASK = 2**23
+_WORD_WIDTH = 8
+# With these, a full bucket of word prefixes takes as much memory as one of byte prefixes.
+_WORD_DOUBLING = {"first_depth": FIRST_DEPTH // 2, "bucket_prefixes": BUCKET_PREFIXES // 4}
 
 
 def _merged_spans(spans: DataFrame, key: str) -> DataFrame:
@@ -41,12 +49,20 @@ def _screening_tiles(texts: pa.Array, min_bytes: int) -> tuple:
     return tiles.text, tiles.start, tiles.start + tiles.windows + min_bytes - 1, tiles.minimizer, tiles.places
 
 
-def _suspect_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
+def _hashed_words(texts: pa.Array, width: int) -> pa.Array:
+    """Each text as ``width`` bytes of the hash of every word, with nothing between them."""
+    words, offsets = split_words(texts)
+    different, which = distinct_values(words.cast(pa.binary()))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, different.to_pylist()), np.uint64, len(different))
+    return byte_strings(hashes.astype(f"<u{width}")[which], offsets)
+
+
+def _suspect_spans(docs: DataFrame, screen: Callable[[pa.Array], tuple]) -> DataFrame:
     """By the ``digest`` of a document, spans that include all of its repeated windows."""
     tiles = materialize(
         flat_map_texts(
             docs.select(identity()["digest"].alias("digest"), whole_text()),
-            partial(_screening_tiles, min_bytes=min_bytes),
+            screen,
             "start int, stop int, minimizer long, places int",
         )
     )
@@ -54,23 +70,29 @@ def _suspect_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     return _merged_spans(salted_join(tiles.drop("places"), shared, ["minimizer"], "left_semi"), "digest")
 
 
-def _suspect_passages(docs: DataFrame, suspects: DataFrame, min_bytes: int) -> DataFrame:
+def _suspect_documents(docs: DataFrame, screen: Callable[[pa.Array], tuple]) -> DataFrame:
+    """The ``identity``, ``text`` and suspect ``spans`` of the documents that have some."""
+    spans = materialize_step(docs.sparkSession, lambda: _suspect_spans(docs, screen))
+    texts = docs.select(identity(), whole_text())
+    return texts.join(without_sorting(spans), F.col("identity.digest") == F.col("digest")).drop("digest")
+
+
+def _suspect_passages(suspects: DataFrame, length: int, width: int = 1) -> DataFrame:
     """The text of the suspect spans. Long ones are cut with an overlap, so that each window is in one passage."""
+    windows = _PASSAGE_WINDOWS // width
 
     def passages_of(span: Column, cut: Cutter) -> Column:
         def passage(start: Column) -> Column:
-            stop = F.least(span["stop"], start + _PASSAGE_WINDOWS + min_bytes - 1)
-            return F.struct(start.alias("start"), cut(start, stop).alias("text"))
+            stop = F.least(span["stop"], start + windows + length - 1)
+            return F.struct(start.alias("start"), cut(start * width, stop * width).alias("text"))
 
-        return F.transform(F.sequence(span["start"], span["stop"] - min_bytes, F.lit(_PASSAGE_WINDOWS)), passage)
+        return F.transform(F.sequence(span["start"], span["stop"] - length, F.lit(windows)), passage)
 
     passages = cutting(F.col("text"), lambda cut: F.flatten(F.transform("spans", lambda span: passages_of(span, cut))))
     return (
-        docs.select(identity(), whole_text())
-        .join(without_sorting(suspects), F.col("identity.digest") == F.col("digest"))
-        .select("identity", F.inline(passages))
-        .where(F.length("text") >= min_bytes)
-        .withColumns({"content": F.unhex(F.sha2("text", 256)), "size": F.length("text")})
+        suspects.select("identity", F.inline(passages))
+        .where(F.length("text") >= length * width)
+        .withColumns({"content": F.unhex(F.sha2("text", 256)), "size": (F.length("text") / width).cast("int")})
     )
 
 
@@ -99,20 +121,34 @@ def _spans_of_passages(occurrences: DataFrame, min_bytes: int, **doubling: int)
     return _merged_spans(partly.unionByName(wholly), "identity")
 
 
-def _with_spans(docs: DataFrame, min_bytes: int, **doubling: int) -> DataFrame:
-    """Each row as the struct ``doc``, with its ``text`` and the ``spans`` of its bytes that repeat."""
+def _byte_spans(docs: DataFrame, min_bytes: int, **doubling: int) -> DataFrame:
+    suspects = _suspect_documents(docs, partial(_screening_tiles, min_bytes=min_bytes))
+    return _spans_of_passages(materialize(_suspect_passages(suspects, min_bytes)), min_bytes, **doubling)
+
+
+def _word_spans(docs: DataFrame, min_words: int, **doubling: int) -> DataFrame:
+    suspects = _suspect_documents(docs, lambda texts: _screening_tiles(_hashed_words(texts, 1), min_words))
+    hashed = map_texts(suspects, lambda texts: [_hashed_words(texts, _WORD_WIDTH)], "text binary")
+    passages = materialize(_suspect_passages(hashed, min_words, _WORD_WIDTH))
+    spans = _spans_of_passages(passages, min_words, width=_WORD_WIDTH, **(_WORD_DOUBLING | doubling))
+    return spans.withColumnRenamed("spans", "word_spans")
+
+
+def _with_spans(docs: DataFrame, min_bytes: int, min_words: int | None = None, **doubling: int) -> DataFrame:
+    """Each row as the struct ``doc``, with its ``text``, the ``spans`` that repeat and, if asked, ``word_spans``."""
     if not 1 <= min_bytes <= _PASSAGE_WINDOWS:
         raise ValueError(f"min_bytes must be from 1 to {_PASSAGE_WINDOWS}")
-    spark = docs.sparkSession
+    searches = {"spans": partial(_byte_spans, docs, min_bytes, **doubling)}
+    if min_words is not None:
+        if not 1 <= min_words <= _PASSAGE_WINDOWS // _WORD_WIDTH:
+            raise ValueError(f"min_words must be from 1 to {_PASSAGE_WINDOWS // _WORD_WIDTH}")
+        searches["word_spans"] = partial(_word_spans, docs, min_words, **doubling)
 
-    def find_spans() -> DataFrame:
-        suspects = materialize_step(spark, lambda: _suspect_spans(docs, min_bytes))
-        passages = materialize(_suspect_passages(docs, suspects, min_bytes))
-        return _spans_of_passages(passages, min_bytes, **doubling)
-
-    spans = materialize_step(spark, find_spans)
-    rows = docs.select(identity(), F.struct("*").alias("doc")).join(without_sorting(spans), "identity", "left")
-    return rows.selectExpr("doc", "coalesce(string(doc.text), '') AS text", "coalesce(spans, array()) AS spans")
+    rows = docs.select(identity(), F.struct("*").alias("doc"))
+    for search in searches.values():
+        rows = rows.join(without_sorting(materialize_step(docs.sparkSession, search)), "identity", "left")
+    found = (f"coalesce({name}, array()) AS {name}" for name in searches)
+    return rows.selectExpr("doc", "coalesce(string(doc.text), '') AS text", *found)
 
 
 def _text_outside_spans(cut: Cutter) -> Column:
@@ -133,19 +169,26 @@ def _whole_characters(span: Column, cut: Cutter) -> Column:
     return F.struct(start.alias("start"), F.greatest(start, stop).alias("stop"))
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, **doubling: int) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None, **doubling: int
+) -> DataFrame:
     """Find each byte that is covered by a string of ``min_bytes`` bytes which also starts anywhere else.
 
     All occurrences count, also overlapping ones and those within one document. No match crosses documents. Returns
     for every row ``doc_id``, ``n_bytes``, the maximal ``spans`` (``start`` and ``stop`` in UTF-8 bytes), and the
     bytes outside them as ``kept``. Null, empty and shorter texts have no spans. Repeated rows are copies of each
     other. Further keywords go to `repeated_stretches`.
+
+    With ``min_words`` there is also ``word_spans``: the maximal spans, in words from 0, covered by runs of so many
+    words that also start anywhere else, however few bytes they have. Words lie between ASCII white space of any kind
+    and amount, and are compared by 64-bit hashes. These spans do not change ``kept``.
     """
-    return _with_spans(docs.select("doc_id", "text"), min_bytes, **doubling).select(
+    return _with_spans(docs.select("doc_id", "text"), min_bytes, min_words, **doubling).select(
         F.col("doc.doc_id").cast("long").alias("doc_id"),
         F.octet_length("text").cast("long").alias("n_bytes"),
         "spans",
         cutting(F.col("text"), _text_outside_spans).cast("binary").alias("kept"),
+        *([] if min_words is None else ["word_spans"]),
     )
 
 
